@@ -40,4 +40,6 @@ def all_queries() -> dict[str, Query]:
 
 def sql_statements(root: Path = PACKAGE_ROOT) -> dict[str, str]:
     """The DuckDB statement in each ``<package>/sql/<query>.sql`` under ``root``, by query name."""
-    return {path.stem: path.read_text(encoding="utf-8") for path in sorted(root.glob("*/sql/*.sql"))}
+    return {
+        path.stem: path.read_text(encoding="utf-8") for path in sorted(root.glob("*/sql/*.sql"))
+    }

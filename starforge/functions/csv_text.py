@@ -7,9 +7,10 @@ itself. All quantifiers are possessive, so a long field needs neither backtracki
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_FIELD_CONTENT = rf'"?((?<="){_INSIDE_QUOTES}|[^,]*+)"?,'
 
 
 def data_records(text: Column) -> Column:
@@ -19,15 +20,13 @@ def data_records(text: Column) -> Column:
 
 
 def raw_fields(record: Column) -> Column:
-    """The fields of one record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"((?:{_QUOTED})?+[^,]*+),"))
+    """The fields of one record, without their outer quotes but with inner ones still doubled."""
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_CONTENT))
 
 
 def unquoted(field: Column) -> Column:
-    """The value of a raw field: outer quotes removed, doubled quotes halved."""
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    is_quoted = field.startswith('"') & field.endswith('"')
-    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """The value of a raw field."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def header_names(text: Column) -> Column:

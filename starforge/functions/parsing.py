@@ -12,11 +12,9 @@ from starforge.functions.text import wholly_matches
 
 WHOLE_NUMBER = r"-?[0-9]{1,18}"
 
-# A date, optionally with a time of day, optionally with up to six fraction digits.
-DATE_OR_TIMESTAMP = (
-    r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:[.][0-9]{1,6})?)?"
-)
+# A date, optionally with a time of day, optionally with up to six fraction digits. Whether such a
+# day and time exist is left to the cast.
+DATE_OR_TIMESTAMP = r"(?!0000)\d\d\d\d-\d\d-\d\d(?: \d\d:\d\d:\d\d(?:\.\d{1,6}+)?+)?+"
 
 _TEMPORAL = (T.DateType, T.TimestampNTZType)
 
@@ -34,6 +32,9 @@ def _shape(data_type: T.DataType) -> str:
 
 def parse_or_null(text: Column, data_type: T.DataType) -> Column:
     """The typed value, or null if ``text`` has another shape or names a day that never was."""
+    if isinstance(data_type, T.DateType):
+        # A cast straight to a date would not look at the time that follows.
+        return parse_or_null(text, T.TimestampNTZType()).cast(data_type)
     return F.when(wholly_matches(text, _shape(data_type)), text.try_cast(data_type))
 
 

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from starforge.functions.dates import month_start
 from starforge.functions.measures import total
-from starforge.operators.joins import lookup
+from starforge.operators.joins import lacking_key_in, lookup
 from starforge.schemas import SALES_ORDER
 from starforge.session import cut_lineage
 from starforge.sources.merge import dated_part, replace_keys
-from starforge.sources.store import TableStore
+from starforge.sources.store import TableStore, Version
 from starforge.star.fact import FACT, fact_sales_order
 
 ORDER_ID, *ORDER_FIELDS = SALES_ORDER.names
-DELETE = "D"
 
+_PENDING = "pending_changes"
 _TOMBSTONES = "deleted"
 
 
@@ -37,13 +37,19 @@ def latest_versions(orders: DataFrame) -> DataFrame:
     )
 
 
+def is_delete() -> Column:
+    """Whether a change removes its order. Any other change sets the order's values."""
+    return F.col("op") == "D"
+
+
 def deciding_changes(changes: DataFrame) -> DataFrame:
-    """The highest change of each order: its columns, ``change_id`` and ``is_deleted``."""
-    values = {"is_deleted": F.col("op") == DELETE, **{name: F.col(name) for name in ORDER_FIELDS}}
+    """The highest change of each order: ``change_id``, ``op`` and the order's columns."""
     # Rows with one change_id are copies, so picking column by column still yields a single change.
-    picked = [F.max_by(value, "change_id").alias(name) for name, value in values.items()]
+    # Picking no text keeps the aggregation free of sorting.
+    picked = [F.max_by(name, "change_id").alias(name) for name in ORDER_FIELDS]
+    op = F.when(F.max_by(is_delete(), "change_id"), "D").otherwise("U")
     by_order = changes.dropna(subset=ORDER_ID).groupBy(ORDER_ID)
-    return by_order.agg(F.max("change_id").alias("change_id"), *picked)
+    return by_order.agg(F.max("change_id").alias("change_id"), op.alias("op"), *picked)
 
 
 def not_yet_applied(deciding: DataFrame, stored: DataFrame) -> DataFrame:
@@ -53,9 +59,14 @@ def not_yet_applied(deciding: DataFrame, stored: DataFrame) -> DataFrame:
     return compared.where(F.col("applied").isNull() | (F.col("change_id") > F.col("applied")))
 
 
-def as_unchanged(orders: DataFrame) -> DataFrame:
-    """Orders with the ``change_id`` and ``is_deleted`` of a row that no change has touched."""
-    return orders.withColumns({"change_id": F.lit(None).cast("long"), "is_deleted": F.lit(False)})
+def as_inserts(orders: DataFrame) -> DataFrame:
+    """Orders as inserts without a ``change_id``, which any real change outranks."""
+    return orders.withColumns({"change_id": F.lit(None).cast("long"), "op": F.lit("I")})
+
+
+def _as_stored(changes: DataFrame) -> DataFrame:
+    marked = changes.withColumn("is_deleted", is_delete())
+    return fact_sales_order(marked, keep=["change_id", "is_deleted"])
 
 
 def _part() -> Column:
@@ -63,9 +74,20 @@ def _part() -> Column:
     return F.when(F.col("is_deleted"), _TOMBSTONES).otherwise(month)
 
 
+def _outstanding(version: Version, changes: DataFrame) -> DataFrame:
+    """The changes, pending or new, that the monthly folders don't reflect."""
+    pending = version.read(_PENDING)
+    deciding = deciding_changes(pending.unionByName(changes.select(*pending.columns)))
+    return not_yet_applied(deciding, version.read(FACT)).select(*pending.columns)
+
+
 class MonthlyFact:
     """The fact as Parquet, one folder per month of creation.
 
+    ``merge`` rewrites the months that changes touch. For frequent small batches that is too much,
+    so ``record`` only keeps them in a table of pending changes, which ``rows`` lays over the months
+    until the next merge.
+
     A row remembers the change it came from, and a deleted order leaves a tombstone in a folder of
     its own. That is what lets a late change lose against one that was merged before it.
     """
@@ -76,19 +98,32 @@ class MonthlyFact:
     def seed(self, orders: DataFrame) -> None:
         """Store one row per row of ``orders``, unless the fact has been stored before."""
         if FACT not in self.store.current().list_tables():
+            inserts = as_inserts(orders.select(*SALES_ORDER.names))
             with self.store.update() as draft:
-                draft.replace_parts(FACT, as_unchanged(fact_sales_order(orders)), _part())
+                draft.replace_parts(FACT, _as_stored(inserts), _part())
+                draft.create(_PENDING, inserts.schema)
+
+    def record(self, changes: DataFrame) -> None:
+        """Make ``changes`` part of the fact without rewriting any month."""
+        with self.store.update() as draft:
+            draft.replace(_PENDING, _outstanding(draft, changes))
 
     def merge(self, changes: DataFrame) -> list[str]:
-        """Apply ``changes`` in one step and return the rewritten parts. A repeat rewrites none."""
+        """Write ``changes`` and all pending ones into the months, and name the rewritten parts."""
         with self.store.update() as draft:
-            news = cut_lineage(not_yet_applied(deciding_changes(changes), draft.read(FACT)))
-            rows = fact_sales_order(news, keep=["change_id", "is_deleted"])
-            return replace_keys(draft, FACT, news.select(ORDER_ID), rows, _part())
+            news = cut_lineage(_outstanding(draft, changes))
+            draft.create(_PENDING, news.schema)
+            return replace_keys(draft, FACT, news.select(ORDER_ID), _as_stored(news), _part())
 
     def rows(self) -> DataFrame:
         """The current fact rows, with ``change_id``, which is null where no change has applied."""
-        return self.store.read(FACT).where(~F.col("is_deleted")).drop("is_deleted")
+        version = self.store.current()
+        rows = version.read(FACT)
+        if version.parts(_PENDING):
+            pending = version.read(_PENDING)
+            rows = lacking_key_in(rows, pending.select(ORDER_ID)).unionByName(_as_stored(pending))
+        fact_columns = rows.drop("change_id", "is_deleted").columns
+        return rows.where(~F.col("is_deleted")).select(*fact_columns, "change_id")
 
 
 def month_report(before: DataFrame, after: DataFrame, rewritten: list[str]) -> DataFrame:

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from starforge.functions.dates import month_start
 from starforge.functions.measures import MONEY, money_total, order_value
-from starforge.history.changes import ORDER_ID, as_unchanged, deciding_changes, not_yet_applied
+from starforge.history.changes import (
+    ORDER_ID,
+    as_inserts,
+    deciding_changes,
+    is_delete,
+    not_yet_applied,
+)
 from starforge.operators.frames import union_all
 from starforge.operators.joins import having_key_in
 from starforge.session import cut_lineage, in_parallel
@@ -23,7 +29,7 @@ _DAY = ("created_date", "currency_id")
 
 def _shares(orders: DataFrame) -> DataFrame:
     """What each order row adds to its day's total; a deleted order adds nothing."""
-    stands = ~F.col("is_deleted")
+    stands = ~is_delete()
     return orders.select(
         ORDER_ID,
         "change_id",
@@ -65,7 +71,7 @@ class DailyRevenue:
         """Start from the rows of ``orders``, unless totals have been stored before."""
         if _TOTALS not in self.store.current().list_tables():
             with self.store.update() as draft:
-                draft.replace(_ORIGINAL, _shares(as_unchanged(orders)))
+                draft.replace(_ORIGINAL, _shares(as_inserts(orders)))
                 draft.create(_CHANGED, draft.read(_ORIGINAL).schema)
                 draft.replace(_TOTALS, _summed(draft.read(_ORIGINAL)))
 
@@ -77,7 +83,9 @@ class DailyRevenue:
             by_month = dated_part(month_start("created_date"))
             writes = (
                 lambda: draft.replace(_TOTALS, totals),
-                lambda: replace_keys(draft, _CHANGED, news.select(ORDER_ID), _shares(news), by_month),
+                lambda: replace_keys(
+                    draft, _CHANGED, news.select(ORDER_ID), _shares(news), by_month
+                ),
             )
             in_parallel(self.store.spark, operator.call, writes)
 

@@ -20,7 +20,9 @@ def checked(raw: DataFrame) -> DataFrame:
     verdicts = []
     for field in SALES_ORDER:
         text = F.col(field.name)
-        verdicts.append(F.when(is_unreadable(text, parse_or_null(text, field.dataType)), field.name))
+        verdicts.append(
+            F.when(is_unreadable(text, parse_or_null(text, field.dataType)), field.name)
+        )
     # Unlike array_compact, joining and splitting stays inside generated code.
     names = F.array_remove(F.split(F.concat_ws(",", *verdicts), ","), "")
     return raw.withColumn("invalid_fields", names)

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.text import empty_to_null
-from starforge.operators.joins import having_key_in, lookup
+from starforge.operators.frames import union_all
+from starforge.operators.joins import having_key_in
 from starforge.plans.ledger import extract_runs
 from starforge.schemas import SALES_ORDER
 from starforge.sources.store import TableStore
@@ -20,8 +21,8 @@ TERMS = ("units_sold", "unit_price", "agreed_delivery_date")
 
 _TABLE = "order_snapshot"
 
-# Bits that say in which of two compared runs something occurs.
-_EARLIER, _LATER, _BOTH = 1, 2, 3
+# A set of runs is kept as the bits of one 64-bit number.
+_RUNS_PER_SET = 63
 
 
 def complete_runs(snapshots: DataFrame, ledger: DataFrame) -> list[int]:
@@ -82,50 +83,56 @@ def _by_step(snapshots: DataFrame, runs: Sequence[int]) -> DataFrame:
     return wanted.select(step.alias("step"), ORDER_ID, *fields)
 
 
+def _changes_among(snapshots: DataFrame, runs: Sequence[int]) -> DataFrame:
+    present = F.col("present")
+    came_or_went = present.bitwiseXOR(F.shiftleft(present, 1))
+    per_field = [
+        F.bit_or(F.when(F.col("field") == field, came_or_went)).alias(name)
+        for field, name in enumerate(ORDER_FIELDS)
+    ]
+    merged = [F.bit_or(name).alias(name) for name in ("present", "changed")]
+    orders = (
+        _by_step(snapshots, runs)
+        .groupBy(ORDER_ID, *ORDER_FIELDS)
+        .agg(F.bit_or(F.expr("shiftleft(1L, step)")).alias("present"))
+        .withColumn("changed", came_or_went)
+        .select("*", F.posexplode(F.array(*ORDER_FIELDS)).alias("field", "value"))
+        .groupBy(ORDER_ID, "field", "value")
+        .agg(*merged)
+        .groupBy(ORDER_ID)
+        .agg(*merged, *per_field)
+    )
+
+    step = F.col("step")
+
+    def holds(run_set: str, at: Column = step) -> Column:
+        return F.bit_get(run_set, at) == 1
+
+    change = F.when(~holds("present"), "delete").when(~holds("present", step - 1), "insert")
+    changed_columns = F.concat_ws(",", *[F.when(holds(name), name) for name in ORDER_FIELDS])
+    later_steps = F.lit(list(range(1, len(runs)))).cast("array<int>")
+    return (
+        orders.withColumn("step", F.explode(later_steps))
+        .where(holds("changed"))
+        .select(
+            F.get(_run_array(runs), step).alias("run_id"),
+            F.get(_run_array(runs), step - 1).alias("previous_run_id"),
+            ORDER_ID,
+            change.otherwise("update").alias("change"),
+            F.when(change.isNull(), changed_columns).alias("changed_columns"),
+        )
+    )
+
+
 def snapshot_diff(snapshots: DataFrame, runs: Sequence[int]) -> DataFrame:
     """The orders inserted, updated or deleted between each two consecutive ``runs``.
 
-    An order's state is the set of its distinct rows. The sets are never gathered: each row, and
-    then each value, is marked with the sides it occurs on, and anything one-sided is a change.
+    An order's state is the set of its distinct rows, but those sets are never gathered or joined.
+    Each distinct row, and then each distinct value, gets the set of runs that hold it. Wherever
+    one comes or goes, its order, or its column, has changed.
     """
-    order = ["step", ORDER_ID]
-    sides = F.bit_or("sides").alias("sides")
-    versions = (
-        _by_step(snapshots, runs)
-        .withColumn("sides", F.explode(F.lit([_EARLIER, _LATER])))
-        .withColumn("step", F.col("step") + (F.col("sides") == _EARLIER).cast("int"))
-        .where(F.col("step").between(1, len(runs) - 1))
-        .groupBy(*order, *ORDER_FIELDS)
-        .agg(sides)
-    )
-    change = (
-        F.when(F.bit_or("sides") == _LATER, "insert")
-        .when(F.bit_or("sides") == _EARLIER, "delete")
-        .when(F.min("sides") != _BOTH, "update")
-    )
-    changes = versions.groupBy(*order).agg(change.alias("change")).dropna(subset="change")
-
-    is_update = F.col("change") == "update"
-    changed_fields = (
-        lookup(versions, changes.where(is_update), order, "left_semi")
-        .select(*order, "sides", F.posexplode(F.array(*ORDER_FIELDS)).alias("field", "value"))
-        .groupBy(*order, "field", "value")
-        .agg(sides)
-        .where(F.col("sides") != _BOTH)
-        .groupBy(*order)
-        .agg(F.bit_or(F.expr("shiftleft(1, field)")).alias("field_bits"))
-    )
-    names = [
-        F.when(F.bit_get("field_bits", F.lit(bit)) == 1, name)
-        for bit, name in enumerate(ORDER_FIELDS)
-    ]
-    return changes.join(changed_fields, order, "left").select(
-        F.get(_run_array(runs), "step").alias("run_id"),
-        F.get(_run_array(runs), F.col("step") - 1).alias("previous_run_id"),
-        ORDER_ID,
-        "change",
-        F.when(is_update, F.concat_ws(",", *names)).alias("changed_columns"),
-    )
+    starts = range(0, max(len(runs) - 1, 1), _RUNS_PER_SET - 1)
+    return union_all(_changes_among(snapshots, runs[at : at + _RUNS_PER_SET]) for at in starts)
 
 
 def order_history(snapshots: DataFrame, runs: Sequence[int]) -> DataFrame:

@@ -7,7 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.text import wholly_matches
-from starforge.landing.csv_files import USABLE, field_value, inspected, split_records
+from starforge.landing.csv_files import (
+    USABLE,
+    field_value,
+    header_position,
+    inspected,
+    split_records,
+)
 from starforge.landing.objects import star_csv_files
 from starforge.schemas import InputError
 from starforge.session import cut_lineage, in_parallel
@@ -22,6 +28,8 @@ _NUMBER = _WHOLE_NUMBER + r"([.][0-9]+)?"
 # From narrowest to widest. A column gets the widest type that any of its values needs.
 _TYPES = ("bigint", "double", "string")
 
+_HEADER_NAME = "header_name"
+
 
 def _type_needed(value: Column) -> Column:
     return (
@@ -37,7 +45,7 @@ def _inferred_types(files: DataFrame) -> dict[str, dict[str, str]]:
     values = (
         split_records(files, ["table_name", "header"])
         .select("table_name", "fields", F.posexplode("header").alias("position", "name"))
-        .select(*named.columns, _type_needed(field_value(F.col("position") + 1)).alias("needed"))
+        .select(*named.columns, _type_needed(field_value(F.col("position"))).alias("needed"))
     )
     columns = (
         values.unionByName(named, allowMissingColumns=True)
@@ -52,11 +60,20 @@ def _inferred_types(files: DataFrame) -> dict[str, dict[str, str]]:
 
 
 def _typed_table(files: DataFrame, types: dict[str, str]) -> DataFrame:
-    values = [
-        field_value(F.array_position("header", name)).cast(data_type).alias(name)
-        for name, data_type in types.items()
-    ]
-    return split_records(files, ["header"]).select(*values)
+    """Spark cannot store names that differ only in case, so the later one gets an underscore."""
+    values = {}
+    for header_name, data_type in types.items():
+        name = header_name
+        while name.lower() in values:
+            name += "_"
+        value = field_value(header_position(header_name)).cast(data_type)
+        values[name.lower()] = value.alias(name, metadata={_HEADER_NAME: header_name})
+    return split_records(files, ["header"]).select(*values.values())
+
+
+def with_header_names(converted: DataFrame) -> DataFrame:
+    """A converted table with its columns named exactly as in the CSV headers."""
+    return converted.toDF(*[field.metadata[_HEADER_NAME] for field in converted.schema])
 
 
 def convert_star_files(landed: DataFrame, store: TableStore) -> list[str]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.functions import csv_text
-from starforge.functions.text import file_name, utf8_or_null
+from starforge.functions.text import empty_to_null, file_name, utf8_or_null
 from starforge.landing.objects import CSV_ZONES, in_zone, table_name
 from starforge.operators.joins import lookup
 from starforge.schemas import SOURCE_TABLES
@@ -48,18 +48,22 @@ def split_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     return records.select(*keep, csv_text.raw_fields(F.col("record")).alias("fields"))
 
 
+def header_position(name: str) -> Column:
+    """Where ``name`` stands in the ``header``, counted from 0; negative if it is not there."""
+    return F.array_position("header", name).cast("int") - 1
+
+
 def field_value(position: Column) -> Column:
-    """The text at a position in ``fields``, counted from 1; null if it is empty or absent."""
-    field = F.get("fields", position.cast("int") - 1)
-    return F.when(~field.isin("", '""'), csv_text.unquoted(field))
+    """The text at a position in ``fields``; null if it is empty or absent."""
+    return empty_to_null(csv_text.unquoted(F.get("fields", position)))
 
 
 def records_by_header(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The records of the usable ``inspected`` files: ``file_id`` and ``columns``, as text."""
-    positions = F.array(*[F.array_position("header", name) for name in columns])
-    usable = files.where(F.col("status") == USABLE).withColumn("positions", positions)
-    values = [field_value(F.col("positions")[i]).alias(name) for i, name in enumerate(columns)]
-    return split_records(usable, ["file_id", "positions"]).select("file_id", *values)
+    positions = {name: header_position(name) for name in columns}
+    usable = files.where(F.col("status") == USABLE).withColumns(positions)
+    values = [field_value(F.col(name)).alias(name) for name in columns]
+    return split_records(usable, ["file_id", *columns]).select("file_id", *values)
 
 
 def skipped_files(files: DataFrame) -> DataFrame:

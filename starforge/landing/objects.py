@@ -52,8 +52,8 @@ def once_each(files: DataFrame) -> DataFrame:
 
 
 def waiting_csv_files(files: DataFrame, table: str) -> DataFrame:
-    """The CSV files of ``table`` in the input zone, once each."""
-    return once_each(files.where(in_zone(CSV_ZONES.input, f"/{table}.csv")))
+    """The deliveries of CSV files of ``table`` to the input zone."""
+    return files.where(in_zone(CSV_ZONES.input, f"/{table}.csv"))
 
 
 def star_csv_files(files: DataFrame) -> DataFrame:
@@ -64,7 +64,10 @@ def star_csv_files(files: DataFrame) -> DataFrame:
 
 
 def routed(files: DataFrame) -> DataFrame:
-    """Add ``consumed``, true for a file in the input zone of its format, and its ``final_path``."""
+    """Give each file in the input zone of its format its ``path`` in the processed zone.
+
+    ``consumed`` marks those files. ``zone`` is the lake zone that a file is in then, or 'other'.
+    """
     destinations = [
         F.when(
             in_zone(zones.input, zones.file_format.suffix),
@@ -73,6 +76,10 @@ def routed(files: DataFrame) -> DataFrame:
         for zones in ZONES.values()
     ]
     moved_to = F.coalesce(*destinations)
-    return files.withColumns(
-        {"consumed": moved_to.isNotNull(), "final_path": F.coalesce(moved_to, "path")}
+    names = [name for zones in ZONES.values() for name in (zones.input, zones.processed)]
+    zone = F.coalesce(*[F.when(in_zone(name), name) for name in names], F.lit("other"))
+    return (
+        files.withColumn("consumed", moved_to.isNotNull())
+        .withColumn("path", F.coalesce(moved_to, "path"))
+        .withColumn("zone", zone)
     )

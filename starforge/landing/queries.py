@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.parsing import parse_or_null
 from starforge.landing import csv_files, objects, text_objects
-from starforge.landing.conversion import convert_star_files
+from starforge.landing.conversion import convert_star_files, with_header_names
 from starforge.quality.profile import profile_columns
 from starforge.schemas import ADDRESS
 from starforge.session import scratch_folder
@@ -29,7 +29,7 @@ def csv_scan_by_header(
 ) -> DataFrame:
     """All landed address files as one table; ``report_dir`` gets the skipped ones, with reasons."""
     waiting = objects.waiting_csv_files(_landed(spark, data_dir), "address")
-    files = csv_files.inspected(waiting, F.lit(ADDRESS.names))
+    files = csv_files.inspected(objects.once_each(waiting), F.lit(ADDRESS.names))
     report = TableStore(spark, report_dir or scratch_folder(spark, "skipped-files"))
     csv_files.report_skipped(files, report)
     address_id = parse_or_null(F.col("address_id"), ADDRESS["address_id"].dataType)
@@ -40,7 +40,8 @@ def csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the dimension and fact CSV files, and describe each Parquet column as read back."""
     store = TableStore(spark, scratch_folder(spark, "converted"))
     tables = convert_star_files(_landed(spark, data_dir), store)
-    return profile_columns({table: store.read(table) for table in tables}).select(
+    converted = {table: with_header_names(store.read(table)) for table in tables}
+    return profile_columns(converted).select(
         "table_name", "column_name", "data_type", "row_count", "null_count", "distinct_count"
     )
 

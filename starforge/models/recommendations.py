@@ -46,7 +46,7 @@ def buyer_tastes(pairs: DataFrame, tastes: int) -> DataFrame:
 
 
 def best_unordered(pairs: DataFrame, tastes: DataFrame, count: int) -> DataFrame:
-    """Each buyer's first ``count`` designs in its taste's list, then everyone's, that are new to it.
+    """The first ``count`` designs that are new to a buyer in its taste's list, then everyone's.
 
     A buyer with n designs finds them within the first n + ``count`` places of a list, so it looks
     up just those places.
@@ -68,14 +68,16 @@ def best_unordered(pairs: DataFrame, tastes: DataFrame, count: int) -> DataFrame
         .withColumn("taste", both_lists)
         .select(BUYER, "taste", F.explode(F.sequence(F.lit(1), "depth")).alias("place"))
     )
-    preference = F.min(F.struct(F.col("taste") == _EVERYONE, "place"))
+    preference = F.min(F.col("place") + F.when(F.col("taste") == _EVERYONE, 2**62).otherwise(0))
     return (
         lookup(places, lists, ["taste", "place"], "left")
         .dropna(subset=DESIGN)
         .groupBy(BUYER, DESIGN)
         .agg(preference.alias("preference"))
         .join(pairs, [BUYER, DESIGN], "left_anti")
-        .withColumn("position", F.row_number().over(Window.partitionBy(BUYER).orderBy("preference")))
+        .withColumn(
+            "position", F.row_number().over(Window.partitionBy(BUYER).orderBy("preference"))
+        )
         .where(F.col("position") <= count)
         .select(BUYER, "position", DESIGN)
     )

@@ -14,7 +14,8 @@ def best_kmeans(points: DataFrame, clusters: int, starts: int, iterations: int)
     """The tightest of several k-means fits of the ``features`` column, which run side by side."""
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=iterations, tol=0.01).fit(points)
+        # The block solver fails when there are fewer distinct points than clusters.
+        return KMeans(k=clusters, seed=seed, maxIter=iterations, tol=0.01, solver="row").fit(points)
 
     models = in_parallel(points.sparkSession, fit, range(starts)).values()
     return min(models, key=lambda model: model.summary.trainingCost)

@@ -9,12 +9,11 @@ from starforge.monitoring.lines import ALARM_PERIOD, ALARM_THRESHOLD, distinct_l
 
 
 def breaching_periods(
-    log: DataFrame, stage: str, period: str = ALARM_PERIOD, threshold: int = ALARM_THRESHOLD
+    errors: DataFrame, period: str = ALARM_PERIOD, threshold: int = ALARM_THRESHOLD
 ) -> DataFrame:
-    """The periods in which ``stage`` logged ``threshold`` errors or more; ``log`` may be a stream."""
+    """The periods with at least ``threshold`` of the distinct ``errors``, which may be a stream."""
     return (
-        distinct_lines(log.where((F.col("stage") == stage) & is_error()), "ts")
-        .groupBy(F.window("ts", period))
+        errors.groupBy(F.window("ts", period))
         .count()
         .where(F.col("count") >= threshold)
         .select("window.start", "window.end", "count")

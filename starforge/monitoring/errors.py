@@ -25,7 +25,8 @@ def errors_in_context(log: DataFrame) -> DataFrame:
     Only the lines of calls that have an error are put in order.
     """
     call = ["stage", "request_id"]
-    troubled = distinct_lines(having_key_in(log, log.where(is_error()).select(*call)), *_LINE)
+    failing_calls = log.where(is_error()).select(*call).distinct()
+    troubled = distinct_lines(having_key_in(log, failing_calls), *_LINE)
     in_calls = with_previous(troubled, call, ["ts", "log_id"], "message", "previous_message")
     outside_calls = error_lines(log.where(F.col("request_id").isNull()))
     return in_calls.where(is_error()).unionByName(outside_calls, allowMissingColumns=True)

@@ -2,6 +2,7 @@
 
 Words with digits are masked first, which folds the log into its distinct shapes. The rest is
 learned: a word is a parameter, such as a table name, if enough shapes differ in that word alone.
+Each line of a long message is matched on its own, so a stack trace doesn't make a known error new.
 """
 
 from datetime import timedelta
@@ -22,10 +23,10 @@ _TOKEN = r"(?U)<\*>|\w++|\W"
 _MAY_BE_PARAMETER = r"\p{Ll}|<\*>"
 
 
-def _shape(message: Column) -> Column:
-    """The message with numbers masked. Repeated lines, as in a deep stack trace, count once."""
+def _shapes(message: Column) -> Column:
+    """The message's different lines, with numbers masked."""
     masked = F.regexp_replace(message, _WORD_WITH_DIGIT, PARAMETER)
-    return F.array_join(F.array_distinct(F.split(masked, "\n")), "\n")
+    return F.array_distinct(F.regexp_extract_all(masked, F.lit(r"[^\r\n]+"), 0))
 
 
 def _tokens() -> Column:
@@ -60,9 +61,8 @@ def log_templates(
     """
     token_hashes = F.transform(_tokens(), lambda token, position: F.xxhash64(token, position))
     shape_id = F.aggregate(token_hashes, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
-    written = log.where(F.col("message") != "")
     shapes = cut_lineage(
-        distinct_lines(written, "ts", _shape(F.col("message")).alias("shape"))
+        distinct_lines(log, "ts", F.explode(_shapes(F.col("message"))).alias("shape"))
         .groupBy("shape")
         .agg(F.count("*").alias("lines"), F.min("ts").alias("first"), F.max("ts").alias("last"))
         .withColumn("shape_id", shape_id)

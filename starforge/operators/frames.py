@@ -25,6 +25,15 @@ def literal_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Share out a scan that would leave three quarters of the cores idle; leave others alone.
+
+    A database allows few connections, and what is written from them would come in as few files.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.hint("rebalance") if scan.rdd.getNumPartitions() * 4 <= cores else scan
+
+
 def sorted_by_key(rows: DataFrame, key: str) -> DataFrame:
     """Rows in ascending order of ``key``, nulls last.
 

@@ -22,10 +22,13 @@ def lookup(
 
 
 def having_key_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal some row of ``keys`` in all its columns. Nulls match nothing."""
-    return lookup(rows, keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
+    """The rows that equal some row of ``keys`` in all its columns. Nulls match nothing.
+
+    Repeats in ``keys`` don't change the result, but make them distinct if there can be many.
+    """
+    return lookup(rows, keys, keys.columns, "left_semi").select(*rows.columns)
 
 
 def lacking_key_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that ``having_key_in`` leaves out."""
-    return lookup(rows, keys.distinct(), keys.columns, "left_anti").select(*rows.columns)
+    return lookup(rows, keys, keys.columns, "left_anti").select(*rows.columns)

@@ -6,9 +6,9 @@ slice's last group can continue in the next one, so all that has to cross the cu
 slice. That bound, the number of shuffle partitions, is why it may be broadcast.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starforge.session import cut_lineage
@@ -20,11 +20,20 @@ def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Data
     return cut_lineage(ranged).withColumn("_group", F.struct(*group))
 
 
-def _reaching_later_slices(tails: DataFrame, carried: Mapping[str, Column]) -> DataFrame:
-    """Address what each slice's last group carries to the next slice that has rows."""
-    following = F.lead("_slice").over(Window.orderBy("_slice"))
-    values = [value.alias(name) for name, value in carried.items()]
-    return F.broadcast(tails.select(following.alias("_slice"), "_group", *values))
+def _carried_over(
+    rows: DataFrame, ranked: Column, carry: Callable[[WindowSpec], Mapping[str, Column]]
+) -> DataFrame:
+    """One row per slice: its first group, with what ``carry`` takes from the slices before it.
+
+    ``ranked`` is a struct that sorts like the rows. ``carry`` gets a window over its fields in the
+    group's earlier slice ends, where ``_end`` is 0 for a slice's first row and 1 for its last.
+    """
+    ends = rows.groupBy("_slice").agg(F.min(ranked).alias("head"), F.max(ranked).alias("tail"))
+    ends = ends.select("_slice", F.posexplode(F.array("head", "tail")).alias("_end", "row"))
+    earlier = Window.partitionBy("_group").orderBy("_slice", "_end")
+    carried = carry(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    heads = ends.select("_slice", "_end", "row.*").withColumns(carried).where(F.col("_end") == 0)
+    return F.broadcast(heads.select("_slice", "_group", *carried))
 
 
 def with_previous(
@@ -35,18 +44,17 @@ def with_previous(
     ``order`` sorts ascending and must tell the rows of a group apart.
     """
     sliced = _sliced(rows, group, order)
-    last_row = F.max(F.struct("_group", *order, F.col(value).alias("_value")))
-    tails = sliced.groupBy("_slice").agg(last_row.alias("tail")).select("_slice", "tail.*")
-    handed_on = _reaching_later_slices(tails, {"_carried": F.col("_value")})
-
+    carried = _carried_over(
+        sliced,
+        F.struct("_group", *order, F.col(value).alias("_value")),
+        lambda earlier: {"_carried": F.last("_value").over(earlier)},
+    )
     window = Window.partitionBy("_slice", *group).orderBy(*order)
     local = sliced.withColumns(
         {"_is_first": F.row_number().over(window) == 1, name: F.lag(value).over(window)}
     )
-    previous = F.when(F.col("_is_first"), F.col("_carried")).otherwise(F.col(name))
-    return local.join(handed_on, ["_slice", "_group"], "left").select(
-        *rows.columns, previous.alias(name)
-    )
+    previous = F.when(F.col("_is_first"), F.col("_carried")).otherwise(F.col(name)).alias(name)
+    return local.join(carried, ["_slice", "_group"], "left").select(*rows.columns, previous)
 
 
 def with_running_totals(
@@ -57,16 +65,16 @@ def with_running_totals(
     ``order`` sorts ascending and must tell the rows of a group apart.
     """
     sliced = _sliced(rows.withColumns(dict(amounts)), group, order)
-    subtotals = sliced.groupBy("_slice", "_group").agg(*[F.sum(n).alias(n) for n in amounts])
-    last_group = F.max(F.struct("_group", *amounts))
-    tails = subtotals.groupBy("_slice").agg(last_group.alias("tail")).select("_slice", "tail.*")
-    so_far = Window.partitionBy("_group").orderBy("_slice")
-    handed_on = _reaching_later_slices(
-        tails, {f"_before_{name}": F.sum(name).over(so_far) for name in amounts}
+    is_tail = F.col("_end") == 1
+    carried = _carried_over(
+        sliced.groupBy("_slice", "_group").agg(*[F.sum(name).alias(name) for name in amounts]),
+        F.struct("_group", *amounts),
+        lambda earlier: {
+            f"_before_{name}": F.sum(F.when(is_tail, F.col(name))).over(earlier) for name in amounts
+        },
     )
-
     window = Window.partitionBy("_slice", *group).orderBy(*order)
     window = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = sliced.withColumns({name: F.sum(name).over(window) for name in amounts})
     totals = [(F.col(n) + F.coalesce(f"_before_{n}", F.lit(0))).alias(n) for n in amounts]
-    return local.join(handed_on, ["_slice", "_group"], "left").select(*rows.columns, *totals)
+    return local.join(carried, ["_slice", "_group"], "left").select(*rows.columns, *totals)

@@ -1,6 +1,8 @@
 """Id ranges of about equal size, for extracting a table in parallel although its ids have gaps."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.sources.jdbc import quoted
@@ -19,12 +21,19 @@ def balanced_cuts(rows: DataFrame, key: str, ranges: int) -> list[int]:
     return sorted(set(rows.agg(F.when(F.count(key) > 0, cuts)).first()[0] or []))
 
 
+def _range_of(value: Column, cuts: Sequence[int], first: int = 0) -> Column:
+    """How many of the ascending ``cuts`` lie below ``value``, found by halving."""
+    if not cuts:
+        return F.lit(first)
+    middle = len(cuts) // 2
+    above = _range_of(value, cuts[middle + 1 :], first + middle + 1)
+    return F.when(value > cuts[middle], above).otherwise(_range_of(value, cuts[:middle], first))
+
+
 def key_ranges(rows: DataFrame, key: str, ranges: int) -> DataFrame:
     """The bounds and exact size of each range, numbered from 1. Null ids form range 0."""
-    value = F.col(key)
-    has_id = value.isNotNull().cast("int")
-    cuts_below = sum(((value > cut).cast("int") for cut in balanced_cuts(rows, key, ranges)), has_id)
-    found = rows.groupBy(cuts_below).agg(
+    value, cuts = F.col(key), balanced_cuts(rows, key, ranges)
+    found = rows.groupBy(F.when(value.isNotNull(), _range_of(value, cuts)).alias("range")).agg(
         F.min(key).alias("low_id"), F.max(key).alias("high_id"), F.count("*").alias("row_count")
     )
     in_order = Window.partitionBy(F.isnull("low_id")).orderBy("low_id")

@@ -88,4 +88,14 @@ class Lake:
         if set(deliveries) - {run.delivered}:
             deliveries = self.ledger.recorded(deliveries, up_to=run)
         for delivery in deliveries:
-            waiting.move(delivery, self.root / zones.processed)
+            (waiting / delivery).move_to(self.root / zones.processed / delivery)
+
+    def redeliver(self, archived: Run) -> Run:
+        """Offer an archived delivery again as a new run, to refill or roll back a warehouse."""
+        zones = ZONES[archived.stage]
+        latest = self.ledger.latest_runs()[archived.stage]
+        run = next_delivery(latest, consumed=latest.consumed)
+        kept = self.root / zones.processed / archived.delivered
+        kept.move_to(self.root / zones.input / run.delivered)
+        self.ledger.record(run, self.ledger.row_counts(archived))
+        return run

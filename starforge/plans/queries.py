@@ -55,14 +55,14 @@ def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.star_totals(lake.read_all(refresh.transform(lake), STAR_TABLES))
 
 
-def load_warehouse(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
-    """Deliver and load the star repeatedly, and total the warehouse, which holds it once."""
-    source, lake, warehouse = read_tables(spark, data_dir), _new_lake(spark), _new_warehouse(spark)
-    run = Run(TRANSFORM)
-    for _ in range(deliveries):
-        run = next_delivery(run)
-        refresh.publish_star(source, lake, run)
-        refresh.load(lake, warehouse)
+def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver and load the star twice, and total the warehouse, which then holds it once."""
+    lake, warehouse = _new_lake(spark), _new_warehouse(spark)
+    run = next_delivery(Run(TRANSFORM))
+    refresh.publish_star(read_tables(spark, data_dir), lake, run)
+    refresh.load(lake, warehouse)
+    lake.redeliver(run)
+    refresh.load(lake, warehouse)
     return summaries.load_totals(_loaded_star(warehouse))
 
 

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
+from starforge.operators.frames import spread
 from starforge.plans.lake import Lake, next_delivery
 from starforge.plans.ledger import EXTRACT, LOAD, STAGES, TRANSFORM, Run
 from starforge.schemas import SOURCE_TABLES, InputError
@@ -49,7 +50,7 @@ def extract(source: Source, lake: Lake) -> Run:
             raise InputError(EXTRACT, "the source has no table to publish")
 
         def copy(table: str) -> int:
-            rows = tables.read(table)
+            rows = spread(tables.read(table))
             return lake.write(run, table.lower(), rows.toDF(*map(str.lower, rows.columns)))
 
         row_counts = in_parallel(lake.spark, copy, catalog)

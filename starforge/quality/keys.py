@@ -42,7 +42,7 @@ def _join_matches(source: Mapping[str, DataFrame], dimension: str) -> DataFrame:
 
 
 def _dimension_rows(source: Mapping[str, DataFrame], dimension: str) -> DataFrame:
-    """Per ``key_value`` in the source, how many ``dimension_rows`` it gets; 0 if a join loses it."""
+    """Per ``key_value`` in the source, its number of ``dimension_rows``; 0 if a join loses it."""
     if dimension in _COPIED:
         counts = _rows_per_id(source, _COPIED[dimension])
     else:

@@ -1,14 +1,13 @@
 """Exact column statistics, for sizing warehouse columns and spotting nulls, blanks and skew."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starforge.functions.measures import total
 from starforge.operators.frames import literal_table, union_all
-from starforge.schemas import column_named
 
 _KINDS = (
     (T.IntegralType, "integer"),
@@ -23,47 +22,61 @@ def _kind(data_type: T.DataType) -> str:
     return next((kind for types, kind in _KINDS if isinstance(data_type, types)), "other")
 
 
+def _value_counts(cells: DataFrame) -> DataFrame:
+    """Per column and value its ``rows``, and what else the statistics need to know of the value."""
+    value = F.col("value")
+    text = value if cells.schema["value"].dataType == T.StringType() else F.lit(None).cast("string")
+    return (
+        cells.groupBy("column_no", value)
+        .agg(F.count("*").alias("rows"))
+        .withColumns(
+            {"is_null": value.isNull(), "is_blank": F.trim(text) == "", "length": F.length(text)}
+        )
+        .drop(value)
+    )
+
+
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row for each column of each table, also of empty ones.
 
-    Each table is read once. Its cells are counted per value before the shuffle, and every statistic
+    Columns of one type are counted together, per value and before the shuffle. Every statistic
     follows from those counts, so a value that fills a third of a column costs nothing extra.
     """
-    columns, cells = [], []
+    columns, cells_by_type = [], defaultdict(list)
     for table, rows in tables.items():
-        texts = F.array(*[column_named(name).cast("string") for name in rows.columns])
-        numbered = rows.select(F.posexplode(texts).alias("column_no", "value"))
-        cells.append(numbered.withColumn("column_no", F.col("column_no") + len(columns)))
-        columns += [
-            (len(columns) + i, table, f.name, f.dataType.simpleString(), _kind(f.dataType))
-            for i, f in enumerate(rows.schema)
-        ]
+        numbered = dict(enumerate(rows.schema, len(columns)))
+        numbers_by_type = defaultdict(list)
+        for number, field in numbered.items():
+            data_type = field.dataType.simpleString()
+            columns.append((number, table, field.name, data_type, _kind(field.dataType)))
+            numbers_by_type[data_type].append(number)
+        by_number = rows.toDF(*map(str, numbered))
+        for data_type, numbers in numbers_by_type.items():
+            cells = by_number.select(F.posexplode(F.array(*map(str, numbers))).alias("at", "value"))
+            column_no = F.get(F.lit(numbers), "at").alias("column_no")
+            cells_by_type[data_type].append(cells.select(column_no, "value"))
 
-    value, rows_with_value = F.col("value"), F.col("count")
-    statistics = (
-        union_all(cells)
-        .groupBy("column_no", value)
-        .count()
-        .groupBy("column_no")
-        .agg(
-            F.sum(rows_with_value).alias("row_count"),
-            total(F.when(value.isNull(), rows_with_value)).alias("null_count"),
-            F.count(value).alias("distinct_count"),
-            F.max(F.when(value.isNotNull(), rows_with_value)).alias("top_count"),
-            total(F.when(F.trim(value) == "", rows_with_value)).alias("blank_count"),
-            F.max(F.length(value)).alias("max_length"),
-        )
+    def rows_where(condition: Column) -> Column:
+        return F.when(condition, F.col("rows"))
+
+    counts = union_all(_value_counts(union_all(cells)) for cells in cells_by_type.values())
+    statistics = counts.groupBy("column_no").agg(
+        F.sum("rows").alias("row_count"),
+        F.sum(rows_where(F.col("is_null"))).alias("null_count"),
+        F.count_if(~F.col("is_null")).alias("distinct_count"),
+        F.max(rows_where(~F.col("is_null"))).alias("top_count"),
+        F.sum(rows_where(F.col("is_blank"))).alias("blank_count"),
+        F.max("length").alias("max_length"),
     )
     catalog = literal_table(
         statistics.sparkSession,
         columns,
         "column_no int, table_name string, column_name string, data_type string, kind string",
     )
-    is_text = F.col("kind") == "text"
     # The statistics have one row per column, however large the tables are.
     return (
         catalog.join(F.broadcast(statistics), "column_no", "left")
         .fillna(0, ["row_count", "null_count", "distinct_count", "top_count", "blank_count"])
-        .withColumns({name: F.when(is_text, F.col(name)) for name in ("blank_count", "max_length")})
+        .withColumn("blank_count", F.when(F.col("kind") == "text", F.col("blank_count")))
         .drop("column_no")
     )

@@ -31,7 +31,7 @@ def _distinct_estimate(sketch: Column) -> Column:
 
 
 def active_buyers(orders: DataFrame, days: int = 30) -> DataFrame:
-    """For every day, its order rows and about how many buyers ordered then and in the last ``days``.
+    """Each day's order rows, and about how many buyers ordered then and in the last ``days``.
 
     Each day is sketched once, and the trailing figure merges those sketches.
     """
@@ -88,7 +88,9 @@ def order_value_quantiles(orders: DataFrame) -> DataFrame:
         .agg(F.min("value").alias("exact"))
     )
     value = F.coalesce(F.col("exact").cast(MONEY), F.col("estimate").cast(MONEY))
-    picked = [F.max(F.when(F.col("position") == i, value)).alias(n) for i, n in enumerate(_QUANTILES)]
+    picked = [
+        F.max(F.when(F.col("position") == i, value)).alias(n) for i, n in enumerate(_QUANTILES)
+    ]
     return (
         estimates.join(very_large, ["group", "estimate"], "left")
         .groupBy(*[f"group.{name}" for name in group], "order_rows")
@@ -113,6 +115,8 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> Da
         rows.agg(F.count("*").alias("all_rows"), by_column.alias("by_column"))
         .select("all_rows", F.explode("by_column").alias("column_name", "top"))
         .select("all_rows", "column_name", F.inline("top").alias("key_value", "estimated_rows"))
-        .where(F.col("key_value").isNotNull() & (F.col("estimated_rows") >= bar * F.col("all_rows")))
+        .where(
+            F.col("key_value").isNotNull() & (F.col("estimated_rows") >= bar * F.col("all_rows"))
+        )
         .drop("all_rows")
     )

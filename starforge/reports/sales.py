@@ -2,13 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import each_day, month_start
 from starforge.functions.measures import money_total, order_value, total
 from starforge.operators.joins import having_key_in, lookup
+from starforge.session import cut_lineage
 from starforge.star import labels
+from starforge.star.calendar import date_bounds
 from starforge.star.fact import FACT
 
 # 52 weeks, so that a day is compared with the same weekday.
@@ -84,7 +86,7 @@ def staff_ranking(
     """
     names = labels.department_names(department)
     posts = labels.label_per_key(
-        having_key_in(staff, department.select("department_id")), "staff_id", "department_id"
+        having_key_in(staff, names.select("department_id")), "staff_id", "department_id"
     )
     contest = ["year", "currency_id", "department_id"]
     sellers = (
@@ -115,7 +117,9 @@ def top_designs_by_country(
     """
     by_units = Window.partitionBy("country").orderBy(F.desc("units"), "design_id")
     return (
-        labels.with_delivery_country(sales_order.dropna(subset=["design_id", "units_sold"]), address)
+        labels.with_delivery_country(
+            sales_order.dropna(subset=["design_id", "units_sold"]), address
+        )
         .where(F.col("country").isNotNull())
         .groupBy("country", "design_id")
         .agg(F.sum("units_sold").alias("units"), F.count("*").alias("order_rows"))
@@ -131,25 +135,33 @@ def daily_sales_trend(orders: DataFrame) -> DataFrame:
 
     The orders are read once, into daily totals. Everything after that has one row per day.
     """
-    daily = (
+    daily = cut_lineage(
         orders.where(F.col("created_at").isNotNull())
-        .groupBy(F.to_date("created_at").alias("sold_on"))
-        .agg(F.count("*").alias("order_rows"), total("units_sold").alias("units"))
-    )
-    eve_of_next_sale = F.lead("sold_on").over(Window.orderBy("sold_on")) - 1
-    on_the_day = (F.col("date_id") == F.col("sold_on")).cast("long")
-    days = (
-        daily.withColumn("until", F.coalesce(eve_of_next_sale, "sold_on"))
-        .withColumn("date_id", each_day("sold_on", "until"))
-        .select("date_id", *[(F.col(n) * on_the_day).alias(n) for n in ("order_rows", "units")])
+        .groupBy(F.to_date("created_at").alias("day"))
+        .agg(F.count("*").alias("order_rows"), F.sum("units_sold").alias("units"))
     )
-    by_day = Window.orderBy("date_id")
-    return days.withColumns(
-        {
-            "units_7_days": F.sum("units").over(by_day.rowsBetween(-6, 0)),
-            "units_year_to_date": F.sum("units").over(by_day.partitionBy(F.year("date_id"))),
-            "units_last_year": F.lag("units", DAYS_TO_LAST_YEAR).over(by_day),
-        }
+    age = F.col("age")
+    seen_from_later_days = daily.withColumn(
+        "age", F.explode(F.lit([*range(7), DAYS_TO_LAST_YEAR]))
+    ).withColumn("date_id", F.col("day") + age)
+    days = date_bounds(daily, ["day"]).withColumn("date_id", each_day("first_day", "last_day"))
+
+    def units_aged(condition: Column) -> Column:
+        return total(F.when(condition, F.col("units")))
+
+    has_last_year = F.datediff("date_id", F.min("first_day")) >= DAYS_TO_LAST_YEAR
+    this_year = Window.partitionBy(F.year("date_id")).orderBy("date_id")
+    year_to_date = F.sum("units").over(this_year).alias("units_year_to_date")
+    return (
+        days.join(seen_from_later_days, "date_id", "left")
+        .groupBy("date_id")
+        .agg(
+            total(F.when(age == 0, F.col("order_rows"))).alias("order_rows"),
+            units_aged(age == 0).alias("units"),
+            units_aged(age < 7).alias("units_7_days"),
+            F.when(has_last_year, units_aged(age == DAYS_TO_LAST_YEAR)).alias("units_last_year"),
+        )
+        .select("date_id", "order_rows", "units", "units_7_days", year_to_date, "units_last_year")
     )
 
 

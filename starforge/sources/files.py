@@ -25,6 +25,10 @@ class Folder:
         """Whether anything is stored at this path."""
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def create(self) -> None:
         """Make the folder and its parents, if they are missing."""
         self._system.mkdirs(self._path)
@@ -36,9 +40,13 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def move(self, name: str, target: "Folder") -> None:
-        """Move the entry ``name`` to the same place under ``target``, never over another."""
-        (self / name)._rename(target / name)
+    def move_to(self, target: "Folder") -> None:
+        """Rename this file or folder, never over another."""
+        if target.exists():
+            raise FileExistsError(f"ERROR: {target.path} already exists")
+        self._system.mkdirs(target._path.getParent())
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"ERROR: could not move {self.path} to {target.path}")
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file in this folder."""
@@ -56,11 +64,4 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft._rename(self / name)
-
-    def _rename(self, target: "Folder") -> None:
-        if target.exists():
-            raise FileExistsError(f"ERROR: {target.path} already exists")
-        self._system.mkdirs(target._path.getParent())
-        if not self._system.rename(self._path, target._path):
-            raise OSError(f"ERROR: could not move {self.path} to {target.path}")
+        draft.move_to(self / name)

@@ -3,31 +3,60 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.schemas import InputError, column_named, conform
+from starforge.sources.files import Folder
 
 # Quotes are doubled inside quoted fields, and a backslash is an ordinary character.
 _CSV_QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
-def _load(reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
+def _require_bytes(spark: SparkSession, paths: Sequence[str]) -> None:
+    for path in paths:
+        place = Folder(spark, path)
+        if not place.exists():
+            raise InputError(path, "input is missing")
+        if place.size() == 0:
+            raise InputError(path, "input has no bytes")
+
+
+def _load(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
+    """Open ``paths``. Only if that goes wrong are they looked at again, to say why."""
     try:
         rows = reader.load(list(paths))
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise InputError(", ".join(paths), "input is missing") from error
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            raise InputError(", ".join(paths), "input has no bytes") from error
+    except (AnalysisException, Py4JJavaError):
+        _require_bytes(spark, paths)
         raise
     if not rows.columns:
-        raise InputError(", ".join(paths), "input has no bytes")
+        _require_bytes(spark, paths)
+        raise InputError(paths[0], "input has no columns")
     return rows
 
 
+def _read_by_header(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Records may end in LF or CRLF. In the latter case Spark turns a quoted CRLF into LF too."""
+    reader = spark.read.format("csv").options(**_CSV_QUOTING, header=True, multiLine=True)
+    text = _load(spark, reader, paths)
+    # Spark calls an unnamed column _c<position>, and cannot check each file's header against that.
+    if any(name == f"_c{position}" for position, name in enumerate(text.columns)):
+        return text
+    return _load(spark, reader.option("enforceSchema", False).schema(text.schema), paths)
+
+
+def _read_by_position(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
+    """Without text columns no line break can be quoted, so several tasks may share a file."""
+    reader = spark.read.format("csv").options(**_CSV_QUOTING)
+    if any(isinstance(field.dataType, T.StringType) for field in schema):
+        reader = reader.options(multiLine=True, lineSep="\n")
+    as_text = T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
+    return _load(spark, reader.schema(as_text), paths)
+
+
 def _as_csv_field(field: T.StructField) -> Column:
     value = column_named(field.name)
     if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
@@ -52,7 +81,7 @@ class Parquet:
     ) -> DataFrame:
         """Read files or folders. Giving ``schema`` saves the job that looks it up."""
         reader = spark.read.format("parquet")
-        return _load(reader.schema(schema) if schema else reader, paths)
+        return _load(spark, reader.schema(schema) if schema else reader, paths)
 
 
 @dataclass(frozen=True)
@@ -95,16 +124,10 @@ class Csv:
         With a header, ``schema`` types the columns it names and the others stay text. Without
         one, it is required and names the columns by position.
         """
-        reader = spark.read.format("csv").options(**_CSV_QUOTING, header=self.header)
         if self.header:
-            text = _load(reader.option("multiLine", True), paths)
-            # Spark calls an unnamed column _c<position>, and cannot check headers against that.
-            if all(name != f"_c{position}" for position, name in enumerate(text.columns)):
-                text = _load(reader.option("enforceSchema", False).schema(text.schema), paths)
+            text = _read_by_header(spark, paths)
         elif schema:
-            has_text = any(isinstance(field.dataType, T.StringType) for field in schema)
-            by_position = T.StructType([T.StructField(n, T.StringType()) for n in schema.names])
-            text = _load(reader.option("multiLine", has_text).schema(by_position), paths)
+            text = _read_by_position(spark, paths, schema)
         else:
             raise ValueError("CSV without a header can only be read with a schema")
         return conform(text, paths[0].rpartition("/")[2], schema) if schema else text

@@ -12,7 +12,6 @@ from dataclasses import dataclass, field, replace
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.session import in_parallel

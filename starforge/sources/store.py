@@ -8,6 +8,7 @@ nothing is deleted. A store has one writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
@@ -23,6 +24,10 @@ from starforge.sources.formats import PARQUET, FileFormat
 _PART_COLUMN = "table_part"
 
 
+def _version_file(number: int) -> str:
+    return f"{number:08d}.json"
+
+
 class Version:
     """The tables of a store as they were at one moment. Each table consists of named parts."""
 
@@ -81,11 +86,11 @@ class Draft(Version):
     ) -> None:
         """Write one folder per non-null value of ``part_of``, replacing only those parts.
 
-        The parts in ``emptied`` end up empty unless ``rows`` fills them.
+        The parts in ``emptied`` end up empty unless ``rows`` fills them. Nothing is shuffled: each
+        task writes a file to every part that it has rows of.
         """
         labelled = self._fitted(table, rows).withColumn(_PART_COLUMN, part_of.cast("string"))
-        # Rebalancing gathers each part into few files, yet splits a part that is too large.
-        folder = self._write(labelled.hint("rebalance", _PART_COLUMN), _PART_COLUMN)
+        folder = self._write(labelled, _PART_COLUMN)
         parts = self._tables[table]["parts"]
         for name in emptied:
             parts.pop(name, None)
@@ -136,7 +141,7 @@ class TableStore:
         number, content = self._latest()
         draft = Draft(self, number + 1, content)
         yield draft
-        self._versions.add_text(f"{draft.number:012d}.json", draft.to_json())
+        self._versions.add_text(_version_file(draft.number), draft.to_json())
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` in place of ``table`` and return them as stored."""
@@ -160,7 +165,15 @@ class TableStore:
         return [f"{data.path}/{n}" for n in data.names() if n not in used and n < unpublished]
 
     def _latest(self) -> tuple[int, dict]:
-        names = self._versions.names()
-        if not names:
+        """Versions count up from 1 without gaps, so a few probes find the last one."""
+
+        def is_unused(number: int) -> bool:
+            return not (self._versions / _version_file(number)).exists()
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
+        if last == 0:
             return 0, {"tables": {}, "notes": {}}
-        return int(names[-1].removesuffix(".json")), json.loads(self._versions.read_text(names[-1]))
+        return last, json.loads(self._versions.read_text(_version_file(last)))

@@ -1 +1 @@
-"""The star schema: six dimensions and the sales fact, as functions from DataFrames to DataFrames."""
+"""The star schema: six dimensions and the sales fact, as plain functions on DataFrames."""

@@ -91,7 +91,7 @@ def write_sample(
 
         def copy_rows(table: str, pointers: list[tuple[str, str]]) -> None:
             keys = [draft.read(owner).select(name).toDF(f"{table}_id") for owner, name in pointers]
-            draft.replace(table, having_key_in(source[table], union_all(keys)))
+            draft.replace(table, having_key_in(source[table], union_all(keys).distinct()))
 
         for step in _POINTED_AT_BY:
             in_parallel(store.spark, lambda table, step=step: copy_rows(table, step[table]), step)

@@ -9,35 +9,35 @@ from pyspark.sql.streaming import StreamingQuery
 from starforge.functions.measures import total
 from starforge.history import raw_orders
 from starforge.landing import csv_files
-from starforge.landing.objects import once_each, read_objects, routed, waiting_csv_files
+from starforge.landing.objects import read_objects, routed, waiting_csv_files
 from starforge.landing.text_objects import decoded
 from starforge.plans.lake import Zones
 from starforge.schemas import SALES_ORDER
 from starforge.session import cut_lineage, in_parallel
 from starforge.sources.files import Folder
 from starforge.sources.store import TableStore
-from starforge.streaming.runtime import start, start_appending, start_batches
+from starforge.streaming.runtime import first_deliveries, start, start_appending, start_batches
 
 FILE_OUTCOMES = "order_file_outcomes"
 REJECTED_FILES = "quarantined_files"
 
 
 def start_consuming(landed: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the lake's objects as a Parquet table at ``path``, each once, at its ``final_path``.
+    """Keep the lake's objects in a Parquet table at ``path``, each once, one folder per zone.
 
-    CSV and Parquet files from an input zone go to the table's ``consumed=true`` folder, under their
-    processed-zone path. All others go to ``consumed=false`` and keep their path.
+    CSV and Parquet files that land in their input zone are stored in the processed zone instead.
+    All others keep their zone and path.
     """
-    objects = routed(once_each(landed)).drop("path")
-    writer = objects.writeStream.format("parquet").partitionBy("consumed").option("path", path)
+    objects = routed(first_deliveries(landed, "file_id"))
+    writer = objects.writeStream.format("parquet").partitionBy("zone").option("path", path)
     return start(writer, path, interval)
 
 
 def stored_objects(spark: SparkSession, path: str) -> DataFrame:
     """The table that ``start_consuming`` keeps."""
     columns = (
-        "file_id bigint, landed_at timestamp_ntz, content binary, final_path string, "
-        "consumed boolean"
+        "file_id bigint, path string, landed_at timestamp_ntz, content binary, consumed boolean, "
+        "zone string"
     )
     return spark.read.schema(columns).parquet(path)
 
@@ -55,7 +55,9 @@ def start_archiving(
     Only files of the zone's format are taken. A file moves only after ``consume`` has returned, so
     a stop in between offers it again: consume by ``file_id`` to be exact. Paths must not be reused.
     """
-    waiting, processed = (Folder(spark, lake_root) / zone for zone in (zones.input, zones.processed))
+    waiting, processed = (
+        Folder(spark, lake_root) / zone for zone in (zones.input, zones.processed)
+    )
     waiting.create()
     files = read_objects(
         spark,
@@ -69,14 +71,14 @@ def start_archiving(
     def consume_and_move(batch: DataFrame, _: int) -> None:
         consume(batch)
         paths = [row.path for row in batch.select("path").collect()]
-        in_parallel(spark, lambda path: waiting.move(path, processed), paths)
+        in_parallel(spark, lambda path: (waiting / path).move_to(processed / path), paths)
 
     return start_batches(files, consume_and_move, processed.path, interval)
 
 
 def start_reading_text(landed: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
     """Append each file's status, and its text if it has any, to the Parquet table at ``path``."""
-    outcomes = once_each(decoded(landed.select("file_id", "path", "content")))
+    outcomes = first_deliveries(decoded(landed.select("file_id", "path", "content")), "file_id")
     return start(outcomes.writeStream.format("parquet").option("path", path), path, interval)
 
 
@@ -107,5 +109,6 @@ def start_loading_order_files(
     landed: DataFrame, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
     """Append the good records of order files to the fact, and everything else to a quarantine."""
-    files = csv_files.inspected(waiting_csv_files(landed, "sales_order"), F.lit(SALES_ORDER.names))
+    new_files = first_deliveries(waiting_csv_files(landed, "sales_order"), "file_id")
+    files = csv_files.inspected(new_files, F.lit(SALES_ORDER.names))
     return start_appending(files, _order_file_outputs, store, interval)

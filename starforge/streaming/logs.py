@@ -6,13 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starforge.monitoring.alarms import breaching_periods
 from starforge.monitoring.calls import CALL, call_marks, call_outcomes
-from starforge.monitoring.lines import ALARM_PERIOD, ALARM_THRESHOLD
+from starforge.monitoring.lines import ALARM_PERIOD, ALARM_THRESHOLD, is_error
 from starforge.operators.joins import having_key_in
 from starforge.plans.ledger import EXTRACT
 from starforge.session import cut_lineage
 from starforge.sources.merge import dated_part, replace_keys
 from starforge.sources.store import TableStore
-from starforge.streaming.runtime import start_batches
+from starforge.streaming.runtime import first_deliveries, start_batches
 
 ALERTS = "alerts"
 OUTCOMES = "call_outcomes"
@@ -30,12 +30,13 @@ def start_error_alarm(
 ) -> StreamingQuery:
     """Keep one alert per breaching period. It appears at once, and late lines update its count."""
 
-    def upsert(alerts: DataFrame, _: int) -> None:
-        by_day = dated_part(F.to_date("period_start"))
+    def upsert(batch: DataFrame, _: int) -> None:
+        alerts, by_day = cut_lineage(batch), dated_part(F.to_date("period_start"))
         with store.update() as draft:
             replace_keys(draft, ALERTS, alerts.select("period_start"), alerts, by_day)
 
-    breaches = breaching_periods(log, stage, period, threshold)
+    errors = log.where((F.col("stage") == stage) & is_error()).select("log_id", "ts")
+    breaches = breaching_periods(first_deliveries(errors, "log_id"), period, threshold)
     return start_batches(breaches, upsert, store.root.path, interval, mode="update")
 
 
@@ -45,16 +46,16 @@ def start_call_outcomes(
     """Keep one outcome per worker call, open calls included.
 
     A late start line can change which end line counts, so every call's marks stay in a table. Each
-    batch judges anew just the calls that it has lines of.
+    batch works out anew just the calls that it has lines of.
     """
 
-    def judge(lines: DataFrame, number: int) -> None:
+    def update(lines: DataFrame, number: int) -> None:
         part = f"batch-{number}"
         with store.update() as draft:
             draft.append(_MARKS, call_marks(lines), part)
-            touched = draft.read(_MARKS, [part]).select(*CALL)
+            touched = draft.read(_MARKS, [part]).select(*CALL).distinct()
             outcomes = cut_lineage(call_outcomes(having_key_in(draft.read(_MARKS), touched)))
             by_day = dated_part(F.to_date("first_seen_at"))
             replace_keys(draft, OUTCOMES, outcomes.select(*CALL), outcomes, by_day)
 
-    return start_batches(log, judge, store.root.path, interval)
+    return start_batches(log, update, store.root.path, interval)

@@ -4,24 +4,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starforge.history.changes import DELETE, MonthlyFact
+from starforge.history.changes import MonthlyFact, is_delete
 from starforge.history.daily_revenue import DailyRevenue
 from starforge.operators.joins import lookup
-from starforge.session import cut_lineage
 from starforge.sources.store import TableStore
 from starforge.star import labels
-from starforge.streaming.runtime import start_appending, start_batches
+from starforge.streaming.runtime import first_deliveries, start_appending, start_batches
 
 READY, HELD = "ready", "held"
 
 
-def start_merging(
-    changes: DataFrame, target: MonthlyFact | DailyRevenue, interval: str | None = None
+def start_fact_upsert(
+    changes: DataFrame, fact: MonthlyFact, interval: str | None = None, merge_every: int = 96
 ) -> StreamingQuery:
-    """Keep a seeded fact, or seeded daily totals, current after each batch of ``changes``."""
-    return start_batches(
-        changes, lambda batch, _: target.merge(batch), target.store.root.path, interval
-    )
+    """Keep the whole of a seeded ``fact`` current after each batch of ``changes``.
+
+    A batch writes in proportion to the changes. Only every ``merge_every`` batches, which is daily
+    at 15-minute intervals, are the touched months rewritten.
+    """
+
+    def apply(batch: DataFrame, number: int) -> None:
+        if (number + 1) % merge_every:
+            fact.record(batch)
+        else:
+            fact.merge(batch)
+
+    return start_batches(changes, apply, fact.store.root.path, interval)
+
+
+def start_daily_revenue(
+    changes: DataFrame, revenue: DailyRevenue, interval: str | None = None
+) -> StreamingQuery:
+    """Keep seeded daily totals current after each batch of ``changes``."""
+    root = revenue.store.root.path
+    return start_batches(changes, lambda batch, _: revenue.merge(batch), root, interval)
 
 
 def start_enriching(
@@ -32,7 +48,7 @@ def start_enriching(
     currency: DataFrame,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Label each insert and update, and append it to table ``ready`` or, if an id is unknown, ``held``."""
+    """Label inserts and updates, and append each to ``ready``, or to ``held`` for an unknown id."""
     label_tables = (
         labels.buyer_names(counterparty),
         labels.design_names(design),
@@ -46,8 +62,8 @@ def start_enriching(
             batch = lookup(batch, table.withColumn(f"knows_{key}", F.lit(True)), key)
             all_known &= F.col(f"knows_{key}").isNotNull()
         status = F.when(all_known, READY).otherwise(HELD).alias("status")
-        labelled = cut_lineage(batch.select("change_id", "sales_order_id", *names, status))
+        labelled = batch.select("change_id", "sales_order_id", *names, status)
         return {name: labelled.where(F.col("status") == name) for name in (READY, HELD)}
 
-    arrivals = changes.where(F.col("op") != DELETE).select("change_id", "sales_order_id", *keys)
-    return start_appending(arrivals.dropDuplicates(["change_id"]), outputs, store, interval)
+    arrivals = changes.where(~is_delete()).select("change_id", "sales_order_id", *keys)
+    return start_appending(first_deliveries(arrivals, "change_id"), outputs, store, interval)

@@ -21,11 +21,8 @@ def _new_store(spark: SparkSession, label: str) -> TableStore:
     return TableStore(spark, scratch_folder(spark, label))
 
 
-def _merge_in_batches(target: MonthlyFact | DailyRevenue, data_dir: str, batches: int) -> None:
-    spark = target.store.spark
-    target.seed(read_table(spark, data_dir, "sales_order"))
-    changes = replay(read_table(spark, data_dir, "order_change"), "arrived_at", batches)
-    orders.start_merging(changes, target).awaitTermination()
+def _changes(spark: SparkSession, data_dir: str, batches: int) -> DataFrame:
+    return replay(read_table(spark, data_dir, "order_change"), "arrived_at", batches)
 
 
 def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +44,7 @@ def stream_consume_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.stored_objects(spark, path).select(
         "file_id",
         "consumed",
-        "final_path",
+        F.col("path").alias("final_path"),
         F.length("content").cast("long").alias("size_bytes"),
         F.sha2("content", 256).alias("sha256"),
     )
@@ -85,14 +82,16 @@ def stream_call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fact_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """The stored fact's rows that stem from a change, after merging the feed batch by batch."""
     fact = MonthlyFact(_new_store(spark, "fact"))
-    _merge_in_batches(fact, data_dir, batches)
+    fact.seed(read_table(spark, data_dir, "sales_order"))
+    orders.start_fact_upsert(_changes(spark, data_dir, batches), fact).awaitTermination()
     return fact.rows().where(F.col("change_id").isNotNull())
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Daily revenue per currency, after correcting it for the feed batch by batch."""
     revenue = DailyRevenue(_new_store(spark, "revenue"))
-    _merge_in_batches(revenue, data_dir, batches)
+    revenue.seed(read_table(spark, data_dir, "sales_order"))
+    orders.start_daily_revenue(_changes(spark, data_dir, batches), revenue).awaitTermination()
     return revenue.totals()
 
 

@@ -1,12 +1,15 @@
 """Opening streams and starting them."""
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from starforge.session import in_parallel, scratch_folder
+from starforge.operators.frames import literal_table
+from starforge.session import cut_lineage, in_parallel, scratch_folder
 from starforge.sources.files import Folder
 from starforge.sources.store import TableStore
 from starforge.sources.tables import read_table
@@ -36,6 +39,22 @@ def replay(feed: DataFrame, arrival: str, batches: int) -> DataFrame:
     return reader.parquet(folder.path)
 
 
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Each row of ``stream`` the first time that its ``key``, a non-null number, is delivered.
+
+    Unlike its batch form, a streaming ``dropDuplicates`` sends every copy to the one task that
+    keeps the key's state. Copies within an Arrow batch are therefore dropped before the shuffle,
+    which thins out a storm of redeliveries by the size of such a batch.
+    """
+
+    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(without_nearby_copies, stream.schema).dropDuplicates([key])
+
+
 def start(writer: DataStreamWriter, root: str, interval: str | None) -> StreamingQuery:
     """Start ``writer`` with its checkpoint under ``root``."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -47,17 +66,16 @@ def start_batches(
 ) -> StreamingQuery:
     """Call ``handle`` with each batch and its number. After a stop it may see the last one again.
 
-    The batch is cached meanwhile, so using it twice reads neither source nor state twice.
+    A stream with state runs in a session of its own, without adaptive execution. Adding the batch
+    to an empty table of the caller's session gives the handler's joins their skew handling back.
     """
+    no_rows = literal_table(stream.sparkSession, [], stream.schema)
 
-    def handle_cached(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
-            handle(batch, number)
-        finally:
-            batch.unpersist()
+    def handle_in_own_session(batch: DataFrame, number: int) -> None:
+        handle(no_rows.union(batch), number)
 
-    return start(stream.writeStream.outputMode(mode).foreachBatch(handle_cached), root, interval)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_in_own_session)
+    return start(writer, root, interval)
 
 
 def start_appending(
@@ -69,10 +87,8 @@ def start_appending(
     """Append the ``outputs`` of each batch to their tables in ``store``, together and just once."""
 
     def append(batch: DataFrame, number: int) -> None:
-        tables = outputs(batch)
+        tables, part = outputs(cut_lineage(batch)), f"batch-{number}"
         with store.update() as draft:
-            in_parallel(
-                store.spark, lambda name: draft.append(name, tables[name], f"batch-{number}"), tables
-            )
+            in_parallel(store.spark, lambda name: draft.append(name, tables[name], part), tables)
 
     return start_batches(stream, append, store.root.path, interval)
