@@ -5,11 +5,12 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from starforge.catalog import all_queries
+from starforge.catalog import Query, all_queries
 from starforge.plans import refresh
 from starforge.plans.lake import Lake
 from starforge.plans.ledger import EXTRACT, LOAD, STAGES, run_summary
@@ -20,6 +21,7 @@ from starforge.sources.warehouse import ParquetWarehouse, Warehouse
 from starforge.streaming.refresh import POLLING_INTERVAL, start_following_lake
 
 _PLACE = "a folder of Parquet tables, or a .json file with the settings of a JDBC database"
+_OPTION_TYPES = {int: int, float: float, date: date.fromisoformat}
 
 
 def _database(spark: SparkSession, settings_file: str) -> JdbcDatabase:
@@ -52,14 +54,38 @@ def _runs(spark: SparkSession, args: argparse.Namespace) -> None:
     latest.drop("is_latest").orderBy("stage").show(truncate=False)
 
 
+def _options(query: Query) -> list[inspect.Parameter]:
+    """A query's parameters after the session and the data folder. All have defaults."""
+    return list(inspect.signature(query).parameters.values())[2:]
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = all_queries()[args.name](spark, args.data)
+    options = {option.name: getattr(args, option.name) for option in _options(args.query)}
+    result = args.query(spark, args.data, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=60)
 
 
+def _add_queries(command: argparse.ArgumentParser) -> None:
+    names = command.add_subparsers(required=True, metavar="name")
+    for name, query in all_queries().items():
+        purpose = inspect.getdoc(query)
+        summary = purpose.splitlines()[0].replace("%", "%%")
+        own = names.add_parser(name, help=summary, description=purpose)
+        own.add_argument("--data", required=True, help="a folder of <table>.parquet tables")
+        own.add_argument("--output", help="a new folder for the result; else its start is shown")
+        for option in _options(query):
+            own.add_argument(
+                "--" + option.name.replace("_", "-"),
+                type=_OPTION_TYPES.get(option.annotation, str),
+                default=option.default,
+                help="default: %(default)s",
+            )
+        own.set_defaults(run=_query, query=query)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starforge", description="Build a sales warehouse.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -83,13 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--lake", required=True, help="the lake's root folder")
     command.set_defaults(run=_runs)
 
-    command = commands.add_parser("query", help="run one of the queries that 'list' names")
-    command.add_argument("name", choices=all_queries(), metavar="name")
-    command.add_argument("--data", required=True, help="a folder of <table>.parquet tables")
-    command.add_argument("--output", help="a new folder for the result; else its start is shown")
-    command.set_defaults(run=_query)
-
-    commands.add_parser("list", help="list the queries")
+    _add_queries(commands.add_parser("query", help="run a query; 'query --help' lists them"))
     return parser
 
 
@@ -97,10 +117,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. The cluster and its settings come from ``spark-submit``."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:<30}{inspect.getdoc(query).splitlines()[0]}")
-        return
     if args.command == "refresh":
         for stage, option in ((EXTRACT, "source"), (LOAD, "warehouse")):
             if stage in args.stages and not getattr(args, option):

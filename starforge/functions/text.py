@@ -26,7 +26,9 @@ def empty_to_null(text: Column) -> Column:
 
 def ascii_fold(text: Column) -> Column:
     """Lower-case A to Z and trim spaces. Other letters stay, so no locale affects a match."""
-    return F.trim(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+    is_ascii = F.length(text) == F.octet_length(text)
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.trim(F.when(is_ascii, F.lower(text)).otherwise(letter_by_letter))
 
 
 def utf8_or_null(content: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.dates import month_start
 from starforge.functions.measures import total
+from starforge.functions.predicates import all_known
 from starforge.operators.joins import lacking_key_in, lookup
 from starforge.schemas import SALES_ORDER
 from starforge.session import cut_lineage
@@ -30,7 +31,7 @@ def latest_versions(orders: DataFrame) -> DataFrame:
     tie_breakers = [name for name in ORDER_FIELDS if name != "last_updated"]
     latest = F.max(F.struct("last_updated", *tie_breakers))
     return (
-        orders.dropna(subset=ORDER_ID)
+        orders.where(all_known(ORDER_ID))
         .groupBy(ORDER_ID)
         .agg(latest.alias("latest"), F.count("*").alias("row_count"))
         .select(ORDER_ID, *[f"latest.{name}" for name in ORDER_FIELDS], "row_count")
@@ -48,14 +49,14 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
     # Picking no text keeps the aggregation free of sorting.
     picked = [F.max_by(name, "change_id").alias(name) for name in ORDER_FIELDS]
     op = F.when(F.max_by(is_delete(), "change_id"), "D").otherwise("U")
-    by_order = changes.dropna(subset=ORDER_ID).groupBy(ORDER_ID)
+    by_order = changes.where(all_known(ORDER_ID)).groupBy(ORDER_ID)
     return by_order.agg(F.max("change_id").alias("change_id"), op.alias("op"), *picked)
 
 
 def not_yet_applied(deciding: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``deciding_changes`` above ``applied``, the ``change_id`` stored for their order."""
     applied = stored.select(ORDER_ID, F.col("change_id").alias("applied"))
-    compared = lookup(deciding, applied.where(F.col("applied").isNotNull()), ORDER_ID)
+    compared = lookup(deciding, applied.where(all_known("applied")), ORDER_ID)
     return compared.where(F.col("applied").isNull() | (F.col("change_id") > F.col("applied")))
 
 
@@ -97,7 +98,7 @@ class MonthlyFact:
 
     def seed(self, orders: DataFrame) -> None:
         """Store one row per row of ``orders``, unless the fact has been stored before."""
-        if FACT not in self.store.current().list_tables():
+        if not self.store.holds(FACT):
             inserts = as_inserts(orders.select(*SALES_ORDER.names))
             with self.store.update() as draft:
                 draft.replace_parts(FACT, _as_stored(inserts), _part())

@@ -69,7 +69,7 @@ class DailyRevenue:
 
     def seed(self, orders: DataFrame) -> None:
         """Start from the rows of ``orders``, unless totals have been stored before."""
-        if _TOTALS not in self.store.current().list_tables():
+        if not self.store.holds(_TOTALS):
             with self.store.update() as draft:
                 draft.replace(_ORIGINAL, _shares(as_inserts(orders)))
                 draft.create(_CHANGED, draft.read(_ORIGINAL).schema)

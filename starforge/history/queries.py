@@ -1,4 +1,7 @@
-"""Jobs on the order snapshots and order changes in a folder of ``<table>.parquet`` files."""
+"""Jobs on the order snapshots and order changes in a folder of ``<table>.parquet`` files.
+
+A job that stores tables keeps them under ``root``, or else in the shared scratch space.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,8 +12,8 @@ from starforge.sources.tables import read_table, read_tables
 from starforge.star.fact import FACT
 
 
-def _new_store(spark: SparkSession, label: str) -> TableStore:
-    return TableStore(spark, scratch_folder(spark, label))
+def _store(spark: SparkSession, root: str | None, label: str) -> TableStore:
+    return TableStore(spark, root or scratch_folder(spark, label))
 
 
 def _complete_snapshots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[int]]:
@@ -18,30 +21,30 @@ def _complete_snapshots(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return kept, snapshots.complete_runs(kept, ledger)
 
 
-def _stored_fact(spark: SparkSession, data_dir: str) -> changes.MonthlyFact:
-    fact = changes.MonthlyFact(_new_store(spark, "fact"))
+def _stored_fact(spark: SparkSession, data_dir: str, root: str | None) -> changes.MonthlyFact:
+    fact = changes.MonthlyFact(_store(spark, root, "fact"))
     fact.seed(read_table(spark, data_dir, "sales_order"))
     return fact
 
 
-def fact_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_from_snapshots(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Backfill a typed fact for every kept raw snapshot, setting unreadable rows aside."""
-    store = _new_store(spark, "backfill")
+    store = _store(spark, root, "backfill")
     raw_orders.backfill(read_table(spark, data_dir, "order_snapshot"), store)
     return store.read(FACT)
 
 
-def order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Quarantine the raw rows that cannot be read, and report each bad field."""
     rows = raw_orders.rejected(raw_orders.checked(read_table(spark, data_dir, "order_snapshot")))
-    quarantine = _new_store(spark, "quarantine").replace(raw_orders.QUARANTINE, rows)
+    quarantine = _store(spark, root, "quarantine").replace(raw_orders.QUARANTINE, rows)
     return raw_orders.invalid_field_counts(quarantine)
 
 
-def lake_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_snapshot(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the snapshots run by run, publish the oldest again, and list what the zone holds."""
     kept, ledger = read_tables(spark, data_dir, ["order_snapshot", "run_history"]).values()
-    zone = snapshots.SnapshotZone(_new_store(spark, "snapshots"))
+    zone = snapshots.SnapshotZone(_store(spark, root, "snapshots"))
     zone.publish(kept)
     zone.publish(zone.fetch(zone.runs()[:1]))
     return zone.inventory(ledger)
@@ -52,10 +55,10 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.snapshot_diff(*_complete_snapshots(spark, data_dir))
 
 
-def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """A stored table of each order's terms, with the runs for which they held."""
     history = snapshots.order_history(*_complete_snapshots(spark, data_dir))
-    return _new_store(spark, "history").replace("order_history", history)
+    return _store(spark, root, "history").replace("order_history", history)
 
 
 def latest_order_version(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,16 +66,16 @@ def latest_order_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.latest_versions(read_table(spark, data_dir, "sales_order"))
 
 
-def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The whole stored fact after merging the order changes into it."""
-    fact = _stored_fact(spark, data_dir)
+    fact = _stored_fact(spark, data_dir, root)
     fact.merge(read_table(spark, data_dir, "order_change"))
     return fact.rows().drop("change_id")
 
 
-def fact_month_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_month_rewrite(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merge the order changes into the stored fact, and show which months had to be rewritten."""
-    fact = _stored_fact(spark, data_dir)
+    fact = _stored_fact(spark, data_dir, root)
     before = fact.rows()
     rewritten = fact.merge(read_table(spark, data_dir, "order_change"))
     return changes.month_report(before, fact.rows(), rewritten)

@@ -16,7 +16,7 @@ from starforge.landing.csv_files import (
 )
 from starforge.landing.objects import star_csv_files
 from starforge.schemas import InputError
-from starforge.session import cut_lineage, in_parallel
+from starforge.session import in_parallel, scratch_folder
 from starforge.sources.store import TableStore
 
 logger = logging.getLogger(__name__)
@@ -83,7 +83,9 @@ def convert_star_files(landed: DataFrame, store: TableStore) -> list[str]:
     without bytes; a file that is not UTF-8 is logged and passed over.
     """
     picked = inspected(star_csv_files(landed), F.array().cast("array<string>"))
-    files = cut_lineage(picked.select("table_name", "path", "status", "header", "text"))
+    with TableStore(store.spark, scratch_folder(store.spark, "conversion")).update() as staged:
+        staged.replace_parts("files", picked.drop("content"), F.col("table_name"))
+    files = staged.read("files")
     examples = dict(files.groupBy("status").agg(F.min("path")).collect())
     if "empty" in examples:
         raise InputError(examples["empty"], "input has no bytes")
@@ -96,8 +98,7 @@ def convert_star_files(landed: DataFrame, store: TableStore) -> list[str]:
     with store.update() as draft:
 
         def convert(table: str) -> None:
-            own_files = files.where(F.col("table_name") == table)
-            draft.replace(table, _typed_table(own_files, types[table]))
+            draft.replace(table, _typed_table(staged.read("files", [table]), types[table]))
 
         in_parallel(store.spark, convert, types)
     return sorted(types)

@@ -1,4 +1,7 @@
-"""Jobs on the ``landed_file`` table in a folder of ``<table>.parquet`` files."""
+"""Jobs on the ``landed_file`` table in a folder of ``<table>.parquet`` files.
+
+A job that stores tables keeps them under ``root``, or else in the shared scratch space.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,21 +27,19 @@ def select_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return picked.select("file_id", "path", "table_name", size)
 
 
-def csv_scan_by_header(
-    spark: SparkSession, data_dir: str, report_dir: str | None = None
-) -> DataFrame:
-    """All landed address files as one table; ``report_dir`` gets the skipped ones, with reasons."""
+def csv_scan_by_header(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """All landed address files as one table. The skipped ones are stored with their reasons."""
     waiting = objects.waiting_csv_files(_landed(spark, data_dir), "address")
     files = csv_files.inspected(objects.once_each(waiting), F.lit(ADDRESS.names))
-    report = TableStore(spark, report_dir or scratch_folder(spark, "skipped-files"))
+    report = TableStore(spark, root or scratch_folder(spark, "skipped-files"))
     csv_files.report_skipped(files, report)
     address_id = parse_or_null(F.col("address_id"), ADDRESS["address_id"].dataType)
     return csv_files.records_by_header(files, ADDRESS.names).withColumn("address_id", address_id)
 
 
-def csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_to_parquet(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Convert the dimension and fact CSV files, and describe each Parquet column as read back."""
-    store = TableStore(spark, scratch_folder(spark, "converted"))
+    store = TableStore(spark, root or scratch_folder(spark, "converted"))
     tables = convert_star_files(_landed(spark, data_dir), store)
     converted = {table: with_header_names(store.read(table)) for table in tables}
     return profile_columns(converted).select(

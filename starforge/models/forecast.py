@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import each_day
+from starforge.functions.predicates import all_known
 from starforge.session import cut_lineage
 
 # Each week counts this much of the week after it. The level moves faster than the weekly rhythm.
@@ -20,7 +21,7 @@ PROFILE_MEMORY = 0.95
 
 def daily_order_rows(orders: DataFrame) -> DataFrame:
     """``order_rows`` per ``currency_id`` and ``date_id`` that has any."""
-    dated = orders.dropna(subset=["created_at", "currency_id"])
+    dated = orders.where(all_known("created_at", "currency_id"))
     days = dated.groupBy("currency_id", F.to_date("created_at").alias("date_id"))
     return days.agg(F.count("*").alias("order_rows"))
 
@@ -41,9 +42,8 @@ def forecast(daily: DataFrame, start: date, days: int) -> DataFrame:
 
     share_of_week = F.coalesce(profile.scalar()[F.weekday("date_id")], F.lit(0.0))
     horizon = each_day(F.lit(start), F.lit(start + timedelta(days=days - 1)))
-    return levels.withColumn("date_id", horizon).select(
-        "currency_id", "date_id", (F.col("weekly_rows") * share_of_week).alias("forecast_rows")
-    )
+    expected = F.bround(F.col("weekly_rows") * share_of_week, 3).alias("forecast_rows")
+    return levels.withColumn("date_id", horizon).select("currency_id", "date_id", expected)
 
 
 def backtest(orders: DataFrame, start: date, days: int) -> DataFrame:

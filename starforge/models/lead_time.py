@@ -41,7 +41,7 @@ class LeadTimeModel:
         for_size = F.coalesce(self.slope * (F.col("size") - self.mean_size), F.lit(0.0))
         days = F.greatest(self.mean_days + for_country + for_size, F.lit(0.0))
         featured = lookup(_with_features(orders, address), self.countries, "country")
-        return featured.select(*orders.columns, days.alias("predicted_days"))
+        return featured.select(*orders.columns, F.bround(days, 2).alias("predicted_days"))
 
 
 def fit_lead_time(orders: DataFrame, address: DataFrame) -> LeadTimeModel:

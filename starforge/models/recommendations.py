@@ -1,91 +1,99 @@
 """Recommending designs that buyers of a similar taste order.
 
 Scoring every design for every buyer, or counting every pair of designs that a buyer has ordered,
-grows with the square of the data. Here matrix factorisation only serves to sort the buyers into
-tastes. Each taste ranks its designs once, and a buyer gets the best ones it has not ordered. All
-steps grow in line with the number of distinct buyer and design pairs.
+grows with the square of the data. Instead, buyers and designs are sorted into tastes by alternating
+votes (Barber, "Modularity and community detection in bipartite networks", 2007). Each taste ranks
+its designs once, and a buyer gets the best ones that it has not ordered. Every step grows in line
+with the distinct buyer and design pairs, and none depends on the order of the rows.
 """
 
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.models.segments import best_kmeans
+from starforge.functions.predicates import all_known
 from starforge.operators.joins import lookup
 from starforge.operators.ordered import with_running_totals
 from starforge.session import cut_lineage
 
 BUYER, DESIGN = "counterparty_id", "design_id"
 
-# The taste that all buyers share. Its list fills up what a buyer's own taste cannot.
-_EVERYONE = -1
-
-
-def buyer_tastes(pairs: DataFrame, tastes: int) -> DataFrame:
-    """Each buyer's ``taste``: the cluster of the direction in which its latent factors point."""
-    # ALS wants 32-bit ids. Ids with the same hash only share factors; nothing else uses the hash.
-    liked = pairs.select(F.hash(BUYER).alias("user"), F.hash(DESIGN).alias("item"))
-    blocks = pairs.rdd.getNumPartitions()
-    factors = ALS(
-        rank=8,
-        maxIter=6,
-        implicitPrefs=True,
-        alpha=2.0,
-        regParam=0.1,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=0,
-    ).fit(liked.withColumn("rating", F.lit(1.0)))
-    vectors = factors.userFactors.select("id", array_to_vector(F.col("features")).alias("factors"))
-    points = cut_lineage(Normalizer(inputCol="factors", outputCol="features").transform(vectors))
-    clusters = best_kmeans(points, tastes, starts=1, iterations=10).transform(points)
-    buyers = pairs.select(BUYER).distinct().withColumn("id", F.hash(BUYER))
-    return buyers.join(clusters, "id").select(BUYER, F.col("prediction").alias("taste"))
+# Added to a place in the list of all buyers, so that it comes after every place in a taste's list.
+_AFTER_OWN_TASTE = 2**62
 
 
-def best_unordered(pairs: DataFrame, tastes: DataFrame, count: int) -> DataFrame:
-    """The first ``count`` designs that are new to a buyer in its taste's list, then everyone's.
+def _strongest(votes: DataFrame, voter: str) -> DataFrame:
+    """Each ``voter``'s ``taste``: the one whose ``count`` most exceeds what chance would give.
 
-    A buyer with n designs finds them within the first n + ``count`` places of a list, so it looks
-    up just those places.
+    Allowing for chance keeps a design that everybody orders from drawing all into one taste.
     """
-    both_lists = F.explode(F.array("taste", F.lit(_EVERYONE)))
+    own = votes.groupBy(voter).agg(F.sum("count").alias("own"))
+    overall = votes.groupBy("taste").agg(F.sum("count").alias("overall"))
+    by_chance = F.col("own") * (F.col("overall") / votes.agg(F.sum("count")).scalar())
+    return (
+        lookup(lookup(votes, overall, "taste"), own, voter)
+        .withColumn("shortfall", by_chance - F.col("count"))
+        .groupBy(voter)
+        .agg(F.min_by("taste", F.struct("shortfall", "taste")).alias("taste"))
+    )
+
+
+def buyer_tastes(pairs: DataFrame, passes: int) -> DataFrame:
+    """Each buyer's ``taste``, starting from the design that it orders unusually often."""
+    tastes = _strongest(pairs.withColumnRenamed(DESIGN, "taste"), BUYER)
+    for known, voter in [(BUYER, DESIGN), (DESIGN, BUYER)] * passes:
+        votes = lookup(pairs, tastes, known).groupBy(voter, "taste").count()
+        tastes = _strongest(cut_lineage(votes), voter)
+    return cut_lineage(tastes)
+
+
+def _own_and_common_list() -> Column:
+    """The two lists that a ``taste`` belongs to. Everyone's is the one with a null taste."""
+    return F.array(F.struct("taste"), F.struct(F.lit(None).cast("long").alias("taste")))
+
+
+def _ranked_lists(pairs: DataFrame, tastes: DataFrame) -> DataFrame:
+    """The ``place`` of each design in each ``list``, by falling number of buyers."""
     popularity = (
-        lookup(pairs, tastes, BUYER, "inner")
-        .withColumn("taste", both_lists)
-        .groupBy("taste", DESIGN)
+        lookup(pairs, tastes, BUYER)
+        .withColumn("list", F.explode(_own_and_common_list()))
+        .groupBy("list.taste", DESIGN)
         .agg((-F.count("*")).alias("most_buyers_first"))
     )
-    lists = with_running_totals(
+    ranked = with_running_totals(
         popularity, ["taste"], ["most_buyers_first", DESIGN], {"place": F.lit(1)}
     )
+    return ranked.select("taste", F.struct("taste").alias("list"), "place", DESIGN)
+
+
+def best_unordered(pairs: DataFrame, tastes: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` designs that are new to a buyer in its taste's list, then in everyone's.
+
+    A buyer with n designs finds them within the first n + ``count`` places of a list, so it looks
+    up just those places, and everyone's list only if its taste's is shorter than that.
+    """
+    lists = _ranked_lists(pairs, tastes)
+    lengths = lists.groupBy("taste").agg(F.count("*").alias("length"))
+    lists_needed = F.when(F.col("length") >= F.col("depth"), 1).otherwise(2)
     places = (
         pairs.groupBy(BUYER)
         .agg((F.count("*") + count).alias("depth"))
-        .join(tastes, BUYER)
-        .withColumn("taste", both_lists)
-        .select(BUYER, "taste", F.explode(F.sequence(F.lit(1), "depth")).alias("place"))
+        .join(lookup(tastes, lengths, "taste"), BUYER)
+        .withColumn("list", F.explode(F.slice(_own_and_common_list(), 1, lists_needed)))
+        .select(BUYER, "list", F.explode(F.sequence(F.lit(1), "depth")).alias("place"))
     )
-    preference = F.min(F.col("place") + F.when(F.col("taste") == _EVERYONE, 2**62).otherwise(0))
+    preference = F.col("place") + F.when(F.isnull("list.taste"), _AFTER_OWN_TASTE).otherwise(0)
+    position = F.row_number().over(Window.partitionBy(BUYER).orderBy("preference"))
     return (
-        lookup(places, lists, ["taste", "place"], "left")
-        .dropna(subset=DESIGN)
+        lookup(places, lists, ["list", "place"], "inner")
         .groupBy(BUYER, DESIGN)
-        .agg(preference.alias("preference"))
+        .agg(F.min(preference).alias("preference"))
         .join(pairs, [BUYER, DESIGN], "left_anti")
-        .withColumn(
-            "position", F.row_number().over(Window.partitionBy(BUYER).orderBy("preference"))
-        )
+        .select(BUYER, position.alias("position"), DESIGN)
         .where(F.col("position") <= count)
-        .select(BUYER, "position", DESIGN)
     )
 
 
-def recommend_designs(orders: DataFrame, count: int = 5, tastes: int = 12) -> DataFrame:
+def recommend_designs(orders: DataFrame, count: int = 5, passes: int = 1) -> DataFrame:
     """For each buyer, ``count`` designs that others have ordered and it has not, best first."""
-    pairs = cut_lineage(orders.select(BUYER, DESIGN).dropna().distinct())
-    if pairs.isEmpty():
-        return pairs.select(BUYER, F.lit(1).alias("position"), DESIGN)
-    return best_unordered(pairs, cut_lineage(buyer_tastes(pairs, tastes)), count)
+    pairs = cut_lineage(orders.where(all_known(BUYER, DESIGN)).groupBy(BUYER, DESIGN).count())
+    return best_unordered(pairs, buyer_tastes(pairs, passes), count)

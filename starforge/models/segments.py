@@ -2,30 +2,23 @@
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.functions.predicates import all_known
 from starforge.session import cut_lineage, in_parallel
 
 HABITS = ("recency_days", "order_rows", "units")
 
-
-def best_kmeans(points: DataFrame, clusters: int, starts: int, iterations: int) -> KMeansModel:
-    """The tightest of several k-means fits of the ``features`` column, which run side by side."""
-
-    def fit(seed: int) -> KMeansModel:
-        # The block solver fails when there are fewer distinct points than clusters.
-        return KMeans(k=clusters, seed=seed, maxIter=iterations, tol=0.01, solver="row").fit(points)
-
-    models = in_parallel(points.sparkSession, fit, range(starts)).values()
-    return min(models, key=lambda model: model.summary.trainingCost)
+_CELLS_PER_DEVIATION = 16
+_GRID_PARTITIONS = 2
+_STARTS = 3
 
 
 def buying_habits(orders: DataFrame) -> DataFrame:
     """Per buyer, over its orders of at least one unit: days since the last, rows and units."""
     buyers = cut_lineage(
-        orders.dropna(subset=["counterparty_id", "created_at"])
-        .where(F.col("units_sold") > 0)
+        orders.where(all_known("counterparty_id", "created_at") & (F.col("units_sold") > 0))
         .groupBy("counterparty_id")
         .agg(
             F.to_date(F.max("created_at")).alias("last_day"),
@@ -37,6 +30,32 @@ def buying_habits(orders: DataFrame) -> DataFrame:
     return buyers.withColumn("recency_days", recency).select("counterparty_id", *HABITS)
 
 
+def _fit_on_grid(rows: DataFrame, standardised: list[Column], clusters: int) -> KMeansModel:
+    """The tightest of a few k-means fits.
+
+    The rows are read once, into the counts of a fine grid, and k-means iterates over those. Points
+    of unit variance fill some 100,000 cells at most, however many of them there are. A fixed layout
+    of the cells makes the random starts, and so the result, repeatable.
+    """
+    cell = F.array(*[F.rint(x * _CELLS_PER_DEVIATION) / _CELLS_PER_DEVIATION for x in standardised])
+    grid = cut_lineage(
+        rows.select(cell.alias("cell"))
+        .groupBy("cell")
+        .count()
+        .repartition(_GRID_PARTITIONS, "cell")
+        .sortWithinPartitions("cell")
+        .select(array_to_vector(F.col("cell")).alias("features"), "count")
+    )
+
+    def fit(seed: int) -> KMeansModel:
+        # The block solver fails when there are fewer distinct points than clusters.
+        kmeans = KMeans(k=clusters, weightCol="count", maxIter=40, tol=0.01, solver="row")
+        return kmeans.setSeed(seed).fit(grid)
+
+    models = in_parallel(rows.sparkSession, fit, range(_STARTS)).values()
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
 def segment_buyers(orders: DataFrame, segments: int = 5) -> DataFrame:
     """Each buyer's ``buying_habits`` and ``segment``.
 
@@ -52,9 +71,9 @@ def segment_buyers(orders: DataFrame, segments: int = 5) -> DataFrame:
         return buyers.withColumn("segment", F.lit(0))
 
     scaled = [(x - mean) / (spread or 1) for x, mean, spread in zip(logs, means, spreads)]
-    points = buyers.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = best_kmeans(points, segments, starts=3, iterations=40)
+    model = _fit_on_grid(buyers, scaled, segments)
     units = [centre[HABITS.index("units")] for centre in model.clusterCenters()]
     by_units = sorted(range(len(units)), key=units.__getitem__)
     segment = F.array_position(F.lit(by_units), F.col("prediction")).cast("int") - 1
+    points = buyers.withColumn("features", array_to_vector(F.array(*scaled)))
     return model.transform(points).select(*buyers.columns, segment.alias("segment"))

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.functions.predicates import all_known
 from starforge.monitoring.lines import is_error
 from starforge.operators.joins import lookup
 
@@ -20,7 +21,7 @@ def call_marks(log: DataFrame) -> DataFrame:
     """
     message, written = F.col("message"), F.col("ts")
     return (
-        log.where(F.col("request_id").isNotNull())
+        log.where(all_known("request_id"))
         .groupBy(
             *CALL,
             F.when(message.startswith("START"), written).alias("start"),
@@ -43,9 +44,9 @@ def call_outcomes(marks: DataFrame, timeout: timedelta = CALL_TIMEOUT) -> DataFr
         F.min("seen_at").alias("first_seen_at"),
     )
     started_at = F.col("started_at")
-    starts = marks.dropna(subset="start").groupBy(*CALL).agg(F.min("start").alias("started_at"))
+    starts = marks.where(all_known("start")).groupBy(*CALL).agg(F.min("start").alias("started_at"))
     ends = (
-        lookup(marks.dropna(subset="end"), starts, CALL, "inner")
+        lookup(marks.where(all_known("end")), starts, CALL, "inner")
         .where(F.col("end").between(started_at, started_at + F.lit(timeout)))
         .groupBy(*CALL)
         .agg(F.min("end").alias("ended_at"))

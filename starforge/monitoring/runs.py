@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import whole_seconds_between
+from starforge.functions.predicates import all_known
 from starforge.operators.asof import with_next_event
 from starforge.plans.ledger import EXTRACT, LOAD, TRANSFORM
 from starforge.session import cut_lineage
@@ -18,7 +19,7 @@ def freshness(ledger: DataFrame, limit_seconds: int = SCHEDULE_SECONDS) -> DataF
     Each stage numbers its own runs, so runs are linked by time: an extract to the first transform
     that ends at or after it, and that to the first load that ends at or after the transform.
     """
-    finished = ledger.dropna(subset="finished_at").groupBy("stage", "run_id")
+    finished = ledger.where(all_known("finished_at")).groupBy("stage", "run_id")
     runs = cut_lineage(finished.agg(F.max("finished_at").alias("ended_at")))
 
     def runs_of(stage: str) -> DataFrame:

@@ -15,11 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.frames import union_all
-from starforge.operators.joins import lookup
+from starforge.operators.joins import having_key_in, lacking_key_in
 from starforge.session import cut_lineage
 
 MAX_EDITS = 2
 
+# A million 8-byte signatures.
+_BROADCAST_ROWS = 1_000_000
+
 # How much each of the two masked pieces may grow from the shorter text to the longer.
 _GROWTHS = [
     (first, second)
@@ -48,8 +51,11 @@ def _signatures(texts: DataFrame, block: Sequence[str], pieces: int) -> DataFram
         F.substr(text, cut(first + 1) + growth + 1, cut(second) - cut(first + 1)),
         F.substr(text, cut(second + 1) + growth + more_growth + 1),
     )
+    # Tasks that were sized for the texts would be far too large for their signatures.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        texts.select("*", F.length(text).alias("length"))
+        texts.repartition(tasks, *block, text)
+        .select("*", F.length(text).alias("length"))
         .select("*", _rows_of(_GROWTHS, "growth", "more_growth"))
         .where(shorter_length >= 0)
         .select("*", _rows_of(list(combinations(range(pieces), 2)), "first", "second"))
@@ -62,6 +68,14 @@ def _signatures(texts: DataFrame, block: Sequence[str], pieces: int) -> DataFram
     )
 
 
+def _crowded(signed: DataFrame, crowd: int) -> DataFrame | None:
+    """The signatures that more than ``crowd`` texts own, if any, ready to be joined."""
+    owners = signed.where("is_own").groupBy("signature").count()
+    crowded = cut_lineage(owners.where(F.col("count") > crowd).select("signature"))
+    count = crowded.count()
+    return crowded.hint("broadcast" if count <= _BROADCAST_ROWS else "merge") if count else None
+
+
 def _verified_pairs(signed: DataFrame, block: Sequence[str]) -> DataFrame:
     own = signed.where("is_own").select("signature", *block, "text")
     others = signed.select("signature", *block, F.col("text").alias("other_text"))
@@ -95,13 +109,10 @@ def close_pairs(
     found = []
     for pieces in cuts:
         signed = _signatures(texts, block, pieces)
-        if pieces != cuts[-1]:
-            owners = signed.where("is_own").groupBy("signature").count()
-            crowded = cut_lineage(owners.where(F.col("count") > crowd)).hint("merge")
-        if pieces == cuts[-1] or crowded.isEmpty():
+        crowded = None if pieces == cuts[-1] else _crowded(signed, crowd)
+        if crowded is None:
             found.append(_verified_pairs(signed, block))
             break
-        found.append(_verified_pairs(lookup(signed, crowded, "signature", "left_anti"), block))
-        handed_on = lookup(signed, crowded, "signature", "left_semi")
-        texts = cut_lineage(handed_on.select(*block, "text").distinct())
+        found.append(_verified_pairs(lacking_key_in(signed, crowded), block))
+        texts = cut_lineage(having_key_in(signed, crowded).select(*block, "text").distinct())
     return union_all(found).distinct()

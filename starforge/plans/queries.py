@@ -1,7 +1,7 @@
 """The refresh stages, run with a folder of ``<table>.parquet`` files as the source database.
 
-Each query works in a lake and a warehouse of its own in the shared scratch space, and reports on
-what it finds there afterwards.
+Each query works in ``<root>/lake`` and ``<root>/warehouse``, or without a ``root`` in new ones in
+the shared scratch space, and reports on what it finds there afterwards.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from starforge.operators.frames import union_all
 from starforge.plans import refresh, summaries
 from starforge.plans.key_ranges import key_ranges
 from starforge.plans.lake import Lake, next_delivery
-from starforge.plans.ledger import EXTRACT, TRANSFORM, Ledger, Run, run_summary
+from starforge.plans.ledger import EXTRACT, TRANSFORM, Run, run_summary
 from starforge.reports.sales import quarterly_revenue
 from starforge.schemas import SOURCE_TABLES
 from starforge.session import in_parallel, scratch_folder
@@ -23,12 +23,14 @@ def _source(spark: SparkSession, data_dir: str) -> ParquetSource:
     return ParquetSource(spark, data_dir, only=SOURCE_TABLES)
 
 
-def _new_lake(spark: SparkSession) -> Lake:
-    return Lake(spark, scratch_folder(spark, "lake"))
+def _lake(spark: SparkSession, root: str | None) -> Lake:
+    return Lake(spark, f"{root}/lake" if root else scratch_folder(spark, "lake"))
 
 
-def _new_warehouse(spark: SparkSession) -> ParquetWarehouse:
-    return ParquetWarehouse(spark, scratch_folder(spark, "warehouse"))
+def _warehouse(spark: SparkSession, root: str | None) -> ParquetWarehouse:
+    return ParquetWarehouse(
+        spark, f"{root}/warehouse" if root else scratch_folder(spark, "warehouse")
+    )
 
 
 def _loaded_star(warehouse: ParquetWarehouse) -> dict[str, DataFrame]:
@@ -36,9 +38,9 @@ def _loaded_star(warehouse: ParquetWarehouse) -> dict[str, DataFrame]:
         return {table: tables.read(table) for table in STAR_TABLES}
 
 
-def extract_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_snapshot(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Snapshot the source as CSV, and total each column of the snapshot as read back."""
-    source, lake = _source(spark, data_dir), _new_lake(spark)
+    source, lake = _source(spark, data_dir), _lake(spark, root)
     run = refresh.extract(source, lake)
 
     def totals(table: str) -> DataFrame:
@@ -48,17 +50,17 @@ def extract_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(in_parallel(spark, totals, source.list_tables()).values())
 
 
-def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_star(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Turn a CSV snapshot into the star, and total each published table as read back."""
-    lake = _new_lake(spark)
+    lake = _lake(spark, root)
     refresh.extract(_source(spark, data_dir), lake)
     return summaries.star_totals(lake.read_all(refresh.transform(lake), STAR_TABLES))
 
 
-def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Deliver and load the star twice, and total the warehouse, which then holds it once."""
-    lake, warehouse = _new_lake(spark), _new_warehouse(spark)
-    run = next_delivery(Run(TRANSFORM))
+    lake, warehouse = _lake(spark, root), _warehouse(spark, root)
+    run = next_delivery(lake.ledger.latest_runs()[TRANSFORM])
     refresh.publish_star(read_tables(spark, data_dir), lake, run)
     refresh.load(lake, warehouse)
     lake.redeliver(run)
@@ -66,16 +68,16 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.load_totals(_loaded_star(warehouse))
 
 
-def refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_end_to_end(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run all three stages, then report quarterly revenue from the warehouse."""
-    warehouse = _new_warehouse(spark)
-    refresh.refresh(_source(spark, data_dir), _new_lake(spark), warehouse)
+    warehouse = _warehouse(spark, root)
+    refresh.refresh(_source(spark, data_dir), _lake(spark, root), warehouse)
     return quarterly_revenue(_loaded_star(warehouse))
 
 
-def run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_ledger(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Carry on the run history with one more extract, and list every stage's runs."""
-    ledger = Ledger(spark, scratch_folder(spark, "ledger"))
+    ledger = _lake(spark, root).ledger
     ledger.adopt(read_table(spark, data_dir, "run_history"))
     counts = in_parallel(spark, lambda t: read_table(spark, data_dir, t).count(), SOURCE_TABLES)
     ledger.record(Run(EXTRACT, ledger.latest_runs()[EXTRACT].run_id + 1), counts)

@@ -9,7 +9,6 @@ import logging
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from starforge.operators.frames import spread
@@ -17,6 +16,7 @@ from starforge.plans.lake import Lake, next_delivery
 from starforge.plans.ledger import EXTRACT, LOAD, STAGES, TRANSFORM, Run
 from starforge.schemas import SOURCE_TABLES, InputError
 from starforge.session import in_parallel
+from starforge.sources.jdbc import sqlstate
 from starforge.sources.tables import Source
 from starforge.sources.warehouse import Warehouse
 from starforge.star.calendar import CALENDAR, dim_date
@@ -33,7 +33,7 @@ def _logged(stage: str) -> Iterator[None]:
     try:
         yield
     except Exception as error:
-        code = error.getSqlState() if isinstance(error, PySparkException) else None
+        code = sqlstate(error)
         logger.error("ERROR: %s failed%s: %s", stage, f", sqlstate={code}" if code else "", error)
         raise
     finally:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.measures import total
+from starforge.functions.predicates import all_known
 from starforge.functions.text import ascii_fold, empty_to_null
 from starforge.operators.components import component_roots
 from starforge.operators.edit_distance import close_pairs
@@ -50,7 +51,7 @@ def _links_through(firms: DataFrame, trait: str) -> DataFrame:
 def counterparty_groups(counterparty: DataFrame, sales_order: DataFrame) -> DataFrame:
     """Each counterparty with the group that chains of shared names or legal addresses put it in."""
     name = F.regexp_replace(ascii_fold(F.col("counterparty_legal_name")), " +", " ")
-    firms = counterparty.dropna(subset="counterparty_id").withColumn("name", empty_to_null(name))
+    firms = counterparty.where(all_known("counterparty_id")).withColumn("name", empty_to_null(name))
     links = union_all(_links_through(firms, trait) for trait in ("name", "legal_address_id"))
     members = (
         firms.select("counterparty_id")

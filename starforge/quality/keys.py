@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.dates import month_start
 from starforge.functions.measures import money_total, order_value
+from starforge.functions.predicates import all_known
 from starforge.operators.frames import union_all
 from starforge.operators.joins import lookup
 from starforge.schemas import column_named
@@ -84,7 +85,7 @@ def orphan_keys(source: Mapping[str, DataFrame]) -> DataFrame:
     return (
         used.join(known, ["dimension", "key_value"], "left")
         .select("dimension", "key_value", cause.alias("cause"), "fact_rows")
-        .dropna(subset="cause")
+        .where(all_known("cause"))
     )
 
 

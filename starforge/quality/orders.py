@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import month_start
+from starforge.functions.predicates import all_known
 from starforge.operators.joins import lookup
 from starforge.operators.quantiles import banded_median
 
@@ -44,7 +45,7 @@ def price_outliers(orders: DataFrame, factor: int = 10, min_rows: int = 5) -> Da
     Each currency has its own median, and groups of fewer than ``min_rows`` rows have none.
     """
     group, price, median = ["design_id", "currency_id"], F.col("unit_price"), F.col("median")
-    priced = orders.select("sales_order_id", *group, price).dropna(subset=[*group, "unit_price"])
+    priced = orders.select("sales_order_id", *group, price).where(all_known(*group, "unit_price"))
     medians = banded_median(priced, group, "unit_price", F.floor(price.cast("long") / _PRICE_BAND))
     return (
         lookup(priced, medians.where(F.col("group_rows") >= min_rows), group, "inner")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.dates import month_start, whole_seconds_between
 from starforge.functions.measures import money_total, order_value
+from starforge.functions.predicates import all_known
 from starforge.operators.joins import lookup
 from starforge.operators.ordered import with_previous, with_running_totals
 from starforge.operators.quantiles import histogram, percentile
@@ -22,7 +23,7 @@ def concentration(orders: DataFrame) -> DataFrame:
     totals are taken in slices and not in one task per currency.
     """
     buyers = (
-        orders.dropna(subset=["currency_id", BUYER])
+        orders.where(all_known("currency_id", BUYER))
         .groupBy("currency_id", BUYER)
         .agg(money_total(order_value()).alias("revenue"))
         .where(F.col("revenue") > 0)
@@ -55,7 +56,7 @@ def cohorts(orders: DataFrame) -> DataFrame:
         return F.months_between(month, "cohort_month").cast("int")
 
     active = cut_lineage(
-        orders.dropna(subset=[BUYER, "created_at"])
+        orders.where(all_known(BUYER, "created_at"))
         .groupBy(BUYER)
         .agg(F.collect_set(month_start("created_at")).alias("months"))
         .select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
@@ -83,10 +84,10 @@ def reorder_intervals(orders: DataFrame) -> DataFrame:
     A buyer's gaps add up to at most the time that the data spans, so in whole seconds few of them
     can differ: some 11,000 over two years. That bounds the histogram even for the largest buyer.
     """
-    times = orders.select(BUYER, "created_at").dropna().distinct()
+    times = orders.where(all_known(BUYER, "created_at")).select(BUYER, "created_at").distinct()
     steps = with_previous(times, [BUYER], ["created_at"], "created_at", "previous_at")
     gaps = steps.withColumn("gap", whole_seconds_between(F.col("previous_at"), F.col("created_at")))
-    now = orders.where(F.col(BUYER).isNotNull()).agg(F.max("created_at")).scalar()
+    now = orders.where(all_known(BUYER)).agg(F.max("created_at")).scalar()
     silence = whole_seconds_between(F.col("last_order_at"), now)
     return (
         histogram(gaps, [BUYER], "gap", F.max("created_at").alias("created_at"))
@@ -113,7 +114,7 @@ def payments_due(orders: DataFrame, reporting_day: date) -> DataFrame:
     return (
         orders.where(F.col("created_at") < end_of_day)
         .where(F.col("agreed_payment_date") > reporting_day)
-        .dropna(subset=["units_sold", "unit_price"])
+        .where(all_known("units_sold", "unit_price"))
         .groupBy(BUYER, "currency_id")
         .agg(
             F.count("*").alias("order_rows"),

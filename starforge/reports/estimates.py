@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.dates import month_start
 from starforge.functions.measures import MONEY, order_value, total
+from starforge.functions.predicates import all_known
 from starforge.session import cut_lineage
 from starforge.star.calendar import date_bounds, date_spine
 
@@ -36,7 +37,7 @@ def active_buyers(orders: DataFrame, days: int = 30) -> DataFrame:
     Each day is sketched once, and the trailing figure merges those sketches.
     """
     daily = cut_lineage(
-        orders.dropna(subset=["created_at", "counterparty_id"])
+        orders.where(all_known("created_at", "counterparty_id"))
         .groupBy(F.to_date("created_at").alias("day"))
         .agg(
             F.count("*").alias("rows"),
@@ -64,7 +65,7 @@ def order_value_quantiles(orders: DataFrame) -> DataFrame:
     orders skip all files that have none.
     """
     group = ["currency_id", "month_start"]
-    valued = orders.dropna(subset=["created_at", "units_sold", "unit_price"]).select(
+    valued = orders.where(all_known("created_at", "units_sold", "unit_price")).select(
         F.struct("currency_id", month_start("created_at").alias("month_start")).alias("group"),
         "units_sold",
         order_value().alias("value"),

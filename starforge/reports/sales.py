@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.dates import each_day, month_start
 from starforge.functions.measures import money_total, order_value, total
+from starforge.functions.predicates import all_known
 from starforge.operators.joins import having_key_in, lookup
 from starforge.session import cut_lineage
 from starforge.star import labels
@@ -56,7 +57,7 @@ def revenue_rollup(orders: DataFrame) -> DataFrame:
     levels = [["currency_id", *list(periods)[:depth]] for depth in range(len(periods) + 1)]
     finest = [F.when(F.col(name).isNotNull(), name) for name in reversed(periods)]
     return (
-        orders.where(F.col("created_at").isNotNull())
+        orders.where(all_known("created_at"))
         .groupBy("currency_id", month_start("created_at").alias("month_start"), "counterparty_id")
         .agg(
             F.count("*").alias("order_rows"),
@@ -90,7 +91,7 @@ def staff_ranking(
     )
     contest = ["year", "currency_id", "department_id"]
     sellers = (
-        sales_order.dropna(subset=["created_at", "currency_id"])
+        sales_order.where(all_known("created_at", "currency_id"))
         .groupBy(F.year("created_at").alias("year"), "currency_id", "staff_id")
         .agg(money_total(order_value()).alias("revenue"))
         .transform(lookup, posts, "staff_id", "inner")
@@ -118,9 +119,9 @@ def top_designs_by_country(
     by_units = Window.partitionBy("country").orderBy(F.desc("units"), "design_id")
     return (
         labels.with_delivery_country(
-            sales_order.dropna(subset=["design_id", "units_sold"]), address
+            sales_order.where(all_known("design_id", "units_sold")), address
         )
-        .where(F.col("country").isNotNull())
+        .where(all_known("country"))
         .groupBy("country", "design_id")
         .agg(F.sum("units_sold").alias("units"), F.count("*").alias("order_rows"))
         .withColumn("position", F.row_number().over(by_units))
@@ -136,7 +137,7 @@ def daily_sales_trend(orders: DataFrame) -> DataFrame:
     The orders are read once, into daily totals. Everything after that has one row per day.
     """
     daily = cut_lineage(
-        orders.where(F.col("created_at").isNotNull())
+        orders.where(all_known("created_at"))
         .groupBy(F.to_date("created_at").alias("day"))
         .agg(F.count("*").alias("order_rows"), F.sum("units_sold").alias("units"))
     )
@@ -169,7 +170,7 @@ def order_hours(orders: DataFrame) -> DataFrame:
     """Orders and sellers in each of the 168 hours of the week, for each year with orders."""
     slot = ["year", "day_of_week", "hour"]
     busy = (
-        orders.where(F.col("created_at").isNotNull())
+        orders.where(all_known("created_at"))
         .groupBy(F.year("created_at"), F.weekday("created_at"), F.hour("created_at"))
         .agg(F.count("*"), F.count_distinct("staff_id"))
         .toDF(*slot, "order_rows", "sellers")

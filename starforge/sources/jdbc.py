@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
@@ -38,6 +39,17 @@ def _literal(text: str) -> str:
     return "'" + text.replace("'", "''") + "'"
 
 
+def sqlstate(error: Exception) -> str | None:
+    """The database's own code for ``error``, such as 28P01 for a wrong password, if it gave one."""
+    code = None
+    cause = error.java_exception if isinstance(error, Py4JJavaError) else None
+    while cause is not None:
+        if "getSQLState" in dir(cause):
+            code = cause.getSQLState() or code
+        cause = cause.getCause()
+    return code and code[:5]
+
+
 @dataclass(frozen=True)
 class JdbcDatabase:
     """One schema of a database.

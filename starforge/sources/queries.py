@@ -1,4 +1,7 @@
-"""Exports of source tables in each format, returned as a reader of the export finds them."""
+"""Exports of source tables in each format, returned as a reader of the export finds them.
+
+A job that stores tables keeps them under ``root``, or else in the shared scratch space.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,39 +15,41 @@ from starforge.sources.warehouse import ParquetWarehouse
 from starforge.star.fact import FACT, fact_sales_order
 
 
-def _exported(spark: SparkSession, data_dir: str, table: str, file_format: FileFormat) -> DataFrame:
-    store = TableStore(spark, scratch_folder(spark, "export"), file_format)
+def _exported(
+    spark: SparkSession, data_dir: str, root: str | None, table: str, file_format: FileFormat
+) -> DataFrame:
+    store = TableStore(spark, root or scratch_folder(spark, "export"), file_format)
     return store.replace(table, read_table(spark, data_dir, table))
 
 
-def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_round_trip(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The addresses, with all their free text, through CSV with a header."""
-    return _exported(spark, data_dir, "address", CSV)
+    return _exported(spark, data_dir, root, "address", CSV)
 
 
-def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_sink(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The designs, whose file paths hold quotes and backslashes, through CSV with a header."""
-    return _exported(spark, data_dir, "design", CSV)
+    return _exported(spark, data_dir, root, "design", CSV)
 
 
-def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_scan(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The orders through CSV with a header, getting their types back by column name."""
-    return _exported(spark, data_dir, "sales_order", CSV)
+    return _exported(spark, data_dir, root, "sales_order", CSV)
 
 
-def csv_export_headerless(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_export_headerless(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The orders through CSV without a header, getting their types back by position."""
-    return _exported(spark, data_dir, "sales_order", HEADERLESS_CSV)
+    return _exported(spark, data_dir, root, "sales_order", HEADERLESS_CSV)
 
 
-def csv_sink_headerless(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_sink_headerless(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The counterparties, with their free text, through CSV without a header."""
-    return _exported(spark, data_dir, "counterparty", HEADERLESS_CSV)
+    return _exported(spark, data_dir, root, "counterparty", HEADERLESS_CSV)
 
 
-def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def parquet_sink(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The orders through a published Parquet table."""
-    return _exported(spark, data_dir, "sales_order", PARQUET)
+    return _exported(spark, data_dir, root, "sales_order", PARQUET)
 
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,12 +65,12 @@ def require_input(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def warehouse_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_append(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """A warehouse fact after appending the orders, then the newly inserted orders.
 
     The second append offers its columns in reverse; the warehouse binds them by name.
     """
-    warehouse = ParquetWarehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse = ParquetWarehouse(spark, root or scratch_folder(spark, "warehouse"))
     warehouse.append(FACT, fact_sales_order(read_table(spark, data_dir, "sales_order")))
     changes = read_table(spark, data_dir, "order_change")
     inserted = fact_sales_order(changes.where(F.col("op") == "I").dropDuplicates(["change_id"]))

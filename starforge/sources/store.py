@@ -131,6 +131,10 @@ class TableStore:
         """The latest published version, which later updates don't affect."""
         return Version(self, *self._latest())
 
+    def holds(self, table: str) -> bool:
+        """Whether ``table`` has been published."""
+        return table in self.current().list_tables()
+
     def read(self, table: str) -> DataFrame:
         """The latest published rows of ``table``."""
         return self.current().read(table)

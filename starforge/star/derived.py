@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.dates import day_name
 from starforge.functions.measures import MONEY, order_value
+from starforge.functions.predicates import all_known
 from starforge.operators.frames import union_all
 from starforge.operators.joins import having_key_in, lookup
 from starforge.session import in_parallel
@@ -72,7 +73,7 @@ def seller_members(staff: DataFrame, department: DataFrame, sales_order: DataFra
     )
     return (
         on_file.join(selling, "staff_id", "full")
-        .dropna(subset="staff_id")
+        .where(all_known("staff_id"))
         .fillna({"origin": "placeholder", "department_name": "Unknown", "order_rows": 0})
     )
 

@@ -1,4 +1,7 @@
-"""The star's tables, built from a folder of ``<table>.parquet`` source tables."""
+"""The star's tables, built from a folder of ``<table>.parquet`` source tables.
+
+A job that stores tables keeps them under ``root``, or else in the shared scratch space.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,10 +54,12 @@ def fact_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame
     return first_rows(fact_sales_order(spark, data_dir), rows)
 
 
-def extend_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def extend_dim_date(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The stored calendar after extending it for the order changes, with the added days marked."""
-    store = TableStore(spark, scratch_folder(spark, "calendar"))
-    before = store.replace(CALENDAR, dim_date(spark, data_dir))
+    store = TableStore(spark, root or scratch_folder(spark, "calendar"))
+    if not store.holds(CALENDAR):
+        store.replace(CALENDAR, dim_date(spark, data_dir))
+    before = store.read(CALENDAR)
     changes = read_table(spark, data_dir, "order_change")
     calendar.extend_calendar(store, changes.where(F.col("op") != "D"))
     old_days = before.select("date_id", F.lit(False).alias("is_new"))
@@ -67,14 +72,16 @@ def late_staff_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return derived.seller_members(**tables)
 
 
-def sales_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_wide(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The star flattened into one Parquet table with exactly one row per order row."""
-    store = TableStore(spark, scratch_folder(spark, "wide"))
+    store = TableStore(spark, root or scratch_folder(spark, "wide"))
     return store.replace("sales_wide", derived.sales_wide(read_tables(spark, data_dir)))
 
 
-def star_sample(spark: SparkSession, data_dir: str, share: float = 0.1) -> DataFrame:
+def star_sample(
+    spark: SparkSession, data_dir: str, root: str | None = None, share: float = 0.1
+) -> DataFrame:
     """Cut a self-contained copy with a share of the buyers, and show what it holds for each."""
-    store = TableStore(spark, scratch_folder(spark, "sample"))
+    store = TableStore(spark, root or scratch_folder(spark, "sample"))
     derived.write_sample(read_tables(spark, data_dir), store, share)
     return derived.buyer_coverage(*map(store.current().read, ["sales_order", "design", "address"]))

@@ -7,6 +7,7 @@ from starforge import schemas
 from starforge.functions.dates import calendar_parts, time_of_day
 from starforge.functions.measures import total
 from starforge.functions.parsing import parse_or_null
+from starforge.functions.predicates import all_known
 from starforge.functions.text import replace_in_order
 from starforge.operators.frames import first_rows, sorted_by_key, union_all
 from starforge.operators.joins import lookup
@@ -25,12 +26,11 @@ def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = []
     for table, rows in read_tables(spark, data_dir).items():
         needed = SOURCE_TABLES[table].names
-        is_complete = ~F.array_contains(F.array(*[F.isnull(name) for name in needed]), True)
         reports.append(
             schemas.require_columns(rows, table, needed).agg(
                 F.lit(table).alias("table_name"),
                 F.count("*").alias("row_count"),
-                F.count_if(is_complete).alias("complete_rows"),
+                F.count_if(all_known(*needed)).alias("complete_rows"),
             )
         )
     return union_all(reports)

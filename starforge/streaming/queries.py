@@ -1,11 +1,13 @@
 """The streaming jobs, run to the end of the feeds in a folder of ``<table>.parquet`` files.
 
-Each returns what the job has stored by then.
+Each returns what the job has stored by then. Given a ``root``, it keeps its tables and checkpoint
+there and a later call carries on from them; otherwise it starts afresh in the shared scratch space.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.functions.predicates import all_known
 from starforge.history.changes import MonthlyFact
 from starforge.history.daily_revenue import DailyRevenue
 from starforge.session import scratch_folder
@@ -17,17 +19,17 @@ from starforge.streaming.refresh import start_following_snapshots
 from starforge.streaming.runtime import replay, table_stream
 
 
-def _new_store(spark: SparkSession, label: str) -> TableStore:
-    return TableStore(spark, scratch_folder(spark, label))
+def _store(spark: SparkSession, root: str | None, label: str) -> TableStore:
+    return TableStore(spark, root or scratch_folder(spark, label))
 
 
 def _changes(spark: SparkSession, data_dir: str, batches: int) -> DataFrame:
     return replay(read_table(spark, data_dir, "order_change"), "arrived_at", batches)
 
 
-def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The warehouse's fact after following the ledger's announcements of raw snapshots."""
-    warehouse = _new_store(spark, "warehouse")
+    warehouse = _store(spark, root, "warehouse")
     start_following_snapshots(
         table_stream(spark, data_dir, "run_history"),
         lambda: read_table(spark, data_dir, "order_snapshot"),
@@ -37,9 +39,9 @@ def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(FACT)
 
 
-def stream_consume_once(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_consume_once(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Where each landed file ends up, with the size and SHA-256 of the bytes stored there."""
-    path = scratch_folder(spark, "objects")
+    path = root or scratch_folder(spark, "objects")
     files.start_consuming(table_stream(spark, data_dir, "landed_file"), path).awaitTermination()
     return files.stored_objects(spark, path).select(
         "file_id",
@@ -50,54 +52,58 @@ def stream_consume_once(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_text(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each landed file's text, or why it has none."""
-    path = scratch_folder(spark, "texts")
+    path = root or scratch_folder(spark, "texts")
     files.start_reading_text(table_stream(spark, data_dir, "landed_file"), path).awaitTermination()
     return files.stored_texts(spark, path)
 
 
-def stream_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """What became of each landed order file: rejected, or so many good and bad records."""
-    store = _new_store(spark, "order-files")
+    store = _store(spark, root, "order-files")
     landed = table_stream(spark, data_dir, "landed_file")
     files.start_loading_order_files(landed, store).awaitTermination()
     return store.read(files.FILE_OUTCOMES)
 
 
-def stream_error_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_error_alarm(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """One alert for each 60-second period in which the extract stage logged an error."""
-    store = _new_store(spark, "alerts")
+    store = _store(spark, root, "alerts")
     logs.start_error_alarm(table_stream(spark, data_dir, "job_log"), store).awaitTermination()
     return store.read(logs.ALERTS)
 
 
-def stream_call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_call_outcomes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """How each worker call ended, including those that failed without logging an error."""
-    store = _new_store(spark, "calls")
+    store = _store(spark, root, "calls")
     logs.start_call_outcomes(table_stream(spark, data_dir, "job_log"), store).awaitTermination()
     return store.read(logs.OUTCOMES).drop("first_seen_at")
 
 
-def stream_fact_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_fact_upsert(
+    spark: SparkSession, data_dir: str, root: str | None = None, batches: int = 3
+) -> DataFrame:
     """The stored fact's rows that stem from a change, after merging the feed batch by batch."""
-    fact = MonthlyFact(_new_store(spark, "fact"))
+    fact = MonthlyFact(_store(spark, root, "fact"))
     fact.seed(read_table(spark, data_dir, "sales_order"))
     orders.start_fact_upsert(_changes(spark, data_dir, batches), fact).awaitTermination()
-    return fact.rows().where(F.col("change_id").isNotNull())
+    return fact.rows().where(all_known("change_id"))
 
 
-def stream_daily_revenue(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_daily_revenue(
+    spark: SparkSession, data_dir: str, root: str | None = None, batches: int = 3
+) -> DataFrame:
     """Daily revenue per currency, after correcting it for the feed batch by batch."""
-    revenue = DailyRevenue(_new_store(spark, "revenue"))
+    revenue = DailyRevenue(_store(spark, root, "revenue"))
     revenue.seed(read_table(spark, data_dir, "sales_order"))
     orders.start_daily_revenue(_changes(spark, data_dir, batches), revenue).awaitTermination()
     return revenue.totals()
 
 
-def stream_enrich_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_enrich_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Arriving orders with buyer, design and currency: ready, or held for an unknown id."""
-    store = _new_store(spark, "enriched")
+    store = _store(spark, root, "enriched")
     changes = table_stream(spark, data_dir, "order_change")
     dimensions = read_tables(spark, data_dir, ["counterparty", "design", "currency"])
     orders.start_enriching(changes, store, **dimensions).awaitTermination()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starforge.functions.predicates import all_known
 from starforge.history import raw_orders
 from starforge.history.snapshots import complete_runs
 from starforge.plans.lake import Lake
@@ -30,7 +31,7 @@ def start_following_lake(
         if not announcements.isEmpty():
             resume(lake, warehouse)
 
-    extracts = lake.ledger.stream().where(F.col("stage") == EXTRACT).dropna(subset="delivered")
+    extracts = lake.ledger.stream().where(F.col("stage") == EXTRACT).where(all_known("delivered"))
     return start_batches(extracts, catch_up, lake.root.path, interval)
 
 
@@ -55,7 +56,7 @@ def start_following_snapshots(
     the loaded run is published with its tables; a late or repeated announcement is not above it,
     and so does nothing. Rows that cannot be read go to a quarantine table.
     """
-    if FACT not in warehouse.current().list_tables():
+    if not warehouse.holds(FACT):
         fact = raw_orders.accepted_fact(raw_orders.checked(read_snapshots()), ["run_id"])
         with warehouse.update() as draft:
             draft.create(FACT, fact.schema)

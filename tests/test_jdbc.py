@@ -116,6 +116,12 @@ def test_every_postgresql_reader_adopts_the_exported_snapshot(spark, monkeypatch
         assert "pw" not in repr(tables)
 
 
+def test_a_failed_connection_is_logged_with_its_error_code(spark, tmp_path, caplog):
+    with pytest.raises(Py4JJavaError):
+        refresh(JdbcDatabase(spark, "jdbc:derby:memory:nowhere"), Lake(spark, tmp_path), None)
+    assert "ERROR: extract failed, sqlstate=XJ004" in caplog.text
+
+
 def test_refresh_from_one_database_to_another(spark, data_sets, tmp_path):
     tables = read_tables(spark, data_sets["given"])
     source, warehouse = new_database(spark), new_database(spark)

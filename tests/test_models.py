@@ -13,6 +13,7 @@ from starforge.models.forecast import backtest
 from starforge.models.lead_time import fit_lead_time
 from starforge.models.recommendations import recommend_designs
 from starforge.models.segments import segment_buyers
+from starforge.sources.tables import read_table
 from tests.support import bag, frame, order, records_of
 
 OCTOBER, NOVEMBER = datetime(2024, 10, 1), datetime(2024, 11, 1)
@@ -143,6 +144,12 @@ def test_recommendations_beat_the_best_sellers(spark, larger_data):
     assert len(hits) >= 1.25 * len(baseline & later)
 
 
+@pytest.mark.parametrize("model", [recommend_designs, segment_buyers])
+def test_the_order_of_the_rows_plays_no_part(spark, data_sets, model):
+    orders = read_table(spark, data_sets["given"], "sales_order")
+    assert bag(model(orders)) == bag(model(orders.repartition(7, "unit_price")))
+
+
 @pytest.mark.parametrize(
     "pairs",
     [

@@ -229,9 +229,12 @@ def test_the_command_line_runs_stages_and_queries(spark, data_sets, tmp_path, ca
     cli.main(["follow", *lake, "--warehouse", str(tmp_path / "warehouse"), "--interval", ""])
     cli.main(["runs", *lake])
     cli.main(["query", "dim_currency", "--data", data, "--output", str(tmp_path / "result")])
-    cli.main(["list"])
+    cli.main(["query", "payments_due", "--data", data, "--reporting-day", "2025-03-01"])
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
     printed = capsys.readouterr().out
     assert "extract: run 1" in printed and "|load " in printed and "snapshot_diff" in printed
+    assert "2025-03-02" in printed and "2025-01-01" not in printed
     assert "START load" in caplog.text and "END load" in caplog.text
     assert spark.read.parquet(str(tmp_path / "result")).count() == len(records_of(data, "currency"))
     with pytest.raises(SystemExit):

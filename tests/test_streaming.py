@@ -18,7 +18,7 @@ from starforge.star.fact import FACT
 from starforge.streaming import files, logs, orders, queries
 from starforge.streaming.refresh import start_following_snapshots
 from starforge.streaming.runtime import first_deliveries, replay, start_batches
-from tests.support import NEW_YEAR, SCHEMAS, bag, frame, raw_order, records_of, run_sql
+from tests.support import NEW_YEAR, SCHEMAS, bag, frame, landed, raw_order, records_of, run_sql
 
 
 class Feed:
@@ -208,6 +208,15 @@ def test_a_storm_of_copies_is_thinned_before_the_state_store(feed, tmp_path):
     assert state.customMetrics["numDroppedDuplicateRows"] < 10
 
 
+def test_a_query_with_a_root_takes_only_the_files_added_since(spark, tmp_path):
+    for file_ids in ([1, 2], [2, 3]):
+        arrivals = frame(spark, "landed_file", [landed(n, "a.txt", b"hi") for n in file_ids])
+        arrivals.write.mode("append").parquet(str(tmp_path / "landed_file.parquet"))
+        texts = queries.stream_text(spark, str(tmp_path), root=str(tmp_path / "texts"))
+    assert sorted(row.file_id for row in texts.collect()) == [1, 2, 3]
+    assert len(list(tmp_path.glob("texts/_checkpoint/commits/[0-9]"))) == 2
+
+
 def test_a_replay_delivers_every_row_in_several_batches(spark, data_sets, tmp_path):
     changes, sizes = read_table(spark, data_sets["given"], "order_change"), []
     stream = replay(changes, "arrived_at", 3)
