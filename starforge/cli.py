@@ -13,14 +13,14 @@ from pyspark.sql import SparkSession
 from starforge.catalog import Query, all_queries
 from starforge.plans import refresh
 from starforge.plans.lake import Lake
-from starforge.plans.ledger import EXTRACT, LOAD, STAGES, run_summary
+from starforge.plans.ledger import EXTRACT, LOAD, STAGES, Run, run_summary
 from starforge.session import build_session
 from starforge.sources.jdbc import JdbcDatabase
-from starforge.sources.tables import ParquetSource, Source
+from starforge.sources.tables import FolderSource, Source
 from starforge.sources.warehouse import ParquetWarehouse, Warehouse
 from starforge.streaming.refresh import POLLING_INTERVAL, start_following_lake
 
-_PLACE = "a folder of Parquet tables, or a .json file with the settings of a JDBC database"
+_PLACE = "a folder of tables, or a .json file with the settings of a JDBC database"
 _OPTION_TYPES = {int: int, float: float, date: date.fromisoformat}
 
 
@@ -30,18 +30,26 @@ def _database(spark: SparkSession, settings_file: str) -> JdbcDatabase:
 
 
 def _source(spark: SparkSession, place: str) -> Source:
-    return _database(spark, place) if place.endswith(".json") else ParquetSource(spark, place)
+    return _database(spark, place) if place.endswith(".json") else FolderSource(spark, place)
 
 
 def _warehouse(spark: SparkSession, place: str) -> Warehouse:
     return _database(spark, place) if place.endswith(".json") else ParquetWarehouse(spark, place)
 
 
+def _announce(runs: Sequence[Run]) -> None:
+    print("\n".join(f"{run.stage}: run {run.run_id}" for run in runs) or "nothing was pending")
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     source = _source(spark, args.source) if EXTRACT in args.stages else None
     warehouse = _warehouse(spark, args.warehouse) if LOAD in args.stages else None
-    for run in refresh.refresh(source, Lake(spark, args.lake), warehouse, args.stages):
-        print(f"{run.stage}: run {run.run_id}")
+    _announce(refresh.refresh(source, Lake(spark, args.lake), warehouse, args.stages))
+
+
+def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
+    source = _source(spark, args.source) if args.source else None
+    _announce(refresh.resume(Lake(spark, args.lake), _warehouse(spark, args.warehouse), source))
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,6 +107,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
     command.set_defaults(run=_refresh)
 
+    command = commands.add_parser("resume", help="finish a refresh that stopped midway")
+    command.add_argument("--source", help="needed only to repeat an extract that broke off")
+    command.add_argument("--lake", required=True, help="the lake's root folder")
+    command.add_argument("--warehouse", required=True, help=_PLACE)
+    command.set_defaults(run=_resume)
+
     command = commands.add_parser("follow", help="transform and load whenever an extract finishes")
     command.add_argument("--lake", required=True, help="the lake's root folder")
     command.add_argument("--warehouse", required=True, help=_PLACE)

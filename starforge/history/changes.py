@@ -11,33 +11,16 @@ from starforge.functions.dates import month_start
 from starforge.functions.measures import total
 from starforge.functions.predicates import all_known
 from starforge.operators.joins import lacking_key_in, lookup
-from starforge.schemas import SALES_ORDER
+from starforge.schemas import ORDER_FIELDS, ORDER_ID, SALES_ORDER
 from starforge.session import cut_lineage
 from starforge.sources.merge import dated_part, replace_keys
 from starforge.sources.store import TableStore, Version
 from starforge.star.fact import FACT, fact_sales_order
 
-ORDER_ID, *ORDER_FIELDS = SALES_ORDER.names
-
 _PENDING = "pending_changes"
 _TOMBSTONES = "deleted"
 
 
-def latest_versions(orders: DataFrame) -> DataFrame:
-    """The last updated row of each order id, with the id's number of rows.
-
-    The other columns break ties, greatest first, so the input order plays no part.
-    """
-    tie_breakers = [name for name in ORDER_FIELDS if name != "last_updated"]
-    latest = F.max(F.struct("last_updated", *tie_breakers))
-    return (
-        orders.where(all_known(ORDER_ID))
-        .groupBy(ORDER_ID)
-        .agg(latest.alias("latest"), F.count("*").alias("row_count"))
-        .select(ORDER_ID, *[f"latest.{name}" for name in ORDER_FIELDS], "row_count")
-    )
-
-
 def is_delete() -> Column:
     """Whether a change removes its order. Any other change sets the order's values."""
     return F.col("op") == "D"

@@ -7,15 +7,10 @@ from pyspark.sql import functions as F
 
 from starforge.functions.dates import month_start
 from starforge.functions.measures import MONEY, money_total, order_value
-from starforge.history.changes import (
-    ORDER_ID,
-    as_inserts,
-    deciding_changes,
-    is_delete,
-    not_yet_applied,
-)
+from starforge.history.changes import as_inserts, deciding_changes, is_delete, not_yet_applied
 from starforge.operators.frames import union_all
 from starforge.operators.joins import having_key_in
+from starforge.schemas import ORDER_ID
 from starforge.session import cut_lineage, in_parallel
 from starforge.sources.merge import dated_part, replace_keys
 from starforge.sources.store import Draft, TableStore

@@ -9,7 +9,7 @@ from starforge.history import changes, raw_orders, snapshots
 from starforge.session import scratch_folder
 from starforge.sources.store import TableStore
 from starforge.sources.tables import read_table, read_tables
-from starforge.star.fact import FACT
+from starforge.star.fact import FACT, latest_versions
 
 
 def _store(spark: SparkSession, root: str | None, label: str) -> TableStore:
@@ -63,7 +63,7 @@ def order_history(spark: SparkSession, data_dir: str, root: str | None = None) -
 
 def latest_order_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per order."""
-    return changes.latest_versions(read_table(spark, data_dir, "sales_order"))
+    return latest_versions(read_table(spark, data_dir, "sales_order"))
 
 
 def fact_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -13,10 +13,9 @@ from starforge.functions.text import empty_to_null
 from starforge.operators.frames import union_all
 from starforge.operators.joins import having_key_in
 from starforge.plans.ledger import extract_runs
-from starforge.schemas import SALES_ORDER
+from starforge.schemas import ORDER_FIELDS, ORDER_ID
 from starforge.sources.store import TableStore
 
-ORDER_ID, *ORDER_FIELDS = SALES_ORDER.names
 TERMS = ("units_sold", "unit_price", "agreed_delivery_date")
 
 _TABLE = "order_snapshot"

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.predicates import all_known
+from starforge.operators.frames import before_expanding
 from starforge.operators.joins import lookup
 from starforge.operators.ordered import with_running_totals
 from starforge.session import cut_lineage
@@ -20,6 +21,9 @@ BUYER, DESIGN = "counterparty_id", "design_id"
 # Added to a place in the list of all buyers, so that it comes after every place in a taste's list.
 _AFTER_OWN_TASTE = 2**62
 
+# A very large buyer looks up its places in stretches of this many, spread over the tasks.
+_STRETCH = 256
+
 
 def _strongest(votes: DataFrame, voter: str) -> DataFrame:
     """Each ``voter``'s ``taste``: the one whose ``count`` most exceeds what chance would give.
@@ -74,12 +78,16 @@ def best_unordered(pairs: DataFrame, tastes: DataFrame, count: int) -> DataFrame
     lists = _ranked_lists(pairs, tastes)
     lengths = lists.groupBy("taste").agg(F.count("*").alias("length"))
     lists_needed = F.when(F.col("length") >= F.col("depth"), 1).otherwise(2)
-    places = (
+    stretches = (
         pairs.groupBy(BUYER)
         .agg((F.count("*") + count).alias("depth"))
         .join(lookup(tastes, lengths, "taste"), BUYER)
         .withColumn("list", F.explode(F.slice(_own_and_common_list(), 1, lists_needed)))
-        .select(BUYER, "list", F.explode(F.sequence(F.lit(1), "depth")).alias("place"))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_STRETCH))))
+    )
+    last = F.least("depth", F.col("first") + (_STRETCH - 1))
+    places = before_expanding(stretches, BUYER, "first").select(
+        BUYER, "list", F.explode(F.sequence("first", last)).alias("place")
     )
     preference = F.col("place") + F.when(F.isnull("list.taste"), _AFTER_OWN_TASTE).otherwise(0)
     position = F.row_number().over(Window.partitionBy(BUYER).orderBy("preference"))

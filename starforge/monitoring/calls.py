@@ -5,9 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.functions.dates import whole_seconds_between
 from starforge.functions.predicates import all_known
 from starforge.monitoring.lines import is_error
 from starforge.operators.joins import lookup
+from starforge.operators.quantiles import histogram, percentile
 
 CALL = ["stage", "request_id"]
 CALL_TIMEOUT = timedelta(minutes=15)
@@ -60,3 +62,27 @@ def call_outcomes(marks: DataFrame, timeout: timedelta = CALL_TIMEOUT) -> DataFr
     return calls.join(ends, CALL, "left").select(
         *CALL, started_at, "ended_at", "error_count", outcome.alias("outcome"), "first_seen_at"
     )
+
+
+def call_durations(outcomes: DataFrame) -> DataFrame:
+    """Per stage and day, the calls started and finished, and exactly how long the latter took.
+
+    Durations are whole seconds up to the timeout, so a group has few different ones.
+    """
+    group = ["stage", "start_date"]
+    calls = outcomes.where(all_known("started_at")).select(
+        "stage",
+        F.to_date("started_at").alias("start_date"),
+        whole_seconds_between(F.col("started_at"), F.col("ended_at")).alias("seconds"),
+    )
+    return (
+        histogram(calls, group, "seconds", F.count("*").alias("calls"))
+        .groupBy(*group)
+        .agg(
+            F.sum("calls").alias("started"),
+            F.sum("rows").alias("finished"),
+            percentile("seconds", 50).alias("p50_seconds"),
+            percentile("seconds", 95).alias("p95_seconds"),
+            F.max("seconds").alias("max_seconds"),
+        )
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.monitoring import alarms, errors, runs, templates
+from starforge.monitoring import alarms, calls, errors, runs, templates
 from starforge.sources.tables import read_table
 
 # How long, in seconds, the alarm might be told to wait for late lines.
@@ -48,6 +48,11 @@ def log_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     return templates.log_templates(_log(spark, data_dir))
 
 
+def call_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each stage's worker calls take, day by day, to see a timeout coming."""
+    return calls.call_durations(calls.call_outcomes(calls.call_marks(_log(spark, data_dir))))
+
+
 def warehouse_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each extract took to reach the warehouse, against the 15-minute schedule."""
     return runs.freshness(read_table(spark, data_dir, "run_history"))

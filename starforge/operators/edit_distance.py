@@ -14,7 +14,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.frames import union_all
+from starforge.operators.frames import before_expanding, union_all
 from starforge.operators.joins import having_key_in, lacking_key_in
 from starforge.session import cut_lineage
 
@@ -51,10 +51,8 @@ def _signatures(texts: DataFrame, block: Sequence[str], pieces: int) -> DataFram
         F.substr(text, cut(first + 1) + growth + 1, cut(second) - cut(first + 1)),
         F.substr(text, cut(second + 1) + growth + more_growth + 1),
     )
-    # Tasks that were sized for the texts would be far too large for their signatures.
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        texts.repartition(tasks, *block, text)
+        before_expanding(texts, *block, text)
         .select("*", F.length(text).alias("length"))
         .select("*", _rows_of(_GROWTHS, "growth", "more_growth"))
         .where(shorter_length >= 0)

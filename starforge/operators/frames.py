@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -34,6 +34,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.hint("rebalance") if scan.rdd.getNumPartitions() * 4 <= cores else scan
 
 
+def before_expanding(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Share ``rows`` among all shuffle tasks, which Spark would else size for them unexpanded."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def sorted_by_key(rows: DataFrame, key: str) -> DataFrame:
     """Rows in ascending order of ``key``, nulls last.
 

@@ -39,10 +39,14 @@ ZONES = {
 }
 
 
+def _delivery_prefix(run_id: int) -> str:
+    return f"run-{run_id:08d}-"
+
+
 def next_delivery(previous: Run, consumed: str | None = None) -> Run:
     """The run after ``previous``, with a delivery name that no other attempt shares."""
     run_id = previous.run_id + 1
-    return Run(previous.stage, run_id, f"run-{run_id:08d}-{uuid.uuid4().hex[:12]}", consumed)
+    return Run(previous.stage, run_id, _delivery_prefix(run_id) + uuid.uuid4().hex[:12], consumed)
 
 
 class Lake:
@@ -77,6 +81,11 @@ class Lake:
         """Several tables of the waiting delivery of ``run``; a missing one is an error."""
         return in_parallel(self.spark, lambda table: self.read(run, table), tables)
 
+    def has_attempt_after(self, run: Run) -> bool:
+        """Whether the run after ``run`` has begun to write a delivery."""
+        waiting = (self.root / ZONES[run.stage].input).names()
+        return any(name.startswith(_delivery_prefix(run.run_id + 1)) for name in waiting)
+
     def archive(self, run: Run) -> None:
         """Move the delivery of ``run``, and the complete ones it superseded, out of the input zone.
 

@@ -14,13 +14,14 @@ from starforge.plans.ledger import EXTRACT, TRANSFORM, Run, run_summary
 from starforge.reports.sales import quarterly_revenue
 from starforge.schemas import SOURCE_TABLES
 from starforge.session import in_parallel, scratch_folder
-from starforge.sources.tables import ParquetSource, read_table, read_tables
+from starforge.sources.tables import FolderSource, read_table, read_tables
 from starforge.sources.warehouse import ParquetWarehouse
-from starforge.star.model import STAR_TABLES
+from starforge.star.keyed import keyed_star
+from starforge.star.model import STAR_TABLES, star_tables
 
 
-def _source(spark: SparkSession, data_dir: str) -> ParquetSource:
-    return ParquetSource(spark, data_dir, only=SOURCE_TABLES)
+def _source(spark: SparkSession, data_dir: str) -> FolderSource:
+    return FolderSource(spark, data_dir, only=SOURCE_TABLES)
 
 
 def _lake(spark: SparkSession, root: str | None) -> Lake:
@@ -75,6 +76,20 @@ def refresh_end_to_end(spark: SparkSession, data_dir: str, root: str | None = No
     return quarterly_revenue(_loaded_star(warehouse))
 
 
+def warehouse_audit(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Refresh, then check each warehouse table against the star built straight from the source."""
+    warehouse = _warehouse(spark, root)
+    refresh.refresh(_source(spark, data_dir), _lake(spark, root), warehouse)
+    return summaries.copy_check(star_tables(read_tables(spark, data_dir)), _loaded_star(warehouse))
+
+
+def keyed_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load a star that primary and foreign keys accept, and total each table as read back."""
+    warehouse = _warehouse(spark, root)
+    refresh.fill(warehouse, keyed_star(read_tables(spark, data_dir)))
+    return summaries.star_totals(_loaded_star(warehouse))
+
+
 def run_ledger(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Carry on the run history with one more extract, and list every stage's runs."""
     ledger = _lake(spark, root).ledger

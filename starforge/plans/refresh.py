@@ -21,7 +21,7 @@ from starforge.sources.tables import Source
 from starforge.sources.warehouse import Warehouse
 from starforge.star.calendar import CALENDAR, dim_date
 from starforge.star.fact import FACT, FACT_DATE_COLUMNS
-from starforge.star.model import STAR_TABLES, star_tables
+from starforge.star.model import DIMENSIONS, STAR_TABLES, star_tables
 
 logger = logging.getLogger(__name__)
 
@@ -91,6 +91,11 @@ def transform(lake: Lake) -> Run | None:
     return run
 
 
+def fill(warehouse: Warehouse, star: Mapping[str, DataFrame]) -> None:
+    """Replace the seven warehouse tables with those of ``star``, dimensions before the fact."""
+    warehouse.replace_all({table: star[table] for table in DIMENSIONS}, {FACT: star[FACT]})
+
+
 @_logged(LOAD)
 def load(lake: Lake, warehouse: Warehouse) -> Run | None:
     """Replace the warehouse's contents with the latest star; ``None`` if it holds that already."""
@@ -100,9 +105,7 @@ def load(lake: Lake, warehouse: Warehouse) -> Run | None:
         raise InputError(LOAD, "no star has been published")
     if star.delivered != latest[LOAD].consumed:
         run = Run(LOAD, latest[LOAD].run_id + 1, consumed=star.delivered)
-        dimensions = lake.read_all(star, STAR_TABLES)
-        facts = {FACT: dimensions.pop(FACT)}
-        warehouse.replace_all(dimensions, facts)
+        fill(warehouse, lake.read_all(star, STAR_TABLES))
         lake.ledger.record(run, lake.ledger.row_counts(star))
     lake.archive(star)
     return run
@@ -126,6 +129,12 @@ def refresh(
     return [run for run in runs if run]
 
 
-def resume(lake: Lake, warehouse: Warehouse) -> list[Run]:
-    """Finish whatever an earlier refresh left undone, without taking a new snapshot."""
-    return refresh(None, lake, warehouse, (TRANSFORM, LOAD))
+def resume(lake: Lake, warehouse: Warehouse, source: Source | None = None) -> list[Run]:
+    """Run just the stages that an earlier refresh left unfinished.
+
+    A new snapshot is taken only if the last extract broke off and ``source`` is given.
+    """
+    snapshot = lake.ledger.latest_runs()[EXTRACT]
+    if source and lake.has_attempt_after(snapshot):
+        return refresh(source, lake, warehouse)
+    return refresh(None, lake, warehouse, (TRANSFORM, LOAD)) if snapshot.delivered else []

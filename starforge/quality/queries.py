@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.quality import duplicates, keys, orders
+from starforge.quality.feed import feed_audit
 from starforge.quality.profile import profile_columns
 from starforge.sources.tables import read_table, read_tables
 
@@ -52,3 +53,8 @@ def counterparty_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counterparties grouped by shared legal names and addresses, with each group's orders."""
     tables = read_tables(spark, data_dir, ["counterparty", "sales_order"])
     return duplicates.counterparty_groups(**tables)
+
+
+def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, the order changes that came twice, out of order or for no known order."""
+    return feed_audit(**read_tables(spark, data_dir, ["order_change", "sales_order"]))

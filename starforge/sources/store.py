@@ -28,6 +28,10 @@ def _version_file(number: int) -> str:
     return f"{number:08d}.json"
 
 
+def _folder_prefix(number: int) -> str:
+    return f"v{number:08d}-"
+
+
 class Version:
     """The tables of a store as they were at one moment. Each table consists of named parts."""
 
@@ -108,7 +112,7 @@ class Draft(Version):
         return require_columns(rows, table, schema.names).to(schema)
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
-        folder = f"data/v{self.number:08d}-{uuid.uuid4().hex}"
+        folder = f"data/{_folder_prefix(self.number)}{uuid.uuid4().hex}"
         writer = self.store.file_format.writer(rows).partitionBy(*partition_by)
         writer.save(f"{self.store.root.path}/{folder}")
         return folder
@@ -158,15 +162,17 @@ class TableStore:
 
         A retention policy may expire them once no running job reads an older version.
         """
-        version = self.current()
-        data = self.root / "data"
-        used = {
-            folder.removeprefix(f"{data.path}/").partition("/")[0]
-            for table in version.list_tables()
-            for folder in version.parts(table).values()
-        }
-        unpublished = f"v{version.number + 1:08d}"
-        return [f"{data.path}/{n}" for n in data.names() if n not in used and n < unpublished]
+        version, data = self.current(), self.root / "data"
+        used = {path for table in version.list_tables() for path in version.parts(table).values()}
+        partly_used = {path.rpartition("/")[0] for path in used}
+        folders = []
+        for name in data.names():
+            written = data / name
+            if written.path in partly_used:
+                folders += [f"{written.path}/{part}" for part in written.names()]
+            elif name < _folder_prefix(version.number + 1):
+                folders.append(written.path)
+        return [path for path in folders if path not in used]
 
     def _latest(self) -> tuple[int, dict]:
         """Versions count up from 1 without gaps, so a few probes find the last one."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
+from itertools import product
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starforge.schemas import SOURCE_TABLES
 from starforge.session import in_parallel
 from starforge.sources.files import Folder
-from starforge.sources.formats import PARQUET
+from starforge.sources.formats import CSV, PARQUET, FileFormat
 
 
 class Tables(Protocol):
@@ -49,8 +50,8 @@ class FixedTables:
         yield self
 
 
-class ParquetSource:
-    """A folder whose catalog is its ``<table>.parquet`` files or datasets.
+class FolderSource:
+    """A folder whose catalog is its ``<table>.parquet`` and ``<table>.csv`` files or datasets.
 
     Where the folder is shared with unrelated data, ``only`` says which names may belong to it.
     """
@@ -61,14 +62,26 @@ class ParquetSource:
 
     def list_tables(self) -> list[str]:
         """The sorted names of the tables that are there now."""
-        entries = [name for name in self._folder.names() if name.endswith(PARQUET.suffix)]
-        tables = [name.removesuffix(PARQUET.suffix) for name in entries]
-        return [table for table in tables if self._only is None or table in self._only]
+        return sorted(self._catalog())
 
     def frozen(self) -> AbstractContextManager[Tables]:
         """List every table's files before reading any, so files added later are left out."""
-        tables = read_tables(self._folder.spark, self._folder.path, self.list_tables())
-        return FixedTables(tables).frozen()
+        spark, catalog = self._folder.spark, self._catalog()
+
+        def read(table: str) -> DataFrame:
+            file_format = catalog[table]
+            return file_format.read(spark, [f"{self._folder.path}/{table}{file_format.suffix}"])
+
+        return FixedTables(in_parallel(spark, read, catalog)).frozen()
+
+    def _catalog(self) -> dict[str, FileFormat]:
+        """Each table's format; Parquet, if it is there in both."""
+        found = {
+            name.removesuffix(file_format.suffix): file_format
+            for file_format, name in product((CSV, PARQUET), self._folder.names())
+            if name.endswith(file_format.suffix)
+        }
+        return {table: found[table] for table in found if self._only is None or table in self._only}
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:

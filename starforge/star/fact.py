@@ -1,4 +1,4 @@
-"""The sales fact."""
+"""The sales fact, and reducing orders to one row each for a fact with a primary key."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import time_of_day
-from starforge.schemas import SALES_ORDER, conform, require_columns
+from starforge.functions.predicates import all_known
+from starforge.schemas import ORDER_FIELDS, ORDER_ID, SALES_ORDER, conform, require_columns
 
 FACT = "fact_sales_order"
 
@@ -42,3 +43,18 @@ def fact_sales_order(orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "agreed_delivery_date",
         "agreed_delivery_location_id",
     )
+
+
+def latest_versions(orders: DataFrame) -> DataFrame:
+    """The last updated row of each order id, with the id's number of rows.
+
+    The other columns break ties, greatest first, so the input order plays no part.
+    """
+    tie_breakers = [name for name in ORDER_FIELDS if name != "last_updated"]
+    latest = F.max(F.struct("last_updated", *tie_breakers))
+    return (
+        orders.where(all_known(ORDER_ID))
+        .groupBy(ORDER_ID)
+        .agg(latest.alias("latest"), F.count("*").alias("row_count"))
+        .select(ORDER_ID, *[f"latest.{name}" for name in ORDER_FIELDS], "row_count")
+    )

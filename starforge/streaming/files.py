@@ -11,7 +11,6 @@ from starforge.history import raw_orders
 from starforge.landing import csv_files
 from starforge.landing.objects import read_objects, routed, waiting_csv_files
 from starforge.landing.text_objects import decoded
-from starforge.plans.lake import Zones
 from starforge.schemas import SALES_ORDER
 from starforge.session import cut_lineage, in_parallel
 from starforge.sources.files import Folder
@@ -43,27 +42,26 @@ def stored_objects(spark: SparkSession, path: str) -> DataFrame:
 
 
 def start_archiving(
-    spark: SparkSession,
-    lake_root: str,
-    zones: Zones,
+    waiting: Folder,
+    processed: Folder,
+    suffix: str,
     consume: Callable[[DataFrame], None],
     interval: str | None = None,
     files_per_batch: int = 10_000,
 ) -> StreamingQuery:
-    """Hand loose files in an input zone to ``consume``, then move them to the processed zone.
+    """Hand the files that others drop in ``waiting`` to ``consume``, then move them on.
 
-    Only files of the zone's format are taken. A file moves only after ``consume`` has returned, so
-    a stop in between offers it again: consume by ``file_id`` to be exact. Paths must not be reused.
+    Only names that end with ``suffix`` are taken, and a path must not be reused. A file moves only
+    after ``consume`` has returned, so a stop in between offers it again under the same ``file_id``.
+    The refresh archives its own deliveries; don't point this at the zones of its lake.
     """
-    waiting, processed = (
-        Folder(spark, lake_root) / zone for zone in (zones.input, zones.processed)
-    )
+    spark = waiting.spark
     waiting.create()
     files = read_objects(
         spark,
         waiting.path,
         streaming=True,
-        pathGlobFilter=f"*{zones.file_format.suffix}",
+        pathGlobFilter=f"*{suffix}",
         maxFilesPerTrigger=files_per_batch,
         ignoreMissingFiles=True,
     )

@@ -12,11 +12,13 @@ from py4j.protocol import Py4JJavaError
 from starforge.operators.frames import literal_table
 from starforge.plans.key_ranges import range_predicates
 from starforge.plans.lake import Lake
-from starforge.plans.refresh import refresh
+from starforge.plans.refresh import fill, refresh
 from starforge.plans.summaries import copy_check
 from starforge.sources.jdbc import JdbcDatabase
 from starforge.sources.tables import read_tables
-from starforge.star.model import star_tables
+from starforge.star.fact import FACT, FACT_DATE_COLUMNS
+from starforge.star.keyed import keyed_star
+from starforge.star.model import ORDER_KEYS, star_tables
 from tests.support import bag
 
 
@@ -130,3 +132,18 @@ def test_refresh_from_one_database_to_another(spark, data_sets, tmp_path):
     star = star_tables(tables)
     checks = copy_check(star, {table: warehouse.read(table) for table in star}).collect()
     assert [row.is_identical for row in checks] == [True] * 7
+
+
+def test_the_keyed_star_satisfies_a_databases_constraints(spark, data_sets, database):
+    star = keyed_star(read_tables(spark, data_sets["awkward"]))
+    fill(database, star)
+    for table, rows in star.items():
+        execute(
+            database,
+            f'ALTER TABLE "{table}" ALTER COLUMN "{rows.columns[0]}" NOT NULL',
+            f'ALTER TABLE "{table}" ADD PRIMARY KEY ("{rows.columns[0]}")',
+        )
+    foreign_keys = {key: table for table, key in ORDER_KEYS.items() if key != "staff_id"}
+    foreign_keys |= {"sales_staff_id": "dim_staff", **dict.fromkeys(FACT_DATE_COLUMNS, "dim_date")}
+    for key, table in foreign_keys.items():
+        execute(database, f'ALTER TABLE "{FACT}" ADD FOREIGN KEY ("{key}") REFERENCES "{table}"')

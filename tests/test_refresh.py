@@ -15,7 +15,7 @@ from starforge.plans.lake import Lake, next_delivery
 from starforge.plans.ledger import EXTRACT, TRANSFORM, Ledger, Run
 from starforge.plans.summaries import copy_check
 from starforge.schemas import SOURCE_TABLES, InputError
-from starforge.sources.tables import FixedTables
+from starforge.sources.tables import FixedTables, FolderSource
 from starforge.sources.warehouse import ParquetWarehouse
 from starforge.star.fact import FACT
 from starforge.streaming.refresh import start_following_lake
@@ -121,6 +121,23 @@ def test_a_failed_transform_records_archives_and_loads_nothing(
         refresh.load(lake, warehouse)
 
 
+def test_a_restart_repeats_an_extract_only_if_it_broke_off(spark, lake, warehouse):
+    assert refresh.resume(lake, warehouse, source_with(spark)) == []
+    with pytest.raises(Exception, match="made to fail"):
+        refresh.extract(source_with(spark, staff=failing(frame(spark, "staff", [{}]))), lake)
+    assert len(refresh.resume(lake, warehouse, source_with(spark))) == 3
+    assert refresh.resume(lake, warehouse, source_with(spark)) == []
+
+
+def test_a_folder_of_csv_files_is_a_source_unless_one_has_no_bytes(spark, lake, tmp_path):
+    (tmp_path / "currency.csv").write_bytes(b"currency_code,currency_id\r\nGBP,1\r\n")
+    run = refresh.extract(FolderSource(spark, tmp_path), lake)
+    assert lake.read(run, "currency", SOURCE_TABLES["currency"]).collect() == [("GBP", 1)]
+    (tmp_path / "staff.csv").touch()
+    with pytest.raises(InputError, match="staff.csv - input has no bytes"):
+        refresh.extract(FolderSource(spark, tmp_path), lake)
+
+
 def test_load_fails_if_a_star_table_is_missing(spark, lake, warehouse):
     run = next_delivery(Run(TRANSFORM))
     lake.ledger.record(run, {FACT: lake.write(run, FACT, frame(spark, "sales_order", []))})

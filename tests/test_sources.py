@@ -10,7 +10,7 @@ from starforge.schemas import SOURCE_TABLES, InputError
 from starforge.sources.formats import CSV, HEADERLESS_CSV, PARQUET, Csv
 from starforge.sources.merge import replace_keys
 from starforge.sources.store import TableStore
-from starforge.sources.tables import ParquetSource
+from starforge.sources.tables import FolderSource
 from starforge.sources.warehouse import ParquetWarehouse
 from tests.support import bag, failing, frame, order
 
@@ -119,6 +119,7 @@ def test_replacing_keys_leaves_other_parts_files_alone(spark, store):
     assert touched == ["tens: 0", "tens: 1", "tens: 3"]
     assert "tens: 1" not in after and after["tens: 2"] == before["tens: 2"]
     assert sorted(bag(store.read("t"))) == [(2,), (21,), (31,)]
+    assert store.superseded_folders() == [before["tens: 0"], before["tens: 1"]]
 
 
 def test_a_warehouse_appends_by_name_and_rejects_other_columns(spark, tmp_path):
@@ -143,7 +144,7 @@ def test_a_failed_load_leaves_every_warehouse_table_as_it_was(spark, tmp_path):
 def test_a_frozen_folder_leaves_out_files_added_later(spark, tmp_path):
     numbers(spark, 1).write.parquet(str(tmp_path / "t.parquet"))
     (tmp_path / "notes.txt").touch()
-    with ParquetSource(spark, tmp_path).frozen() as tables:
+    with FolderSource(spark, tmp_path).frozen() as tables:
         numbers(spark, 2).write.mode("append").parquet(str(tmp_path / "t.parquet"))
         assert tables.list_tables() == ["t"]
         assert bag(tables.read("t")) == {(1,): 1}

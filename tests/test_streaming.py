@@ -11,7 +11,7 @@ from starforge.catalog import sql_statements
 from starforge.history.changes import MonthlyFact
 from starforge.history.daily_revenue import DailyRevenue
 from starforge.history.raw_orders import QUARANTINE
-from starforge.landing.objects import CSV_ZONES
+from starforge.sources.files import Folder
 from starforge.sources.tables import read_table, read_tables
 from starforge.star.calendar import CALENDAR
 from starforge.star.fact import FACT
@@ -170,13 +170,14 @@ def test_the_warehouse_only_ever_moves_to_a_newer_announced_snapshot(spark, feed
 
 
 def test_loose_files_move_to_the_processed_zone_only_once_consumed(spark, tmp_path):
-    waiting, processed, seen = tmp_path / CSV_ZONES.input, tmp_path / CSV_ZONES.processed, []
+    waiting, processed, seen = tmp_path / "input", tmp_path / "processed", []
     (waiting / "day 1").mkdir(parents=True)
     for path in ("day 1/a.csv", "b.csv", "ready.txt"):
         (waiting / path).write_text(path)
 
     def run(consume):
-        files.start_archiving(spark, tmp_path, CSV_ZONES, consume).awaitTermination()
+        folders = Folder(spark, waiting), Folder(spark, processed)
+        files.start_archiving(*folders, ".csv", consume).awaitTermination()
 
     def fail(batch):
         raise OSError("made to fail")
