@@ -22,7 +22,7 @@ _TEMPORAL = (T.DateType, T.TimestampNTZType)
 def _shape(data_type: T.DataType) -> str:
     if isinstance(data_type, _TEMPORAL):
         return DATE_OR_TIMESTAMP
-    if isinstance(data_type, T.IntegralType):
+    if isinstance(data_type, T.LongType):
         return WHOLE_NUMBER
     if isinstance(data_type, T.DecimalType) and 0 < data_type.scale < data_type.precision:
         digits = data_type.precision - data_type.scale
@@ -38,9 +38,13 @@ def parse_or_null(text: Column, data_type: T.DataType) -> Column:
     return F.when(wholly_matches(text, _shape(data_type)), text.try_cast(data_type))
 
 
-def is_unreadable(text: Column, parsed: Column) -> Column:
-    """Whether ``text`` holds something, yet parsing it gave nothing."""
-    return parsed.isNull() & (F.coalesce(text, F.lit("")) != "")
+def is_readable(text: Column, data_type: T.DataType) -> Column:
+    """Whether ``text`` is null, empty or something that ``parse_or_null`` reads."""
+    if isinstance(data_type, _TEMPORAL):
+        parses = parse_or_null(text, T.TimestampNTZType()).isNotNull()
+    else:
+        parses = wholly_matches(text, _shape(data_type))
+    return text.isNull() | (text == "") | parses
 
 
 def parse_or_fail(text: Column, data_type: T.DataType, subject: str) -> Column:

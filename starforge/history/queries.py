@@ -36,7 +36,7 @@ def fact_from_snapshots(spark: SparkSession, data_dir: str, root: str | None = N
 
 def order_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Quarantine the raw rows that cannot be read, and report each bad field."""
-    rows = raw_orders.rejected(raw_orders.checked(read_table(spark, data_dir, "order_snapshot")))
+    rows = raw_orders.rejected(read_table(spark, data_dir, "order_snapshot"))
     quarantine = _store(spark, root, "quarantine").replace(raw_orders.QUARANTINE, rows)
     return raw_orders.invalid_field_counts(quarantine)
 

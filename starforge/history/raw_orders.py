@@ -1,11 +1,13 @@
 """Telling readable raw order rows from those that belong in quarantine."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.functions.parsing import is_unreadable, parse_or_null
+from starforge.functions.parsing import is_readable
 from starforge.functions.text import empty_to_null
 from starforge.schemas import SALES_ORDER
 from starforge.session import in_parallel
@@ -15,33 +17,33 @@ from starforge.star.fact import FACT, fact_sales_order
 QUARANTINE = "quarantined_orders"
 
 
-def checked(raw: DataFrame) -> DataFrame:
-    """Add ``invalid_fields``: the names of the order columns whose text cannot be read."""
-    verdicts = []
-    for field in SALES_ORDER:
-        text = F.col(field.name)
-        verdicts.append(
-            F.when(is_unreadable(text, parse_or_null(text, field.dataType)), field.name)
-        )
-    # Unlike array_compact, joining and splitting stays inside generated code.
-    names = F.array_remove(F.split(F.concat_ws(",", *verdicts), ","), "")
-    return raw.withColumn("invalid_fields", names)
+def _readable_fields() -> dict[str, Column]:
+    return {field.name: is_readable(F.col(field.name), field.dataType) for field in SALES_ORDER}
+
 
+def is_valid_order() -> Column:
+    """Whether the text of every order column can be read. Never null."""
+    # In one piece, the condition isn't taken apart and offered to the scan, which cannot use it.
+    return F.coalesce(reduce(operator.and_, _readable_fields().values()), F.lit(False))
 
-def rejected(rows: DataFrame) -> DataFrame:
-    """The ``checked`` rows with an unreadable field, unchanged."""
-    return rows.where(F.size("invalid_fields") > 0)
+
+def rejected(raw: DataFrame) -> DataFrame:
+    """The rows with an unreadable field, unchanged, with the names of their ``invalid_fields``."""
+    names = [F.when(~readable, name) for name, readable in _readable_fields().items()]
+    return raw.where(~is_valid_order()).withColumn(
+        "invalid_fields", F.array_compact(F.array(names))
+    )
 
 
-def accepted_fact(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Fact rows for all other ``checked`` rows, with the columns in ``keep`` in front."""
+def accepted_fact(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Fact rows for all other rows, with the columns in ``keep`` in front."""
     typed = {f.name: empty_to_null(F.col(f.name)).try_cast(f.dataType) for f in SALES_ORDER}
-    return fact_sales_order(rows.where(F.size("invalid_fields") == 0).withColumns(typed), keep)
+    return fact_sales_order(raw.where(is_valid_order()).withColumns(typed), keep)
 
 
-def fact_and_quarantine(rows: DataFrame, keep: Sequence[str]) -> dict[str, DataFrame]:
-    """The two tables that ``checked`` rows fall into, by name."""
-    return {FACT: accepted_fact(rows, keep), QUARANTINE: rejected(rows)}
+def fact_and_quarantine(raw: DataFrame, keep: Sequence[str]) -> dict[str, DataFrame]:
+    """The two tables that raw rows fall into, by name."""
+    return {FACT: accepted_fact(raw, keep), QUARANTINE: rejected(raw)}
 
 
 def backfill(snapshots: DataFrame, store: TableStore) -> None:
@@ -50,7 +52,7 @@ def backfill(snapshots: DataFrame, store: TableStore) -> None:
     Other runs in the store stay as they are, so a corrected run can be backfilled on its own.
     """
     runs = [str(row.run_id) for row in snapshots.select("run_id").distinct().collect()]
-    outputs = fact_and_quarantine(checked(snapshots), ["run_id"])
+    outputs = fact_and_quarantine(snapshots, ["run_id"])
     with store.update() as draft:
         in_parallel(
             store.spark,

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.functions.text import ascii_fold
 from starforge.operators.joins import lookup
 from starforge.reports.deliveries import lead_days
 from starforge.session import cut_lineage
@@ -20,7 +21,7 @@ _PRIOR_ORDERS = 0.5
 
 
 def _with_features(orders: DataFrame, address: DataFrame) -> DataFrame:
-    spelled_alike = address.withColumn("country", F.lower(F.trim("country")))
+    spelled_alike = address.withColumn("country", ascii_fold(F.col("country")))
     # Null where the units say nothing about size; a return counts by its magnitude.
     size = F.log(F.abs(F.col("units_sold").cast("double")))
     return with_delivery_country(orders, spelled_alike).withColumn("size", size)

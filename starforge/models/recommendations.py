@@ -91,8 +91,9 @@ def best_unordered(pairs: DataFrame, tastes: DataFrame, count: int) -> DataFrame
     )
     preference = F.col("place") + F.when(F.isnull("list.taste"), _AFTER_OWN_TASTE).otherwise(0)
     position = F.row_number().over(Window.partitionBy(BUYER).orderBy("preference"))
+    # Spark's size estimate ignores that the places multiply the rows, so rule out a broadcast.
     return (
-        lookup(places, lists, ["list", "place"], "inner")
+        lookup(places, lists.hint("merge"), ["list", "place"], "inner")
         .groupBy(BUYER, DESIGN)
         .agg(F.min(preference).alias("preference"))
         .join(pairs, [BUYER, DESIGN], "left_anti")

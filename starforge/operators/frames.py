@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from starforge.session import shuffle_tasks
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matching columns by name."""
-    return reduce(DataFrame.unionByName, frames)
+    """All rows of all frames, matching columns by name. A column that a frame lacks is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
 def literal_table(
@@ -36,7 +38,7 @@ def spread(scan: DataFrame) -> DataFrame:
 
 def before_expanding(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Share ``rows`` among all shuffle tasks, which Spark would else size for them unexpanded."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
 
 
 def sorted_by_key(rows: DataFrame, key: str) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.session import scratch_folder
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -21,6 +23,17 @@ def lookup(
     return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
+def with_known_size(table: DataFrame) -> DataFrame:
+    """``table`` by way of Parquet files in the shared scratch space.
+
+    Spark takes a join's result for as large as the product of its sides. To look anything up in
+    one, it would shuffle all the orders before finding out that a broadcast would have done.
+    """
+    path = scratch_folder(table.sparkSession, "lookup")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def having_key_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of ``keys`` in all its columns. Nulls match nothing.
 

@@ -11,7 +11,17 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starforge.session import cut_lineage
+from starforge.session import cut_lineage, shuffle_tasks
+
+
+def oversized_keys(rows: DataFrame, key: str) -> list:
+    """The keys with more than one task's share of the rows; there are fewer of them than tasks.
+
+    Slicing costs a shuffle and a checkpoint. All other keys can make do with a plain window.
+    """
+    fair_share = rows.agg(F.count("*")).scalar() / shuffle_tasks(rows.sparkSession)
+    oversized = rows.groupBy(key).count().where(F.col("count") > fair_share)
+    return [row[key] for row in oversized.collect()]
 
 
 def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:

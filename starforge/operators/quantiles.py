@@ -39,7 +39,9 @@ def banded_median(rows: DataFrame, group: Sequence[str], value: str, band: Colum
     only that band's values are then ranked. With bands of about the square root of the domain,
     neither step gives a task more rows per group than that root. Keys and values must not be null.
     """
-    counts = rows.groupBy(*group, value).agg(F.count("*").alias("rows")).withColumn("band", band)
+    counts = rows.groupBy(*group, value).agg(F.count("*").alias("rows"))
+    # Were the band nullable, the join would filter one use of the counts, and Spark count twice.
+    counts = counts.withColumn("band", F.coalesce(band, F.lit(0)))
     bands = counts.groupBy(*group, "band").agg(F.sum("rows").alias("rows"))
     rows_before = F.col("rows_so_far") - F.col("rows")
     middle_band = (

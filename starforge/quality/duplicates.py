@@ -21,9 +21,10 @@ def near_duplicate_locations(address: DataFrame) -> DataFrame:
     Case (A to Z) and surrounding spaces are ignored. Lines are matched once each, however many ids
     and copies share them, and only matching lines are expanded to ids.
     """
-    folded = [empty_to_null(ascii_fold(F.col(name))) for name in ("address_line_1", *_AREA)]
-    places = address.select("address_id", *folded).toDF("id", "text", *_AREA)
-    places = cut_lineage(places.dropna().distinct())
+    places = address.where(all_known("address_id")).select("address_id", "address_line_1", *_AREA)
+    for name in places.columns[1:]:
+        places = places.where(F.trim(name) != "").withColumn(name, ascii_fold(F.col(name)))
+    places = cut_lineage(places.toDF("id", "text", *_AREA).distinct())
     lines = places.groupBy(*_AREA, "text").count()
     shared_lines = lines.where(F.col("count") > 1).select(
         *_AREA, "text", F.col("text").alias("other_text"), F.lit(0).alias("distance")

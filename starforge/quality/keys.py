@@ -13,7 +13,7 @@ from starforge.functions.dates import month_start
 from starforge.functions.measures import money_total, order_value
 from starforge.functions.predicates import all_known
 from starforge.operators.frames import union_all
-from starforge.operators.joins import lookup
+from starforge.operators.joins import lookup, with_known_size
 from starforge.schemas import column_named
 from starforge.star.model import ORDER_KEYS
 
@@ -97,7 +97,8 @@ def star_reconciliation(source: Mapping[str, DataFrame]) -> DataFrame:
     """
     orders, weight = source["sales_order"], F.lit(1)
     for dimension, key in ORDER_KEYS.items():
-        orders = lookup(orders, _dimension_rows(source, dimension).toDF(key, dimension), key)
+        counts = _dimension_rows(source, dimension).toDF(key, dimension)
+        orders = lookup(orders, with_known_size(counts) if dimension in _JOINED else counts, key)
         weight = weight * F.coalesce(dimension, F.lit(0))
     return orders.groupBy(month_start("created_at").alias("month_start"), "currency_id").agg(
         F.count("*").alias("source_rows"),

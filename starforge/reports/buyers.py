@@ -2,14 +2,15 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import month_start, whole_seconds_between
 from starforge.functions.measures import money_total, order_value
 from starforge.functions.predicates import all_known
+from starforge.operators.frames import union_all
 from starforge.operators.joins import lookup
-from starforge.operators.ordered import with_previous, with_running_totals
+from starforge.operators.ordered import oversized_keys, with_previous, with_running_totals
 from starforge.operators.quantiles import histogram, percentile
 from starforge.session import cut_lineage
 
@@ -78,17 +79,13 @@ def cohorts(orders: DataFrame) -> DataFrame:
     )
 
 
-def reorder_intervals(orders: DataFrame) -> DataFrame:
-    """Each buyer's median and longest gap between orders, and whether their silence is longer.
+def _gap_statistics(steps: DataFrame) -> DataFrame:
+    """Per buyer, figures on the gaps between each ``created_at`` and its ``previous_at``.
 
     A buyer's gaps add up to at most the time that the data spans, so in whole seconds few of them
     can differ: some 11,000 over two years. That bounds the histogram even for the largest buyer.
     """
-    times = orders.where(all_known(BUYER, "created_at")).select(BUYER, "created_at").distinct()
-    steps = with_previous(times, [BUYER], ["created_at"], "created_at", "previous_at")
     gaps = steps.withColumn("gap", whole_seconds_between(F.col("previous_at"), F.col("created_at")))
-    now = orders.where(all_known(BUYER)).agg(F.max("created_at")).scalar()
-    silence = whole_seconds_between(F.col("last_order_at"), now)
     return (
         histogram(gaps, [BUYER], "gap", F.max("created_at").alias("created_at"))
         .groupBy(BUYER)
@@ -98,10 +95,30 @@ def reorder_intervals(orders: DataFrame) -> DataFrame:
             percentile("gap", 50).alias("median_gap_seconds"),
             F.max("gap").alias("max_gap_seconds"),
         )
-        .withColumn("is_overdue", silence > F.col("max_gap_seconds"))
     )
 
 
+def reorder_intervals(orders: DataFrame) -> DataFrame:
+    """Each buyer's median and longest gap between orders, and whether their silence is longer.
+
+    Ordinary buyers take one shuffle in all. Those too large for one task are handled in slices.
+    """
+    dated = orders.where(all_known(BUYER, "created_at")).select(BUYER, "created_at")
+    large_buyers = oversized_keys(dated, BUYER)
+    is_large = F.col(BUYER).isin(large_buyers)
+
+    ordinary = dated.where(~is_large).repartition(BUYER).distinct()
+    previous = F.lag("created_at").over(Window.partitionBy(BUYER).orderBy("created_at"))
+    steps = [ordinary.withColumn("previous_at", previous)]
+    if large_buyers:
+        large = dated.where(is_large).distinct()
+        steps.append(with_previous(large, [BUYER], ["created_at"], "created_at", "previous_at"))
+
+    silence = whole_seconds_between(F.col("last_order_at"), dated.agg(F.max("created_at")).scalar())
+    buyers = union_all(map(_gap_statistics, steps))
+    return buyers.withColumn("is_overdue", silence > F.col("max_gap_seconds"))
+
+
 def payments_due(orders: DataFrame, reporting_day: date) -> DataFrame:
     """What each buyer has ordered by ``reporting_day`` and must pay after it, in 30-day bands."""
     end_of_day = F.lit(reporting_day + timedelta(days=1)).cast("timestamp_ntz")

@@ -40,6 +40,11 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks among which a shuffle shares out its rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -77,13 +77,14 @@ class Draft(Version):
         self._tables.pop(table, None)
         self.append(table, rows)
 
-    def append(self, table: str, rows: DataFrame, part: str | None = None) -> None:
-        """Add ``rows`` by column name, creating the table if it is missing.
+    def append(self, table: str, rows: DataFrame, part: str | None = None) -> str:
+        """Add ``rows`` by column name, creating the table if it is missing; name the new part.
 
         Appending under the same ``part`` name again replaces that part, so a retry adds nothing.
         """
         folder = self._write(self._fitted(table, rows))
         self._tables[table]["parts"][part or folder] = folder
+        return part or folder
 
     def replace_parts(
         self, table: str, rows: DataFrame, part_of: Column, emptied: Iterable[str] = ()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.dates import time_of_day
 from starforge.functions.predicates import all_known
+from starforge.operators.frames import first_rows
 from starforge.schemas import ORDER_FIELDS, ORDER_ID, SALES_ORDER, conform, require_columns
 
 FACT = "fact_sales_order"
@@ -18,6 +19,26 @@ FACT_DATE_COLUMNS = (
     "agreed_delivery_date",
 )
 
+# The order columns, in the sequence in which the fact shows them.
+_IN_FACT_ORDER = (
+    "sales_order_id",
+    "created_at",
+    "last_updated",
+    "staff_id",
+    "counterparty_id",
+    "units_sold",
+    "unit_price",
+    "currency_id",
+    "design_id",
+    "agreed_payment_date",
+    "agreed_delivery_date",
+    "agreed_delivery_location_id",
+)
+
+
+def _typed(orders: DataFrame) -> DataFrame:
+    return conform(require_columns(orders, FACT, _IN_FACT_ORDER), FACT, SALES_ORDER)
+
 
 def fact_sales_order(orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One fact row per order row, with its two timestamps split into a date and a time of day.
@@ -25,8 +46,7 @@ def fact_sales_order(orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Nothing is filtered or merged, so this needs no shuffle. Columns may be typed or text; text
     that cannot be read fails the job. The columns in ``keep`` are passed through, in front.
     """
-    typed = conform(require_columns(orders, FACT, SALES_ORDER.names), FACT, SALES_ORDER)
-    return typed.select(
+    return _typed(orders).select(
         *keep,
         "sales_order_id",
         F.to_date("created_at").alias("created_date"),
@@ -45,6 +65,14 @@ def fact_sales_order(orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def first_fact_rows(orders: DataFrame, count: int) -> DataFrame:
+    """The first fact rows by all columns from left to right, nulls last.
+
+    A timestamp sorts like its date and time, so only the chosen orders need to be converted.
+    """
+    return fact_sales_order(first_rows(_typed(orders).select(*_IN_FACT_ORDER), count))
+
+
 def latest_versions(orders: DataFrame) -> DataFrame:
     """The last updated row of each order id, with the id's number of rows.
 

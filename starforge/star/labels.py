@@ -7,7 +7,7 @@ per id, keyed as orders name it, with the smallest non-null value by code point.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.joins import lookup
+from starforge.operators.joins import lookup, with_known_size
 
 
 def label_per_key(table: DataFrame, key: str, label: str) -> DataFrame:
@@ -38,7 +38,7 @@ def department_names(department: DataFrame) -> DataFrame:
 def seller_departments(staff: DataFrame, department: DataFrame) -> DataFrame:
     """``department_name`` by ``staff_id``, over all departments that a seller's rows name."""
     posts = lookup(staff, department_names(department), "department_id")
-    return label_per_key(posts, "staff_id", "department_name")
+    return with_known_size(label_per_key(posts, "staff_id", "department_name"))
 
 
 def legal_countries(counterparty: DataFrame, address: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def legal_countries(counterparty: DataFrame, address: DataFrame) -> DataFrame:
     seats = lookup(
         counterparty, countries.toDF("legal_address_id", "legal_country"), "legal_address_id"
     )
-    return label_per_key(seats, "counterparty_id", "legal_country")
+    return with_known_size(label_per_key(seats, "counterparty_id", "legal_country"))
 
 
 def with_delivery_country(

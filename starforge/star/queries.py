@@ -6,7 +6,6 @@ A job that stores tables keeps them under ``root``, or else in the shared scratc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.operators.frames import first_rows
 from starforge.session import scratch_folder
 from starforge.sources.store import TableStore
 from starforge.sources.tables import read_table, read_tables
@@ -51,7 +50,7 @@ def fact_sales_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
     """The first fact rows, the same on every run."""
-    return first_rows(fact_sales_order(spark, data_dir), rows)
+    return fact.first_fact_rows(read_table(spark, data_dir, "sales_order"), rows)
 
 
 def extend_dim_date(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -5,6 +5,6 @@ returns the running query. Started again with the same place, it carries on wher
 losing or repeating a row. With an ``interval`` it polls for ever; without one it takes what has
 arrived and ends.
 
-No job drops a late row, so none uses a watermark. Ids seen are kept in Spark's state store; limit
-the size of a batch at the source, as ``runtime.table_stream`` does.
+No job drops a row however late it comes, so none uses a watermark. What a job must remember is in
+its stored tables; only the alarm, which sees just the errors, uses Spark's state store.
 """

@@ -2,43 +2,42 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge.functions.measures import total
-from starforge.history import raw_orders
+from starforge.history.raw_orders import QUARANTINE, fact_and_quarantine
 from starforge.landing import csv_files
 from starforge.landing.objects import read_objects, routed, waiting_csv_files
 from starforge.landing.text_objects import decoded
+from starforge.operators.frames import union_all
 from starforge.schemas import SALES_ORDER
 from starforge.session import cut_lineage, in_parallel
 from starforge.sources.files import Folder
-from starforge.sources.store import TableStore
-from starforge.streaming.runtime import first_deliveries, start, start_appending, start_batches
+from starforge.sources.store import Draft, TableStore
+from starforge.star.fact import FACT
+from starforge.streaming.runtime import start_appending, start_batches
 
+OBJECTS = "objects"
+TEXTS = "texts"
 FILE_OUTCOMES = "order_file_outcomes"
 REJECTED_FILES = "quarantined_files"
 
 
-def start_consuming(landed: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the lake's objects in a Parquet table at ``path``, each once, one folder per zone.
+def start_consuming(
+    landed: DataFrame, store: TableStore, interval: str | None = None
+) -> StreamingQuery:
+    """Keep the lake's objects in a stored table, each once, in folders named after their zone.
 
     CSV and Parquet files that land in their input zone are stored in the processed zone instead.
     All others keep their zone and path.
     """
-    objects = routed(first_deliveries(landed, "file_id"))
-    writer = objects.writeStream.format("parquet").partitionBy("zone").option("path", path)
-    return start(writer, path, interval)
 
+    def keep(files: DataFrame, draft: Draft) -> None:
+        draft.replace_parts(OBJECTS, routed(files), F.concat("zone", F.lit(f"-{draft.number}")))
 
-def stored_objects(spark: SparkSession, path: str) -> DataFrame:
-    """The table that ``start_consuming`` keeps."""
-    columns = (
-        "file_id bigint, path string, landed_at timestamp_ntz, content binary, consumed boolean, "
-        "zone string"
-    )
-    return spark.read.schema(columns).parquet(path)
+    return start_appending(landed, "file_id", keep, store, [OBJECTS], interval)
 
 
 def start_archiving(
@@ -74,39 +73,50 @@ def start_archiving(
     return start_batches(files, consume_and_move, processed.path, interval)
 
 
-def start_reading_text(landed: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
-    """Append each file's status, and its text if it has any, to the Parquet table at ``path``."""
-    outcomes = first_deliveries(decoded(landed.select("file_id", "path", "content")), "file_id")
-    return start(outcomes.writeStream.format("parquet").option("path", path), path, interval)
-
-
-def stored_texts(spark: SparkSession, path: str) -> DataFrame:
-    """The table that ``start_reading_text`` keeps."""
-    columns = "file_id bigint, path string, status string, text string"
-    return spark.read.schema(columns).parquet(path)
+def start_reading_text(
+    landed: DataFrame, store: TableStore, interval: str | None = None
+) -> StreamingQuery:
+    """Append each file's status, and its text if it has any, to a stored table."""
+    outcomes = decoded(landed.select("file_id", "path", "content"))
+    return start_appending(
+        outcomes, "file_id", lambda rows, draft: draft.append(TEXTS, rows), store, [TEXTS], interval
+    )
 
 
-def _order_file_outputs(files: DataFrame) -> dict[str, DataFrame]:
-    records = cut_lineage(raw_orders.checked(csv_files.records_by_header(files, SALES_ORDER.names)))
-    is_good = F.size("invalid_fields") == 0
-    totals = records.groupBy("file_id").agg(
-        F.count_if(is_good).alias("good_rows"),
-        F.count_if(~is_good).alias("bad_rows"),
-        total(F.when(is_good, F.col("units_sold").try_cast("long"))).alias("units"),
+def _file_outcomes(files: DataFrame, fact: DataFrame, quarantine: DataFrame) -> DataFrame:
+    marks = (
+        files.select("file_id", (F.col("status") == csv_files.USABLE).alias("is_usable")),
+        fact.select("file_id", F.lit(True).alias("is_good"), "units_sold"),
+        quarantine.select("file_id", F.lit(False).alias("is_good")),
+    )
+    return (
+        union_all(marks)
+        .groupBy("file_id")
+        .agg(
+            F.when(F.bool_or("is_usable"), "loaded").otherwise("rejected").alias("status"),
+            F.count_if("is_good").alias("good_rows"),
+            F.count_if(~F.col("is_good")).alias("bad_rows"),
+            total("units_sold").alias("units"),
+        )
     )
-    status = F.when(F.col("status") == csv_files.USABLE, "loaded").otherwise("rejected")
-    outcomes = files.select("file_id", status.alias("status")).join(totals, "file_id", "left")
-    return {
-        **raw_orders.fact_and_quarantine(records, keep=["file_id"]),
-        REJECTED_FILES: csv_files.skipped_files(files),
-        FILE_OUTCOMES: outcomes.fillna(0),
-    }
 
 
 def start_loading_order_files(
     landed: DataFrame, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
-    """Append the good records of order files to the fact, and everything else to a quarantine."""
-    new_files = first_deliveries(waiting_csv_files(landed, "sales_order"), "file_id")
-    files = csv_files.inspected(new_files, F.lit(SALES_ORDER.names))
-    return start_appending(files, _order_file_outputs, store, interval)
+    """Append the good records of order files to the fact, and everything else to a quarantine.
+
+    Each file also gets an outcome, which is counted from the rows as they were stored.
+    """
+
+    def load(new_files: DataFrame, draft: Draft) -> None:
+        files = cut_lineage(csv_files.inspected(new_files, F.lit(SALES_ORDER.names)))
+        records = cut_lineage(csv_files.records_by_header(files, SALES_ORDER.names))
+        tables = fact_and_quarantine(records, keep=["file_id"])
+        tables[REJECTED_FILES] = csv_files.skipped_files(files)
+        parts = in_parallel(store.spark, lambda name: draft.append(name, tables[name]), tables)
+        stored = [draft.read(name, [parts[name]]) for name in (FACT, QUARANTINE)]
+        draft.append(FILE_OUTCOMES, _file_outcomes(files, *stored))
+
+    order_files = waiting_csv_files(landed, "sales_order")
+    return start_appending(order_files, "file_id", load, store, [FILE_OUTCOMES], interval)

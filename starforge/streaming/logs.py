@@ -12,7 +12,7 @@ from starforge.plans.ledger import EXTRACT
 from starforge.session import cut_lineage
 from starforge.sources.merge import dated_part, replace_keys
 from starforge.sources.store import TableStore
-from starforge.streaming.runtime import first_deliveries, start_batches
+from starforge.streaming.runtime import start_batches
 
 ALERTS = "alerts"
 OUTCOMES = "call_outcomes"
@@ -20,6 +20,12 @@ OUTCOMES = "call_outcomes"
 _MARKS = "call_marks"
 
 
+def _each_line_once(lines: DataFrame) -> DataFrame:
+    """A streaming ``dropDuplicates`` sends all copies to one task, so a salted one thins them."""
+    salted = lines.withColumn("salt", F.spark_partition_id())
+    return salted.dropDuplicates(["log_id", "salt"]).drop("salt").dropDuplicates(["log_id"])
+
+
 def start_error_alarm(
     log: DataFrame,
     store: TableStore,
@@ -36,7 +42,7 @@ def start_error_alarm(
             replace_keys(draft, ALERTS, alerts.select("period_start"), alerts, by_day)
 
     errors = log.where((F.col("stage") == stage) & is_error()).select("log_id", "ts")
-    breaches = breaching_periods(first_deliveries(errors, "log_id"), period, threshold)
+    breaches = breaching_periods(_each_line_once(errors), period, threshold)
     return start_batches(breaches, upsert, store.root.path, interval, mode="update")
 
 

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starforge.functions.predicates import all_known
 from starforge.history.changes import MonthlyFact, is_delete
 from starforge.history.daily_revenue import DailyRevenue
 from starforge.operators.joins import lookup
-from starforge.sources.store import TableStore
+from starforge.schemas import ORDER_ID
+from starforge.session import cut_lineage, in_parallel
+from starforge.sources.store import Draft, TableStore
 from starforge.star import labels
-from starforge.streaming.runtime import first_deliveries, start_appending, start_batches
+from starforge.streaming.runtime import start_appending, start_batches
 
 READY, HELD = "ready", "held"
 
@@ -56,14 +59,16 @@ def start_enriching(
     )
     keys, names = zip(*(table.columns for table in label_tables))
 
-    def outputs(batch: DataFrame) -> dict[str, DataFrame]:
-        all_known = F.lit(True)
+    def label(batch: DataFrame, draft: Draft) -> None:
         for table, key in zip(label_tables, keys):
-            batch = lookup(batch, table.withColumn(f"knows_{key}", F.lit(True)), key)
-            all_known &= F.col(f"knows_{key}").isNotNull()
-        status = F.when(all_known, READY).otherwise(HELD).alias("status")
-        labelled = batch.select("change_id", "sales_order_id", *names, status)
-        return {name: labelled.where(F.col("status") == name) for name in (READY, HELD)}
+            batch = lookup(batch, table.withColumn(f"found_{key}", F.lit(True)), key)
+        status = F.when(all_known(*[f"found_{key}" for key in keys]), READY).otherwise(HELD)
+        labelled = cut_lineage(batch.select("change_id", ORDER_ID, *names, status.alias("status")))
+        in_parallel(
+            store.spark,
+            lambda table: draft.append(table, labelled.where(F.col("status") == table)),
+            (READY, HELD),
+        )
 
-    arrivals = changes.where(~is_delete()).select("change_id", "sales_order_id", *keys)
-    return start_appending(first_deliveries(arrivals, "change_id"), outputs, store, interval)
+    arrivals = changes.where(~is_delete()).select("change_id", ORDER_ID, *keys)
+    return start_appending(arrivals, "change_id", label, store, [READY, HELD], interval)

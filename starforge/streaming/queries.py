@@ -41,9 +41,9 @@ def stream_refresh(spark: SparkSession, data_dir: str, root: str | None = None)
 
 def stream_consume_once(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Where each landed file ends up, with the size and SHA-256 of the bytes stored there."""
-    path = root or scratch_folder(spark, "objects")
-    files.start_consuming(table_stream(spark, data_dir, "landed_file"), path).awaitTermination()
-    return files.stored_objects(spark, path).select(
+    store = _store(spark, root, "objects")
+    files.start_consuming(table_stream(spark, data_dir, "landed_file"), store).awaitTermination()
+    return store.read(files.OBJECTS).select(
         "file_id",
         "consumed",
         F.col("path").alias("final_path"),
@@ -54,9 +54,9 @@ def stream_consume_once(spark: SparkSession, data_dir: str, root: str | None = N
 
 def stream_text(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each landed file's text, or why it has none."""
-    path = root or scratch_folder(spark, "texts")
-    files.start_reading_text(table_stream(spark, data_dir, "landed_file"), path).awaitTermination()
-    return files.stored_texts(spark, path)
+    store = _store(spark, root, "texts")
+    files.start_reading_text(table_stream(spark, data_dir, "landed_file"), store).awaitTermination()
+    return store.read(files.TEXTS)
 
 
 def stream_order_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

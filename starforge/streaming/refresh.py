@@ -36,7 +36,7 @@ def start_following_lake(
 
 
 def _load_run(snapshots: DataFrame, run_id: int, warehouse: TableStore) -> None:
-    rows = raw_orders.checked(snapshots.where(F.col("run_id") == run_id))
+    rows = snapshots.where(F.col("run_id") == run_id)
     tables = raw_orders.fact_and_quarantine(rows, ["run_id"])
     with warehouse.update() as draft:
         in_parallel(warehouse.spark, lambda name: draft.replace(name, tables[name]), tables)
@@ -57,7 +57,7 @@ def start_following_snapshots(
     and so does nothing. Rows that cannot be read go to a quarantine table.
     """
     if not warehouse.holds(FACT):
-        fact = raw_orders.accepted_fact(raw_orders.checked(read_snapshots()), ["run_id"])
+        fact = raw_orders.accepted_fact(read_snapshots(), ["run_id"])
         with warehouse.update() as draft:
             draft.create(FACT, fact.schema)
             draft.create(CALENDAR, dim_date(fact, FACT_DATE_COLUMNS).schema)

@@ -1,17 +1,17 @@
 """Opening streams and starting them."""
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from starforge.operators.frames import literal_table
-from starforge.session import cut_lineage, in_parallel, scratch_folder
+from starforge.operators.frames import literal_table, union_all
+from starforge.operators.joins import lacking_key_in
+from starforge.session import scratch_folder
 from starforge.sources.files import Folder
-from starforge.sources.store import TableStore
+from starforge.sources.store import Draft, TableStore
 from starforge.sources.tables import read_table
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -33,62 +33,60 @@ def replay(feed: DataFrame, arrival: str, batches: int) -> DataFrame:
     spark = feed.sparkSession
     folder = Folder(spark, scratch_folder(spark, "replay"))
     slices = batches * max(feed.rdd.getNumPartitions(), 1)
-    feed.repartitionByRange(slices, arrival).write.parquet(folder.path)
+    feed.repartitionByRange(slices, arrival, F.xxhash64(*feed.columns)).write.parquet(folder.path)
     files_per_batch = math.ceil(len(folder.names()) / batches)
     reader = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder.path)
 
 
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """Each row of ``stream`` the first time that its ``key``, a non-null number, is delivered.
-
-    Unlike its batch form, a streaming ``dropDuplicates`` sends every copy to the one task that
-    keeps the key's state. Copies within an Arrow batch are therefore dropped before the shuffle,
-    which thins out a storm of redeliveries by the size of such a batch.
-    """
-
-    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    return stream.mapInArrow(without_nearby_copies, stream.schema).dropDuplicates([key])
-
-
-def start(writer: DataStreamWriter, root: str, interval: str | None) -> StreamingQuery:
-    """Start ``writer`` with its checkpoint under ``root``."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{root}/_checkpoint").trigger(**trigger).start()
-
-
 def start_batches(
     stream: DataFrame, handle: BatchHandler, root: str, interval: str | None, mode: str = "append"
 ) -> StreamingQuery:
-    """Call ``handle`` with each batch and its number. After a stop it may see the last one again.
+    """Call ``handle`` with each batch and its number, keeping the checkpoint under ``root``.
 
-    A stream with state runs in a session of its own, without adaptive execution. Adding the batch
-    to an empty table of the caller's session gives the handler's joins their skew handling back.
+    After a stop, ``handle`` may see the last batch again.
     """
+    # A stream with state runs in a session of its own, without adaptive execution. Adding the batch
+    # to an empty table of the caller's session gives the handler's joins their skew handling back.
     no_rows = literal_table(stream.sparkSession, [], stream.schema)
 
     def handle_in_own_session(batch: DataFrame, number: int) -> None:
         handle(no_rows.union(batch), number)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle_in_own_session)
-    return start(writer, root, interval)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return writer.option("checkpointLocation", f"{root}/_checkpoint").trigger(**trigger).start()
+
+
+def _first_deliveries(batch: DataFrame, key: str, stored: list[DataFrame]) -> DataFrame:
+    """Only stored keys within the batch's span are read, which Parquet statistics find quickly."""
+    fresh = batch.dropDuplicates([key])
+    if not stored:
+        return fresh
+    span = batch.agg(F.min(key), F.max(key)).first()
+    seen = union_all(rows.select(key) for rows in stored).where(F.col(key).between(*span))
+    return lacking_key_in(fresh, seen)
 
 
 def start_appending(
     stream: DataFrame,
-    outputs: Callable[[DataFrame], Mapping[str, DataFrame]],
+    key: str,
+    append: Callable[[DataFrame, Draft], None],
     store: TableStore,
+    tables: Collection[str],
     interval: str | None,
 ) -> StreamingQuery:
-    """Append the ``outputs`` of each batch to their tables in ``store``, together and just once."""
+    """Let ``append`` store each row of ``stream`` the first time that its ``key`` is delivered.
+
+    It must put every row's key into one of ``tables``, which are thus the job's memory. A batch's
+    writes are published together, so a row that comes again, or a batch that is run again, finds
+    its keys there and adds nothing. Unlike a streaming ``dropDuplicates``, this keeps no state on
+    the executors and drops a storm of copies before the shuffle.
+    """
 
-    def append(batch: DataFrame, number: int) -> None:
-        tables, part = outputs(cut_lineage(batch)), f"batch-{number}"
+    def publish(batch: DataFrame, _: int) -> None:
         with store.update() as draft:
-            in_parallel(store.spark, lambda name: draft.append(name, tables[name], part), tables)
+            stored = [draft.read(table) for table in draft.list_tables() if table in tables]
+            append(_first_deliveries(batch, key, stored), draft)
 
-    return start_batches(stream, append, store.root.path, interval)
+    return start_batches(stream, publish, store.root.path, interval)

@@ -5,9 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from starforge.catalog import all_queries
+from starforge.catalog import all_queries, sql_statements
 from starforge.session import cut_lineage, scratch_folder, shared_root
-from tests.support import final_plan
+from tests.support import assert_same_table, final_plan, run_sql
 
 
 @pytest.fixture
@@ -46,6 +46,22 @@ def test_no_growing_table_is_broadcast_beyond_the_size_threshold(plan_of, settin
     assert not re.search("Broadcast|Cartesian|Python", plan_of(name))
 
 
+@pytest.mark.parametrize("name", ["reorder_intervals", "error_lines", "counterparty_concentration"])
+def test_results_hold_when_hot_groups_span_many_tasks(spark, data_dir, settings, name):
+    settings(
+        {
+            "spark.sql.shuffle.partitions": "24",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    found = all_queries()[name](spark, data_dir).toArrow()
+    assert_same_table(found, run_sql(data_dir, sql_statements()[name]))
+
+
+def test_medians_count_the_prices_only_once(plan_of):
+    assert "ReusedExchange" in plan_of("price_outliers")
+
+
 def test_scratch_data_goes_to_the_shared_folder(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
     plan = cut_lineage(spark.range(3))._jdf.queryExecution()

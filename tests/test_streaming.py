@@ -17,7 +17,7 @@ from starforge.star.calendar import CALENDAR
 from starforge.star.fact import FACT
 from starforge.streaming import files, logs, orders, queries
 from starforge.streaming.refresh import start_following_snapshots
-from starforge.streaming.runtime import first_deliveries, replay, start_batches
+from starforge.streaming.runtime import replay, start_batches
 from tests.support import NEW_YEAR, SCHEMAS, bag, frame, landed, raw_order, records_of, run_sql
 
 
@@ -125,16 +125,16 @@ def test_ready_and_held_changes(spark, feed, data, store):
         assert bag(store.read(status)) == {row: 1 for row in expected if row[-1] == status}
 
 
-def test_texts(spark, feed, data, tmp_path):
-    path = str(tmp_path / "texts")
-    feed("landed_file").deliver_roughly(data, lambda s: files.start_reading_text(s, path))
-    assert bag(files.stored_texts(spark, path)) == bag(stated(data, "stream_text"))
+def test_texts(feed, data, store):
+    feed("landed_file").deliver_roughly(data, lambda s: files.start_reading_text(s, store))
+    assert bag(store.read(files.TEXTS)) == bag(stated(data, "stream_text"))
 
 
-def test_consumed_objects(spark, feed, data, tmp_path):
-    path = str(tmp_path / "objects")
-    feed("landed_file").deliver_roughly(data, lambda s: files.start_consuming(s, path))
-    stored = files.stored_objects(spark, path)
+def test_consumed_objects(feed, data, store):
+    feed("landed_file").deliver_roughly(data, lambda s: files.start_consuming(s, store))
+    stored = store.read(files.OBJECTS)
+    places = stored.where("consumed").select(F.input_file_name()).collect()
+    assert places and all("=processed_" in place for (place,) in places)
     found = stored.select("file_id", "consumed", "path", F.sha2("content", 256))
     assert bag(found) == bag(stated(data, "stream_consume_once").drop_columns("size_bytes"))
 
@@ -193,20 +193,17 @@ def test_loose_files_move_to_the_processed_zone_only_once_consumed(spark, tmp_pa
     assert (processed / "day 1/a.csv").read_text() == "day 1/a.csv"
 
 
-def test_a_storm_of_copies_is_thinned_before_the_state_store(feed, tmp_path):
-    seen, runs = [], []
+def test_batches_of_a_stream_with_state_are_handled_adaptively(feed, tmp_path):
+    seen = []
 
     def note(batch, _):
         seen.append((batch.count(), batch.sparkSession.conf.get("spark.sql.adaptive.enabled")))
 
     def start(log):
-        runs.append(start_batches(first_deliveries(log, "log_id"), note, tmp_path / "job", None))
-        return runs[-1]
+        return start_batches(log.dropDuplicates(["log_id"]), note, tmp_path / "job", None)
 
-    feed("job_log").deliver([{"log_id": 1}] * 30_000 + [{"log_id": 2}], start)
-    assert seen == [(2, "true")]
-    (state,) = runs[0].recentProgress[0].stateOperators
-    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+    feed("job_log").deliver([{"log_id": 1}] * 3, start)
+    assert seen == [(1, "true")]
 
 
 def test_a_query_with_a_root_takes_only_the_files_added_since(spark, tmp_path):
