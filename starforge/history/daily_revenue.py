@@ -74,13 +74,11 @@ class DailyRevenue:
         """Correct totals and shares in one step. A repeated or overtaken change does nothing."""
         with self.store.update() as draft:
             news = cut_lineage(not_yet_applied(deciding_changes(changes), draft.read(_CHANGED)))
-            totals = _corrected_totals(draft, news)
+            totals, ids = _corrected_totals(draft, news), news.select(ORDER_ID)
             by_month = dated_part(month_start("created_date"))
             writes = (
                 lambda: draft.replace(_TOTALS, totals),
-                lambda: replace_keys(
-                    draft, _CHANGED, news.select(ORDER_ID), _shares(news), by_month
-                ),
+                lambda: replace_keys(draft, _CHANGED, ids, _shares(news), by_month),
             )
             in_parallel(self.store.spark, operator.call, writes)
 

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -41,6 +41,14 @@ def before_expanding(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
 
 
+def in_lanes(scan: DataFrame, lanes: int = 512) -> GroupedData:
+    """Group rows by the task that read them, folded into ``lanes``.
+
+    A sketch of a whole table is merged lane by lane first, and not all in the one final task.
+    """
+    return scan.withColumn("lane", F.spark_partition_id() % lanes).groupBy("lane")
+
+
 def sorted_by_key(rows: DataFrame, key: str) -> DataFrame:
     """Rows in ascending order of ``key``, nulls last.
 

@@ -2,12 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.session import scratch_folder
 
 
+def _anew(name: str) -> Column:
+    """A column's value, as an expression that Spark doesn't know the rows to be partitioned by."""
+    return F.greatest(name, name)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -15,12 +20,15 @@ def lookup(
 
     Nothing is broadcast by force, because dimensions grow with the business. Spark broadcasts
     ``table`` while it is below the session's size threshold, and otherwise shuffles both sides and
-    splits the oversized partitions. It can only split a join that has a shuffle of its own on each
-    side, which is not so if ``table`` was just aggregated by the same key. Deriving the key anew
-    gives the join that shuffle, and costs nothing when the table is broadcast.
+    splits the oversized partitions. By default it only splits a join that shares its shuffles with
+    no aggregation before or after it. Deriving the key anew at both places sees to that, and costs
+    no shuffle when the table is broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+    table_keys = {key: f"_table_{key}" for key in keys}
+    matches = [F.col(key) == _anew(table_key) for key, table_key in table_keys.items()]
+    joined = rows.join(table.withColumnsRenamed(table_keys), matches, how)
+    return joined.drop(*table_keys.values()).withColumns({key: _anew(key) for key in keys})
 
 
 def with_known_size(table: DataFrame) -> DataFrame:
@@ -39,9 +47,9 @@ def having_key_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     Repeats in ``keys`` don't change the result, but make them distinct if there can be many.
     """
-    return lookup(rows, keys, keys.columns, "left_semi").select(*rows.columns)
+    return lookup(rows, keys, keys.columns, "left_semi")
 
 
 def lacking_key_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that ``having_key_in`` leaves out."""
-    return lookup(rows, keys, keys.columns, "left_anti").select(*rows.columns)
+    return lookup(rows, keys, keys.columns, "left_anti")

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.operators.joins import lookup
-
 
 def _accumulated(counts: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     whole = Window.partitionBy(*group)
@@ -52,7 +50,7 @@ def banded_median(rows: DataFrame, group: Sequence[str], value: str, band: Colum
     )
     in_band = F.sum("rows").over(Window.partitionBy(*group).orderBy(value))
     return (
-        lookup(counts, middle_band, [*group, "band"], "inner")
+        counts.join(middle_band, [*group, "band"])
         .withColumn("rows_so_far", F.col("rows_before") + in_band)
         .groupBy(*group, "group_rows")
         .agg(percentile(value, 50).alias("median"))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.functions.predicates import all_known
+from starforge.operators.frames import in_lanes
 from starforge.sources.jdbc import quoted
 
 # Keeps the rank error near 0.03% of the rows. Unlike percentile_approx, a KLL sketch keeps all 64
@@ -17,8 +19,10 @@ def balanced_cuts(rows: DataFrame, key: str, ranges: int) -> list[int]:
     if ranges < 2:
         return []
     shares = F.lit([cut / ranges for cut in range(1, ranges)])
-    cuts = F.kll_sketch_get_quantile_bigint(F.kll_sketch_agg_bigint(key, _SKETCH_SIZE), shares)
-    return sorted(set(rows.agg(F.when(F.count(key) > 0, cuts)).first()[0] or []))
+    ids = rows.where(all_known(key)).select(key)
+    sketches = in_lanes(ids).agg(F.kll_sketch_agg_bigint(key, _SKETCH_SIZE).alias("sketch"))
+    cuts = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch", _SKETCH_SIZE), shares)
+    return sorted(set(sketches.agg(F.when(F.count("*") > 0, cuts)).first()[0] or []))
 
 
 def _range_of(value: Column, cuts: Sequence[int], first: int = 0) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starforge.functions.dates import month_start
 from starforge.functions.measures import MONEY, order_value, total
 from starforge.functions.predicates import all_known
+from starforge.operators.frames import in_lanes
 from starforge.session import cut_lineage
 from starforge.star.calendar import date_bounds, date_spine
 
@@ -106,18 +107,22 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> Da
     """
     bar = 0.9 * share
     candidates = math.ceil(1 / bar)
-    tracked = max(_ITEMS_TRACKED, 50 * candidates)
-    sketches = [
-        F.call_function("approx_top_k", F.col(name), F.lit(candidates), F.lit(tracked))
-        for name in columns
-    ]
-    by_column = F.map_from_arrays(F.lit(list(columns)), F.array(*sketches))
+    tracked = F.lit(max(_ITEMS_TRACKED, 50 * candidates))
+
+    def sketch(name: str) -> Column:
+        return F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias(name)
+
+    def most_frequent(name: str) -> Column:
+        merged = F.call_function("approx_top_k_combine", F.col(name), tracked)
+        return F.call_function("approx_top_k_estimate", merged, F.lit(candidates))
+
+    lanes = in_lanes(rows.select(*columns)).agg(F.count("*").alias("rows"), *map(sketch, columns))
+    by_column = F.map_from_arrays(F.lit(list(columns)), F.array(*map(most_frequent, columns)))
     return (
-        rows.agg(F.count("*").alias("all_rows"), by_column.alias("by_column"))
+        lanes.groupBy(F.lit("all"))
+        .agg(F.sum("rows").alias("all_rows"), by_column.alias("by_column"))
         .select("all_rows", F.explode("by_column").alias("column_name", "top"))
         .select("all_rows", "column_name", F.inline("top").alias("key_value", "estimated_rows"))
-        .where(
-            F.col("key_value").isNotNull() & (F.col("estimated_rows") >= bar * F.col("all_rows"))
-        )
+        .where(all_known("key_value") & (F.col("estimated_rows") >= bar * F.col("all_rows")))
         .drop("all_rows")
     )

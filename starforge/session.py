@@ -1,9 +1,11 @@
 """The Spark session, the cluster's shared scratch space, and running jobs side by side."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,12 +16,15 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+_SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
+_SETTINGS_LOCK = threading.Lock()
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams remember every id they have seen, which outgrows the heap.
+    # The error alarm remembers every error it has counted, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -42,7 +47,19 @@ def build_session(
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks among which a shuffle shares out its rows."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_TASKS))
+
+
+@contextmanager
+def at_most_shuffle_tasks(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Lower the number of shuffle tasks for a moment. A stream keeps the one it starts with."""
+    with _SETTINGS_LOCK:
+        usual = shuffle_tasks(spark)
+        spark.conf.set(_SHUFFLE_TASKS, min(usual, limit))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_TASKS, usual)
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -9,7 +9,7 @@ from starforge.monitoring.calls import CALL, call_marks, call_outcomes
 from starforge.monitoring.lines import ALARM_PERIOD, ALARM_THRESHOLD, is_error
 from starforge.operators.joins import having_key_in
 from starforge.plans.ledger import EXTRACT
-from starforge.session import cut_lineage
+from starforge.session import at_most_shuffle_tasks, cut_lineage
 from starforge.sources.merge import dated_part, replace_keys
 from starforge.sources.store import TableStore
 from starforge.streaming.runtime import start_batches
@@ -34,7 +34,10 @@ def start_error_alarm(
     threshold: int = ALARM_THRESHOLD,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep one alert per breaching period. It appears at once, and late lines update its count."""
+    """Keep one alert per breaching period. It appears at once, and late lines update its count.
+
+    The state holds only the ids and times of errors, so it gets at most one partition per core.
+    """
 
     def upsert(batch: DataFrame, _: int) -> None:
         alerts, by_day = cut_lineage(batch), dated_part(F.to_date("period_start"))
@@ -43,7 +46,8 @@ def start_error_alarm(
 
     errors = log.where((F.col("stage") == stage) & is_error()).select("log_id", "ts")
     breaches = breaching_periods(_each_line_once(errors), period, threshold)
-    return start_batches(breaches, upsert, store.root.path, interval, mode="update")
+    with at_most_shuffle_tasks(log.sparkSession, log.sparkSession.sparkContext.defaultParallelism):
+        return start_batches(breaches, upsert, store.root.path, interval, mode="update")
 
 
 def start_call_outcomes(

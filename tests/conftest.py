@@ -1,8 +1,10 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from starforge.catalog import all_queries
 from starforge.session import build_session
 from starforge.sources.store import TableStore
 from tests import awkward
@@ -47,6 +49,25 @@ def data_sets(data_root, tmp_path_factory):
     }
 
 
+@pytest.fixture(scope="session", autouse=True)
+def results(request, spark, data_sets):
+    """A future result for each selected test with a query ``name`` and a ``data_set``.
+
+    On small data a query mostly waits for planning, on one core. So these hundreds of cases run in
+    the background from the start, in a session whose settings the other tests cannot change.
+    """
+    session, queries = spark.newSession(), all_queries()
+
+    def run(name, data_set):
+        return queries[name](session, data_sets[data_set]).toArrow()
+
+    selected = [item for item in request.session.items if "data_set" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["data_set"]) for item in selected]
+    pool = ThreadPoolExecutor(3)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(params=["given", "awkward"])
 def data_dir(request, data_sets):
     return data_sets[request.param]

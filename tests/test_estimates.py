@@ -37,7 +37,7 @@ def orders(request, data_sets):
 
 @pytest.fixture(scope="module")
 def table(spark, orders):
-    return frame(spark, "sales_order", orders).checkpoint()
+    return frame(spark, "sales_order", orders).repartition(5).checkpoint()
 
 
 def test_active_buyers(orders, table):

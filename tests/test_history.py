@@ -4,9 +4,10 @@ import pytest
 
 from starforge.history import raw_orders, snapshots
 from starforge.history.changes import MonthlyFact
-from starforge.sources.store import Draft
+from starforge.sources.formats import Parquet
+from starforge.sources.store import TableStore
 from starforge.star.fact import FACT
-from tests.support import bag, change, frame, order, raw_order
+from tests.support import bag, change, failing, frame, order, raw_order
 
 
 def ledger_of(spark, **runs):
@@ -102,14 +103,13 @@ def test_recorded_changes_show_at_once_and_a_late_one_never_wins(spark, fact):
     assert after(fact.record, change(9, "U", 2, units_sold=9)) == [(1, 1), (2, 9), (3, 8)]
 
 
-def test_a_failed_merge_leaves_the_earlier_fact(spark, fact, monkeypatch):
-    before, write = bag(fact.rows()), Draft.replace_parts
+def test_a_failed_merge_leaves_the_earlier_fact(spark, fact):
+    class FailingParquet(Parquet):
+        def writer(self, rows):
+            return super().writer(failing(rows))
 
-    def write_then_fail(*args, **kwargs):
-        write(*args, **kwargs)
-        raise OSError("made to fail")
-
-    monkeypatch.setattr(Draft, "replace_parts", write_then_fail)
-    with pytest.raises(OSError):
-        fact.merge(frame(spark, "order_change", [change(1, "D", 2)]))
+    before = bag(fact.rows())
+    unlucky = MonthlyFact(TableStore(spark, fact.store.root.path, FailingParquet()))
+    with pytest.raises(Exception, match="made to fail"):
+        unlucky.merge(frame(spark, "order_change", [change(1, "D", 2)]))
     assert bag(fact.rows()) == before

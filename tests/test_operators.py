@@ -139,6 +139,7 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, settings, how
         {
             "spark.sql.shuffle.partitions": "32",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
@@ -147,7 +148,7 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, settings, how
     rows = spark.range(60_000).select(key.alias("k"), F.sha1(F.col("id").cast("string")).alias("v"))
     table = spark.range(1000).groupBy(F.col("id").alias("k")).count()
     joined = lookup(rows, table, "k", how)
-    assert "skew=true" in final_plan(joined.agg(*map(F.max, joined.columns)))
+    assert "skew=true" in final_plan(joined.groupBy("k").agg(*map(F.max, joined.columns)))
 
 
 def test_sorting_puts_nulls_last(spark):

@@ -220,7 +220,7 @@ def test_order_id_ranges_are_balanced(spark, data_dir):
     ids=["only null", "one id", "few ids", "beyond doubles"],
 )
 def test_unusual_ids_are_balanced(spark, ids):
-    rows = literal_table(spark, [[key] for key in ids], "id bigint")
+    rows = literal_table(spark, [[key] for key in ids], "id bigint").repartition(3)
     assert_balanced(key_ranges(rows, "id", 32).collect(), ids)
 
 
