@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,7 +74,9 @@ def skipped_files(files: DataFrame) -> DataFrame:
 
 def report_skipped(files: DataFrame, store: TableStore) -> None:
     """Publish ``skipped_files`` as a table of that name, and log where it is if it has rows."""
-    if count := store.replace("skipped_files", skipped_files(files)).count():
+    written = Observation()
+    store.replace("skipped_files", skipped_files(files).observe(written, F.count("*").alias("n")))
+    if count := written.get["n"]:
         logger.warning("skipped %d files; the reasons are stored in %s", count, store.root.path)
 
 

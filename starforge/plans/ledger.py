@@ -52,7 +52,7 @@ class Ledger:
     def latest_runs(self) -> dict[str, Run]:
         """The highest run of each of the three stages."""
         runs = {stage: Run(stage) for stage in STAGES}
-        if self._folder.names():
+        if self._folder.size():
             highest = F.max(F.struct("run_id", "delivered", "consumed"))
             found = self.entries().where(F.col("stage").isin(*STAGES)).groupBy("stage").agg(highest)
             runs.update({stage: Run(stage, *run) for stage, run in found.collect()})

@@ -207,12 +207,12 @@ def test_batches_of_a_stream_with_state_are_handled_adaptively(feed, tmp_path):
 
 
 def test_a_query_with_a_root_takes_only_the_files_added_since(spark, tmp_path):
-    for file_ids in ([1, 2], [2, 3]):
+    for file_ids in ([1, 2], [], [2, 3]):
         arrivals = frame(spark, "landed_file", [landed(n, "a.txt", b"hi") for n in file_ids])
         arrivals.write.mode("append").parquet(str(tmp_path / "landed_file.parquet"))
         texts = queries.stream_text(spark, str(tmp_path), root=str(tmp_path / "texts"))
     assert sorted(row.file_id for row in texts.collect()) == [1, 2, 3]
-    assert len(list(tmp_path.glob("texts/_checkpoint/commits/[0-9]"))) == 2
+    assert len(list(tmp_path.glob("texts/_checkpoint/commits/[0-9]"))) == 3
 
 
 def test_a_replay_delivers_every_row_in_several_batches(spark, data_sets, tmp_path):
