@@ -29,10 +29,8 @@ def is_valid_order() -> Column:
 
 def rejected(raw: DataFrame) -> DataFrame:
     """The rows with an unreadable field, unchanged, with the names of their ``invalid_fields``."""
-    names = [F.when(~readable, name) for name, readable in _readable_fields().items()]
-    return raw.where(~is_valid_order()).withColumn(
-        "invalid_fields", F.array_compact(F.array(names))
-    )
+    names = F.array(*[F.when(~readable, name) for name, readable in _readable_fields().items()])
+    return raw.where(~is_valid_order()).withColumn("invalid_fields", F.array_compact(names))
 
 
 def accepted_fact(raw: DataFrame, keep: Sequence[str]) -> DataFrame:

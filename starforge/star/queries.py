@@ -6,6 +6,7 @@ A job that stores tables keeps them under ``root``, or else in the shared scratc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.history.changes import is_delete
 from starforge.session import scratch_folder
 from starforge.sources.store import TableStore
 from starforge.sources.tables import read_table, read_tables
@@ -60,7 +61,7 @@ def extend_dim_date(spark: SparkSession, data_dir: str, root: str | None = None)
         store.replace(CALENDAR, dim_date(spark, data_dir))
     before = store.read(CALENDAR)
     changes = read_table(spark, data_dir, "order_change")
-    calendar.extend_calendar(store, changes.where(F.col("op") != "D"))
+    calendar.extend_calendar(store, changes.where(~is_delete()))
     old_days = before.select("date_id", F.lit(False).alias("is_new"))
     return store.read(CALENDAR).join(old_days, "date_id", "left").fillna({"is_new": True})
 

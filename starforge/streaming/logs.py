@@ -56,13 +56,13 @@ def start_call_outcomes(
     """Keep one outcome per worker call, open calls included.
 
     A late start line can change which end line counts, so every call's marks stay in a table. Each
-    batch works out anew just the calls that it has lines of.
+    batch works out anew just the calls that it has lines of. A batch that is run again only repeats
+    marks, which changes no outcome.
     """
 
-    def update(lines: DataFrame, number: int) -> None:
-        part = f"batch-{number}"
+    def update(lines: DataFrame, _: int) -> None:
         with store.update() as draft:
-            draft.append(_MARKS, call_marks(lines), part)
+            part = draft.append(_MARKS, call_marks(lines))
             touched = draft.read(_MARKS, [part]).select(*CALL).distinct()
             outcomes = cut_lineage(call_outcomes(having_key_in(draft.read(_MARKS), touched)))
             by_day = dated_part(F.to_date("first_seen_at"))

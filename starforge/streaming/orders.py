@@ -22,8 +22,8 @@ def start_fact_upsert(
 ) -> StreamingQuery:
     """Keep the whole of a seeded ``fact`` current after each batch of ``changes``.
 
-    A batch writes in proportion to the changes. Only every ``merge_every`` batches, which is daily
-    at 15-minute intervals, are the touched months rewritten.
+    A batch rewrites just the pending changes. Only every ``merge_every`` batches, which is daily at
+    15-minute intervals, are the touched months rewritten.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
