@@ -21,6 +21,10 @@ class Folder:
         """The absolute path with its scheme, as Spark reports the paths of files."""
         return self._system.makeQualified(self._path).toString()
 
+    def uri(self) -> str:
+        """The qualified path with its special characters escaped, as other libraries expect."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
         return self._system.exists(self._path)
@@ -57,11 +61,15 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
+        """Like ``add_bytes``, for UTF-8 text."""
+        self.add_bytes(name, text.encode())
+
+    def add_bytes(self, name: str, content: bytes) -> None:
         """Add a small file that appears whole or not at all; fail if the name is taken."""
         draft = self / f"_draft-{uuid.uuid4().hex}"
         stream = self._system.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self / name)
