@@ -7,6 +7,8 @@ number, the odds of tag 1, and the forward and backward messages are odds too.
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _TOLERANCE = 1e-10
 _MAX_LOG_ODDS = 50
@@ -49,25 +51,27 @@ def forward_backward(
 
 
 def _positions(known: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Where each feature is among the sorted ``known`` ones; past their end if it isn't."""
-    positions = np.searchsorted(known, features)
-    positions[np.append(known, known.dtype.type(0))[positions] != features] = len(known)
-    return positions
+    """Where each feature is among the ``known`` ones; past their end if it isn't."""
+    positions = pc.index_in(features.ravel(), pa.array(known)).fill_null(len(known))
+    return positions.to_numpy().reshape(features.shape)
 
 
 @dataclass(frozen=True)
 class ChainModel:
-    """The weights for tag 1 of the sorted ``features`` and of any token, and of each tag pair."""
+    """The weights for tag 1 of the ``features`` and of any token, and of each tag pair."""
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
     transitions: np.ndarray
 
-    def marginals(self, features: np.ndarray, is_first: np.ndarray) -> np.ndarray:
-        """Each token's chance of tag 1, given a row of features per token."""
-        weights = np.append(self.weights, 0)[_positions(self.features, features)]
-        return forward_backward(self.bias + weights.sum(axis=1), is_first, self.transitions)[0]
+    def scores(self, features: np.ndarray) -> np.ndarray:
+        """The score of tag 1 for each row of features."""
+        return self.bias + np.append(self.weights, 0)[_positions(self.features, features)].sum(1)
+
+    def marginals(self, scores: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+        """Each token's chance of tag 1, given the scores of all tokens of its chain."""
+        return forward_backward(scores, is_first, self.transitions)[0]
 
 
 def _transition_counts(tags: np.ndarray, pairs: np.ndarray, is_first: np.ndarray) -> np.ndarray:

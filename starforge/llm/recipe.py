@@ -6,11 +6,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.crf import ChainModel
 from starforge.llm.documents import in_fold, whole_text
 from starforge.llm.mixing import Census, Mixture
 from starforge.llm.packing import pack
 from starforge.llm.tokenization import Vocabulary
+from starforge.llm.toxicity import ToxicityModel
 from starforge.llm.toxicity_training import fit_on_documents
 
 END_ID = 2
@@ -33,7 +33,7 @@ def is_held_out_for_toxicity() -> Column:
     return in_fold(2, 4)
 
 
-def toxicity_model(docs: DataFrame, labels: DataFrame) -> ChainModel:
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """The tagger learned from the labels that aren't held out."""
     return fit_on_documents(docs, labels.where(~is_held_out_for_toxicity()))
 

@@ -4,6 +4,8 @@
 being toxic, where the text is read and without a shuffle.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,48 +24,61 @@ _NOTABLE_MARGINAL = 0.1
 _VERDICT = "struct<score: double, spans: array<struct<start: long, end: long>>>"
 
 
-def _judge(model: ChainModel, texts: list[str]) -> pa.StructArray:
-    words = words_of(texts)
-    is_first = words.is_first
-    marginals = model.marginals(words.features, is_first)
+def expected_toxic_words(marginals: np.ndarray, text_of: np.ndarray, texts: int) -> np.ndarray:
+    """Per text, the sum of its words' notable marginals."""
+    return np.bincount(text_of, marginals * (marginals >= _NOTABLE_MARGINAL), texts)
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The tagger, and the line that turns log(1 + expected toxic words) into a text's log odds."""
+
+    chain: ChainModel
+    intercept: float
+    slope: float
 
-    highest, all_clean = np.zeros(len(texts)), np.ones(len(texts))
-    np.maximum.at(highest, words.text, marginals)
-    is_notable = marginals >= _NOTABLE_MARGINAL
-    np.multiply.at(all_clean, words.text[is_notable], 1 - marginals[is_notable])
+    def judge(self, texts: list[str]) -> pa.StructArray:
+        """The ``score`` and ``spans`` of each text."""
+        words = words_of(texts)
+        is_first = words.is_first
+        marginals = self.chain.marginals(self.chain.scores(words.features), is_first)
+        expected = expected_toxic_words(marginals, words.text, len(texts))
+        scores = (expected > 0) / (1 + np.exp(-self.intercept - self.slope * np.log1p(expected)))
 
-    is_toxic = marginals >= _SPAN_MARGINAL
-    continues = is_toxic & np.roll(is_toxic, 1) & ~is_first
-    opens, closes = is_toxic & ~continues, is_toxic & ~np.roll(continues, -1)
-    spans = pa.ListArray.from_arrays(
-        np.searchsorted(words.text[opens], np.arange(len(texts) + 1)),
-        pa.StructArray.from_arrays([words.start[opens], words.end[closes]], ["start", "end"]),
-    )
-    return pa.StructArray.from_arrays([np.maximum(highest, 1 - all_clean), spans], ["score", "spans"])
+        is_toxic = marginals >= _SPAN_MARGINAL
+        continues = is_toxic & np.roll(is_toxic, 1) & ~is_first
+        opens, closes = is_toxic & ~continues, is_toxic & ~np.roll(continues, -1)
+        spans = pa.ListArray.from_arrays(
+            np.searchsorted(words.text[opens], np.arange(len(texts) + 1)),
+            pa.StructArray.from_arrays([words.start[opens], words.end[closes]], ["start", "end"]),
+        )
+        return pa.StructArray.from_arrays([scores, spans], ["score", "spans"])
 
 
-def _verdict(docs: DataFrame, model: ChainModel) -> Column:
+def _verdict(docs: DataFrame, model: ToxicityModel) -> Column:
     def judge(texts: pa.Array) -> pa.Array:
         parts = text_slices(texts, 1 << 18)
-        return pa.concat_arrays([_judge(model, texts[part].to_pylist()) for part in parts])
+        return pa.concat_arrays([model.judge(texts[part].to_pylist()) for part in parts])
 
     ship_library(docs.sparkSession)
     return F.arrow_udf(judge, _VERDICT)(whole_text())
 
 
-def score_toxicity(docs: DataFrame, model: ChainModel) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, a ``score`` from 0 to 1, and the ``start`` and ``end`` of the toxic ``spans``.
 
-    The score is the chance that any notable word is toxic, and at least the highest marginal. A
-    span is a run of words that are more likely toxic than not, in code points, its end exclusive.
+    The score is the chance that a text with this sum of marginals would be labelled toxic. A span
+    is a run of words that are more likely toxic than not, in code points, its end exclusive.
 
     Only the text has a bearing on the result. Every row gives one row, even if it is repeated or
-    has no id. A text without words, empty or null, scores 0, and a long one is tagged whole.
+    has no id. A text without a suspect word, empty or null too, scores 0; a long one is read whole.
     """
     judged = docs.select(F.col("doc_id").cast("long"), _verdict(docs, model).alias("verdict"))
     return judged.select("doc_id", "verdict.*")
 
 
-def drop_toxic(docs: DataFrame, model: ChainModel, threshold: float = REJECTION_SCORE) -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, threshold: float = REJECTION_SCORE
+) -> DataFrame:
     """The rows, unchanged, whose score is below ``threshold``."""
     return docs.where(_verdict(docs, model)["score"] < threshold)

@@ -1,7 +1,7 @@
 """Training the toxic-span tagger on a bounded sample of labelled documents.
 
 The tagger learns from labelled tokens. Where only whole documents are labelled, the tokens' labels
-are inferred first, as the few words and stems that account for the toxic documents.
+are inferred first, from the words and stems that set the toxic documents apart.
 """
 
 from typing import NamedTuple
@@ -11,16 +11,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.llm.crf import ChainModel, fit_chain
+from starforge.llm.crf import fit_chain
 from starforge.llm.documents import with_text_hash
 from starforge.llm.tasks import text_slices
+from starforge.llm.toxicity import ToxicityModel, expected_toxic_words
 from starforge.llm.word_features import words_of
 from starforge.operators.joins import lookup
 
-# The least share of toxic documents among those that hold a cue.
-_MIN_PRECISION = 0.8
-# How unlikely it must be that a cue is in so many toxic documents by chance.
-_SIGNIFICANCE = 0.001
+# What a cue must show: how much it raises the odds that a text is toxic, the log-likelihood ratio
+# against that being chance, and the different toxic texts that use it.
+_MIN_ODDS_RATIO = 16
+_MIN_EVIDENCE = 9
+_MIN_TEXTS = 3
 
 
 class SampleBound(NamedTuple):
@@ -39,9 +41,6 @@ class _Tokens(NamedTuple):
     start: np.ndarray
     end: np.ndarray
 
-    def fit(self, tags: np.ndarray) -> ChainModel:
-        return fit_chain(self.lexicon, self.word, np.diff(self.text, prepend=-1) != 0, tags)
-
 
 def _sample(docs: DataFrame, labels: DataFrame, is_toxic: Column, bound: SampleBound) -> pa.Table:
     """Whole distinct texts, picked by their hash, each with the highest ``label`` of its copies."""
@@ -77,49 +76,69 @@ def _tokens(sample: pa.Table) -> _Tokens:
     return _Tokens(lexicon[rows], word, *np.concatenate(places, axis=1))
 
 
-def _documents_per_cue(cues: np.ndarray, texts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """For each occurrence of a cue, the summed weights of the distinct texts that hold the cue."""
-    pairs = np.sort(cues.astype(np.int64) << 32 | texts)
+def _originality(tokens: _Tokens, texts: int) -> np.ndarray:
+    """Per text, 1 over its number of near copies, judged by its typical run of three words."""
+    runs = tokens.word << 42 ^ np.roll(tokens.word, 1) << 21 ^ np.roll(tokens.word, 2)
+    distinct, counts = np.unique(runs, return_counts=True)
+    repeats = counts[np.searchsorted(distinct, runs)]
+    by_text = np.split(repeats, np.searchsorted(tokens.text, np.arange(1, texts)))
+    return np.array([1 / np.median(own) if len(own) else 1 for own in by_text])
+
+
+def _distinct_pairs(ones: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(ones.astype(np.int64) << 32 | others)
     pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    return np.bincount(pairs >> 32, weights[pairs.astype(np.int32)])[cues]
+    return pairs >> 32, pairs.astype(np.int32)
 
 
 def _offending_words(tokens: _Tokens, is_toxic: np.ndarray) -> np.ndarray:
-    """Which words of the lexicon are to blame for the toxic texts.
+    """Which words of the lexicon have a cue: a feature that is used mostly in toxic texts.
 
-    A cue is a word or stem. The one in most toxic texts is taken first, and every cue taken halves
-    the weight of its texts, so words that merely keep company with offending ones drop out.
+    A word is used once per text that holds it, and near copies share the weight of one text.
     """
     offends = np.zeros(len(tokens.lexicon), bool)
-    toxic_share = is_toxic[tokens.text].sum() / max(len(tokens.text), 1)
-    if not 0 < toxic_share < 1:
+    if len(np.unique(is_toxic[tokens.text])) < 2:
         return offends
-    needed = np.log(_SIGNIFICANCE) / np.log(toxic_share)
-
-    candidates = []
-    for number, feature in enumerate(tokens.lexicon.T):
-        cues = np.unique(feature, return_inverse=True)[1][tokens.word]
-        toxic = _documents_per_cue(cues, tokens.text, is_toxic)
-        clean = _documents_per_cue(cues, tokens.text, ~is_toxic)
-        at = np.flatnonzero((toxic >= needed) & (toxic >= _MIN_PRECISION * (toxic + clean)))
-        candidates.append([cues[at] + number * len(feature), tokens.text[at], tokens.word[at]])
-    cues, texts, words = np.concatenate(candidates, axis=1)
-
-    weights = np.where(is_toxic, 1.0, -1.0)
-    while len(cues):
-        gains = _documents_per_cue(cues, texts, weights)
-        if gains.max() < needed:
-            break
-        is_taken = cues == cues[gains.argmax()]
-        offends[words[is_taken]] = True
-        weights[np.intersect1d(texts[is_taken], np.flatnonzero(is_toxic))] /= 2
-        cues, texts, words = (column[~offends[words]] for column in (cues, texts, words))
+    words, texts = _distinct_pairs(tokens.word, tokens.text)
+    originality = _originality(tokens, len(is_toxic))
+    weights, in_toxic = originality[texts], is_toxic[texts]
+    usual = weights[in_toxic].sum() / weights.sum()
+    for feature in tokens.lexicon.T:
+        cue_of = np.unique(feature, return_inverse=True)[1]
+        uses = np.bincount(cue_of[words], weights)
+        share = (np.bincount(cue_of[words], weights * in_toxic) / uses).clip(1e-9, 1 - 1e-9)
+        surprise = share * np.log(share / usual) + (1 - share) * np.log((1 - share) / (1 - usual))
+        cues, holders = _distinct_pairs(cue_of[words[in_toxic]], texts[in_toxic])
+        is_cue = (
+            (share / (1 - share) >= _MIN_ODDS_RATIO * usual / (1 - usual))
+            & (uses * surprise >= _MIN_EVIDENCE)
+            & (np.bincount(cues, originality[holders], len(uses)) >= _MIN_TEXTS)
+        )
+        offends |= is_cue[cue_of]
     return offends
 
 
+def _calibration(expected: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+    """The intercept and slope of a logistic regression on log(1 + expected), by Newton's method."""
+    inputs, line = np.stack([np.ones(len(expected)), np.log1p(expected)]), np.zeros(2)
+    for _ in range(25):
+        chances = 1 / (1 + np.exp(-line @ inputs))
+        curvature = inputs * chances * (1 - chances) @ inputs.T + np.eye(2) / 4
+        line += np.linalg.solve(curvature, inputs @ (is_toxic - chances) - line / 4)
+    return line
+
+
+def _fit(tokens: _Tokens, tags: np.ndarray, is_toxic: np.ndarray) -> ToxicityModel:
+    is_first = np.diff(tokens.text, prepend=-1) != 0
+    chain = fit_chain(tokens.lexicon, tokens.word, is_first, tags)
+    marginals = chain.marginals(chain.scores(tokens.lexicon)[tokens.word], is_first)
+    expected = expected_toxic_words(marginals, tokens.text, len(is_toxic))
+    return ToxicityModel(chain, *_calibration(expected, is_toxic))
+
+
 def fit_on_documents(
     docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()
-) -> ChainModel:
+) -> ToxicityModel:
     """Learn from ``labels`` that give a ``doc_id`` a ``toxic`` of 1 or 0.
 
     Null ids and labels are ignored, copies of a text count once, and a text with both labels is
@@ -127,13 +146,14 @@ def fit_on_documents(
     """
     labels = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("label"))
     sample = _sample(docs, labels, F.col("label"), bound)
-    tokens = _tokens(sample)
-    return tokens.fit(_offending_words(tokens, sample["label"].to_numpy())[tokens.word])
+    tokens, is_toxic = _tokens(sample), sample["label"].to_numpy()
+    tags = _offending_words(tokens, is_toxic)[tokens.word] & is_toxic[tokens.text]
+    return _fit(tokens, tags, is_toxic)
 
 
 def fit_on_spans(
     docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()
-) -> ChainModel:
+) -> ToxicityModel:
     """Learn from ``labels`` that give a ``doc_id`` its toxic ``spans``, none if it is clean.
 
     A span has a ``start`` and an ``end`` in code points, and makes every word it touches toxic.
@@ -146,4 +166,4 @@ def fit_on_spans(
         words = slice(*np.searchsorted(tokens.text, np.array([number, number + 1], np.int32)))
         for start, end in own:
             tags[words] |= (tokens.start[words] < end) & (tokens.end[words] > start)
-    return tokens.fit(tags)
+    return _fit(tokens, tags, np.bincount(tokens.text[tags], minlength=len(sample)) > 0)

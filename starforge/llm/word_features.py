@@ -8,7 +8,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-# A word's features are the word itself and its stems, the first so many characters.
+# A word's features are the word itself and its stems, the first so many characters, each alone and
+# with the word's length, which tells a stem's inflections from its longer compounds.
 STEM_LENGTHS = (4, 5, 6)
 
 _PLACE_WEIGHTS = np.frombuffer(shake_128(b"place in word").digest(8 * 64), "<u8") | np.uint64(1)
@@ -53,6 +54,7 @@ def words_of(texts: Sequence[str]) -> Words:
     spans = [lengths, *(np.minimum(lengths, stem) for stem in STEM_LENGTHS)]
     features = sums[firsts[:, None] + np.stack(spans, axis=1)] - sums[firsts, None]
     features += np.arange(len(spans), dtype=np.uint64)
+    features = np.hstack([features, features[:, 1:] + (lengths[:, None] << 8).astype(np.uint64)])
 
     origins = np.cumsum([0, *(len(text) + 1 for text in texts)])
     text = np.arange(len(texts)).repeat(np.diff(np.searchsorted(start, origins)))
