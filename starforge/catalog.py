@@ -4,6 +4,7 @@ import importlib
 import inspect
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,15 +27,21 @@ _QUERY_MODULES = (
 )
 
 
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """The public functions that ``module`` defines, by name."""
+    functions = {name: item for name, item in vars(module).items() if inspect.isfunction(item)}
+    return {
+        name: function
+        for name, function in functions.items()
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def all_queries() -> dict[str, Query]:
     """Every public function of the query modules. Each takes a session and a data folder."""
     found = {}
     for name in _QUERY_MODULES:
-        module = importlib.import_module(f"starforge.{name}")
-        for query_name, query in vars(module).items():
-            is_own = inspect.isfunction(query) and query.__module__ == module.__name__
-            if is_own and not query_name.startswith("_"):
-                found[query_name] = query
+        found |= queries_in(importlib.import_module(f"starforge.{name}"))
     return found
 
 

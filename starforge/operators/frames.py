@@ -17,14 +17,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
+def arrow_table(rows: Iterable[Sequence], schema: T.StructType) -> pa.Table:
+    """A few rows of metadata as an Arrow table with Spark's types."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
 def literal_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType | str
 ) -> DataFrame:
     """A few rows of metadata as a DataFrame. Going through Arrow starts no Python worker."""
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.operators.frames import before_expanding
 from starforge.session import scratch_folder
 
 
@@ -31,6 +32,26 @@ def lookup(
     return joined.drop(*table_keys.values()).withColumns({key: _anew(key) for key in keys})
 
 
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_tile: int = 128
+) -> DataFrame:
+    """An inner join for keys that are frequent on both sides, so that their pairs fill many tasks.
+
+    Spark splits a join by the bytes that go in, which says nothing about the pairs that come out.
+    Here a key's rows in ``right`` are dealt into tiles, and each row of ``left`` visits them all.
+    """
+    sizes = right.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_tile).alias("_tiles"))
+    own_tile = F.pmod(F.xxhash64(*right.columns), F.col("_tiles"))
+    every_tile = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_tiles") - 1))
+
+    def dealt(rows: DataFrame, tile: Column) -> DataFrame:
+        tiled = lookup(rows, sizes, keys, "inner").withColumn("_tile", tile).drop("_tiles")
+        return before_expanding(tiled, *keys, "_tile")
+
+    pairs = dealt(left, every_tile).hint("merge").join(dealt(right, own_tile), [*keys, "_tile"])
+    return pairs.drop("_tile")
+
+
 def with_known_size(table: DataFrame) -> DataFrame:
     """``table`` by way of Parquet files in the shared scratch space.
 

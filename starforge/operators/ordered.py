@@ -6,6 +6,7 @@ slice's last group can continue in the next one, so all that has to cross the cu
 slice. That bound, the number of shuffle partitions, is why it may be broadcast.
 """
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -67,24 +68,43 @@ def with_previous(
     return local.join(carried, ["_slice", "_group"], "left").select(*rows.columns, previous)
 
 
-def with_running_totals(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]
+def _with_running(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    values: Mapping[str, Column],
+    fold: Callable[[Column | str], Column],
+    merge: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Add, for each of the non-null ``amounts``, its sum from the group's first row to this one.
-
-    ``order`` sorts ascending and must tell the rows of a group apart.
-    """
-    sliced = _sliced(rows.withColumns(dict(amounts)), group, order)
+    """``fold`` aggregates values, and ``merge`` combines two results of it."""
+    sliced = _sliced(rows.withColumns(dict(values)), group, order)
     is_tail = F.col("_end") == 1
     carried = _carried_over(
-        sliced.groupBy("_slice", "_group").agg(*[F.sum(name).alias(name) for name in amounts]),
-        F.struct("_group", *amounts),
+        sliced.groupBy("_slice", "_group").agg(*[fold(name).alias(name) for name in values]),
+        F.struct("_group", *values),
         lambda earlier: {
-            f"_before_{name}": F.sum(F.when(is_tail, F.col(name))).over(earlier) for name in amounts
+            f"_before_{name}": fold(F.when(is_tail, F.col(name))).over(earlier) for name in values
         },
     )
     window = Window.partitionBy("_slice", *group).orderBy(*order)
     window = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = sliced.withColumns({name: F.sum(name).over(window) for name in amounts})
-    totals = [(F.col(n) + F.coalesce(f"_before_{n}", F.lit(0))).alias(n) for n in amounts]
-    return local.join(carried, ["_slice", "_group"], "left").select(*rows.columns, *totals)
+    local = sliced.withColumns({name: fold(name).over(window) for name in values})
+    whole = [F.coalesce(merge(F.col(n), F.col(f"_before_{n}")), n).alias(n) for n in values]
+    return local.join(carried, ["_slice", "_group"], "left").select(*rows.columns, *whole)
+
+
+def with_running_totals(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Add, for each of the non-null ``amounts``, its sum from the group's first row to this one.
+
+    ``order`` sorts ascending and must tell the rows of a group apart.
+    """
+    return _with_running(rows, group, order, amounts, F.sum, operator.add)
+
+
+def with_running_minima(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], values: Mapping[str, Column]
+) -> DataFrame:
+    """Like ``with_running_totals``, for the least of the non-null ``values`` so far."""
+    return _with_running(rows, group, order, values, F.min, F.least)

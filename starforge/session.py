@@ -1,30 +1,36 @@
 """The Spark session, the cluster's shared scratch space, and running jobs side by side."""
 
+import io
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+import weakref
+import zipfile
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from starforge.sources.files import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
 _SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
-_SETTINGS_LOCK = threading.Lock()
+_SHIPPING_LOCK = threading.Lock()
+_SUPPLIED_CONTEXTS = weakref.WeakSet()
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The error alarm remembers every error it has counted, which outgrows the heap.
+    # The stream of call outcomes remembers where every call is stored, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -50,18 +56,6 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_TASKS))
 
 
-@contextmanager
-def at_most_shuffle_tasks(spark: SparkSession, limit: int) -> Iterator[None]:
-    """Lower the number of shuffle tasks for a moment. A stream keeps the one it starts with."""
-    with _SETTINGS_LOCK:
-        usual = shuffle_tasks(spark)
-        spark.conf.set(_SHUFFLE_TASKS, min(usual, limit))
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_TASKS, usual)
-
-
 def shared_root(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -89,6 +83,22 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let Python tasks import this library, unless it already came to them as an archive."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _SHIPPING_LOCK:
+        if context in _SUPPLIED_CONTEXTS or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        folder = Folder(spark, scratch_folder(spark, "library"))
+        folder.add_bytes("starforge-tasks.zip", content.getvalue())
+        context.addPyFile((folder / "starforge-tasks.zip").qualified_path())
+        _SUPPLIED_CONTEXTS.add(context)
+
+
 def in_parallel(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
