@@ -50,10 +50,16 @@ def is_readable(text: Column, data_type: T.DataType) -> Column:
 def parse_or_fail(text: Column, data_type: T.DataType, subject: str) -> Column:
     """The typed value; unreadable text fails the job with a message about ``subject``.
 
-    Numbers only have to fit their type, so that all 64 bits of an exported id come back.
+    A number may have as many digits as fit its type, so that all 64 bits of an exported id come
+    back. It is never rounded or trimmed: surplus decimals must be zeros.
     """
     if isinstance(data_type, _TEMPORAL):
         parsed = parse_or_null(text, data_type)
+    elif isinstance(data_type, T.IntegralType):
+        parsed = F.when(wholly_matches(text, "-?[0-9]++"), text.try_cast(data_type))
+    elif isinstance(data_type, T.DecimalType):
+        shape = rf"-?[0-9]++(?:[.](?=[0-9])[0-9]{{0,{data_type.scale}}}+0*+)?+"
+        parsed = F.when(wholly_matches(text, shape), text.try_cast(data_type))
     else:
         parsed = F.when(text != "", text.try_cast(data_type))
     message = F.concat(F.lit(f"ERROR: {subject} holds unreadable text: "), text)

@@ -52,6 +52,16 @@ class Folder:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"ERROR: could not move {self.path} to {target.path}")
 
+    def first_bytes(self, count: int) -> bytes:
+        """The start of this file, unpacked if its suffix says that it is compressed."""
+        codecs = getattr(self.spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self._system.getConf()).getCodec(self._path)
+        stream = self._system.open(self._path)
+        try:
+            return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(count))
+        finally:
+            stream.close()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file in this folder."""
         stream = self._system.open((self / name)._path)

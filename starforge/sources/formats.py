@@ -1,7 +1,10 @@
 """The two file formats of the lake: typed Parquet, and CSV that keeps every character."""
 
-from collections.abc import Sequence
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -9,12 +12,17 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Spa
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starforge.operators.frames import union_all
 from starforge.schemas import InputError, column_named, conform
 from starforge.sources.files import Folder
 
 # Quotes are doubled inside quoted fields, and a backslash is an ordinary character.
 _CSV_QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
+_HEADER_BYTES = 1 << 16
+_HEADER_WITH_CRLF = re.compile(rb'(?:"[^"]*+"|[^"\r\n])*+\r\n')
+_PART_FILE = re.compile(r"part-\d+-([0-9a-f-]{36})[^/]*$")
+
 
 def _require_bytes(spark: SparkSession, paths: Sequence[str]) -> None:
     for path in paths:
@@ -38,22 +46,55 @@ def _load(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str]) ->
     return rows
 
 
-def _read_by_header(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Records may end in LF or CRLF. In the latter case Spark turns a quoted CRLF into LF too."""
-    reader = spark.read.format("csv").options(**_CSV_QUOTING, header=True, multiLine=True)
-    text = _load(spark, reader, paths)
+def _csv_reader(spark: SparkSession, has_text: bool, line_end: str | None) -> DataFrameReader:
+    """Without text columns no line break can be quoted, so several tasks may share a file.
+
+    Left to detect the ``line_end``, Spark would also rewrite it where it occurs inside quotes.
+    """
+    reader = spark.read.format("csv").options(**_CSV_QUOTING, multiLine=has_text)
+    return reader.option("lineSep", line_end) if has_text and line_end else reader
+
+
+def _has_text(names: Sequence[str], schema: T.StructType | None) -> bool:
+    typed = {field.name for field in schema or () if not isinstance(field.dataType, T.StringType)}
+    return not typed.issuperset(names)
+
+
+def _by_line_end(spark: SparkSession, files: Iterable[str]) -> dict[str, list[str]]:
+    """Sort files by what ends their header. Of the parts of one Spark job, just one is opened."""
+    ends, found = {}, defaultdict(list)
+    for file in files:
+        origin = _PART_FILE.sub(r"\1", file)
+        if origin not in ends:
+            is_crlf = _HEADER_WITH_CRLF.match(Folder(spark, file).first_bytes(_HEADER_BYTES))
+            ends[origin] = "\r\n" if is_crlf else "\n"
+        found[ends[origin]].append(file)
+    return found
+
+
+def read_csv_text(
+    spark: SparkSession, paths: Sequence[str], declared: T.StructType | None = None
+) -> DataFrame:
+    """CSV files with a header, as text. The records of each file end in LF or in CRLF.
+
+    The ``declared`` types only tell whether the files can be split.
+    """
+    text = _load(spark, _csv_reader(spark, True, None).option("header", True), paths)
     # Spark calls an unnamed column _c<position>, and cannot check each file's header against that.
-    if any(name == f"_c{position}" for position, name in enumerate(text.columns)):
-        return text
-    return _load(spark, reader.option("enforceSchema", False).schema(text.schema), paths)
+    has_unnamed = any(name == f"_c{position}" for position, name in enumerate(text.columns))
+    dialects = _by_line_end(spark, map(unquote, text.inputFiles()))
+
+    def read(line_end: str) -> DataFrame:
+        reader = _csv_reader(spark, _has_text(text.columns, declared), line_end).schema(text.schema)
+        files = dialects[line_end] if len(dialects) > 1 else paths
+        return _load(spark, reader.options(header=True, enforceSchema=has_unnamed), files)
+
+    return union_all(map(read, dialects))
 
 
 def _read_by_position(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
-    """Without text columns no line break can be quoted, so several tasks may share a file."""
-    reader = spark.read.format("csv").options(**_CSV_QUOTING)
-    if any(isinstance(field.dataType, T.StringType) for field in schema):
-        reader = reader.options(multiLine=True, lineSep="\n")
     as_text = T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
+    reader = _csv_reader(spark, _has_text(schema.names, schema), "\n")
     return _load(spark, reader.schema(as_text), paths)
 
 
@@ -125,7 +166,7 @@ class Csv:
         one, it is required and names the columns by position.
         """
         if self.header:
-            text = _read_by_header(spark, paths)
+            text = read_csv_text(spark, paths, schema)
         elif schema:
             text = _read_by_position(spark, paths, schema)
         else:

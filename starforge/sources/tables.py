@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starforge.schemas import SOURCE_TABLES
 from starforge.session import in_parallel
 from starforge.sources.files import Folder
-from starforge.sources.formats import CSV, PARQUET, FileFormat
+from starforge.sources.formats import CSV, PARQUET, FileFormat, read_csv_text
 
 
 class Tables(Protocol):
@@ -69,8 +69,10 @@ class FolderSource:
         spark, catalog = self._folder.spark, self._catalog()
 
         def read(table: str) -> DataFrame:
-            file_format = catalog[table]
-            return file_format.read(spark, [f"{self._folder.path}/{table}{file_format.suffix}"])
+            paths = [f"{self._folder.path}/{table}{catalog[table].suffix}"]
+            if catalog[table] is CSV:
+                return read_csv_text(spark, paths, SOURCE_TABLES.get(table))
+            return PARQUET.read(spark, paths)
 
         return FixedTables(in_parallel(spark, read, catalog)).frozen()
 

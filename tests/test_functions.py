@@ -59,6 +59,12 @@ def test_strict_parsing_names_what_it_cannot_read(spark, settings, ansi):
         apply(spark, lambda x: parse_or_fail(x, T.DateType(), "due"), ["2024-02-30"])
 
 
+@pytest.mark.parametrize("text, kind", [("3.999", PRICE), ("1e2", PRICE), (" 12 ", T.LongType())])
+def test_strict_parsing_alters_no_number(spark, text, kind):
+    with pytest.raises(PySparkException, match="ERROR: amount holds unreadable text"):
+        apply(spark, lambda x: parse_or_fail(x, kind, "amount"), [text])
+
+
 def test_time_of_day_has_six_digits_and_ignores_clock_changes(spark):
     expected = {
         datetime(2022, 11, 3, 14, 20, 52, 186000): "14:20:52.186000",
