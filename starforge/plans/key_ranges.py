@@ -1,43 +1,17 @@
 """Id ranges of about equal size, for extracting a table in parallel although its ids have gaps."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.functions.predicates import all_known
-from starforge.operators.frames import in_lanes
-from starforge.sources.jdbc import quoted
-
-# Keeps the rank error near 0.03% of the rows. Unlike percentile_approx, a KLL sketch keeps all 64
-# bits of an id.
-_SKETCH_SIZE = 8192
-
-
-def balanced_cuts(rows: DataFrame, key: str, ranges: int) -> list[int]:
-    """The ascending ids after which to cut so as to get at most ``ranges`` similar ranges."""
-    if ranges < 2:
-        return []
-    shares = F.lit([cut / ranges for cut in range(1, ranges)])
-    ids = rows.where(all_known(key)).select(key)
-    sketches = in_lanes(ids).agg(F.kll_sketch_agg_bigint(key, _SKETCH_SIZE).alias("sketch"))
-    cuts = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch", _SKETCH_SIZE), shares)
-    return sorted(set(sketches.agg(F.when(F.count("*") > 0, cuts)).first()[0] or []))
-
-
-def _range_of(value: Column, cuts: Sequence[int], first: int = 0) -> Column:
-    """How many of the ascending ``cuts`` lie below ``value``, found by halving."""
-    if not cuts:
-        return F.lit(first)
-    middle = len(cuts) // 2
-    above = _range_of(value, cuts[middle + 1 :], first + middle + 1)
-    return F.when(value > cuts[middle], above).otherwise(_range_of(value, cuts[:middle], first))
+from starforge.operators.ranges import balanced_cuts, range_end
+from starforge.sources.jdbc import predicates_between
 
 
 def key_ranges(rows: DataFrame, key: str, ranges: int) -> DataFrame:
     """The bounds and exact size of each range, numbered from 1. Null ids form range 0."""
     value, cuts = F.col(key), balanced_cuts(rows, key, ranges)
-    found = rows.groupBy(F.when(value.isNotNull(), _range_of(value, cuts)).alias("range")).agg(
+    ranged = rows.select(key, F.when(value.isNotNull(), range_end(value, cuts)).alias("range"))
+    found = ranged.groupBy("range").agg(
         F.min(key).alias("low_id"), F.max(key).alias("high_id"), F.count("*").alias("row_count")
     )
     in_order = Window.partitionBy(F.isnull("low_id")).orderBy("low_id")
@@ -48,10 +22,6 @@ def key_ranges(rows: DataFrame, key: str, ranges: int) -> DataFrame:
 def range_predicates(earlier_copy: DataFrame, key: str, ranges: int) -> list[str]:
     """SQL conditions that share out a live table evenly, judging by an earlier copy of it.
 
-    The outer ranges are open-ended, so every row meets exactly one condition whatever has changed.
+    That spares the database the counting that ``JdbcDatabase.read`` would else ask of it.
     """
-    name = quoted(key)
-    cuts = balanced_cuts(earlier_copy, key, ranges)
-    lower = [f"{name} IS NOT NULL", *(f"{name} > {cut}" for cut in cuts)]
-    upper = [*(f" AND {name} <= {cut}" for cut in cuts), ""]
-    return [f"{name} IS NULL", *(low + high for low, high in zip(lower, upper, strict=True))]
+    return predicates_between(key, balanced_cuts(earlier_copy, key, ranges))

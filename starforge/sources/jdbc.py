@@ -6,9 +6,12 @@ source has no word for: holding a snapshot open, and swapping staged rows in wit
 
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
+from itertools import accumulate
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -29,12 +32,31 @@ DERBY_CATALOG = (
 REPEATABLE_READ = "SET TRANSACTION ISOLATION LEVEL REPEATABLE READ"
 STAGING_ATTEMPTS = 3
 
+_SLICES_PER_TASK = 8
+
+
+class _Slice(NamedTuple):
+    low: int
+    high: int
+    rows: int
+
 
 def quoted(identifier: str) -> str:
     """An SQL identifier that keeps its case and may be a keyword, such as ``transaction``."""
     return '"' + identifier.replace('"', '""') + '"'
 
 
+def predicates_between(key: str, cuts: Sequence[int]) -> list[str]:
+    """A condition for null ids, and one for each range that the ascending ``cuts`` leave.
+
+    The outer ranges are open-ended, so every row meets exactly one condition whatever has changed.
+    """
+    name = quoted(key)
+    lower = [f"{name} IS NOT NULL", *(f"{name} > {cut}" for cut in cuts)]
+    upper = [*(f" AND {name} <= {cut}" for cut in cuts), ""]
+    return [f"{name} IS NULL", *(low + high for low, high in zip(lower, upper, strict=True))]
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("'", "''") + "'"
 
@@ -56,7 +78,8 @@ class JdbcDatabase:
 
     ``options`` are Spark JDBC options, such as the user and password. ``connections`` limits how
     many tasks read or write one table at a time. ``casts`` maps a column to the SQL type that it
-    must be cast to on loading, such as ``{"created_time": "TIME"}``.
+    must be cast to on loading, such as ``{"created_time": "TIME"}``. ``split_columns`` maps a table
+    to the column by which to share out reading it.
     """
 
     spark: SparkSession
@@ -65,6 +88,7 @@ class JdbcDatabase:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     casts: Mapping[str, str] = field(default_factory=dict)
+    split_columns: Mapping[str, str] = field(default_factory=dict)
 
     def list_tables(self) -> list[str]:
         """The sorted names of the schema's tables and views, from the database's catalog."""
@@ -77,30 +101,66 @@ class JdbcDatabase:
         return self._reader().option("dbtable", self._name(table)).load().schema
 
     def read(self, table: str, predicates: Sequence[str] = ()) -> DataFrame:
-        """All rows of ``table``, in parallel.
+        """All rows of ``table``, in parallel: a task for each of ``predicates``, if any are given.
 
-        The tasks share the span of the first whole-number column evenly. Where ids have large
-        gaps, pass ``predicates`` from ``plans.key_ranges.range_predicates``, one for each task.
+        Otherwise it is split by its column in ``split_columns``, or by its first column of whole
+        numbers, into ranges with about equally many rows. Failing that, another numeric or date
+        column gives ranges of equal width.
         """
+        key = None if predicates else self._split_column(table)
+        if key and isinstance(key.dataType, T.IntegralType):
+            nulls, first, *others = predicates_between(key.name, self._cuts(table, key.name))
+            predicates = [f"{nulls} OR {first}", *others]
         if predicates:
             return self.spark.read.jdbc(
                 self.url, self._name(table), predicates=list(predicates), properties=self._options()
             )
         reader = self._reader().option("dbtable", self._name(table))
-        keys = [c.name for c in self.columns(table) if isinstance(c.dataType, T.IntegralType)]
-        if keys:
-            key = quoted(keys[0])
-            bounds = f"SELECT MIN({key}) AS low, MAX({key}) AS high FROM {self._name(table)}"
-            low, high = self._query(bounds).first()
-            if low is not None:
+        if key:
+            name = quoted(key.name)
+            span = f"SELECT MIN({name}) AS low, MAX({name}) AS high FROM {self._name(table)}"
+            kind = "bigint" if isinstance(key.dataType, T.NumericType) else "string"
+            bounds = self._query(span)
+            low, high = bounds.select(*[bounds[at].try_cast(kind) for at in (0, 1)]).first()
+            if low is not None and high is not None:
                 reader = reader.options(
-                    partitionColumn=key,
+                    partitionColumn=name,
                     lowerBound=low,
                     upperBound=high,
                     numPartitions=self.connections,
                 )
         return reader.load()
 
+    def _split_column(self, table: str) -> T.StructField | None:
+        columns = self.columns(table)
+        if table in self.split_columns:
+            return columns[self.split_columns[table]]
+        kinds = (T.IntegralType, (T.NumericType, T.DateType, T.TimestampType))
+        return next((c for kind in kinds for c in columns if isinstance(c.dataType, kind)), None)
+
+    def _cuts(self, table: str, key: str) -> list[int]:
+        """The database counts the rows in slices of the ids, and again in any slice that is full."""
+        slices = self._slices(table, key, None)
+        share = sum(piece.rows for piece in slices) / self.connections
+        while full := [s for s in slices if s.rows > share / 4 and s.low < s.high]:
+            finer = in_parallel(self.spark, lambda piece: self._slices(table, key, piece), full)
+            slices = [small for piece in slices for small in finer.get(piece, [piece])]
+        ends = list(accumulate(piece.rows for piece in slices))
+        last_slices = {bisect_left(ends, share * task) for task in range(1, self.connections)}
+        return [slices[at].high for at in sorted(last_slices) if at < len(slices) - 1]
+
+    def _slices(self, table: str, key: str, within: _Slice | None) -> list[_Slice]:
+        """The filled slices of equal width ``within`` a larger one, or else the one of all ids."""
+        name, number, condition = quoted(key), "0", "IS NOT NULL"
+        if within:
+            low, high, _ = within
+            ends = range(low, high, -((low - high) // (_SLICES_PER_TASK * self.connections)))
+            cases = " ".join(f"WHEN {name} <= {end} THEN {at}" for at, end in enumerate(ends))
+            number, condition = f"CASE {cases} ELSE -1 END", f"BETWEEN {low} AND {high}"
+        ids = f"SELECT {name} AS id, {number} AS n FROM {self._name(table)} WHERE {name} {condition}"
+        sizes = f"SELECT MIN(id) AS low, MAX(id) AS high, COUNT(*) AS c FROM ({ids}) ids GROUP BY n"
+        return sorted(_Slice(*row) for row in self._query(sizes).collect())
+
     @contextmanager
     def frozen(self) -> Iterator["JdbcDatabase"]:
         """The database as of one moment, for every connection that reads through the result.
@@ -125,9 +185,9 @@ class JdbcDatabase:
 
     def replace_all(
         self, dimensions: Mapping[str, DataFrame], facts: Mapping[str, DataFrame]
-    ) -> None:
+    ) -> dict[str, int]:
         """Replace these tables' rows in one transaction, in an order that foreign keys allow."""
-        self._load({**dimensions, **facts}, emptied=[*facts, *dimensions])
+        return self._load({**dimensions, **facts}, emptied=[*facts, *dimensions])
 
     @contextmanager
     def transaction(self) -> Iterator[JavaObject]:
@@ -151,7 +211,7 @@ class JdbcDatabase:
         finally:
             connection.close()
 
-    def _load(self, tables: Mapping[str, DataFrame], emptied: Sequence[str]) -> None:
+    def _load(self, tables: Mapping[str, DataFrame], emptied: Sequence[str]) -> dict[str, int]:
         existing = self.list_tables()
         for table, rows in tables.items():
             if table not in existing:
@@ -162,8 +222,8 @@ class JdbcDatabase:
             with self.transaction() as statement:
                 for table in emptied:
                     statement.execute(f"DELETE FROM {self._name(table)}")
-                for table, rows in tables.items():
-                    statement.execute(self._copy_statement(staged[table], table, rows.columns))
+                copies = {t: self._copy_statement(staged[t], t, tables[t].columns) for t in tables}
+                return {table: statement.executeLargeUpdate(sql) for table, sql in copies.items()}
         finally:
             with self.transaction() as statement:
                 for table in created:

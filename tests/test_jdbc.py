@@ -4,10 +4,12 @@ import uuid
 from collections import Counter
 from contextlib import nullcontext
 from dataclasses import replace
+from datetime import date
 from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from starforge.operators.frames import literal_table
 from starforge.plans.key_ranges import range_predicates
@@ -63,6 +65,20 @@ def test_a_table_is_read_whole_by_several_tasks(spark, database):
     assert bag(database.read("t")) == bag(rows)
 
 
+def test_stray_ids_leave_the_tasks_even(spark, database):
+    database.append("t", ids(spark, -(2**63), *range(900), 2**40, 2**63 - 1))
+    sizes = bag(database.read("t").select(F.spark_partition_id()))
+    assert sizes.total() == 903 and len(sizes) == 3 and max(sizes.values()) <= 1.25 * 301
+
+
+def test_a_table_is_split_by_the_column_that_the_caller_names(spark, database):
+    days = [(7, date(2024, 1, day)) for day in range(1, 32)]
+    rows = literal_table(spark, [*days, (7, None)], "kind int, day date")
+    database.append("t", rows)
+    read = replace(database, split_columns={"t": "day"}).read("t")
+    assert bag(read) == bag(rows) and len(bag(read.select(F.spark_partition_id()))) == 3
+
+
 def test_ranges_from_an_earlier_copy_still_cover_every_row_once(spark, database):
     rows = ids(spark, None, -5, *range(40), 2**40)
     database.append("t", rows)
@@ -128,10 +144,12 @@ def test_refresh_from_one_database_to_another(spark, data_sets, tmp_path):
     tables = read_tables(spark, data_sets["given"])
     source, warehouse = new_database(spark), new_database(spark)
     source.replace_all(tables, {})
-    refresh(source, Lake(spark, tmp_path), warehouse)
+    *_, load = refresh(source, Lake(spark, tmp_path), warehouse)
     star = star_tables(tables)
     checks = copy_check(star, {table: warehouse.read(table) for table in star}).collect()
     assert [row.is_identical for row in checks] == [True] * 7
+    loaded = Lake(spark, tmp_path).ledger.row_counts(load)
+    assert loaded == {row.table_name: row.copied_rows for row in checks}
 
 
 def test_the_keyed_star_satisfies_a_databases_constraints(spark, data_sets, database):
