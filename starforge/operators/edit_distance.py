@@ -2,24 +2,27 @@
 
 Cut a text into pieces. Two edits damage at most two of them, so a close text contains all the
 other pieces, in place but for the shift that the edits cause. Each way of masking two pieces thus
-gives a signature, and only texts that share a signature are compared. Where too many texts share
-one, as all streets ending in "road" would, those texts are cut finer, which makes signatures more
-telling. No pair is ever missed: a crowded signature hands all of its texts on, and at the finest
-cut every signature is used.
+gives a signature, and only texts that share a signature are compared.
+
+Where too many texts share one, as all streets ending in "road" would, the start and the end that
+they all have are taken off, which changes no distance, and what is left of them is cut again. No
+pair is ever missed: a crowd that cannot be thinned is compared in tiles, spread over many tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.frames import before_expanding, union_all
-from starforge.operators.joins import having_key_in, lacking_key_in
+from starforge.operators.joins import having_key_in, lacking_key_in, lookup, tiled_join
 from starforge.session import cut_lineage
 
 MAX_EDITS = 2
 
+_Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
 # A million 8-byte signatures.
 _BROADCAST_ROWS = 1_000_000
 
@@ -36,9 +39,9 @@ def _rows_of(pairs: Sequence[tuple[int, int]], *names: str) -> Column:
     return F.inline(F.expr(f"array({', '.join(map(str, pairs))})")).alias(*names)
 
 
-def _signatures(texts: DataFrame, block: Sequence[str], pieces: int) -> DataFrame:
-    """Each text's signatures: its own, and those that a close text no longer than it would have."""
-    text = F.col("text")
+def _signatures(texts: DataFrame, pieces: int) -> DataFrame:
+    """The signatures of each ``core``: its own, and those of a close one that is no longer."""
+    core = F.col("core")
     growth, more_growth = F.col("growth"), F.col("more_growth")
     shorter_length = F.col("length") - growth - more_growth
 
@@ -47,20 +50,19 @@ def _signatures(texts: DataFrame, block: Sequence[str], pieces: int) -> DataFram
 
     first, second = F.col("first"), F.col("second")
     unmasked = (
-        F.substr(text, F.lit(1), cut(first)),
-        F.substr(text, cut(first + 1) + growth + 1, cut(second) - cut(first + 1)),
-        F.substr(text, cut(second + 1) + growth + more_growth + 1),
+        F.substr(core, F.lit(1), cut(first)),
+        F.substr(core, cut(first + 1) + growth + 1, cut(second) - cut(first + 1)),
+        F.substr(core, cut(second + 1) + growth + more_growth + 1),
     )
     return (
-        before_expanding(texts, *block, text)
-        .select("*", F.length(text).alias("length"))
+        before_expanding(texts, "setting", core)
+        .select("*", F.length(core).alias("length"))
         .select("*", _rows_of(_GROWTHS, "growth", "more_growth"))
         .where(shorter_length >= 0)
         .select("*", _rows_of(list(combinations(range(pieces), 2)), "first", "second"))
         .select(
-            *block,
-            text,
-            F.xxhash64(*block, shorter_length, first, second, *unmasked).alias("signature"),
+            *texts.columns,
+            F.xxhash64("setting", shorter_length, first, second, *unmasked).alias("signature"),
             ((growth == 0) & (more_growth == 0)).alias("is_own"),
         )
     )
@@ -74,17 +76,42 @@ def _crowded(signed: DataFrame, crowd: int) -> DataFrame | None:
     return crowded.hint("broadcast" if count <= _BROADCAST_ROWS else "merge") if count else None
 
 
-def _verified_pairs(signed: DataFrame, block: Sequence[str]) -> DataFrame:
+def _shared_start(texts: Column) -> Column:
+    """Aggregate to the length of the start that all texts have: that of the first and the last."""
+    agreeing = F.zip_with(F.split(F.min(texts), ""), F.split(F.max(texts), ""), F.equal_null)
+    return F.array_position(F.array_append(agreeing, False), False).cast("int") - 1
+
+
+def _with_cores_trimmed(crowds: DataFrame) -> DataFrame:
+    """Move what a signature's cores all start and end with into their ``setting``.
+
+    ``can_thin`` says whether enough is left of them for signatures to tell them apart.
+    """
+    core, head, tail = F.col("core"), F.col("head"), F.col("tail")
+    shortest = F.min(F.length(core))
+    shared_head = F.least(_shared_start(core), shortest)
+    margins = crowds.groupBy("signature").agg(
+        shared_head.alias("head"),
+        F.least(_shared_start(F.reverse(core)), shortest - shared_head).alias("tail"),
+        F.max(F.length(core)).alias("longest"),
+    )
+    trimmed = {
+        "setting": F.xxhash64("setting", head, F.left(core, head), F.right(core, tail)),
+        "core": F.substr(core, head + 1, F.length(core) - head - tail),
+        "can_thin": F.col("longest") - head - tail > MAX_EDITS,
+    }
+    return lookup(crowds, margins, "signature", "inner").withColumns(trimmed)
+
+
+def _verified_pairs(signed: DataFrame, block: Sequence[str], join: _Join) -> DataFrame:
     own = signed.where("is_own").select("signature", *block, "text")
     others = signed.select("signature", *block, F.col("text").alias("other_text"))
 
     def rank(text: str) -> Column:
         return F.struct(F.length(text).alias("length"), F.col(text).alias("text"))
 
-    # Spark's size estimate ignores that signatures multiply the rows, so rule out a broadcast.
     return (
-        own.hint("merge")
-        .join(others, ["signature", *block])
+        join(own, others, ["signature", *block])
         .where(rank("text") < rank("other_text"))
         .withColumn("distance", F.levenshtein("text", "other_text", MAX_EDITS))
         .where(F.col("distance") >= 0)
@@ -92,6 +119,11 @@ def _verified_pairs(signed: DataFrame, block: Sequence[str]) -> DataFrame:
     )
 
 
+def _merge_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spark's size estimate ignores that signatures multiply the rows, so rule out a broadcast."""
+    return left.hint("merge").join(right, keys)
+
+
 def close_pairs(
     texts: DataFrame,
     block: Sequence[str],
@@ -104,13 +136,22 @@ def close_pairs(
     ``cuts`` are the numbers of pieces to try, and a signature that more than ``crowd`` texts own
     moves on to the next; both affect only the speed.
     """
+    texts = texts.select(
+        *block, "text", F.xxhash64(*block).alias("setting"), F.col("text").alias("core")
+    )
     found = []
-    for pieces in cuts:
-        signed = _signatures(texts, block, pieces)
-        crowded = None if pieces == cuts[-1] else _crowded(signed, crowd)
+    for level, pieces in enumerate(cuts, 1):
+        signed = _signatures(texts, pieces)
+        crowded = _crowded(signed, crowd)
         if crowded is None:
-            found.append(_verified_pairs(signed, block))
+            found.append(_verified_pairs(signed, block, _merge_join))
             break
-        found.append(_verified_pairs(lacking_key_in(signed, crowded), block))
-        texts = cut_lineage(having_key_in(signed, crowded).select(*block, "text").distinct())
+        found.append(_verified_pairs(lacking_key_in(signed, crowded), block, _merge_join))
+        crowds = cut_lineage(_with_cores_trimmed(having_key_in(signed, crowded)))
+        goes_on = F.col("can_thin") & F.lit(level < len(cuts))
+        # Crowds with one setting are the same texts, found under several signatures.
+        stuck = crowds.where(~goes_on).groupBy(F.col("setting").alias("signature"), *block, "text")
+        stuck = stuck.agg(F.bool_or("is_own").alias("is_own"))
+        found.append(_verified_pairs(stuck, block, tiled_join))
+        texts = crowds.where(goes_on).select(*texts.columns).distinct()
     return union_all(found).distinct()

@@ -9,7 +9,7 @@ from starforge.functions.text import ascii_fold, empty_to_null
 from starforge.operators.components import component_roots
 from starforge.operators.edit_distance import close_pairs
 from starforge.operators.frames import union_all
-from starforge.operators.joins import lookup
+from starforge.operators.joins import lookup, tiled_join
 from starforge.session import cut_lineage
 
 _AREA = ["city", "postal_code", "country"]
@@ -19,7 +19,7 @@ def near_duplicate_locations(address: DataFrame) -> DataFrame:
     """Every pair of address ids in one area whose first lines are at most two edits apart.
 
     Case (A to Z) and surrounding spaces are ignored. Lines are matched once each, however many ids
-    and copies share them, and only matching lines are expanded to ids.
+    and copies share them, and only matching lines are expanded to ids, in tiles.
     """
     places = address.where(all_known("address_id")).select("address_id", "address_line_1", *_AREA)
     for name in places.columns[1:]:
@@ -30,10 +30,12 @@ def near_duplicate_locations(address: DataFrame) -> DataFrame:
         *_AREA, "text", F.col("text").alias("other_text"), F.lit(0).alias("distance")
     )
     matches = close_pairs(lines.drop("count"), _AREA).unionByName(shared_lines)
+    ones = lookup(places, matches, [*_AREA, "text"], "inner")
+    others = places.toDF("other_id", "other_text", *_AREA)
+    is_same_line, one, other = F.col("distance") == 0, F.col("id"), F.col("other_id")
     return (
-        matches.join(places, [*_AREA, "text"])
-        .join(places.toDF("other_id", "other_text", *_AREA), [*_AREA, "other_text"])
-        .where(F.col("id") != F.col("other_id"))
+        tiled_join(ones, others, [*_AREA, "other_text"])
+        .where((one < other) | (~is_same_line & (one > other)))
         .groupBy(
             F.least("id", "other_id").alias("location_id"),
             F.greatest("id", "other_id").alias("other_location_id"),
