@@ -16,7 +16,7 @@ from starforge.schemas import SOURCE_TABLES
 from starforge.session import in_parallel, scratch_folder
 from starforge.sources.tables import FolderSource, read_table, read_tables
 from starforge.sources.warehouse import ParquetWarehouse
-from starforge.star.keyed import keyed_star
+from starforge.star.keyed import WITHOUT_ID, keyed_star, orders_without_id
 from starforge.star.model import STAR_TABLES, star_tables
 
 
@@ -84,10 +84,11 @@ def warehouse_audit(spark: SparkSession, data_dir: str, root: str | None = None)
 
 
 def keyed_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Load a star that primary and foreign keys accept, and total each table as read back."""
-    warehouse = _warehouse(spark, root)
-    refresh.fill(warehouse, keyed_star(read_tables(spark, data_dir)))
-    return summaries.star_totals(_loaded_star(warehouse))
+    """Load a star that keys accept, with a quarantine for orders without an id, and total it."""
+    warehouse, source = _warehouse(spark, root), read_tables(spark, data_dir)
+    tables = keyed_star(source) | {WITHOUT_ID: orders_without_id(source["sales_order"])}
+    refresh.fill(warehouse, tables)
+    return summaries.keyed_totals({table: warehouse.read(table) for table in tables})
 
 
 def run_ledger(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

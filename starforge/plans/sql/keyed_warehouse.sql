@@ -11,24 +11,28 @@ WITH orders AS (
         created_at::DATE, last_updated::DATE, agreed_delivery_date, agreed_payment_date
     ]) AS d
     FROM orders
-), sizes (table_name, column_count, n) AS (
-    SELECT 'dim_date', 8, coalesce(max(d) - min(d) + 1, 0) FROM order_days
-    UNION ALL SELECT 'dim_design', 5, count(design_id)
-    FROM (SELECT design_id FROM design UNION SELECT design_id FROM orders)
-    UNION ALL SELECT 'dim_counterparty', 10, count(counterparty_id)
-    FROM (
-        SELECT counterparty_id FROM counterparty JOIN address ON legal_address_id = address_id
-        UNION SELECT counterparty_id FROM orders
-    )
-    UNION ALL SELECT 'dim_currency', 4, count(currency_id)
-    FROM (SELECT currency_id FROM currency UNION SELECT currency_id FROM orders)
-    UNION ALL SELECT 'dim_location', 9, count(address_id)
-    FROM (SELECT address_id FROM address UNION SELECT agreed_delivery_location_id FROM orders)
-    UNION ALL SELECT 'dim_staff', 7, count(staff_id)
-    FROM (
-        SELECT staff_id FROM staff JOIN department USING (department_id)
-        UNION SELECT staff_id FROM orders
-    )
-    UNION ALL SELECT 'fact_sales_order', 14, count(*) FROM orders
+), keys (table_name, column_count, id, is_member) AS (
+    SELECT 'dim_design', 5, design_id, true FROM design
+    UNION ALL SELECT 'dim_design', 5, design_id, false FROM orders
+    UNION ALL SELECT 'dim_counterparty', 10, counterparty_id, true FROM counterparty
+    UNION ALL SELECT 'dim_counterparty', 10, counterparty_id, false FROM orders
+    UNION ALL SELECT 'dim_currency', 4, currency_id, true FROM currency
+    UNION ALL SELECT 'dim_currency', 4, currency_id, false FROM orders
+    UNION ALL SELECT 'dim_location', 9, address_id, true FROM address
+    UNION ALL SELECT 'dim_location', 9, agreed_delivery_location_id, false FROM orders
+    UNION ALL SELECT 'dim_staff', 7, staff_id, true FROM staff
+    UNION ALL SELECT 'dim_staff', 7, staff_id, false FROM orders
+    UNION ALL SELECT
+        unnest(['dim_design', 'dim_counterparty', 'dim_currency', 'dim_location', 'dim_staff']),
+        unnest([5, 10, 4, 9, 7]), NULL, NULL
 )
-SELECT table_name, column_count, n AS row_count, n AS key_count FROM sizes
+SELECT
+    table_name,
+    column_count,
+    count(DISTINCT id) AS row_count,
+    row_count AS key_count,
+    row_count - count(DISTINCT id) FILTER (is_member) AS placeholders
+FROM keys GROUP BY 1, 2
+UNION ALL SELECT 'dim_date', 8, coalesce(max(d) - min(d) + 1, 0) AS n, n, 0 FROM order_days
+UNION ALL SELECT 'fact_sales_order', 14, count(*), count(*), 0 FROM orders
+UNION ALL SELECT 'orders_without_id', 14, count(*), 0, 0 FROM sales_order WHERE sales_order_id IS NULL

@@ -6,26 +6,34 @@ from pyspark.sql import functions as F
 from starforge.functions.predicates import all_known
 from starforge.history.changes import is_delete
 from starforge.operators.joins import lookup
+from starforge.operators.ordered import with_running_minima
 from starforge.schemas import ORDER_ID
 
 
 def feed_audit(order_change: DataFrame, sales_order: DataFrame) -> DataFrame:
     """Per day of arrival and kind of change, how many came twice, late or without their order.
 
-    ``overtaken`` changes arrived after their order's highest change. ``after_delete`` ones have a
-    higher id than a delete of their order. An ``unknown_order`` is neither stored nor inserted.
+    ``overtaken`` changes arrived after a higher change of their order. ``after_delete`` ones have
+    a higher id than a delete of their order. An ``unknown_order`` is neither stored nor inserted.
     """
     changes = order_change.groupBy("change_id", "arrived_at", "op", ORDER_ID).count()
+    changes = with_running_minima(
+        changes.withColumn("highest_first", F.bitwise_not("change_id")),
+        [ORDER_ID],
+        ["highest_first"],
+        {"outranked_at": F.col("arrived_at")},
+    )
+    is_overtaken = all_known(ORDER_ID) & (F.col("arrived_at") > F.col("outranked_at"))
     stored = sales_order.select(ORDER_ID, F.lit("I").alias("op"))
     orders = (
         order_change.unionByName(stored, allowMissingColumns=True)
         .groupBy(ORDER_ID)
         .agg(
-            F.max_by("arrived_at", "change_id").alias("settled_at"),
+            F.max("change_id").alias("last_change"),
             F.min(F.when(is_delete(), F.col("change_id"))).alias("first_delete"),
             F.bool_or(F.col("op") == "I").alias("is_known"),
         )
-        .where(all_known("settled_at"))
+        .where(all_known("last_change"))
     )
     return (
         lookup(changes, orders, ORDER_ID)
@@ -33,7 +41,7 @@ def feed_audit(order_change: DataFrame, sales_order: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("changes"),
             F.count_if(F.col("count") > 1).alias("redelivered"),
-            F.count_if(F.col("arrived_at") > F.col("settled_at")).alias("overtaken"),
+            F.count_if(is_overtaken).alias("overtaken"),
             F.count_if(F.col("change_id") > F.col("first_delete")).alias("after_delete"),
             F.count_if(~F.col("is_known")).alias("unknown_order"),
             F.count_if(F.isnull(ORDER_ID)).alias("without_order"),

@@ -5,9 +5,9 @@ WITH changes AS (
     SELECT
         *,
         (
-            SELECT arg_max(arrived_at, change_id) FROM changes
-            WHERE sales_order_id = c.sales_order_id
-        ) AS settled_at,
+            SELECT min(arrived_at) FROM changes
+            WHERE sales_order_id = c.sales_order_id AND change_id > c.change_id
+        ) AS outranked_at,
         (
             SELECT min(change_id) FROM changes WHERE sales_order_id = c.sales_order_id AND op = 'D'
         ) AS first_delete,
@@ -20,7 +20,7 @@ SELECT
     op,
     count(*) AS changes,
     count(*) FILTER (deliveries > 1) AS redelivered,
-    count(*) FILTER (arrived_at > settled_at) AS overtaken,
+    count(*) FILTER (arrived_at > outranked_at) AS overtaken,
     count(*) FILTER (change_id > first_delete) AS after_delete,
     count(sales_order_id) FILTER (NOT known) AS unknown_order,
     count(*) FILTER (sales_order_id IS NULL) AS without_order

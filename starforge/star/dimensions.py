@@ -1,7 +1,7 @@
 """The five dimensions that come from source tables.
 
 They mirror the source: values are unchanged, and repeated rows and null ids are kept. The two
-joins are inner joins, so they drop unmatched rows and multiply on repeated keys; ``quality.keys``
+joins multiply on repeated keys, and drop unmatched rows unless ``how`` is 'left'; ``quality.keys``
 reports both.
 """
 
@@ -41,31 +41,37 @@ STAFF_COLUMNS = (
 )
 
 
-def staff_with_departments(staff: DataFrame, department: DataFrame) -> DataFrame:
+def staff_with_departments(
+    staff: DataFrame, department: DataFrame, how: str = "inner"
+) -> DataFrame:
     """Each pair of a staff row and a department row with the same ``department_id``."""
     for side in (staff, department):
         require_columns(side, "dim_staff", ["department_id"])
-    return staff.join(department, "department_id")
+    return staff.join(department, "department_id", how)
 
 
-def counterparties_with_addresses(counterparty: DataFrame, address: DataFrame) -> DataFrame:
+def counterparties_with_addresses(
+    counterparty: DataFrame, address: DataFrame, how: str = "inner"
+) -> DataFrame:
     """Each pair of a counterparty row and an address row that it names as its legal address."""
     require_columns(counterparty, "dim_counterparty", ["legal_address_id"])
     require_columns(address, "dim_counterparty", ["address_id"])
-    return counterparty.join(address, counterparty["legal_address_id"] == address["address_id"])
+    is_legal_address = counterparty["legal_address_id"] == address["address_id"]
+    return counterparty.join(address, is_legal_address, how)
 
 
-def dim_counterparty(counterparty: DataFrame, address: DataFrame) -> DataFrame:
+def dim_counterparty(counterparty: DataFrame, address: DataFrame, how: str = "inner") -> DataFrame:
     """Each counterparty with its legal address, in order of ``counterparty_id``."""
-    pairs = counterparties_with_addresses(counterparty, address)
+    pairs = counterparties_with_addresses(counterparty, address, how)
     require_columns(pairs, "dim_counterparty", COUNTERPARTY_COLUMNS)
     named = pairs.select(*COUNTERPARTY_COLUMNS).withColumnsRenamed(COUNTERPARTY_COLUMNS)
     return sorted_by_key(named, "counterparty_id")
 
 
-def dim_staff(staff: DataFrame, department: DataFrame) -> DataFrame:
+def dim_staff(staff: DataFrame, department: DataFrame, how: str = "inner") -> DataFrame:
     """Each staff member with their department's name and location, in order of ``staff_id``."""
-    pairs = require_columns(staff_with_departments(staff, department), "dim_staff", STAFF_COLUMNS)
+    pairs = staff_with_departments(staff, department, how)
+    require_columns(pairs, "dim_staff", STAFF_COLUMNS)
     return sorted_by_key(pairs.select(*STAFF_COLUMNS), "staff_id")
 
 

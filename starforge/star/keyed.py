@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.predicates import all_known
+from starforge.schemas import ORDER_ID
 from starforge.session import cut_lineage
-from starforge.star.fact import latest_versions
+from starforge.star.fact import fact_sales_order, latest_versions
 from starforge.star.model import ORDER_KEYS, star_tables
 
+WITHOUT_ID = "orders_without_id"
+
 
 def _keyed_dimension(dimension: DataFrame, used_keys: DataFrame) -> DataFrame:
     key, *attributes = dimension.columns
@@ -25,10 +28,17 @@ def keyed_star(source: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The seven star tables with one row per id, and a dimension row for every key in the fact.
 
     An order keeps its latest version, and a dimension member its greatest row, column by column
-    with nulls lowest. A key that only orders know gets a row of nulls marked ``is_placeholder``.
+    with nulls lowest. A member whose department or address is unknown keeps what is known of it.
+    Only a key that just the orders know gets a row of nulls, marked ``is_placeholder``. Orders
+    without an id are left to ``orders_without_id``.
     """
     orders = cut_lineage(latest_versions(source["sales_order"]))
-    star = star_tables({**source, "sales_order": orders})
+    star = star_tables({**source, "sales_order": orders}, how="left")
     for dimension, key in ORDER_KEYS.items():
         star[dimension] = _keyed_dimension(star[dimension], orders.select(key))
     return star
+
+
+def orders_without_id(orders: DataFrame) -> DataFrame:
+    """The fact rows that a primary key has no place for, to be quarantined beside the star."""
+    return fact_sales_order(orders).where(F.isnull(ORDER_ID))

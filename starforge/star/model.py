@@ -19,6 +19,17 @@ DIMENSIONS = (
 )
 STAR_TABLES = (*DIMENSIONS, FACT)
 
+# The source tables that each star table is built from.
+BUILT_FROM = {
+    "dim_date": ("sales_order",),
+    "dim_design": ("design",),
+    "dim_counterparty": ("counterparty", "address"),
+    "dim_currency": ("currency",),
+    "dim_location": ("address",),
+    "dim_staff": ("staff", "department"),
+    FACT: ("sales_order",),
+}
+
 # The column of a source order that points at the first column of each dimension.
 ORDER_KEYS = {
     "dim_design": "design_id",
@@ -29,17 +40,20 @@ ORDER_KEYS = {
 }
 
 
-def star_tables(source: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def star_tables(source: Mapping[str, DataFrame], how: str = "inner") -> dict[str, DataFrame]:
     """The seven star tables of the seven source tables, in load order.
 
-    Every needed column is checked here, before any row is read or written.
+    Every needed column is checked here, before any row is read or written. With ``how`` as 'left',
+    staff without a department and counterparties without an address are kept.
     """
     return {
         CALENDAR: dim_date(source["sales_order"]),
         "dim_design": dimensions.dim_design(source["design"]),
-        "dim_counterparty": dimensions.dim_counterparty(source["counterparty"], source["address"]),
+        "dim_counterparty": dimensions.dim_counterparty(
+            source["counterparty"], source["address"], how
+        ),
         "dim_currency": dimensions.dim_currency(source["currency"]),
         "dim_location": dimensions.dim_location(source["address"]),
-        "dim_staff": dimensions.dim_staff(source["staff"], source["department"]),
+        "dim_staff": dimensions.dim_staff(source["staff"], source["department"], how),
         FACT: fact_sales_order(source["sales_order"]),
     }

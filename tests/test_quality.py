@@ -1,10 +1,21 @@
+import random
 import re
+import string
 from collections import Counter
+from datetime import timedelta
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
+from starforge.operators import edit_distance as close_texts
+from starforge.operators.frames import literal_table
 from starforge.quality import queries
 from starforge.quality.duplicates import near_duplicate_locations
-from tests.support import bag, edit_distance, frame, records_of
+from starforge.quality.feed import feed_audit
+from starforge.schemas import SOURCE_TABLES
+from starforge.star.fact import FACT
+from starforge.star.keyed import keyed_star, orders_without_id
+from tests.support import NEW_YEAR, bag, change, edit_distance, frame, order, records_of
 
 
 def near_duplicates_by_brute_force(addresses):
@@ -38,3 +49,43 @@ def test_near_duplicates_in_one_crowded_postal_code(spark):
     ]
     found = near_duplicate_locations(frame(spark, "address", addresses))
     assert bag(found) == near_duplicates_by_brute_force(addresses)
+
+
+def test_lines_that_differ_only_in_a_short_code_are_not_all_compared(spark, monkeypatch):
+    draw, verify, compared = random.Random(1), close_texts._verified_pairs, []
+    codes = sorted({"".join(draw.choices(string.ascii_lowercase, k=8)) for _ in range(20_000)})
+    codes.append(codes[0][1:])
+    lines = [(1, f"{code} The Very Long Industrial Estate Access Road, North Wing") for code in codes]
+
+    def counting(signed, block, join):
+        with_others = (F.count_if("is_own") * (F.count("*") - 1)).alias("n")
+        compared.append(signed.groupBy("signature").agg(with_others).agg(F.sum("n")).first()[0] or 0)
+        return verify(signed, block, join)
+
+    monkeypatch.setattr(close_texts, "_verified_pairs", counting)
+    pairs = close_texts.close_pairs(literal_table(spark, lines, "area int, text string"), ["area"])
+    assert (1, lines[-1][1], lines[0][1], 1) in bag(pairs)
+    assert sum(compared) < 10 * len(lines)
+
+
+def test_a_change_is_overtaken_by_any_higher_one_that_came_first(spark):
+    arrivals = [
+        {**change(change_id, "U", 7), "arrived_at": NEW_YEAR + timedelta(seconds=second)}
+        for second, change_id in enumerate([2, 1, 3])
+    ]
+    audit = feed_audit(frame(spark, "order_change", arrivals), frame(spark, "sales_order", []))
+    assert audit.collect() == [(NEW_YEAR.date(), "U", 3, 0, 1, 0, 3, 0)]
+
+
+def test_the_keyed_star_keeps_what_is_known_of_members_and_orders(spark):
+    rows = {
+        "staff": [{"staff_id": 1, "first_name": "Ada", "department_id": 9}, {"staff_id": 2}],
+        "counterparty": [{"counterparty_id": 1, "counterparty_legal_name": "Acme"}],
+        "sales_order": [order(), order(sales_order_id=2, staff_id=3), order(sales_order_id=None)],
+    }
+    source = {table: frame(spark, table, rows.get(table, [])) for table in SOURCE_TABLES}
+    star = keyed_star(source)
+    sellers = star["dim_staff"].select("staff_id", "first_name", "is_placeholder")
+    assert sorted(sellers.collect()) == [(1, "Ada", False), (2, None, False), (3, None, True)]
+    assert star["dim_counterparty"].collect() == [(1, "Acme", *[None] * 7, False)]
+    assert star[FACT].count() == 2 and orders_without_id(source["sales_order"]).count() == 1
