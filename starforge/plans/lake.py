@@ -4,11 +4,13 @@
     <root>/input_parquet_key/<delivery>/<table>.parquet/  written by transform
     <root>/processed_*_key/<delivery>/                    the same, once consumed
     <root>/ledger/                                        which deliveries are complete
+    <root>/job_log.parquet/                               what each stage call logged
 
 Every attempt writes a delivery folder of its own, and a delivery counts only once the ledger names
 it. A stage that stops midway therefore leaves nothing that a later stage would read.
 """
 
+import re
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starforge.plans.job_log import JobLog
 from starforge.plans.ledger import EXTRACT, TRANSFORM, Ledger, Run
 from starforge.session import in_parallel
 from starforge.sources.files import Folder
@@ -38,6 +41,8 @@ ZONES = {
     TRANSFORM: Zones("input_parquet_key", "processed_parquet_key", PARQUET),
 }
 
+_DELIVERY_NAME = re.compile(r"run-\d{8}-[0-9a-f]{12}")
+
 
 def _delivery_prefix(run_id: int) -> str:
     return f"run-{run_id:08d}-"
@@ -50,12 +55,13 @@ def next_delivery(previous: Run, consumed: str | None = None) -> Run:
 
 
 class Lake:
-    """The zones and the ledger under one root folder."""
+    """The zones and the ledger under one root folder, and the log, unless that is at ``log``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, log: str | None = None):
         self.spark = spark
         self.root = Folder(spark, root)
         self.ledger = Ledger(spark, f"{self.root.path}/ledger")
+        self.log = JobLog(spark, log or f"{self.root.path}/job_log.parquet")
 
     def table_path(self, run: Run, table: str) -> str:
         """Where ``run`` delivers ``table``. Characters that paths treat specially are escaped."""
@@ -81,6 +87,19 @@ class Lake:
         """Several tables of the waiting delivery of ``run``; a missing one is an error."""
         return in_parallel(self.spark, lambda table: self.read(run, table), tables)
 
+    def is_waiting(self, run: Run) -> bool:
+        """Whether the delivery of ``run`` is still in its input zone."""
+        return run.delivered in (self.root / ZONES[run.stage].input).names()
+
+    def superseded_deliveries(self, keep: int = 1) -> list[str]:
+        """The folders of all processed deliveries but each zone's newest ``keep``."""
+        found = []
+        for zones in ZONES.values():
+            processed = self.root / zones.processed
+            names = [name for name in processed.names() if _DELIVERY_NAME.fullmatch(name)]
+            found += [f"{processed.path}/{name}" for name in names[: max(len(names) - keep, 0)]]
+        return found
+
     def has_attempt_after(self, run: Run) -> bool:
         """Whether the run after ``run`` has begun to write a delivery."""
         waiting = (self.root / ZONES[run.stage].input).names()

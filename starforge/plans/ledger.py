@@ -2,7 +2,6 @@
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from starforge.functions.measures import total
 from starforge.operators.frames import literal_table
 from starforge.operators.joins import lookup
-from starforge.sources.files import Folder
+from starforge.sources.journal import Journal, utc_now
 
 EXTRACT, TRANSFORM, LOAD = STAGES = ("extract", "transform", "load")
 
@@ -31,28 +30,26 @@ class Run:
 
 
 class Ledger:
-    """An append-only folder of Parquet files, which can also be read as a stream.
+    """The finished runs of all stages, which may record them at the same time.
 
     Each stage counts its own successes and has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._folder = Folder(spark, path)
-        self._folder.create()
+        self._journal = Journal(spark, path, ENTRY_COLUMNS)
 
     def entries(self) -> DataFrame:
         """All entries so far."""
-        return self._spark.read.schema(ENTRY_COLUMNS).parquet(self._folder.path)
+        return self._journal.rows()
 
     def stream(self) -> DataFrame:
         """All entries, past and future, as a stream."""
-        return self._spark.readStream.schema(ENTRY_COLUMNS).parquet(self._folder.path)
+        return self._journal.stream()
 
     def latest_runs(self) -> dict[str, Run]:
         """The highest run of each of the three stages."""
         runs = {stage: Run(stage) for stage in STAGES}
-        if self._folder.size():
+        if not self._journal.is_blank():
             highest = F.max(F.struct("run_id", "delivered", "consumed"))
             found = self.entries().where(F.col("stage").isin(*STAGES)).groupBy("stage").agg(highest)
             runs.update({stage: Run(stage, *run) for stage, run in found.collect()})
@@ -73,18 +70,16 @@ class Ledger:
         return [row.delivered for row in found.select("delivered").distinct().collect()]
 
     def record(self, run: Run, row_counts: Mapping[str, int]) -> None:
-        """Append a finished run. Its entries share one file, so they appear together."""
-        now = datetime.now(UTC).replace(tzinfo=None)
-        entries = [
+        """Append a finished run. Its entries appear together."""
+        now = utc_now()
+        self._journal.add(
             (run.stage, run.run_id, table, count, now, run.delivered, run.consumed)
             for table, count in row_counts.items()
-        ]
-        in_one_file = literal_table(self._spark, entries, ENTRY_COLUMNS).coalesce(1)
-        in_one_file.write.mode("append").parquet(self._folder.path)
+        )
 
     def adopt(self, history: DataFrame) -> None:
         """Take over the entries of another ledger, so that run numbers carry on from there."""
-        history.to(self.entries().schema).write.mode("append").parquet(self._folder.path)
+        self._journal.add_table(history)
 
 
 def run_summary(entries: DataFrame) -> DataFrame:

@@ -5,9 +5,7 @@ lake, so any process can pick up where another stopped: a stage has work exactly
 delivery of the stage before it is not the one it last consumed.
 """
 
-import logging
-from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -16,50 +14,35 @@ from starforge.plans.lake import Lake, next_delivery
 from starforge.plans.ledger import EXTRACT, LOAD, STAGES, TRANSFORM, Run
 from starforge.schemas import SOURCE_TABLES, InputError
 from starforge.session import in_parallel
-from starforge.sources.jdbc import sqlstate
 from starforge.sources.tables import Source
 from starforge.sources.warehouse import Warehouse
 from starforge.star.calendar import CALENDAR, dim_date
 from starforge.star.fact import FACT, FACT_DATE_COLUMNS
 from starforge.star.model import DIMENSIONS, STAR_TABLES, star_tables
 
-logger = logging.getLogger(__name__)
 
-
-@contextmanager
-def _logged(stage: str) -> Iterator[None]:
-    """Log a stage's start, failure and end in the form that the monitoring jobs look for."""
-    logger.info("START %s", stage)
-    try:
-        yield
-    except Exception as error:
-        code = sqlstate(error)
-        logger.error("ERROR: %s failed%s: %s", stage, f", sqlstate={code}" if code else "", error)
-        raise
-    finally:
-        logger.info("END %s", stage)
-
-
-@_logged(EXTRACT)
 def extract(source: Source, lake: Lake) -> Run:
     """Snapshot every table in the source's catalog as CSV, under lower-case names."""
-    run = next_delivery(lake.ledger.latest_runs()[EXTRACT])
-    with source.frozen() as tables:
-        catalog = tables.list_tables()
-        if not catalog:
-            raise InputError(EXTRACT, "the source has no table to publish")
-
-        def copy(table: str) -> int:
-            rows = spread(tables.read(table))
-            return lake.write(run, table.lower(), rows.toDF(*map(str.lower, rows.columns)))
-
-        row_counts = in_parallel(lake.spark, copy, catalog)
-    lake.ledger.record(run, {table.lower(): count for table, count in row_counts.items()})
+    with lake.log.call(EXTRACT) as report:
+        run = next_delivery(lake.ledger.latest_runs()[EXTRACT])
+        with source.frozen() as tables:
+            catalog = tables.list_tables()
+            if not catalog:
+                raise InputError(EXTRACT, "the source has no table to publish")
+
+            def copy(table: str) -> int:
+                rows = spread(tables.read(table))
+                return lake.write(run, table.lower(), rows.toDF(*map(str.lower, rows.columns)))
+
+            written = in_parallel(lake.spark, copy, catalog)
+        row_counts = {table.lower(): count for table, count in written.items()}
+        lake.ledger.record(run, row_counts)
+        report(row_counts)
     return run
 
 
-def publish_star(source: Mapping[str, DataFrame], lake: Lake, run: Run) -> None:
-    """Deliver the star of the seven ``source`` tables as Parquet, and record ``run``."""
+def publish_star(source: Mapping[str, DataFrame], lake: Lake, run: Run) -> dict[str, int]:
+    """Deliver the star of the seven ``source`` tables as Parquet, record ``run``, count the rows."""
     star = star_tables(source)
 
     def write(table: str) -> dict[str, int]:
@@ -71,43 +54,48 @@ def publish_star(source: Mapping[str, DataFrame], lake: Lake, run: Run) -> None:
         return counts
 
     written = in_parallel(lake.spark, write, [table for table in star if table != CALENDAR])
-    lake.ledger.record(run, {name: n for counts in written.values() for name, n in counts.items()})
+    row_counts = {name: count for counts in written.values() for name, count in counts.items()}
+    lake.ledger.record(run, row_counts)
+    return row_counts
 
 
-@_logged(TRANSFORM)
 def transform(lake: Lake) -> Run | None:
     """Turn the latest snapshot into the star; ``None`` if that has been done already."""
-    latest = lake.ledger.latest_runs()
-    snapshot, run = latest[EXTRACT], None
-    if snapshot.delivered is None:
-        raise InputError(TRANSFORM, "no snapshot has been extracted")
-    if snapshot.delivered != latest[TRANSFORM].consumed:
-        run = next_delivery(latest[TRANSFORM], consumed=snapshot.delivered)
-        source = in_parallel(
-            lake.spark, lambda name: lake.read(snapshot, name, SOURCE_TABLES[name]), SOURCE_TABLES
-        )
-        publish_star(source, lake, run)
-    lake.archive(snapshot)
+    with lake.log.call(TRANSFORM) as report:
+        latest = lake.ledger.latest_runs()
+        snapshot, run = latest[EXTRACT], None
+        if snapshot.delivered is None:
+            raise InputError(TRANSFORM, "no snapshot has been extracted")
+        if snapshot.delivered != latest[TRANSFORM].consumed:
+            run = next_delivery(latest[TRANSFORM], consumed=snapshot.delivered)
+            source = in_parallel(
+                lake.spark, lambda t: lake.read(snapshot, t, SOURCE_TABLES[t]), SOURCE_TABLES
+            )
+            report(publish_star(source, lake, run))
+        lake.archive(snapshot)
     return run
 
 
-def fill(warehouse: Warehouse, star: Mapping[str, DataFrame]) -> None:
-    """Replace the seven warehouse tables with those of ``star``, dimensions before the fact."""
-    warehouse.replace_all({table: star[table] for table in DIMENSIONS}, {FACT: star[FACT]})
+def fill(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Replace these warehouse tables, dimensions first, and count the rows that each took."""
+    dimensions = {table: tables[table] for table in DIMENSIONS if table in tables}
+    others = {table: rows for table, rows in tables.items() if table not in dimensions}
+    return warehouse.replace_all(dimensions, others)
 
 
-@_logged(LOAD)
 def load(lake: Lake, warehouse: Warehouse) -> Run | None:
     """Replace the warehouse's contents with the latest star; ``None`` if it holds that already."""
-    latest = lake.ledger.latest_runs()
-    star, run = latest[TRANSFORM], None
-    if star.delivered is None:
-        raise InputError(LOAD, "no star has been published")
-    if star.delivered != latest[LOAD].consumed:
-        run = Run(LOAD, latest[LOAD].run_id + 1, consumed=star.delivered)
-        fill(warehouse, lake.read_all(star, STAR_TABLES))
-        lake.ledger.record(run, lake.ledger.row_counts(star))
-    lake.archive(star)
+    with lake.log.call(LOAD) as report:
+        latest = lake.ledger.latest_runs()
+        star, run = latest[TRANSFORM], None
+        if star.delivered is None:
+            raise InputError(LOAD, "no star has been published")
+        if star.delivered != latest[LOAD].consumed:
+            run = Run(LOAD, latest[LOAD].run_id + 1, consumed=star.delivered)
+            row_counts = fill(warehouse, lake.read_all(star, STAR_TABLES))
+            lake.ledger.record(run, row_counts)
+            report(row_counts)
+        lake.archive(star)
     return run
 
 
@@ -134,7 +122,11 @@ def resume(lake: Lake, warehouse: Warehouse, source: Source | None = None) -> li
 
     A new snapshot is taken only if the last extract broke off and ``source`` is given.
     """
-    snapshot = lake.ledger.latest_runs()[EXTRACT]
-    if source and lake.has_attempt_after(snapshot):
+    latest = lake.ledger.latest_runs()
+    if source and lake.has_attempt_after(latest[EXTRACT]):
         return refresh(source, lake, warehouse)
-    return refresh(None, lake, warehouse, (TRANSFORM, LOAD)) if snapshot.delivered else []
+    for place, stage in enumerate(STAGES[1:], 1):
+        before = latest[STAGES[place - 1]]
+        if before.delivered not in (None, latest[stage].consumed) or lake.is_waiting(before):
+            return refresh(None, lake, warehouse, STAGES[place:])
+    return []
