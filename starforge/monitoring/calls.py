@@ -1,88 +1,115 @@
 """Worker calls: matching each one's start and end, to catch failures that log no error."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import whole_seconds_between
 from starforge.functions.predicates import all_known
-from starforge.monitoring.lines import is_error
+from starforge.monitoring.lines import ALARM_PERIOD, is_error
 from starforge.operators.joins import lookup
 from starforge.operators.quantiles import histogram, percentile
+from starforge.plans.job_log import logged_rows
+from starforge.plans.ledger import EXTRACT
+from starforge.star.fact import FACT
 
 CALL = ["stage", "request_id"]
 CALL_TIMEOUT = timedelta(minutes=15)
 
 
 def call_marks(log: DataFrame) -> DataFrame:
-    """What the lines say about their calls, without the messages.
-
-    A mark is a start time, an end time or an error's id. All other lines of a call collapse into
-    one mark that just says the call exists. ``seen_at`` is the earliest line behind a mark.
-    """
+    """What each line says about its call: a start time, an end time, an error's id or nothing."""
     message, written = F.col("message"), F.col("ts")
-    return (
-        log.where(all_known("request_id"))
-        .groupBy(
-            *CALL,
-            F.when(message.startswith("START"), written).alias("start"),
-            F.when(message.startswith("END"), written).alias("end"),
-            F.when(is_error(), F.col("log_id")).alias("error_id"),
-        )
-        .agg(F.min(written).alias("seen_at"))
+    return log.where(all_known("request_id")).select(
+        *CALL,
+        F.when(message.startswith("START"), written).alias("start"),
+        F.when(message.startswith("END"), written).alias("end"),
+        F.when(is_error(), F.col("log_id")).alias("error_id"),
     )
 
 
-def call_outcomes(marks: DataFrame, timeout: timedelta = CALL_TIMEOUT) -> DataFrame:
-    """Each call's start, its first end within ``timeout`` of that, its errors and its outcome.
+def _spans(marks: DataFrame) -> DataFrame:
+    """Each started call's first start, and its first end from then on, however late.
 
-    Repeated marks change nothing. Ends are matched by a join instead of being gathered per call,
-    so a request id that is reused very often stays spread over many tasks.
+    Ends are matched by a join instead of being gathered per call, so a request id that is reused
+    very often stays spread over many tasks.
     """
-    calls = marks.groupBy(*CALL).agg(
-        F.min("start").alias("started_at"),
-        F.count_distinct("error_id").alias("error_count"),
-        F.min("seen_at").alias("first_seen_at"),
-    )
-    started_at = F.col("started_at")
     starts = marks.where(all_known("start")).groupBy(*CALL).agg(F.min("start").alias("started_at"))
-    ends = (
-        lookup(marks.where(all_known("end")), starts, CALL, "inner")
-        .where(F.col("end").between(started_at, started_at + F.lit(timeout)))
-        .groupBy(*CALL)
-        .agg(F.min("end").alias("ended_at"))
-    )
+    timed = marks.where(all_known("start") | all_known("end"))
+    ended_at = F.min(F.when(F.col("end") >= F.col("started_at"), F.col("end"))).alias("ended_at")
+    return lookup(timed, starts, CALL, "inner").groupBy(*CALL, "started_at").agg(ended_at)
+
+
+def _is_in_time(timeout: timedelta) -> Column:
+    return F.col("ended_at") <= F.col("started_at") + F.lit(timeout)
+
+
+def call_outcomes(
+    marks: DataFrame, timeout: timedelta = CALL_TIMEOUT, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Each call's start, its first end within ``timeout`` of that, its errors and its outcome.
+
+    Repeated marks change nothing. The columns in ``keep`` have one value per call, and follow.
+    """
+    calls = marks.groupBy(*CALL, *keep).agg(F.count_distinct("error_id").alias("error_count"))
+    spans = _spans(marks).withColumn("ended_at", F.when(_is_in_time(timeout), F.col("ended_at")))
     outcome = (
-        F.when(started_at.isNull(), "no_start")
+        F.when(F.col("started_at").isNull(), "no_start")
         .when(F.col("ended_at").isNull(), "unfinished")
         .when(F.col("error_count") > 0, "failed")
         .otherwise("ok")
     )
-    return calls.join(ends, CALL, "left").select(
-        *CALL, started_at, "ended_at", "error_count", outcome.alias("outcome"), "first_seen_at"
+    return calls.join(spans, CALL, "left").select(
+        *CALL, "started_at", "ended_at", "error_count", outcome.alias("outcome"), *keep
     )
 
 
-def call_durations(outcomes: DataFrame) -> DataFrame:
+def call_durations(marks: DataFrame, timeout: timedelta = CALL_TIMEOUT) -> DataFrame:
     """Per stage and day, the calls started and finished, and exactly how long the latter took.
 
-    Durations are whole seconds up to the timeout, so a group has few different ones.
+    Every call with an end counts, and ``over_timeout`` says how many took longer than ``timeout``.
+    Durations are whole seconds, so a group has few different ones.
     """
     group = ["stage", "start_date"]
-    calls = outcomes.where(all_known("started_at")).select(
+    calls = _spans(marks).select(
         "stage",
         F.to_date("started_at").alias("start_date"),
         whole_seconds_between(F.col("started_at"), F.col("ended_at")).alias("seconds"),
+        (~_is_in_time(timeout)).alias("is_late"),
     )
+    tallies = F.count("*").alias("calls"), F.count_if("is_late").alias("late")
     return (
-        histogram(calls, group, "seconds", F.count("*").alias("calls"))
+        histogram(calls, group, "seconds", *tallies)
         .groupBy(*group)
         .agg(
             F.sum("calls").alias("started"),
             F.sum("rows").alias("finished"),
+            F.sum("late").alias("over_timeout"),
             percentile("seconds", 50).alias("p50_seconds"),
             percentile("seconds", 95).alias("p95_seconds"),
             F.max("seconds").alias("max_seconds"),
         )
     )
+
+
+def refresh_calls(log: DataFrame, alerts: DataFrame, watched_stage: str = EXTRACT) -> DataFrame:
+    """Each call in the refresh's own log: how it went, and the order or fact rows that it wrote.
+
+    A call is ``alerted`` if one of the ``alerts`` about ``watched_stage`` counts an error of its.
+    """
+    period_start = F.window("ts", ALARM_PERIOD)["start"].alias("period_start")
+    raised = alerts.select("period_start", F.lit(True).alias("is_raised"))
+    is_counted = is_error() & (F.col("stage") == watched_stage) & F.col("is_raised")
+    has_failed = F.count_if(is_error()) > 0
+    return (
+        lookup(log.select("*", period_start), raised, "period_start")
+        .groupBy(*CALL)
+        .agg(
+            F.min("ts").alias("started_at"),
+            F.when(has_failed, "failed").otherwise("ok").alias("outcome"),
+            (F.count_if(is_counted) > 0).alias("alerted"),
+            F.when(~has_failed, F.max(logged_rows("sales_order", FACT))).alias("order_rows"),
+        )
+    )

@@ -50,7 +50,7 @@ def log_templates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each stage's worker calls take, day by day, to see a timeout coming."""
-    return calls.call_durations(calls.call_outcomes(calls.call_marks(_log(spark, data_dir))))
+    return calls.call_durations(calls.call_marks(_log(spark, data_dir)))
 
 
 def warehouse_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import re
 from datetime import timedelta
 
-from starforge.monitoring import alarms, queries
+from starforge.monitoring import alarms, calls, queries
 from starforge.monitoring.templates import log_templates
 from tests.support import NEW_YEAR, bag, frame, records_of
 
@@ -61,3 +61,15 @@ def test_every_line_of_every_message_fits_one_of_few_templates(spark, data_dir):
     any_template = "|".join(r"\w+".join(map(re.escape, text.split("<*>"))) for text in templates)
     assert all(re.fullmatch(any_template, line) for text in messages for line in text.splitlines())
     assert len(templates) < len(messages) / 8
+
+
+def test_a_call_beyond_the_timeout_is_the_longest(spark):
+    minutes = {"quick": (0, 1), "slow": (0, 40), "open": (5,), "ends early": (9, 2)}
+    lines = [
+        {"stage": "load", "request_id": call, "ts": minute(at), "message": message}
+        for call, times in minutes.items()
+        for at, message in zip(times, ["START", "END"])
+    ]
+    (day,) = calls.call_durations(calls.call_marks(frame(spark, "job_log", lines))).collect()
+    assert (day.started, day.finished, day.over_timeout) == (4, 2, 1)
+    assert (day.p50_seconds, day.p95_seconds, day.max_seconds) == (60, 2400, 2400)
