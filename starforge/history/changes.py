@@ -13,12 +13,12 @@ from starforge.functions.predicates import all_known
 from starforge.operators.joins import lacking_key_in, lookup
 from starforge.schemas import ORDER_FIELDS, ORDER_ID, SALES_ORDER
 from starforge.session import cut_lineage
-from starforge.sources.merge import dated_part, replace_keys
-from starforge.sources.store import TableStore, Version
+from starforge.sources.merge import RangedTable, dated_part, replace_keys
+from starforge.sources.store import IS_DELETED, Draft, TableStore
 from starforge.star.fact import FACT, fact_sales_order
 
 _PENDING = "pending_changes"
-_TOMBSTONES = "deleted"
+_APPLIED = "applied_changes"
 
 
 def is_delete() -> Column:
@@ -37,10 +37,11 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
 
 
 def not_yet_applied(deciding: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``deciding_changes`` above ``applied``, the ``change_id`` stored for their order."""
+    """The ``deciding_changes`` above the ``change_id`` that is stored for their order."""
     applied = stored.select(ORDER_ID, F.col("change_id").alias("applied"))
     compared = lookup(deciding, applied.where(all_known("applied")), ORDER_ID)
-    return compared.where(F.col("applied").isNull() | (F.col("change_id") > F.col("applied")))
+    is_new = F.col("applied").isNull() | (F.col("change_id") > F.col("applied"))
+    return compared.where(is_new).drop("applied")
 
 
 def as_inserts(orders: DataFrame) -> DataFrame:
@@ -49,65 +50,67 @@ def as_inserts(orders: DataFrame) -> DataFrame:
 
 
 def _as_stored(changes: DataFrame) -> DataFrame:
-    marked = changes.withColumn("is_deleted", is_delete())
-    return fact_sales_order(marked, keep=["change_id", "is_deleted"])
+    marks = ["change_id", IS_DELETED]
+    rows = fact_sales_order(changes.withColumn(IS_DELETED, is_delete()), keep=marks)
+    return rows.select(*rows.drop(*marks).columns, *marks)
 
 
-def _part() -> Column:
-    month = dated_part(month_start("created_date"))
-    return F.when(F.col("is_deleted"), _TOMBSTONES).otherwise(month)
+def _month() -> Column:
+    return dated_part(month_start("created_date"))
 
 
-def _outstanding(version: Version, changes: DataFrame) -> DataFrame:
-    """The changes, pending or new, that the monthly folders don't reflect."""
-    pending = version.read(_PENDING)
-    deciding = deciding_changes(pending.unionByName(changes.select(*pending.columns)))
-    return not_yet_applied(deciding, version.read(FACT)).select(*pending.columns)
+def _superseded_by(newer: DataFrame, rows: DataFrame) -> DataFrame:
+    return lacking_key_in(rows, newer.select(ORDER_ID)).unionByName(newer.select(*rows.columns))
 
 
 class MonthlyFact:
-    """The fact as Parquet, one folder per month of creation.
+    """The fact as Parquet, one folder per month of creation, with each row's ``change_id``.
 
     ``merge`` rewrites the months that changes touch. For frequent small batches that is too much,
-    so ``record`` only keeps them in a table of pending changes, which ``rows`` lays over the months
-    until the next merge.
+    so ``record`` only puts them in the fact's overlay until the next merge. Either way, whoever
+    reads the fact from the store sees them at once.
 
-    A row remembers the change it came from, and a deleted order leaves a tombstone in a folder of
-    its own. That is what lets a late change lose against one that was merged before it.
+    A narrow table of its own holds the highest change applied to each order, deletes included.
+    That is what lets a late change lose, and recording a batch never opens the fact.
     """
 
-    def __init__(self, store: TableStore):
+    def __init__(self, store: TableStore, rows_per_part: int = RangedTable.rows_per_part):
         self.store = store
+        self._applied = RangedTable(_APPLIED, ORDER_ID, rows_per_part)
 
     def seed(self, orders: DataFrame) -> None:
         """Store one row per row of ``orders``, unless the fact has been stored before."""
         if not self.store.holds(FACT):
-            inserts = as_inserts(orders.select(*SALES_ORDER.names))
+            rows = _as_stored(as_inserts(orders.select(*SALES_ORDER.names))).drop(IS_DELETED)
             with self.store.update() as draft:
-                draft.replace_parts(FACT, _as_stored(inserts), _part())
-                draft.create(_PENDING, inserts.schema)
+                draft.replace_parts(FACT, rows, _month())
+                draft.create_overlay(FACT, _PENDING, ORDER_ID)
+                draft.create(_APPLIED, rows.select(ORDER_ID, "change_id").schema)
 
     def record(self, changes: DataFrame) -> None:
         """Make ``changes`` part of the fact without rewriting any month."""
         with self.store.update() as draft:
-            draft.replace(_PENDING, _outstanding(draft, changes))
+            draft.replace(_PENDING, self._pending_with(draft, changes))
 
-    def merge(self, changes: DataFrame) -> list[str]:
-        """Write ``changes`` and all pending ones into the months, and name the rewritten parts."""
+    def merge(self, changes: DataFrame | None = None) -> list[str]:
+        """Write all pending changes, and any new ones, into the months; name those rewritten."""
         with self.store.update() as draft:
-            news = cut_lineage(_outstanding(draft, changes))
+            news = draft.read(_PENDING) if changes is None else self._pending_with(draft, changes)
             draft.create(_PENDING, news.schema)
-            return replace_keys(draft, FACT, news.select(ORDER_ID), _as_stored(news), _part())
+            standing = news.where(~F.col(IS_DELETED)).drop(IS_DELETED)
+            return replace_keys(draft, FACT, news.select(ORDER_ID), standing, _month())
 
     def rows(self) -> DataFrame:
         """The current fact rows, with ``change_id``, which is null where no change has applied."""
-        version = self.store.current()
-        rows = version.read(FACT)
-        if version.parts(_PENDING):
-            pending = version.read(_PENDING)
-            rows = lacking_key_in(rows, pending.select(ORDER_ID)).unionByName(_as_stored(pending))
-        fact_columns = rows.drop("change_id", "is_deleted").columns
-        return rows.where(~F.col("is_deleted")).select(*fact_columns, "change_id")
+        return self.store.read(FACT)
+
+    def _pending_with(self, draft: Draft, changes: DataFrame) -> DataFrame:
+        """Note those of ``changes`` that count as applied, and add them to the pending rows."""
+        deciding = cut_lineage(deciding_changes(changes))
+        applied = draft.read(_APPLIED, self._applied.parts_for(draft, deciding))
+        news = not_yet_applied(deciding, applied)
+        self._applied.write(draft, _superseded_by(news, applied))
+        return _superseded_by(_as_stored(news), draft.read(_PENDING))
 
 
 def month_report(before: DataFrame, after: DataFrame, rewritten: list[str]) -> DataFrame:

@@ -5,19 +5,18 @@ import operator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.functions.dates import month_start
 from starforge.functions.measures import MONEY, money_total, order_value
+from starforge.functions.predicates import all_known
 from starforge.history.changes import as_inserts, deciding_changes, is_delete, not_yet_applied
 from starforge.operators.frames import union_all
-from starforge.operators.joins import having_key_in
+from starforge.operators.joins import having_key_in, lacking_key_in
 from starforge.schemas import ORDER_ID
 from starforge.session import cut_lineage, in_parallel
-from starforge.sources.merge import dated_part, replace_keys
-from starforge.sources.store import Draft, TableStore
+from starforge.sources.merge import RangedTable
+from starforge.sources.store import TableStore
 
 _TOTALS = "daily_revenue"
-_ORIGINAL = "original_orders"
-_CHANGED = "changed_orders"
+_SHARES = "order_shares"
 
 _DAY = ("created_date", "currency_id")
 
@@ -44,41 +43,38 @@ def _summed(*shares: DataFrame) -> DataFrame:
     )
 
 
-def _corrected_totals(draft: Draft, news: DataFrame) -> DataFrame:
-    never_changed = news.where(F.col("applied").isNull()).select(ORDER_ID)
-    replaced = having_key_in(draft.read(_ORIGINAL), never_changed).unionByName(
-        having_key_in(draft.read(_CHANGED), news.select(ORDER_ID))
-    )
-    taken_back = replaced.withColumns({name: -F.col(name) for name in ("order_rows", "revenue")})
-    return _summed(draft.read(_TOTALS), taken_back, _shares(news))
-
-
 class DailyRevenue:
     """Stored totals, and beside them each order's share, which a later change has to take back.
 
-    The original orders' shares are written once. Only those of changed orders are ever rewritten.
+    Shares are stored by ranges of order ids, and a batch touches only the ranges of its orders.
     """
 
-    def __init__(self, store: TableStore):
+    def __init__(self, store: TableStore, rows_per_part: int = RangedTable.rows_per_part):
         self.store = store
+        self._shares = RangedTable(_SHARES, ORDER_ID, rows_per_part)
 
     def seed(self, orders: DataFrame) -> None:
         """Start from the rows of ``orders``, unless totals have been stored before."""
         if not self.store.holds(_TOTALS):
-            with self.store.update() as draft:
-                draft.replace(_ORIGINAL, _shares(as_inserts(orders)))
-                draft.create(_CHANGED, draft.read(_ORIGINAL).schema)
-                draft.replace(_TOTALS, _summed(draft.read(_ORIGINAL)))
+            shares = _shares(as_inserts(orders))
+            self._publish(_summed(shares), shares.where(all_known(ORDER_ID)))
 
     def merge(self, changes: DataFrame) -> None:
         """Correct totals and shares in one step. A repeated or overtaken change does nothing."""
+        version, deciding = self.store.current(), cut_lineage(deciding_changes(changes))
+        nearby = version.read(_SHARES, self._shares.parts_for(version, deciding))
+        added = cut_lineage(_shares(not_yet_applied(deciding, nearby)))
+        ids = added.select(ORDER_ID)
+        negated = {name: -F.col(name) for name in ("order_rows", "revenue")}
+        taken_back = having_key_in(nearby, ids).withColumns(negated)
+        totals = _summed(version.read(_TOTALS), taken_back, added)
+        self._publish(totals, lacking_key_in(nearby, ids).unionByName(added))
+
+    def _publish(self, totals: DataFrame, shares: DataFrame) -> None:
         with self.store.update() as draft:
-            news = cut_lineage(not_yet_applied(deciding_changes(changes), draft.read(_CHANGED)))
-            totals, ids = _corrected_totals(draft, news), news.select(ORDER_ID)
-            by_month = dated_part(month_start("created_date"))
             writes = (
                 lambda: draft.replace(_TOTALS, totals),
-                lambda: replace_keys(draft, _CHANGED, ids, _shares(news), by_month),
+                lambda: self._shares.write(draft, shares),
             )
             in_parallel(self.store.spark, operator.call, writes)
 

@@ -1,19 +1,29 @@
-"""Replacing rows by key in a stored table, rewriting only the parts that are affected."""
+"""Changing a stored table by rewriting only the parts that are affected."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.joins import having_key_in, lacking_key_in
-from starforge.sources.store import Draft
+from starforge.operators.ranges import balanced_cuts, range_end
+from starforge.sources.store import Draft, Version
 
 UNDATED = "undated"
 
+# The most parts that one pass cuts rows into, which the quantile sketch can still make even.
+_MAX_SPLITS = 1000
+
 
 def dated_part(day: Column) -> Column:
     """A part name made of a date. Rows without one form a part of their own."""
     return F.coalesce(day.cast("string"), F.lit(UNDATED))
 
 
+def _names(parts: DataFrame) -> list[str]:
+    return sorted(str(row[0]) for row in parts.distinct().collect())
+
+
 def replace_keys(
     draft: Draft, table: str, keys: DataFrame, rows: DataFrame, part_of: Column
 ) -> list[str]:
@@ -22,13 +32,62 @@ def replace_keys(
     A first pass reads only the columns that say which parts are affected; only those are then
     rewritten, and their names are returned. ``keys`` and ``rows`` are each evaluated twice.
     """
-    if table not in draft.list_tables():
-        draft.replace_parts(table, rows, part_of)
-        return sorted(draft.parts(table))
     leaving = having_key_in(draft.read(table), keys)
-    affected = leaving.select(part_of).union(rows.select(part_of)).distinct()
-    parts = sorted(row[0] for row in affected.collect())
+    parts = _names(leaving.select(part_of).union(rows.select(part_of)))
     if parts:
         staying = lacking_key_in(draft.read(table, parts), keys)
-        draft.replace_parts(table, staying.unionByName(rows), part_of, emptied=parts)
+        draft.replace_parts(table, staying.unionByName(rows), part_of, parts, gather=True)
     return parts
+
+
+def add_distinct(draft: Draft, table: str, rows: DataFrame, part_of: Column) -> DataFrame:
+    """Add those of ``rows`` that ``table`` lacks, and return all rows of the parts they belong to.
+
+    No other part is read. ``rows`` is evaluated twice.
+    """
+    if table not in draft.list_tables():
+        draft.replace_parts(table, rows.distinct(), part_of, gather=True)
+        return draft.read(table)
+    parts = _names(rows.select(part_of))
+    if parts:
+        merged = draft.read(table, parts).unionByName(rows).distinct()
+        draft.replace_parts(table, merged, part_of, gather=True)
+    return draft.read(table, parts)
+
+
+@dataclass(frozen=True)
+class RangedTable:
+    """A stored table whose parts are ranges of a whole-number ``key``, each named by its end.
+
+    Reading or changing a few keys costs a few parts of about ``rows_per_part`` at most, however
+    large the table has grown.
+    """
+
+    name: str
+    key: str
+    rows_per_part: int = 4_000_000
+
+    def parts_for(self, version: Version, keys: DataFrame) -> list[str]:
+        """The parts in which any of ``keys`` is or would be."""
+        return _names(keys.select(range_end(F.col(self.key), self._cuts(version))))
+
+    def write(self, draft: Draft, rows: DataFrame) -> None:
+        """Make ``rows`` the whole of the parts they fall into, splitting any that gets too large.
+
+        ``rows`` is evaluated at least twice.
+        """
+        key, cuts = F.col(self.key), self._cuts(draft)
+        while True:
+            ranged = rows.select(key, range_end(key, cuts).alias("end"))
+            sizes = ranged.groupBy("end").count()
+            oversized = dict(sizes.where(F.col("count") > self.rows_per_part).collect())
+            splits = min(2 * sum(oversized.values()) // self.rows_per_part, _MAX_SPLITS)
+            more = balanced_cuts(ranged.where(F.col("end").isin(*oversized)), self.key, splits)
+            if set(more) <= set(cuts):
+                break
+            cuts = sorted({*cuts, *more})
+        draft.replace_parts(self.name, rows, range_end(key, cuts), gather=True)
+
+    def _cuts(self, version: Version) -> list[int]:
+        is_stored = self.name in version.list_tables()
+        return sorted(map(int, version.parts(self.name))) if is_stored else []

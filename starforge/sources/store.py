@@ -17,10 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from starforge.operators.frames import literal_table
+from starforge.operators.joins import lacking_key_in
 from starforge.schemas import InputError, require_columns
 from starforge.sources.files import Folder
 from starforge.sources.formats import PARQUET, FileFormat
 
+IS_DELETED = "is_deleted"
+
 _PART_COLUMN = "table_part"
 
 
@@ -53,14 +56,24 @@ class Version:
         return {name: f"{self.store.root.path}/{folder}" for name, folder in parts.items()}
 
     def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
-        """All of ``table``, or just the given parts without touching the others' files."""
+        """All of ``table``, or just the files of the given parts, without any overlay."""
         stored = self.parts(table)
-        folders = [stored[name] for name in (stored if parts is None else parts) if name in stored]
+        if parts is None:
+            return self._overlaid(table, self.read(table, stored))
+        folders = [stored[name] for name in parts if name in stored]
         schema = self._schema(table)
         if not folders:
             return literal_table(self.store.spark, [], schema)
         return self.store.file_format.read(self.store.spark, folders, schema)
 
+    def _overlaid(self, table: str, rows: DataFrame) -> DataFrame:
+        overlay = self._tables[table].get("overlay")
+        if not overlay or not self.parts(overlay["table"]):
+            return rows
+        newer = self.read(overlay["table"])
+        standing = newer.where(~newer[IS_DELETED]).drop(IS_DELETED)
+        return lacking_key_in(rows, newer.select(overlay["key"])).unionByName(standing)
+
     def _schema(self, table: str) -> T.StructType:
         return T.StructType.fromJson(self._tables[table]["schema"])
 
@@ -72,6 +85,15 @@ class Draft(Version):
         """Make ``table`` an empty table with these columns."""
         self._tables[table] = {"schema": schema.toNullable().jsonValue(), "parts": {}}
 
+    def create_overlay(self, table: str, overlay: str, key: str) -> None:
+        """Make an empty table ``overlay`` whose rows stand in for those of ``table`` by ``key``.
+
+        It has the same columns and ``is_deleted``. Readers of ``table`` see it applied, so a small
+        change to a large table counts at once and can be written into its parts later.
+        """
+        self.create(overlay, self._schema(table).add(IS_DELETED, T.BooleanType()))
+        self._tables[table]["overlay"] = {"table": overlay, "key": key}
+
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole of ``table``."""
         self._tables.pop(table, None)
@@ -87,20 +109,30 @@ class Draft(Version):
         return part or folder
 
     def replace_parts(
-        self, table: str, rows: DataFrame, part_of: Column, emptied: Iterable[str] = ()
+        self,
+        table: str,
+        rows: DataFrame,
+        part_of: Column,
+        emptied: Iterable[str] = (),
+        gather: bool = False,
     ) -> None:
         """Write one folder per non-null value of ``part_of``, replacing only those parts.
 
-        The parts in ``emptied`` end up empty unless ``rows`` fills them. Nothing is shuffled: each
-        task writes a file to every part that it has rows of.
+        The parts in ``emptied`` end up empty unless ``rows`` fills them. Each task writes a file to
+        every part that it has rows of, so ``gather`` rows that a shuffle has mixed up.
         """
         labelled = self._fitted(table, rows).withColumn(_PART_COLUMN, part_of.cast("string"))
+        if gather:
+            labelled = labelled.hint("rebalance", _PART_COLUMN)
         folder = self._write(labelled, _PART_COLUMN)
-        parts = self._tables[table]["parts"]
-        for name in emptied:
-            parts.pop(name, None)
+        self.remove_parts(table, emptied)
         for entry in (self.store.root / folder).names():
-            parts[unquote(entry.partition("=")[2])] = f"{folder}/{entry}"
+            self._tables[table]["parts"][unquote(entry.partition("=")[2])] = f"{folder}/{entry}"
+
+    def remove_parts(self, table: str, names: Iterable[str]) -> None:
+        """Leave the named parts out of this version. Their files stay for earlier ones."""
+        for name in names:
+            self._tables[table]["parts"].pop(name, None)
 
     def _fitted(self, table: str, rows: DataFrame) -> DataFrame:
         if table not in self._tables:

@@ -6,5 +6,5 @@ losing or repeating a row. With an ``interval`` it polls for ever; without one i
 arrived and ends.
 
 No job drops a row however late it comes, so none uses a watermark. What a job must remember is in
-its stored tables; only the alarm, which sees just the errors, uses Spark's state store.
+its stored tables; only the call outcomes use Spark's state store, to find their calls there.
 """

@@ -1,6 +1,4 @@
-"""Handling each landed file exactly once."""
-
-from collections.abc import Callable
+"""Handling each file of a feed of landed files once. ``landing.watcher`` watches a real folder."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,15 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from starforge.functions.measures import total
 from starforge.history.raw_orders import QUARANTINE, fact_and_quarantine
 from starforge.landing import csv_files
-from starforge.landing.objects import read_objects, routed, waiting_csv_files
+from starforge.landing.objects import routed, waiting_csv_files
 from starforge.landing.text_objects import decoded
 from starforge.operators.frames import union_all
 from starforge.schemas import SALES_ORDER
 from starforge.session import cut_lineage, in_parallel
-from starforge.sources.files import Folder
 from starforge.sources.store import Draft, TableStore
 from starforge.star.fact import FACT
-from starforge.streaming.runtime import start_appending, start_batches
+from starforge.streaming.runtime import start_appending
 
 OBJECTS = "objects"
 TEXTS = "texts"
@@ -40,39 +37,6 @@ def start_consuming(
     return start_appending(landed, "file_id", keep, store, [OBJECTS], interval)
 
 
-def start_archiving(
-    waiting: Folder,
-    processed: Folder,
-    suffix: str,
-    consume: Callable[[DataFrame], None],
-    interval: str | None = None,
-    files_per_batch: int = 10_000,
-) -> StreamingQuery:
-    """Hand the files that others drop in ``waiting`` to ``consume``, then move them on.
-
-    Only names that end with ``suffix`` are taken, and a path must not be reused. A file moves only
-    after ``consume`` has returned, so a stop in between offers it again under the same ``file_id``.
-    The refresh archives its own deliveries; don't point this at the zones of its lake.
-    """
-    spark = waiting.spark
-    waiting.create()
-    files = read_objects(
-        spark,
-        waiting.path,
-        streaming=True,
-        pathGlobFilter=f"*{suffix}",
-        maxFilesPerTrigger=files_per_batch,
-        ignoreMissingFiles=True,
-    )
-
-    def consume_and_move(batch: DataFrame, _: int) -> None:
-        consume(batch)
-        paths = [row.path for row in batch.select("path").collect()]
-        in_parallel(spark, lambda path: (waiting / path).move_to(processed / path), paths)
-
-    return start_batches(files, consume_and_move, processed.path, interval)
-
-
 def start_reading_text(
     landed: DataFrame, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:

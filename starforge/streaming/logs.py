@@ -1,31 +1,34 @@
-"""Watching the job log as it is written."""
+"""Watching the job log as it is written.
+
+Both jobs keep what they remember in parts by time. A batch reads and rewrites just the parts that
+its lines belong to, so its cost doesn't grow with the history, and a batch that is run again finds
+its lines there and changes nothing.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starforge.functions.predicates import all_known
 from starforge.monitoring.alarms import breaching_periods
 from starforge.monitoring.calls import CALL, call_marks, call_outcomes
 from starforge.monitoring.lines import ALARM_PERIOD, ALARM_THRESHOLD, is_error
-from starforge.operators.joins import having_key_in
+from starforge.operators.frames import union_all
+from starforge.operators.joins import lookup
 from starforge.plans.ledger import EXTRACT
-from starforge.session import at_most_shuffle_tasks, cut_lineage
-from starforge.sources.merge import dated_part, replace_keys
+from starforge.session import cut_lineage
+from starforge.sources.merge import add_distinct, dated_part
 from starforge.sources.store import TableStore
 from starforge.streaming.runtime import start_batches
 
 ALERTS = "alerts"
 OUTCOMES = "call_outcomes"
+HOUR = "first_seen_hour"
 
+_ERRORS = "counted_errors"
 _MARKS = "call_marks"
 
 
-def _each_line_once(lines: DataFrame) -> DataFrame:
-    """A streaming ``dropDuplicates`` sends all copies to one task, so a salted one thins them."""
-    salted = lines.withColumn("salt", F.spark_partition_id())
-    return salted.dropDuplicates(["log_id", "salt"]).drop("salt").dropDuplicates(["log_id"])
-
-
 def start_error_alarm(
     log: DataFrame,
     store: TableStore,
@@ -36,18 +39,27 @@ def start_error_alarm(
 ) -> StreamingQuery:
     """Keep one alert per breaching period. It appears at once, and late lines update its count.
 
-    The state holds only the ids and times of errors, so it gets at most one partition per core.
+    Each error's id is stored once, under the day of its period, where any copy of it belongs too.
     """
 
-    def upsert(batch: DataFrame, _: int) -> None:
-        alerts, by_day = cut_lineage(batch), dated_part(F.to_date("period_start"))
+    def count(errors: DataFrame, _: int) -> None:
         with store.update() as draft:
-            replace_keys(draft, ALERTS, alerts.select("period_start"), alerts, by_day)
+            touched = add_distinct(draft, _ERRORS, cut_lineage(errors), dated_part(F.to_date("ts")))
+            alerts = breaching_periods(touched, period, threshold)
+            draft.replace_parts(ALERTS, alerts, dated_part(F.to_date("period_start")))
+
+    errors = log.where((F.col("stage") == stage) & is_error())
+    by_period = errors.select("log_id", F.window("ts", period)["start"].alias("ts"))
+    return start_batches(by_period, count, store.root.path, interval)
+
 
-    errors = log.where((F.col("stage") == stage) & is_error()).select("log_id", "ts")
-    breaches = breaching_periods(_each_line_once(errors), period, threshold)
-    with at_most_shuffle_tasks(log.sparkSession, log.sparkSession.sparkContext.defaultParallelism):
-        return start_batches(breaches, upsert, store.root.path, interval, mode="update")
+def _first_hours(log: DataFrame) -> DataFrame:
+    """For each call of a batch, the hour of its earliest line in the first batch that had any."""
+    hour = F.replace(F.substring(F.col("ts").cast("string"), 1, 13), F.lit(" "), F.lit("T"))
+    # In a stream, the current time is that of the batch, even when the batch is run again.
+    seen = F.struct(F.current_timestamp().alias("batch"), dated_part(hour).alias("hour"))
+    sightings = log.where(all_known(*CALL)).select(*CALL, seen.alias("seen"))
+    return sightings.groupBy(*CALL).agg(F.min("seen")["hour"].alias(HOUR))
 
 
 def start_call_outcomes(
@@ -55,17 +67,20 @@ def start_call_outcomes(
 ) -> StreamingQuery:
     """Keep one outcome per worker call, open calls included.
 
-    A late start line can change which end line counts, so every call's marks stay in a table. Each
-    batch works out anew just the calls that it has lines of. A batch that is run again only repeats
-    marks, which changes no outcome.
+    A late start line can change which end line counts, so every call's marks are kept, under the
+    hour in which the call was first seen. Spark's state store holds nothing but that hour, and so
+    tells a batch where its calls are.
     """
+    marks = call_marks(log)
 
-    def update(lines: DataFrame, _: int) -> None:
+    def update(batch: DataFrame, _: int) -> None:
+        batch = cut_lineage(batch)
+        hours = batch.where(all_known(HOUR)).select(*CALL, HOUR)
+        placed = lookup(batch.where(F.isnull(HOUR)).select(*marks.columns), hours, CALL, "inner")
         with store.update() as draft:
-            part = draft.append(_MARKS, call_marks(lines))
-            touched = draft.read(_MARKS, [part]).select(*CALL).distinct()
-            outcomes = cut_lineage(call_outcomes(having_key_in(draft.read(_MARKS), touched)))
-            by_day = dated_part(F.to_date("first_seen_at"))
-            replace_keys(draft, OUTCOMES, outcomes.select(*CALL), outcomes, by_day)
+            touched = add_distinct(draft, _MARKS, placed, F.col(HOUR))
+            outcomes = call_outcomes(touched, keep=[HOUR])
+            draft.replace_parts(OUTCOMES, outcomes, F.col(HOUR), gather=True)
 
-    return start_batches(log, update, store.root.path, interval)
+    both = union_all([marks, _first_hours(log)])
+    return start_batches(both, update, store.root.path, interval, mode="update")

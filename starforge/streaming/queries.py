@@ -1,7 +1,9 @@
-"""The streaming jobs, run to the end of the feeds in a folder of ``<table>.parquet`` files.
+"""The streaming jobs, run on the feeds in a folder of ``<table>.parquet`` files.
 
-Each returns what the job has stored by then. Given a ``root``, it keeps its tables and checkpoint
-there and a later call carries on from them; otherwise it starts afresh in the shared scratch space.
+Each takes the files that are there and returns what the job has stored by then. With an
+``interval`` such as '15 minutes' it goes on polling until it is stopped. Given a ``root``, it keeps
+its tables and checkpoint there and a later call carries on from them; otherwise it starts afresh in
+the shared scratch space.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,33 +18,33 @@ from starforge.sources.tables import read_table, read_tables
 from starforge.star.fact import FACT
 from starforge.streaming import files, logs, orders
 from starforge.streaming.refresh import start_following_snapshots
-from starforge.streaming.runtime import replay, table_stream
+from starforge.streaming.runtime import table_stream
 
 
 def _store(spark: SparkSession, root: str | None, label: str) -> TableStore:
     return TableStore(spark, root or scratch_folder(spark, label))
 
 
-def _changes(spark: SparkSession, data_dir: str, batches: int) -> DataFrame:
-    return replay(read_table(spark, data_dir, "order_change"), "arrived_at", batches)
-
-
-def stream_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_refresh(
+    spark: SparkSession, data_dir: str, root: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The warehouse's fact after following the ledger's announcements of raw snapshots."""
     warehouse = _store(spark, root, "warehouse")
     start_following_snapshots(
         table_stream(spark, data_dir, "run_history"),
         lambda: read_table(spark, data_dir, "order_snapshot"),
         warehouse,
-        interval=None,
+        interval,
     ).awaitTermination()
     return warehouse.read(FACT)
 
 
-def stream_consume_once(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_consume_once(
+    spark: SparkSession, data_dir: str, root: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Where each landed file ends up, with the size and SHA-256 of the bytes stored there."""
-    store = _store(spark, root, "objects")
-    files.start_consuming(table_stream(spark, data_dir, "landed_file"), store).awaitTermination()
+    store, landed = _store(spark, root, "objects"), table_stream(spark, data_dir, "landed_file")
+    files.start_consuming(landed, store, interval).awaitTermination()
     return store.read(files.OBJECTS).select(
         "file_id",
         "consumed",
@@ -52,59 +54,71 @@ def stream_consume_once(spark: SparkSession, data_dir: str, root: str | None = N
     )
 
 
-def stream_text(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_text(
+    spark: SparkSession, data_dir: str, root: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Each landed file's text, or why it has none."""
-    store = _store(spark, root, "texts")
-    files.start_reading_text(table_stream(spark, data_dir, "landed_file"), store).awaitTermination()
+    store, landed = _store(spark, root, "texts"), table_stream(spark, data_dir, "landed_file")
+    files.start_reading_text(landed, store, interval).awaitTermination()
     return store.read(files.TEXTS)
 
 
-def stream_order_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_order_files(
+    spark: SparkSession, data_dir: str, root: str | None = None, interval: str | None = None
+) -> DataFrame:
     """What became of each landed order file: rejected, or so many good and bad records."""
-    store = _store(spark, root, "order-files")
-    landed = table_stream(spark, data_dir, "landed_file")
-    files.start_loading_order_files(landed, store).awaitTermination()
+    store, landed = _store(spark, root, "order-files"), table_stream(spark, data_dir, "landed_file")
+    files.start_loading_order_files(landed, store, interval).awaitTermination()
     return store.read(files.FILE_OUTCOMES)
 
 
-def stream_error_alarm(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_error_alarm(
+    spark: SparkSession, data_dir: str, root: str | None = None, interval: str | None = None
+) -> DataFrame:
     """One alert for each 60-second period in which the extract stage logged an error."""
-    store = _store(spark, root, "alerts")
-    logs.start_error_alarm(table_stream(spark, data_dir, "job_log"), store).awaitTermination()
+    store, log = _store(spark, root, "alerts"), table_stream(spark, data_dir, "job_log")
+    logs.start_error_alarm(log, store, interval=interval).awaitTermination()
     return store.read(logs.ALERTS)
 
 
-def stream_call_outcomes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_call_outcomes(
+    spark: SparkSession, data_dir: str, root: str | None = None, interval: str | None = None
+) -> DataFrame:
     """How each worker call ended, including those that failed without logging an error."""
-    store = _store(spark, root, "calls")
-    logs.start_call_outcomes(table_stream(spark, data_dir, "job_log"), store).awaitTermination()
-    return store.read(logs.OUTCOMES).drop("first_seen_at")
+    store, log = _store(spark, root, "calls"), table_stream(spark, data_dir, "job_log")
+    logs.start_call_outcomes(log, store, interval).awaitTermination()
+    return store.read(logs.OUTCOMES).drop(logs.HOUR)
 
 
 def stream_fact_upsert(
-    spark: SparkSession, data_dir: str, root: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, root: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """The stored fact's rows that stem from a change, after merging the feed batch by batch."""
+    """The stored fact's rows that stem from a change, after applying the feed batch by batch."""
     fact = MonthlyFact(_store(spark, root, "fact"))
     fact.seed(read_table(spark, data_dir, "sales_order"))
-    orders.start_fact_upsert(_changes(spark, data_dir, batches), fact).awaitTermination()
+    changes = table_stream(spark, data_dir, "order_change")
+    orders.start_fact_upsert(changes, fact, interval).awaitTermination()
+    fact.merge()
     return fact.rows().where(all_known("change_id"))
 
 
 def stream_daily_revenue(
-    spark: SparkSession, data_dir: str, root: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, root: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Daily revenue per currency, after correcting it for the feed batch by batch."""
     revenue = DailyRevenue(_store(spark, root, "revenue"))
     revenue.seed(read_table(spark, data_dir, "sales_order"))
-    orders.start_daily_revenue(_changes(spark, data_dir, batches), revenue).awaitTermination()
+    changes = table_stream(spark, data_dir, "order_change")
+    orders.start_daily_revenue(changes, revenue, interval).awaitTermination()
     return revenue.totals()
 
 
-def stream_enrich_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_enrich_changes(
+    spark: SparkSession, data_dir: str, root: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Arriving orders with buyer, design and currency: ready, or held for an unknown id."""
     store = _store(spark, root, "enriched")
     changes = table_stream(spark, data_dir, "order_change")
     dimensions = read_tables(spark, data_dir, ["counterparty", "design", "currency"])
-    orders.start_enriching(changes, store, **dimensions).awaitTermination()
+    orders.start_enriching(changes, store, **dimensions, interval=interval).awaitTermination()
     return store.read(orders.READY).unionByName(store.read(orders.HELD))

@@ -1,6 +1,5 @@
 """Opening streams and starting them."""
 
-import math
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from starforge.operators.frames import literal_table, union_all
 from starforge.operators.joins import lacking_key_in
 from starforge.session import scratch_folder
-from starforge.sources.files import Folder
 from starforge.sources.store import Draft, TableStore
 from starforge.sources.tables import read_table
 
@@ -28,17 +26,6 @@ def table_stream(
     )
 
 
-def replay(feed: DataFrame, arrival: str, batches: int) -> DataFrame:
-    """A stored feed as a stream of about ``batches`` batches, cut by its ``arrival`` column."""
-    spark = feed.sparkSession
-    folder = Folder(spark, scratch_folder(spark, "replay"))
-    slices = batches * max(feed.rdd.getNumPartitions(), 1)
-    feed.repartitionByRange(slices, arrival, F.xxhash64(*feed.columns)).write.parquet(folder.path)
-    files_per_batch = math.ceil(len(folder.names()) / batches)
-    reader = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder.path)
-
-
 def start_batches(
     stream: DataFrame, handle: BatchHandler, root: str, interval: str | None, mode: str = "append"
 ) -> StreamingQuery:
@@ -58,6 +45,12 @@ def start_batches(
     return writer.option("checkpointLocation", f"{root}/_checkpoint").trigger(**trigger).start()
 
 
+def start_polling(spark: SparkSession, poll: Callable[[], None], interval: str) -> StreamingQuery:
+    """Call ``poll`` every ``interval`` until stopped, for a job that keeps its own position."""
+    ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    return start_batches(ticks, lambda *_: poll(), scratch_folder(spark, "ticks"), interval)
+
+
 def _first_deliveries(batch: DataFrame, key: str, stored: list[DataFrame]) -> DataFrame:
     """Only stored keys within the batch's span are read, which Parquet statistics find quickly."""
     fresh = batch.dropDuplicates([key])

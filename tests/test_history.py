@@ -80,9 +80,9 @@ def test_a_merge_rewrites_only_the_months_it_touches(spark, fact):
     before = fact.store.current().parts(FACT)
     moved = change(2, "U", 3, created_at=datetime(2024, 4, 1))
     changes = frame(spark, "order_change", [change(1, "D", 2), moved])
-    assert fact.merge(changes) == ["2024-02-01", "2024-03-01", "2024-04-01", "deleted"]
+    assert fact.merge(changes) == ["2024-02-01", "2024-03-01", "2024-04-01"]
     after = fact.store.current().parts(FACT)
-    assert sorted(after) == ["2024-01-01", "2024-04-01", "deleted"]
+    assert sorted(after) == ["2024-01-01", "2024-04-01"]
     assert after["2024-01-01"] == before["2024-01-01"]
     assert fact.merge(changes) == []
     assert bag(fact.rows().select("sales_order_id", "change_id")) == {(1, None): 1, (3, 2): 1}
@@ -91,7 +91,7 @@ def test_a_merge_rewrites_only_the_months_it_touches(spark, fact):
 def test_recorded_changes_show_at_once_and_a_late_one_never_wins(spark, fact):
     def after(apply, *changes):
         apply(frame(spark, "order_change", changes))
-        return sorted(bag(fact.rows().select("sales_order_id", "units_sold")).elements())
+        return sorted(bag(fact.store.read(FACT).select("sales_order_id", "units_sold")).elements())
 
     months = fact.store.current().parts(FACT)
     current = [(1, 1), (3, 8)]

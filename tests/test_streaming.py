@@ -2,23 +2,35 @@
 
 import random
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from starforge.catalog import sql_statements
+from starforge.catalog import queries_in, sql_statements
 from starforge.history.changes import MonthlyFact
 from starforge.history.daily_revenue import DailyRevenue
 from starforge.history.raw_orders import QUARANTINE
-from starforge.sources.files import Folder
+from starforge.sources.formats import Parquet
 from starforge.sources.tables import read_table, read_tables
 from starforge.star.calendar import CALENDAR
 from starforge.star.fact import FACT
 from starforge.streaming import files, logs, orders, queries
 from starforge.streaming.refresh import start_following_snapshots
-from starforge.streaming.runtime import replay, start_batches
-from tests.support import NEW_YEAR, SCHEMAS, bag, frame, landed, raw_order, records_of, run_sql
+from starforge.streaming.runtime import start_batches
+from tests.support import (
+    NEW_YEAR,
+    SCHEMAS,
+    bag,
+    change,
+    frame,
+    landed,
+    order,
+    raw_order,
+    records_of,
+    run_sql,
+)
 
 
 class Feed:
@@ -90,7 +102,7 @@ def test_an_alert_appears_as_soon_as_late_lines_reach_the_threshold(feed, store)
 
 def test_call_outcomes(feed, data, store):
     feed("job_log").deliver_roughly(data, lambda log: logs.start_call_outcomes(log, store))
-    outcomes = store.read(logs.OUTCOMES).drop("first_seen_at")
+    outcomes = store.read(logs.OUTCOMES).drop(logs.HOUR)
     assert bag(outcomes) == bag(stated(data, "stream_call_outcomes"))
 
 
@@ -103,11 +115,11 @@ def test_the_whole_fact_is_kept_current(spark, feed, data, store, merge_every):
         return orders.start_fact_upsert(changes, fact, merge_every=merge_every)
 
     feed("order_change").deliver_roughly(data, start)
-    assert bag(fact.rows().drop("change_id")) == bag(stated(data, "fact_upsert"))
+    assert bag(store.read(FACT).drop("change_id")) == bag(stated(data, "fact_upsert"))
 
 
 def test_daily_revenue(spark, feed, data, store):
-    revenue = DailyRevenue(store)
+    revenue = DailyRevenue(store, rows_per_part=40)
 
     def start(changes):
         revenue.seed(read_table(spark, data, "sales_order"))
@@ -169,28 +181,80 @@ def test_the_warehouse_only_ever_moves_to_a_newer_announced_snapshot(spark, feed
     assert store.read(QUARANTINE).first().invalid_fields == ["units_sold"]
 
 
-def test_loose_files_move_to_the_processed_zone_only_once_consumed(spark, tmp_path):
-    waiting, processed, seen = tmp_path / "input", tmp_path / "processed", []
-    (waiting / "day 1").mkdir(parents=True)
-    for path in ("day 1/a.csv", "b.csv", "ready.txt"):
-        (waiting / path).write_text(path)
+FEEDS = {
+    "stream_refresh": "run_history",
+    "stream_consume_once": "landed_file",
+    "stream_text": "landed_file",
+    "stream_order_files": "landed_file",
+    "stream_error_alarm": "job_log",
+    "stream_call_outcomes": "job_log",
+    "stream_fact_upsert": "order_change",
+    "stream_daily_revenue": "order_change",
+    "stream_enrich_changes": "order_change",
+}
 
-    def run(consume):
-        folders = Folder(spark, waiting), Folder(spark, processed)
-        files.start_archiving(*folders, ".csv", consume).awaitTermination()
 
-    def fail(batch):
-        raise OSError("made to fail")
+@pytest.mark.parametrize("query", queries_in(queries).values(), ids=lambda query: query.__name__)
+def test_every_stream_resumes_after_a_lost_commit(spark, feed, data, tmp_path, query):
+    table, folder, root = FEEDS[query.__name__], tmp_path / "tables", str(tmp_path / "job")
+    folder.mkdir()
+    for other in set(SCHEMAS) - {table}:
+        (folder / f"{other}.parquet").symlink_to(f"{data}/{other}.parquet")
 
-    with pytest.raises(StreamingQueryException):
-        run(fail)
-    assert (waiting / "b.csv").exists()
-    for _ in range(2):
-        run(lambda batch: seen.extend(row.content.decode() for row in batch.collect()))
-        Feed(spark, tmp_path, "landed_file").lose_last_commit()
-    assert sorted(seen) == ["b.csv", "day 1/a.csv"]
-    assert [path.name for path in waiting.rglob("*.*")] == ["ready.txt"]
-    assert (processed / "day 1/a.csv").read_text() == "day 1/a.csv"
+    def run_with(records):
+        frame(spark, table, records).write.mode("append").parquet(f"{folder}/{table}.parquet")
+        return query(spark, str(folder), root)
+
+    records = records_of(data, table)
+    run_with(records[1::2])
+    feed(table).lose_last_commit()
+    resumed = run_with(records[::2] + records[:9])
+    is_stated = query.__name__ in sql_statements()
+    assert bag(resumed) == bag(stated(data, query.__name__) if is_stated else query(spark, data))
+
+
+@pytest.fixture
+def rows_read(monkeypatch):
+    """How many stored rows lie in the files that an action opens."""
+    read, folders = Parquet.read, set()
+
+    def noting(self, spark, paths, schema=None):
+        folders.update(paths)
+        return read(self, spark, paths, schema)
+
+    def measure(root, action):
+        folders.clear()
+        action()
+        own = [Path(folder) for folder in list(folders) if folder.startswith(root)]
+        return sum(pq.read_metadata(file).num_rows for f in own for file in f.glob("*.parquet"))
+
+    monkeypatch.setattr(Parquet, "read", noting)
+    return measure
+
+
+@pytest.mark.parametrize("start", [logs.start_call_outcomes, logs.start_error_alarm])
+def test_a_log_batch_reads_no_more_after_ten_times_the_history(feed, store, rows_read, start):
+    def deliver(days, calls):
+        # These log lines are made up for the test.
+        line = {"stage": "extract", "message": "START with an ERROR"}
+        ids = {100 * day + call: NEW_YEAR + timedelta(day) for day in days for call in calls}
+        lines = [{**line, "log_id": n, "request_id": str(n), "ts": ts} for n, ts in ids.items()]
+        feed("job_log").deliver(lines, lambda log: start(log, store))
+
+    deliver(range(2), range(50))
+    early = rows_read(store.root.path, lambda: deliver([0], [1, 50]))
+    deliver(range(2, 20), range(50))
+    assert 0 < rows_read(store.root.path, lambda: deliver([1], [1, 50])) == early
+
+
+@pytest.mark.parametrize(("kind", "apply"), [(DailyRevenue, "merge"), (MonthlyFact, "record")])
+def test_a_change_reads_a_few_id_ranges_however_many_there_are(spark, store, rows_read, kind, apply):
+    job = kind(store, rows_per_part=100)
+    job.seed(frame(spark, "sales_order", [order(sales_order_id=n) for n in range(200)]))
+    for orders in (200, 2000):
+        job.merge(frame(spark, "order_change", [change(n, "U", n) for n in range(orders)]))
+        batch = frame(spark, "order_change", [change(10 * orders, "D", 77)])
+        assert 0 < rows_read(store.root.path, lambda: getattr(job, apply)(batch)) <= 101
 
 
 def test_batches_of_a_stream_with_state_are_handled_adaptively(feed, tmp_path):
@@ -213,12 +277,3 @@ def test_a_query_with_a_root_takes_only_the_files_added_since(spark, tmp_path):
         texts = queries.stream_text(spark, str(tmp_path), root=str(tmp_path / "texts"))
     assert sorted(row.file_id for row in texts.collect()) == [1, 2, 3]
     assert len(list(tmp_path.glob("texts/_checkpoint/commits/[0-9]"))) == 3
-
-
-def test_a_replay_delivers_every_row_in_several_batches(spark, data_sets, tmp_path):
-    changes, sizes = read_table(spark, data_sets["given"], "order_change"), []
-    stream = replay(changes, "arrived_at", 3)
-    start_batches(
-        stream, lambda rows, _: sizes.append(rows.count()), tmp_path, None
-    ).awaitTermination()
-    assert len(sizes) == 3 and sum(sizes) == changes.count()
