@@ -2,39 +2,39 @@
 
 import argparse
 import inspect
-import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from pathlib import Path
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from starforge.catalog import Query, all_queries
+from starforge.landing.watcher import LandingWatcher
+from starforge.monitoring.calls import refresh_calls
 from starforge.plans import refresh
+from starforge.plans.job_log import JobLog
 from starforge.plans.lake import Lake
 from starforge.plans.ledger import EXTRACT, LOAD, STAGES, Run, run_summary
+from starforge.plans.selective import refresh_changed
 from starforge.session import build_session
-from starforge.sources.jdbc import JdbcDatabase
-from starforge.sources.tables import FolderSource, Source
-from starforge.sources.warehouse import ParquetWarehouse, Warehouse
+from starforge.sources.compaction import TARGET_FILE_BYTES, compact
+from starforge.sources.files import Folder
+from starforge.sources.places import open_source, open_warehouse
+from starforge.sources.store import TableStore
+from starforge.star.fact import FACT
+from starforge.streaming.logs import ALERTS, start_error_alarm
 from starforge.streaming.refresh import POLLING_INTERVAL, start_following_lake
+from starforge.streaming.runtime import start_polling
 
-_PLACE = "a folder of tables, or a .json file with the settings of a JDBC database"
+_WAREHOUSE = "a versioned store's folder, or a .json file with the settings of a JDBC database"
+_SOURCE = f"a folder of tables, {_WAREHOUSE}"
+_INTERVAL = "how often to poll, or '' to catch up and end; default: %(default)s"
 _OPTION_TYPES = {int: int, float: float, date: date.fromisoformat}
 
 
-def _database(spark: SparkSession, settings_file: str) -> JdbcDatabase:
-    """Settings come from a file so that no password shows in the process list."""
-    return JdbcDatabase(spark, **json.loads(Path(settings_file).read_text(encoding="utf-8")))
-
-
-def _source(spark: SparkSession, place: str) -> Source:
-    return _database(spark, place) if place.endswith(".json") else FolderSource(spark, place)
-
-
-def _warehouse(spark: SparkSession, place: str) -> Warehouse:
-    return _database(spark, place) if place.endswith(".json") else ParquetWarehouse(spark, place)
+def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
+    return Lake(spark, args.lake, args.log)
 
 
 def _announce(runs: Sequence[Run]) -> None:
@@ -42,26 +42,61 @@ def _announce(runs: Sequence[Run]) -> None:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    source = _source(spark, args.source) if EXTRACT in args.stages else None
-    warehouse = _warehouse(spark, args.warehouse) if LOAD in args.stages else None
-    _announce(refresh.refresh(source, Lake(spark, args.lake), warehouse, args.stages))
+    source = open_source(spark, args.source) if EXTRACT in args.stages else None
+    warehouse = open_warehouse(spark, args.warehouse) if LOAD in args.stages else None
+    _announce(refresh.refresh(source, _lake(spark, args), warehouse, args.stages))
+
+
+def _refresh_changed(spark: SparkSession, args: argparse.Namespace) -> None:
+    source, warehouse = open_source(spark, args.source), open_warehouse(spark, args.warehouse)
+    reloaded = refresh_changed(source, _lake(spark, args), warehouse)
+    print("\n".join(f"reloaded {table}" for table in reloaded) or "nothing has changed")
 
 
 def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
-    source = _source(spark, args.source) if args.source else None
-    _announce(refresh.resume(Lake(spark, args.lake), _warehouse(spark, args.warehouse), source))
+    source = open_source(spark, args.source) if args.source else None
+    _announce(refresh.resume(_lake(spark, args), open_warehouse(spark, args.warehouse), source))
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
-    warehouse = _warehouse(spark, args.warehouse)
-    start_following_lake(Lake(spark, args.lake), warehouse, args.interval).awaitTermination()
+    warehouse = open_warehouse(spark, args.warehouse)
+    start_following_lake(_lake(spark, args), warehouse, args.interval).awaitTermination()
 
 
 def _runs(spark: SparkSession, args: argparse.Namespace) -> None:
-    latest = run_summary(Lake(spark, args.lake).ledger.entries()).where("is_latest")
+    latest = run_summary(_lake(spark, args).ledger.entries()).where("is_latest")
     latest.drop("is_latest").orderBy("stage").show(truncate=False)
 
 
+def _alarm(spark: SparkSession, args: argparse.Namespace) -> None:
+    log, store = JobLog(spark, args.log), TableStore(spark, args.alerts)
+    start_error_alarm(log.stream(), store, args.stage, interval=args.interval).awaitTermination()
+    if store.holds(ALERTS):
+        calls = refresh_calls(log.lines(), store.read(ALERTS), args.stage)
+        calls.orderBy(F.desc("started_at")).show(truncate=False)
+
+
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    watcher = LandingWatcher(Folder(spark, args.folder), TableStore(spark, args.outcomes))
+    if args.interval:
+        start_polling(spark, watcher.poll, args.interval).awaitTermination()
+    else:
+        watcher.poll()
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    groups = compact(TableStore(spark, args.store), args.table, args.file_bytes)
+    print("\n".join(f"compacted {group}" for group in groups) or "nothing needed compacting")
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    folders = Lake(spark, args.lake).superseded_deliveries(args.keep) if args.lake else []
+    for root in args.store:
+        folders += TableStore(spark, root).superseded_folders()
+    for folder in folders:
+        print(folder)
+
+
 def _options(query: Query) -> list[inspect.Parameter]:
     """A query's parameters after the session and the data folder. All have defaults."""
     return list(inspect.signature(query).parameters.values())[2:]
@@ -76,9 +111,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
-def _add_queries(command: argparse.ArgumentParser) -> None:
+def add_queries(command: argparse.ArgumentParser, queries: Mapping[str, Query]) -> None:
+    """Give ``command`` a subcommand for each query, with an option for each of its parameters."""
     names = command.add_subparsers(required=True, metavar="name")
-    for name, query in all_queries().items():
+    for name, query in queries.items():
         purpose = inspect.getdoc(query)
         summary = purpose.splitlines()[0].replace("%", "%%")
         own = names.add_parser(name, help=summary, description=purpose)
@@ -98,32 +134,56 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starforge", description="Build a sales warehouse.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    command = commands.add_parser(
-        "refresh", help="run extract, transform and load, or some of them"
-    )
-    command.add_argument("--source", help=_PLACE)
-    command.add_argument("--lake", required=True, help="the lake's root folder")
-    command.add_argument("--warehouse", help=_PLACE)
+    def add(name: str, run: Callable, purpose: str, on_lake: bool = True) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=purpose)
+        command.set_defaults(run=run)
+        if on_lake:
+            command.add_argument("--lake", required=True, help="the lake's root folder")
+            command.add_argument("--log", help="the log's folder; default: <lake>/job_log.parquet")
+        return command
+
+    command = add("refresh", _refresh, "run extract, transform and load, or some of them")
+    command.add_argument("--source", help=_SOURCE)
+    command.add_argument("--warehouse", help=_WAREHOUSE)
     command.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
-    command.set_defaults(run=_refresh)
 
-    command = commands.add_parser("resume", help="finish a refresh that stopped midway")
+    command = add("refresh-changed", _refresh_changed, "reload only what has new source data")
+    command.add_argument("--source", required=True, help=_SOURCE)
+    command.add_argument("--warehouse", required=True, help=_WAREHOUSE)
+
+    command = add("resume", _resume, "finish a refresh that stopped midway")
     command.add_argument("--source", help="needed only to repeat an extract that broke off")
-    command.add_argument("--lake", required=True, help="the lake's root folder")
-    command.add_argument("--warehouse", required=True, help=_PLACE)
-    command.set_defaults(run=_resume)
+    command.add_argument("--warehouse", required=True, help=_WAREHOUSE)
+
+    command = add("follow", _follow, "transform and load whenever an extract finishes")
+    command.add_argument("--warehouse", required=True, help=_WAREHOUSE)
+    command.add_argument("--interval", default=POLLING_INTERVAL, help=_INTERVAL)
+
+    add("runs", _runs, "show each stage's latest run")
+
+    command = add("alarm", _alarm, "raise an alert when the refresh logs an error", on_lake=False)
+    command.add_argument("--log", required=True, help="the refresh's log folder")
+    command.add_argument("--alerts", required=True, help="the store for the table of alerts")
+    command.add_argument("--stage", choices=STAGES, default=EXTRACT, help="the stage to watch")
+    command.add_argument("--interval", default="1 minute", help=_INTERVAL)
+
+    command = add("watch", _watch, "archive deliveries and read texts as they land", on_lake=False)
+    command.add_argument("--folder", required=True, help="the landing folder, which is not a lake")
+    command.add_argument("--outcomes", required=True, help="the store for the table of outcomes")
+    command.add_argument("--interval", default="1 minute", help=_INTERVAL)
 
-    command = commands.add_parser("follow", help="transform and load whenever an extract finishes")
-    command.add_argument("--lake", required=True, help="the lake's root folder")
-    command.add_argument("--warehouse", required=True, help=_PLACE)
-    command.add_argument("--interval", default=POLLING_INTERVAL, help="'' to catch up and end")
-    command.set_defaults(run=_follow)
+    command = add("compact", _compact, "merge a stored table's small files", on_lake=False)
+    command.add_argument("--store", required=True, help="a warehouse or a job's root folder")
+    command.add_argument("--table", default=FACT, help="default: %(default)s")
+    command.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="the target")
 
-    command = commands.add_parser("runs", help="show each stage's latest run")
-    command.add_argument("--lake", required=True, help="the lake's root folder")
-    command.set_defaults(run=_runs)
+    command = add("superseded", _superseded, "list the folders that may expire", on_lake=False)
+    command.add_argument("--lake", help="the lake's root folder")
+    command.add_argument("--keep", type=int, default=1, help="processed runs to keep per zone")
+    command.add_argument("--store", nargs="+", default=[], help="warehouses or jobs' root folders")
 
-    _add_queries(commands.add_parser("query", help="run a query; 'query --help' lists them"))
+    command = commands.add_parser("query", help="run a query; 'query --help' lists them")
+    add_queries(command, all_queries())
     return parser
 
 

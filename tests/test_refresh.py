@@ -1,4 +1,6 @@
+import csv
 import logging
+import threading
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -7,17 +9,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge import cli
+from starforge.monitoring.calls import refresh_calls
 from starforge.operators.frames import literal_table
 from starforge.plans import queries, refresh
 from starforge.plans.incremental import Increment, OrderIncrements
 from starforge.plans.key_ranges import key_ranges
 from starforge.plans.lake import Lake, next_delivery
 from starforge.plans.ledger import EXTRACT, TRANSFORM, Ledger, Run
+from starforge.plans.selective import refresh_changed
 from starforge.plans.summaries import copy_check
 from starforge.schemas import SOURCE_TABLES, InputError
+from starforge.session import in_parallel
+from starforge.sources.store import Version
 from starforge.sources.tables import FixedTables, FolderSource
 from starforge.sources.warehouse import ParquetWarehouse
 from starforge.star.fact import FACT
+from starforge.star.model import STAR_TABLES
+from starforge.streaming.logs import ALERTS
 from starforge.streaming.refresh import start_following_lake
 from tests.support import bag, failing, frame, order, raw_order, records_of
 
@@ -63,19 +71,100 @@ def test_extract_fails_without_tables_and_logs_an_error(lake, caplog):
     assert run_numbers(lake) == [0, 0, 0]
 
 
-def test_a_snapshot_does_not_see_writes_made_while_it_is_taken(spark, tmp_path):
-    database = ParquetWarehouse(spark, tmp_path / "source")
-    rows = literal_table(spark, [[1]], "id int")
-    database.append("buyers", rows)
+def test_a_snapshot_does_not_see_a_commit_between_two_table_reads(spark, lake, store, monkeypatch):
+    rows, read, turn = literal_table(spark, [[1]], "id int"), Version.read, threading.Lock()
+
+    def commit():
+        with store.update() as draft:
+            for table in ("buyers", "orders"):
+                draft.append(table, rows)
+
+    def read_then_commit(version, table, parts=None):
+        if parts is not None or version.store.root.path != store.root.path:
+            return read(version, table, parts)
+        with turn:
+            found = read(version, table)
+            commit()
+            return found
+
+    commit()
+    with monkeypatch.context() as busy:
+        busy.setattr(Version, "read", read_then_commit)
+        places = ["--source", store.root.path, "--lake", lake.root.path]
+        cli.main(["refresh", *places, "--stages", EXTRACT])
+    assert lake.ledger.row_counts(Run(EXTRACT, 1)) == {"buyers": 1, "orders": 1}
+    assert store.read("orders").count() == 3
+
+
+def test_foreign_csv_files_reach_the_warehouse_unchanged(spark, lake, warehouse, tmp_path):
+    def refresh_with(price):
+        rows = {
+            "address": [{"address_id": 1, "district": "a\r\nb", "city": "c\nd", "phone": "0\r"}],
+            "sales_order": [order(unit_price=price)],
+        }
+        for table, columns in SOURCE_TABLES.items():
+            with open(tmp_path / f"{table}.csv", "w", newline="") as file:
+                writer = csv.DictWriter(file, columns.names)
+                writer.writeheader()
+                writer.writerows(rows.get(table, []))
+        refresh.refresh(FolderSource(spark, tmp_path), lake, warehouse)
+
+    refresh_with("3.990")
+    with pytest.raises(Exception, match="'unit_price' holds unreadable text: 3.999"):
+        refresh_with("3.999")
+    place = warehouse.read("dim_location").select("district", "city", "phone")
+    assert place.collect() == [("a\r\nb", "c\nd", "0\r")]
+    assert str(warehouse.read(FACT).first().unit_price) == "3.99"
+
+
+def test_two_stages_record_their_runs_at_the_same_time(spark, tmp_path):
+    def record_runs(stage):
+        for run_id in range(1, 41):
+            Ledger(spark, tmp_path).record(Run(stage, run_id), {"t": run_id})
+
+    in_parallel(spark, record_runs, [EXTRACT, TRANSFORM])
+    recorded = bag(Ledger(spark, tmp_path).entries().select("stage", "run_id"))
+    assert recorded == {(stage, n): 1 for stage in (EXTRACT, TRANSFORM) for n in range(1, 41)}
+
+
+def test_a_load_records_the_rows_it_loaded(spark, lake, warehouse):
+    run = next_delivery(Run(TRANSFORM))
+    for table in STAR_TABLES:
+        lake.write(run, table, spark.range(2))
+    lake.ledger.record(run, dict.fromkeys(STAR_TABLES, 99))
+    assert lake.ledger.row_counts(refresh.load(lake, warehouse)) == dict.fromkeys(STAR_TABLES, 2)
 
-    class LakeWithBusySource(Lake):
-        def write(self, run, table, table_rows):
-            database.append(table, rows)
-            return super().write(run, table, table_rows)
 
-    lake = LakeWithBusySource(spark, tmp_path / "lake")
-    assert lake.read(refresh.extract(database, lake), "buyers").count() == 1
-    assert database.read("buyers").count() == 2
+def test_a_failed_extract_raises_one_alert(spark, store, tmp_path, capsys):
+    lake = Lake(spark, tmp_path / "lake", log=str(tmp_path / "log"))
+    refresh.extract(source_with(spark, 3), lake)
+    with pytest.raises(InputError):
+        refresh.extract(FixedTables({}), lake)
+    for _ in range(2):
+        cli.main(["alarm", "--log", f"{tmp_path}/log", "--alerts", store.root.path, "--interval="])
+    assert [alert.error_count for alert in store.read(ALERTS).collect()] == [1]
+    calls = refresh_calls(lake.log.lines(), store.read(ALERTS)).orderBy("started_at")
+    assert [call[3:] for call in calls.collect()] == [("ok", False, 3), ("failed", True, None)]
+    assert "|failed " in capsys.readouterr().out
+
+
+def test_only_star_tables_with_changed_sources_are_reloaded(spark, lake, warehouse):
+    def cycle(*names, **changed):
+        departments = [{"department_id": 1, "department_name": name} for name in names]
+        staff = frame(spark, "staff", [{"department_id": 1}])
+        tables = {"department": frame(spark, "department", departments), "staff": staff, **changed}
+        return refresh_changed(source_with(spark, **tables), Lake(spark, lake.root.path), warehouse)
+
+    assert cycle("", "Sales") == list(STAR_TABLES)
+    fact_files = warehouse.store.current().parts(FACT)
+    assert cycle("Sales", None) == []
+    with pytest.raises(InputError, match="'file_name' does not exist"):
+        cycle("Sales ", "", design=frame(spark, "design", []).drop("file_name"))
+    assert cycle("Sales ", "") == ["dim_staff"]
+    assert bag(warehouse.read("dim_staff")[["department_name"]]) == {("Sales ",): 1, (None,): 1}
+    assert warehouse.store.current().parts(FACT) == fact_files
+    refresh.refresh(source_with(spark, 5), lake, warehouse)
+    assert cycle("Sales ", "") == list(STAR_TABLES)
 
 
 def test_only_the_latest_complete_snapshot_reaches_the_warehouse(spark, lake, warehouse):
@@ -156,9 +245,12 @@ def test_a_stop_between_recording_and_archiving_is_tidied_up(spark, lake, monkey
     assert deliveries(lake, "processed_csv_key") == [snapshot.delivered]
 
 
-def test_an_archived_star_can_be_delivered_again_to_roll_back(spark, lake, warehouse):
-    _, earlier_star, _ = refresh.refresh(source_with(spark, 1), lake, warehouse)
+def test_an_archived_star_can_be_delivered_again_to_roll_back(spark, lake, warehouse, capsys):
+    earlier_snapshot, earlier_star, _ = refresh.refresh(source_with(spark, 1), lake, warehouse)
     refresh.refresh(source_with(spark, 2), lake, warehouse)
+    cli.main(["superseded", "--lake", lake.root.path, "--store", warehouse.store.root.path])
+    listed = [Path(folder).name for folder in capsys.readouterr().out.split()]
+    assert listed[:2] == [earlier_snapshot.delivered, earlier_star.delivered] and len(listed) == 9
     lake.redeliver(earlier_star)
     assert [run.stage for run in refresh.resume(lake, warehouse)] == ["load"]
     assert warehouse.read(FACT).count() == 1

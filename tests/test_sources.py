@@ -1,3 +1,4 @@
+import csv
 from collections import Counter
 from itertools import product
 from pathlib import Path
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.frames import literal_table
 from starforge.schemas import SOURCE_TABLES, InputError
+from starforge.sources.compaction import compact, part_sizes
 from starforge.sources.formats import CSV, HEADERLESS_CSV, PARQUET, Csv
 from starforge.sources.merge import replace_keys
 from starforge.sources.store import TableStore
@@ -32,6 +34,45 @@ def test_every_short_mix_of_special_characters_survives_csv(spark, tmp_path, fil
     assert bag(stored) == Counter((a or None, b or None) for a, b in bag(rows).elements())
 
 
+@pytest.mark.parametrize("line_ends", [["\r\n"], ["\n", "\r\n"]])
+def test_foreign_csv_files_keep_their_quoted_line_ends(spark, tmp_path, line_ends):
+    texts = ["".join(mix) for size in range(5) for mix in product('a,"\r\n ', repeat=size)]
+    rows = [(text, other, text) for text in texts for other in ("", text)]
+    for number, line_end in enumerate(line_ends):
+        with open(tmp_path / f"t {number}.csv", "w", newline="") as file:
+            csv.writer(file, lineterminator=line_end).writerows([("a", "b", "c"), *rows])
+    expected = Counter(tuple(value or None for value in row) for row in rows * len(line_ends))
+    assert bag(CSV.read(spark, [str(tmp_path)])) == expected
+
+
+def test_a_csv_file_without_text_columns_is_read_by_several_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "1000"})
+    lines = ["sales_order_id,units_sold", *(f"{n},1" for n in range(1000))]
+    (tmp_path / "sales_order.csv").write_bytes("\r\n".join(lines).encode())
+    with FolderSource(spark, tmp_path).frozen() as tables:
+        orders = tables.read("sales_order")
+    assert orders.rdd.getNumPartitions() > 4
+    assert bag(orders) == {(str(n), "1"): 1 for n in range(1000)}
+
+
+def test_compaction_merges_small_files_within_their_group_once(spark, store):
+    with store.update() as draft:
+        for part in ("may", "may/2", "june"):
+            draft.append("t", numbers(spark, 1, 1, None).coalesce(1), part)
+        for start in (0, 40_000):
+            ids = spark.range(start, start + 40_000, numPartitions=20)
+            draft.append("t", ids.select(F.hash("id").alias("n")))
+    before = store.current()
+    assert compact(store, "t", target_bytes=100_000) == ["data", "may"]
+    after = store.current()
+    sizes = {row.part: row for row in part_sizes(after, "t").collect()}
+    assert {part: row.files for part, row in sizes.items()} == {"may": 1, "june": 1, "data": 4}
+    assert after.parts("t")["june"] == before.parts("t")["june"]
+    assert bag(after.read("t")) == bag(before.read("t")) and after.read("t", ["may"]).count() == 6
+    assert compact(store, "t", target_bytes=100_000) == []
+    assert store.current().number == after.number
+
+
 def test_null_rows_of_a_one_column_table_survive_csv(spark, tmp_path):
     stored = TableStore(spark, tmp_path, CSV).replace("t", numbers(spark, None, 1, None))
     assert bag(stored) == {(None,): 2, (1,): 1}
