@@ -93,9 +93,9 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-        folder = Folder(spark, scratch_folder(spark, "library"))
-        folder.add_bytes("starforge-tasks.zip", content.getvalue())
-        context.addPyFile((folder / "starforge-tasks.zip").qualified_path())
+        folder, name = Folder(spark, shared_root(spark)), f"starforge-{uuid.uuid4().hex}.zip"
+        folder.add_bytes(name, content.getvalue())
+        context.addPyFile((folder / name).uri())
         _SUPPLIED_CONTEXTS.add(context)
 
 
