@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.tasks import ship_library
+from starforge.session import ship_library
 
 LANES = 128
 

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.documents import ids_and_texts
-from starforge.llm.tasks import ship_library
 from starforge.llm.tokenization import Vocabulary
+from starforge.session import ship_library
 
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "

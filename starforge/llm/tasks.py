@@ -1,39 +1,17 @@
 """Running Python inside Spark tasks, on batches of bounded size."""
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from starforge.catalog import PACKAGE_ROOT
-from starforge.session import scratch_folder
-from starforge.sources.files import Folder
+from starforge.session import ship_library
 
 Batches = Iterator[pa.RecordBatch]
 
 BATCH_BYTES = 2 << 20
 
-_SUPPLIED_CONTEXTS = weakref.WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import this library, unless it already came to them as an archive."""
-    context = spark.sparkContext
-    if context in _SUPPLIED_CONTEXTS or not PACKAGE_ROOT.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in PACKAGE_ROOT.rglob("*.py"):
-            archive.writestr(str(module.relative_to(PACKAGE_ROOT.parent)), module.read_bytes())
-    folder = Folder(spark, scratch_folder(spark, "library"))
-    folder.add_bytes("starforge-tasks.zip", content.getvalue())
-    context.addPyFile((folder / "starforge-tasks.zip").qualified_path())
-    _SUPPLIED_CONTEXTS.add(context)
-
 
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Run ``task`` over each partition's Arrow batches."""

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from starforge.llm.crf import ChainModel
 from starforge.llm.documents import whole_text
-from starforge.llm.tasks import ship_library, text_slices
+from starforge.llm.tasks import text_slices
 from starforge.llm.word_features import words_of
+from starforge.session import ship_library
 
 REJECTION_SCORE = 0.3
 
