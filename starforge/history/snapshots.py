@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from starforge.functions.text import empty_to_null
 from starforge.operators.frames import union_all
-from starforge.operators.joins import having_key_in
+from starforge.operators.joins import having_key_in, lookup
 from starforge.plans.ledger import extract_runs
 from starforge.schemas import ORDER_FIELDS, ORDER_ID
+from starforge.session import cut_lineage
 from starforge.sources.store import TableStore
 
 TERMS = ("units_sold", "unit_price", "agreed_delivery_date")
@@ -90,12 +91,18 @@ def _changes_among(snapshots: DataFrame, runs: Sequence[int]) -> DataFrame:
         for field, name in enumerate(ORDER_FIELDS)
     ]
     merged = [F.bit_or(name).alias(name) for name in ("present", "changed")]
-    orders = (
+    versions = cut_lineage(
         _by_step(snapshots, runs)
         .groupBy(ORDER_ID, *ORDER_FIELDS)
         .agg(F.bit_or(F.expr("shiftleft(1L, step)")).alias("present"))
+    )
+    # An order with a single version has no update, so only the others are compared field by field.
+    varied = versions.groupBy(ORDER_ID).count().where(F.col("count") > 1)
+    values = F.when(F.col("count").isNotNull(), F.array(*ORDER_FIELDS))
+    orders = (
+        lookup(versions, varied, ORDER_ID)
         .withColumn("changed", came_or_went)
-        .select("*", F.posexplode(F.array(*ORDER_FIELDS)).alias("field", "value"))
+        .select("*", F.posexplode_outer(values).alias("field", "value"))
         .groupBy(ORDER_ID, "field", "value")
         .agg(*merged)
         .groupBy(ORDER_ID)

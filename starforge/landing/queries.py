@@ -30,9 +30,11 @@ def select_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_scan_by_header(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """All landed address files as one table. The skipped ones are stored with their reasons."""
     waiting = objects.waiting_csv_files(_landed(spark, data_dir), "address")
-    files = csv_files.inspected(objects.once_each(waiting), F.lit(ADDRESS.names))
+    needed = F.lit(ADDRESS.names)
+    unusable = csv_files.skipped_files(csv_files.inspected(waiting, needed))
     report = TableStore(spark, root or scratch_folder(spark, "skipped-files"))
-    csv_files.report_skipped(files, report)
+    csv_files.report_skipped(objects.once_each(unusable), report)
+    files = csv_files.inspected(objects.once_each(waiting), needed)
     address_id = parse_or_null(F.col("address_id"), ADDRESS["address_id"].dataType)
     return csv_files.records_by_header(files, ADDRESS.names).withColumn("address_id", address_id)
 
