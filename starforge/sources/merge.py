@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.joins import having_key_in, lacking_key_in
-from starforge.operators.ranges import balanced_cuts, range_end
+from starforge.operators.ranges import range_end
 from starforge.sources.store import Draft, Version
 
 UNDATED = "undated"
 
-# The most parts that one pass cuts rows into, which the quantile sketch can still make even.
-_MAX_SPLITS = 1000
+# How many keys are sampled for each new cut between parts.
+_KEYS_PER_CUT = 16
 
 
 def dated_part(day: Column) -> Column:
@@ -77,15 +77,14 @@ class RangedTable:
         ``rows`` is evaluated at least twice.
         """
         key, cuts = F.col(self.key), self._cuts(draft)
-        while True:
-            ranged = rows.select(key, range_end(key, cuts).alias("end"))
-            sizes = ranged.groupBy("end").count()
-            oversized = dict(sizes.where(F.col("count") > self.rows_per_part).collect())
-            splits = min(2 * sum(oversized.values()) // self.rows_per_part, _MAX_SPLITS)
-            more = balanced_cuts(ranged.where(F.col("end").isin(*oversized)), self.key, splits)
-            if set(more) <= set(cuts):
-                break
-            cuts = sorted({*cuts, *more})
+        ranged = rows.select(key, range_end(key, cuts).alias("end"))
+        oversized = ranged.groupBy("end").count().where(F.col("count") > self.rows_per_part)
+        if ends := [row.end for row in oversized.collect()]:
+            # New parts start half full.
+            fraction = min(2 * _KEYS_PER_CUT / self.rows_per_part, 1.0)
+            sample = ranged.where(F.col("end").isin(ends)).select(key).sample(fraction, seed=0)
+            keys = sample.toArrow()[self.key].sort()
+            cuts = sorted({*cuts, *keys[_KEYS_PER_CUT::_KEYS_PER_CUT].to_pylist()})
         draft.replace_parts(self.name, rows, range_end(key, cuts), gather=True)
 
     def _cuts(self, version: Version) -> list[int]:
