@@ -134,7 +134,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starforge", description="Build a sales warehouse.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add(name: str, run: Callable, purpose: str, on_lake: bool = True) -> argparse.ArgumentParser:
+    def add(
+        name: str, run: Callable, purpose: str, on_lake: bool = True
+    ) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose)
         command.set_defaults(run=run)
         if on_lake:

@@ -115,8 +115,9 @@ def _outcomes(root: str, plan: DataFrame) -> DataFrame:
         .when(F.col("text").isNull(), "invalid_text")
         .otherwise("read")
     )
-    return taken.withColumn("text", utf8_or_null(F.col("content"))).select(
-        "path", "version", status.alias("status"), "final_path", "sha256", "text", "problem", "stamp"
+    done = taken.withColumn("text", utf8_or_null(F.col("content"))).withColumn("status", status)
+    return done.select(
+        "path", "version", "status", "final_path", "sha256", "text", "problem", "stamp"
     )
 
 
@@ -153,8 +154,9 @@ class LandingWatcher:
             return files.withColumn("version", F.lit(1))
         # An archived file has left its path, so whatever is there now is new.
         still_there = F.when(F.col("status") != "archived", F.col("stamp"))
-        by_path = self.store.read(OUTCOMES).groupBy("path")
-        last = by_path.agg(F.max("version").alias("last"), F.max_by(still_there, "version").alias("seen"))
+        last = self.store.read(OUTCOMES).groupBy("path").agg(
+            F.max("version").alias("last"), F.max_by(still_there, "version").alias("seen")
+        )
         return (
             files.join(last, "path", "left")
             .where(~F.col("stamp").eqNullSafe(F.col("seen")))

@@ -42,7 +42,7 @@ def extract(source: Source, lake: Lake) -> Run:
 
 
 def publish_star(source: Mapping[str, DataFrame], lake: Lake, run: Run) -> dict[str, int]:
-    """Deliver the star of the seven ``source`` tables as Parquet, record ``run``, count the rows."""
+    """Deliver the star of the seven ``source`` tables as ``run``, and count its rows."""
     star = star_tables(source)
 
     def write(table: str) -> dict[str, int]:

@@ -50,7 +50,7 @@ def refresh_changed(source: Source, lake: Lake, warehouse: Warehouse) -> list[st
 
         last_load, notes = lake.ledger.latest_runs()[LOAD], memory.current().notes
         loaded = notes["signatures"] if notes.get("load_run") == last_load.run_id else {}
-        unchanged = {table: found for table, found in signatures.items() if loaded.get(table) == found}
+        unchanged = {t: found for t, found in signatures.items() if loaded.get(t) == found}
         star = star_tables(tables)
         stale = {t: rows for t, rows in star.items() if not unchanged.keys() >= set(BUILT_FROM[t])}
         if not stale:

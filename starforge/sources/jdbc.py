@@ -139,7 +139,7 @@ class JdbcDatabase:
         return next((c for kind in kinds for c in columns if isinstance(c.dataType, kind)), None)
 
     def _cuts(self, table: str, key: str) -> list[int]:
-        """The database counts the rows in slices of the ids, and again in any slice that is full."""
+        """The database counts the rows in slices of the ids, and again in any full slice."""
         slices = self._slices(table, key, None)
         share = sum(piece.rows for piece in slices) / self.connections
         while full := [s for s in slices if s.rows > share / 4 and s.low < s.high]:
@@ -157,7 +157,8 @@ class JdbcDatabase:
             ends = range(low, high, -((low - high) // (_SLICES_PER_TASK * self.connections)))
             cases = " ".join(f"WHEN {name} <= {end} THEN {at}" for at, end in enumerate(ends))
             number, condition = f"CASE {cases} ELSE -1 END", f"BETWEEN {low} AND {high}"
-        ids = f"SELECT {name} AS id, {number} AS n FROM {self._name(table)} WHERE {name} {condition}"
+        rows = f"{self._name(table)} WHERE {name} {condition}"
+        ids = f"SELECT {name} AS id, {number} AS n FROM {rows}"
         sizes = f"SELECT MIN(id) AS low, MAX(id) AS high, COUNT(*) AS c FROM ({ids}) ids GROUP BY n"
         return sorted(_Slice(*row) for row in self._query(sizes).collect())
 

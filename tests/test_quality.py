@@ -55,11 +55,12 @@ def test_lines_that_differ_only_in_a_short_code_are_not_all_compared(spark, monk
     draw, verify, compared = random.Random(1), close_texts._verified_pairs, []
     codes = sorted({"".join(draw.choices(string.ascii_lowercase, k=8)) for _ in range(20_000)})
     codes.append(codes[0][1:])
-    lines = [(1, f"{code} The Very Long Industrial Estate Access Road, North Wing") for code in codes]
+    lines = [(1, f"{code} The Very Long Industrial Estate Access Road, North") for code in codes]
 
     def counting(signed, block, join):
         with_others = (F.count_if("is_own") * (F.count("*") - 1)).alias("n")
-        compared.append(signed.groupBy("signature").agg(with_others).agg(F.sum("n")).first()[0] or 0)
+        per_signature = signed.groupBy("signature").agg(with_others)
+        compared.append(per_signature.agg(F.sum("n")).first()[0] or 0)
         return verify(signed, block, join)
 
     monkeypatch.setattr(close_texts, "_verified_pairs", counting)

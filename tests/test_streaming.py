@@ -248,7 +248,7 @@ def test_a_log_batch_reads_no_more_after_ten_times_the_history(feed, store, rows
 
 
 @pytest.mark.parametrize(("kind", "apply"), [(DailyRevenue, "merge"), (MonthlyFact, "record")])
-def test_a_change_reads_a_few_id_ranges_however_many_there_are(spark, store, rows_read, kind, apply):
+def test_a_change_reads_one_id_range_however_many_there_are(spark, store, rows_read, kind, apply):
     job = kind(store, rows_per_part=100)
     job.seed(frame(spark, "sales_order", [order(sales_order_id=n) for n in range(200)]))
     for orders in (200, 2000):

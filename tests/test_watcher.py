@@ -38,7 +38,7 @@ def statuses(watcher):
 
 
 def test_reused_empty_and_hidden_names_are_each_taken_once(folder, store, watcher):
-    deliveries = {"csv_key/staff.csv": b"1", "csv_key/a b/_x.csv": b"", "parquet_key/.parquet": b"P"}
+    deliveries = {"csv_key/staff.csv": b"1", "csv_key/a b/_x.csv": b"", "parquet_key/.parquet": b""}
     staying = {"input_csv_key/a.CSV": b"?", "_draft.txt": "é".encode(), "a/b/c/badtxt": b"\xff"}
     land(folder, {f"input_{path}": content for path, content in deliveries.items()} | staying)
     watcher.poll()
