@@ -1,7 +1,8 @@
 """A linear-chain conditional random field with two tags, over many chains at once.
 
 See Lafferty et al., "Conditional Random Fields" (2001). Tag 0 has score 0, so a token needs one
-number, the odds of tag 1, and the forward and backward messages are odds too.
+number, the odds of tag 1, and the forward and backward messages are odds too. Each chain is taken
+to have a tag 0 before its start and after its end.
 """
 
 from dataclasses import dataclass
@@ -11,24 +12,28 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _TOLERANCE = 1e-10
+_STEPS_FOR_ALL = 3
 _MAX_LOG_ODDS = 50
+_TOKENS_AT_ONCE = 1 << 14
 
 
 def _messages(odds: np.ndarray, is_first: np.ndarray, moves: np.ndarray) -> np.ndarray:
     """For each token, the odds of tag 1 that all tokens before it in its chain give.
 
-    All positions take a step of the recursion together, and only those whose predecessor then
-    changed take another. A chain soon forgets its past, so a few steps do for any length.
+    All positions take a few steps of the recursion together, and only those whose predecessor
+    still changed take another. A chain soon forgets its past, so that ends early at any length.
     """
 
     def step(before: np.ndarray) -> np.ndarray:
         return (moves[0, 1] + before * moves[1, 1]) / (moves[0, 0] + before * moves[1, 0])
 
-    messages = np.ones(len(odds))
-    messages[1:] = step(odds[:-1] * step(np.zeros(1)))
-    messages[is_first] = 1
     continues = np.append(~is_first, False)
-    stale = np.flatnonzero(continues)
+    messages, passed_on = step(np.zeros(len(odds))), odds[:-1] * continues[1:-1]
+    for _ in range(_STEPS_FOR_ALL):
+        earlier = messages.copy()
+        messages[1:] = step(passed_on * earlier[:-1])
+    has_changed = np.abs(messages - earlier) > _TOLERANCE * messages
+    stale = np.flatnonzero(has_changed & continues[1:]) + 1
     while len(stale):
         fresh = step(odds[stale - 1] * messages[stale - 1])
         has_changed = np.abs(fresh - messages[stale]) > _TOLERANCE * fresh
@@ -50,6 +55,13 @@ def forward_backward(
     return marginals, marginals * staying / (staying + moves[0, 1])
 
 
+def _batches(is_first: np.ndarray, *columns: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """``is_first`` and the other per-token columns, cut into batches of whole chains."""
+    starts = np.flatnonzero(is_first)
+    cuts = starts[np.diff(starts // _TOKENS_AT_ONCE, prepend=0) > 0]
+    return list(zip(*(np.split(column, cuts) for column in (is_first, *columns))))
+
+
 def _positions(known: np.ndarray, features: np.ndarray) -> np.ndarray:
     """Where each feature is among the ``known`` ones; past their end if it isn't."""
     positions = pc.index_in(features.ravel(), pa.array(known)).fill_null(len(known))
@@ -71,17 +83,12 @@ class ChainModel:
 
     def marginals(self, scores: np.ndarray, is_first: np.ndarray) -> np.ndarray:
         """Each token's chance of tag 1, given the scores of all tokens of its chain."""
-        return forward_backward(scores, is_first, self.transitions)[0]
-
-
-def _transition_counts(tags: np.ndarray, pairs: np.ndarray, is_first: np.ndarray) -> np.ndarray:
-    """How often 0 turns to 1, 1 turns to 0 and 1 stays, in fact or in expectation."""
-    staying = pairs.sum()
-    entering, leaving = tags.sum() - tags[is_first].sum(), tags[~np.roll(is_first, -1)].sum()
-    return np.array([entering - staying, leaving - staying, staying])
+        batches = _batches(is_first, scores)
+        return np.concatenate([forward_backward(s, f, self.transitions)[0] for f, s in batches])
 
 
 def fit_chain(
+    features: np.ndarray,
     lexicon: np.ndarray,
     tokens: np.ndarray,
     is_first: np.ndarray,
@@ -92,30 +99,33 @@ def fit_chain(
     """Maximise the likelihood of ``tags``, less a squared ``penalty``, by resilient propagation.
 
     ``tokens`` are positions in ``lexicon``, which has a row of features for each distinct token.
-    Only tokens that share a feature with a tagged one get weights, which keeps the model small.
+    Only the distinct ``features`` get a weight.
     """
-    is_related = np.isin(lexicon, lexicon[np.unique(tokens[tags])]).any(axis=1)
-    features = np.unique(lexicon[is_related])
-    columns = _positions(features, lexicon)
-
-    def statistics(marginals: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        per_token = np.bincount(tokens, marginals, len(lexicon))[is_related]
-        per_feature = np.bincount(
-            columns[is_related].ravel(), per_token.repeat(lexicon.shape[1]), len(features)
-        )
-        return np.r_[per_feature, marginals.sum(), _transition_counts(marginals, pairs, is_first)]
+    # Tokens with the same weighted features are one kind, and most have none.
+    kinds, kind_of = np.unique(_positions(features, lexicon), axis=0, return_inverse=True)
+    batches = _batches(is_first, kind_of[tokens], tags)
+
+    def statistics(kind: np.ndarray, marginals: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """How often tag 1 meets each feature, occurs, starts, ends and stays."""
+        per_kind = np.bincount(kind, marginals, len(kinds)).repeat(kinds.shape[1])
+        per_feature = np.bincount(kinds.ravel(), per_kind, len(features))[: len(features)]
+        runs = marginals.sum() - pairs.sum()
+        return np.r_[per_feature, marginals.sum(), runs, runs, pairs.sum()]
 
     def as_model(values: np.ndarray) -> ChainModel:
         return ChainModel(features, values[:-4], values[-4], np.r_[0, values[-3:]].reshape(2, 2))
 
-    observed = statistics(tags, tags & np.roll(tags, 1) & ~is_first)
+    observed = sum(statistics(kind, t, t & np.roll(t, 1) & ~first) for first, kind, t in batches)
     prior = np.zeros(len(observed))
     prior[-4] = np.log(tags.mean()) if tags.any() else -_MAX_LOG_ODDS
     values, strides, previous = prior, np.full(len(prior), 0.3), np.zeros(len(prior))
     for _ in range(steps if tags.any() else 0):
         model = as_model(values)
-        scores = model.bias + np.append(model.weights, 0)[columns].sum(axis=1)
-        expected = statistics(*forward_backward(scores[tokens], is_first, model.transitions))
+        scores = model.bias + np.append(model.weights, 0)[kinds].sum(axis=1)
+        expected = sum(
+            statistics(kind, *forward_backward(scores[kind], first, model.transitions))
+            for first, kind, _ in batches
+        )
         direction = np.sign(observed - expected - penalty * (values - prior))
         agreement = direction * previous
         strides = np.minimum(strides * np.choose(agreement.astype(int) + 1, [0.5, 1, 1.2]), 1)

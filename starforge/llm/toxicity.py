@@ -22,29 +22,29 @@ REJECTION_SCORE = 0.3
 _SPAN_MARGINAL = 0.5
 # Smaller marginals don't add up, or any text would be toxic once it is long enough.
 _NOTABLE_MARGINAL = 0.1
-_VERDICT = "struct<score: double, spans: array<struct<start: long, end: long>>>"
+_ASSESSMENT = "struct<score: double, spans: array<struct<start: long, end: long>>>"
 
 
-def expected_toxic_words(marginals: np.ndarray, text_of: np.ndarray, texts: int) -> np.ndarray:
-    """Per text, the sum of its words' notable marginals."""
-    return np.bincount(text_of, marginals * (marginals >= _NOTABLE_MARGINAL), texts)
+def evidence(marginals: np.ndarray, text_of: np.ndarray, texts: int) -> np.ndarray:
+    """A column per text: 1, and the logarithm of one more than its expected toxic words."""
+    expected = np.bincount(text_of, marginals * (marginals >= _NOTABLE_MARGINAL), texts)
+    return np.stack([np.ones(texts), np.log1p(expected)])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The tagger, and the line that turns log(1 + expected toxic words) into a text's log odds."""
+    """The tagger, and the weights that turn a text's ``evidence`` into its log odds."""
 
     chain: ChainModel
-    intercept: float
-    slope: float
+    calibration: np.ndarray
 
-    def judge(self, texts: list[str]) -> pa.StructArray:
+    def assess(self, texts: list[str]) -> pa.StructArray:
         """The ``score`` and ``spans`` of each text."""
         words = words_of(texts)
         is_first = words.is_first
         marginals = self.chain.marginals(self.chain.scores(words.features), is_first)
-        expected = expected_toxic_words(marginals, words.text, len(texts))
-        scores = (expected > 0) / (1 + np.exp(-self.intercept - self.slope * np.log1p(expected)))
+        found = evidence(marginals, words.text, len(texts))
+        scores = (found[1] > 0) / (1 + np.exp(-self.calibration @ found))
 
         is_toxic = marginals >= _SPAN_MARGINAL
         continues = is_toxic & np.roll(is_toxic, 1) & ~is_first
@@ -56,30 +56,30 @@ class ToxicityModel:
         return pa.StructArray.from_arrays([scores, spans], ["score", "spans"])
 
 
-def _verdict(docs: DataFrame, model: ToxicityModel) -> Column:
-    def judge(texts: pa.Array) -> pa.Array:
+def _assessment(docs: DataFrame, model: ToxicityModel) -> Column:
+    def assess(texts: pa.Array) -> pa.Array:
         parts = text_slices(texts, 1 << 18)
-        return pa.concat_arrays([model.judge(texts[part].to_pylist()) for part in parts])
+        return pa.concat_arrays([model.assess(texts[part].to_pylist()) for part in parts])
 
     ship_library(docs.sparkSession)
-    return F.arrow_udf(judge, _VERDICT)(whole_text())
+    return F.arrow_udf(assess, _ASSESSMENT)(whole_text())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, a ``score`` from 0 to 1, and the ``start`` and ``end`` of the toxic ``spans``.
 
-    The score is the chance that a text with this sum of marginals would be labelled toxic. A span
+    The score is the chance that a text with such marginals would be labelled toxic. A span
     is a run of words that are more likely toxic than not, in code points, its end exclusive.
 
     Only the text has a bearing on the result. Every row gives one row, even if it is repeated or
     has no id. A text without a suspect word, empty or null too, scores 0; a long one is read whole.
     """
-    judged = docs.select(F.col("doc_id").cast("long"), _verdict(docs, model).alias("verdict"))
-    return judged.select("doc_id", "verdict.*")
+    assessed = docs.select(F.col("doc_id").cast("long"), _assessment(docs, model).alias("assessment"))
+    return assessed.select("doc_id", "assessment.*")
 
 
 def drop_toxic(
     docs: DataFrame, model: ToxicityModel, threshold: float = REJECTION_SCORE
 ) -> DataFrame:
     """The rows, unchanged, whose score is below ``threshold``."""
-    return docs.where(_verdict(docs, model)["score"] < threshold)
+    return docs.where(_assessment(docs, model)["score"] < threshold)

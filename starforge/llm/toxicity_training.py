@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from starforge.llm.crf import fit_chain
 from starforge.llm.documents import with_text_hash
 from starforge.llm.tasks import text_slices
-from starforge.llm.toxicity import ToxicityModel, expected_toxic_words
-from starforge.llm.word_features import words_of
+from starforge.llm.toxicity import ToxicityModel, evidence
+from starforge.llm.word_features import STEM_LENGTHS, words_of
 from starforge.operators.joins import lookup
 
 # What a cue must show: how much it raises the odds that a text is toxic, the log-likelihood ratio
@@ -118,22 +118,35 @@ def _offending_words(tokens: _Tokens, is_toxic: np.ndarray) -> np.ndarray:
     return offends
 
 
-def _calibration(expected: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
-    """The intercept and slope of a logistic regression on log(1 + expected), by Newton's method."""
-    inputs, line = np.stack([np.ones(len(expected)), np.log1p(expected)]), np.zeros(2)
+def _calibration(inputs: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+    """The weights of a lightly penalised logistic regression, by Newton's method."""
+    weights = np.zeros(len(inputs))
     for _ in range(25):
-        chances = 1 / (1 + np.exp(-line @ inputs))
-        curvature = inputs * chances * (1 - chances) @ inputs.T + np.eye(2) / 4
-        line += np.linalg.solve(curvature, inputs @ (is_toxic - chances) - line / 4)
-    return line
+        chances = 1 / (1 + np.exp(-weights @ inputs))
+        curvature = inputs * chances * (1 - chances) @ inputs.T + np.eye(len(inputs)) / 4
+        weights += np.linalg.solve(curvature, inputs @ (is_toxic - chances) - weights / 4)
+    return weights
+
+
+def _useful_features(lexicon: np.ndarray, tagged: np.ndarray) -> np.ndarray:
+    """The features of the words that share one with a ``tagged`` word, which keeps a model small.
+
+    A stem's length counts only where it varies, so that the stem itself carries over to new words.
+    """
+    related = lexicon[np.isin(lexicon, lexicon[np.unique(tagged)]).any(axis=1)]
+    words, stems, with_length = np.split(related, [1, 1 + len(STEM_LENGTHS)], axis=1)
+    with_length, first = np.unique(with_length, return_index=True)
+    _, stem_of, lengths = np.unique(stems.ravel()[first], return_inverse=True, return_counts=True)
+    return np.unique(np.r_[words.ravel(), stems.ravel(), with_length[lengths[stem_of] > 1]])
 
 
 def _fit(tokens: _Tokens, tags: np.ndarray, is_toxic: np.ndarray) -> ToxicityModel:
     is_first = np.diff(tokens.text, prepend=-1) != 0
-    chain = fit_chain(tokens.lexicon, tokens.word, is_first, tags)
+    features = _useful_features(tokens.lexicon, tokens.word[tags])
+    chain = fit_chain(features, tokens.lexicon, tokens.word, is_first, tags)
     marginals = chain.marginals(chain.scores(tokens.lexicon)[tokens.word], is_first)
-    expected = expected_toxic_words(marginals, tokens.text, len(is_toxic))
-    return ToxicityModel(chain, *_calibration(expected, is_toxic))
+    found = evidence(marginals, tokens.text, len(is_toxic))
+    return ToxicityModel(chain, _calibration(found, is_toxic))
 
 
 def fit_on_documents(
@@ -159,7 +172,8 @@ def fit_on_spans(
     A span has a ``start`` and an ``end`` in code points, and makes every word it touches toxic.
     """
     spans = F.transform("spans", lambda span: F.array(span["start"], span["end"]))
-    sample = _sample(docs, labels.select("doc_id", spans.alias("label")), F.size("label") > 0, bound)
+    labels = labels.select("doc_id", spans.alias("label"))
+    sample = _sample(docs, labels, F.size("label") > 0, bound)
     tokens = _tokens(sample)
     tags = np.zeros(len(tokens.word), bool)
     for number, own in enumerate(sample["label"].to_pylist()):

@@ -32,8 +32,9 @@ class Words(NamedTuple):
 @cache
 def _folded_letters() -> np.ndarray:
     """For each code point its lower case, or 0 if it is neither letter nor digit."""
-    letters = np.flatnonzero(np.char.isalnum(np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1")))
-    folded = np.zeros(sys.maxunicode + 1, np.uint32)
+    characters = np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1")
+    letters = np.flatnonzero(np.char.isalnum(characters))
+    folded = np.zeros(len(characters), np.uint32)
     folded[letters] = [ord(chr(letter).lower()[0]) for letter in letters.tolist()]
     return folded
 

@@ -11,13 +11,13 @@ from starforge.operators.frames import literal_table
 # Names that the operators use for columns of their own.
 CLASHING = (
     "row document key cell lot pool item count score spans fingerprint text_hash line lines "
-    "probability root copy verdict words part"
+    "probability root copy assessment words part"
 ).split()
 
 
 def invented_words(seed, count):
-    draw = random.Random(seed)
-    return ["".join(draw.choices("bcdfgklmnprstaeiouéß", k=draw.randint(2, 9))) for _ in range(count)]
+    draw, letters = random.Random(seed), "bcdfgklmnprstaeiouéß"
+    return ["".join(draw.choices(letters, k=draw.randint(2, 9))) for _ in range(count)]
 
 
 WORDS = invented_words(0, 2000)

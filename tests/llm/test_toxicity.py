@@ -42,7 +42,8 @@ def test_marginals_equal_summing_over_all_taggings(seed):
     singles, pairs = [], []
     for scores in chains:
         taggings = np.array(list(product([0, 1], repeat=len(scores))))
-        weights = np.exp([t @ scores + sum(moves[pair] for pair in pairwise(t)) for t in taggings])
+        moved = [sum(moves[pair] for pair in pairwise([0, *tags, 0])) for tags in taggings]
+        weights = np.exp(taggings @ scores + moved)
         singles += [*(weights @ taggings / weights.sum())]
         pairs += [0, *(weights @ (taggings[:, 1:] * taggings[:, :-1]) / weights.sum())]
     is_first = np.concatenate([np.arange(len(scores)) == 0 for scores in chains])
@@ -84,4 +85,5 @@ def test_labelled_spans_teach_that_a_word_is_toxic_only_in_company(spark):
 @pytest.mark.parametrize("labels", [[], [(4, 1)], [(4, 0), (5, 0)], [(1, 1), (3, 0)]])
 def test_without_both_kinds_of_text_nothing_is_toxic(spark, labels):
     docs = documents(spark, ODD_ROWS)
-    assert drop_toxic(docs, fit_on_documents(docs, labels_of(spark, labels))).count() == len(ODD_ROWS)
+    model = fit_on_documents(docs, labels_of(spark, labels))
+    assert drop_toxic(docs, model).count() == len(ODD_ROWS)
