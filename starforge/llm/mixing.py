@@ -77,7 +77,7 @@ def _position(value: Column, weights: Mapping[str | None, float]) -> Column:
 
 @dataclass(frozen=True)
 class Mixture:
-    """The calibrated ``probability`` of each ``cell``, and the share by which a margin is missed."""
+    """The calibrated ``probability`` of each ``cell``, and the ``gap`` that raking left."""
 
     cell: Column
     chances: DataFrame
@@ -156,7 +156,7 @@ class Census:
         ]
         probabilities, gap = rake(cells, usable, quotas)
         if gap > 0.001:
-            _LOG.warning("the targets cannot all hold; one is missed by %.1f%% of tokens", 100 * gap)
+            _LOG.warning("the targets cannot all hold; one is %.1f%% of tokens off", 100 * gap)
 
         rows = zip(cells.T.tolist(), probabilities.tolist())
         spark = self._cells.sparkSession

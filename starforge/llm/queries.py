@@ -42,7 +42,7 @@ def token_store_contents(
     docs = read_table(spark, data_dir, "documents")
     vocabulary = Vocabulary.from_file(recipe.STORE_TOKENIZER, recipe.END_ID, tokenizer_dir)
     store = write_token_store(docs, root or scratch_folder(spark, "tokens"), vocabulary)
-    return store.fetch(docs).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return store.fetch(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def _spans_of(*kinds: str) -> Column:
@@ -91,7 +91,8 @@ def source_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint each source's paragraphs, to tell whether two copies of it hold the same text."""
     docs = _documents(spark, data_dir)
     prints = docs.select("source", multiset_hash.fingerprint(F.col("text")).alias("fingerprint"))
-    return multiset_hash.combined_fingerprints(prints, F.col("source"), F.col("fingerprint")).select(
+    sums = multiset_hash.combined_fingerprints(prints, F.col("source"), F.col("fingerprint"))
+    return sums.select(
         F.col("key").alias("source"),
         multiset_hash.as_hex(F.col("fingerprint")).alias("fingerprint"),
     )

@@ -22,6 +22,8 @@ from starforge.operators.joins import lookup
 
 Splitter = Callable[[pa.Array], pa.ListArray]
 
+_MAX_BROADCAST_BYTES = 64
+
 
 class CountModel(Protocol):
     """``counts`` has the ``count`` of each training ``item``. ``split`` gives no empty list."""
@@ -46,7 +48,8 @@ def count_items(docs: DataFrame, split: Splitter, item_type: str) -> DataFrame:
 
 
 def _frequent_items(counts: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` items: those of the highest magnitudes of count that fit."""
+    """At most ``limit`` short items: those of the highest magnitudes of count that fit."""
+    counts = counts.where(F.octet_length(F.col("item").cast("string")) <= _MAX_BROADCAST_BYTES)
     magnitude = F.floor(2 * F.log2("count"))
     for too_low, items in sorted(counts.groupBy(magnitude).count().collect(), reverse=True):
         limit -= items

@@ -66,7 +66,11 @@ def _create(root: str, name: str) -> Iterator[pa.NativeFile]:
     draft = f"{path}/_draft-{uuid.uuid4().hex}"
     with system.open_output_stream(draft) as file:
         yield file
-    system.move(draft, f"{path}/{name}")
+    if system.get_file_info(f"{path}/{name}").is_file:
+        # An earlier attempt at this task got as far, and not every file system renames over a file.
+        system.delete_file(draft)
+    else:
+        system.move(draft, f"{path}/{name}")
 
 
 def _with_index_part(rows: DataFrame, parts: int) -> DataFrame:

@@ -113,7 +113,7 @@ def test_all_close_fingerprints_are_found(spark, distance):
         for flips in range(35)
     }
     table = literal_table(spark, [[signed(bits)] for bits in prints], "fingerprint long")
-    pairs = (pair for pair in combinations(prints, 2) if (pair[0] ^ pair[1]).bit_count() <= distance)
+    pairs = ((a, b) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= distance)
     found = set(map(tuple, close_fingerprints(table, distance).collect()))
     assert found == {tuple(sorted(map(signed, pair))) for pair in pairs}
 

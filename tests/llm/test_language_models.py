@@ -87,8 +87,8 @@ def test_the_chances_after_any_context_add_up_to_one(spark):
 
 
 def test_unseen_prose_scores_above_the_same_letters_reversed(spark):
-    text = prose(777, 200)
-    docs, model = documents(spark, enumerate([text, text[::-1]])), PpmModel(documents(spark, TRAINING))
+    text, model = prose(777, 200), PpmModel(documents(spark, TRAINING))
+    docs = documents(spark, enumerate([text, text[::-1]]))
     scores = dict(score_documents(docs, [model]).collect())
     assert scores[0] > 0.8 * scores[1]
     assert score_documents(documents(spark, []), [model]).isEmpty()

@@ -56,7 +56,8 @@ def test_the_sample_has_all_target_shares_at_once(corpus, census):
         assert expected == pytest.approx(quotas, rel=1e-4)
         assert tokens_by(sample, dimension) == pytest.approx(quotas, rel=0.05)
     assert "Exchange hashpartitioning" not in final_plan(sample)
-    assert bag(sample) == bag(mixture.sample(corpus.repartition(5))) != bag(mixture.sample(corpus, 1))
+    assert bag(sample) == bag(mixture.sample(corpus.repartition(5)))
+    assert bag(sample) != bag(mixture.sample(corpus, seed=1))
 
 
 def test_a_short_source_is_kept_whole_and_an_unnamed_one_left_out(corpus, census):

@@ -10,7 +10,7 @@ from tests.llm.corpora import ODD_ROWS, documents, prose
 
 
 def plain_fingerprint(text):
-    paragraphs = Counter(line.strip() for line in (text or "").encode().split(b"\n") if line.strip())
+    paragraphs = Counter(filter(None, map(bytes.strip, (text or "").encode().split(b"\n"))))
     vectors = [(unpack("<128h", shake_128(p).digest(256)), n) for p, n in paragraphs.items()]
     return "".join(f"{sum(v[lane] * n for v, n in vectors) % 2**32:08x}" for lane in range(128))
 

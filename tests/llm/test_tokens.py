@@ -19,7 +19,7 @@ from tests.llm.corpora import ODD_ROWS, documents, plain_ids, prose, vocabulary
 from tests.support import bag
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
-FRAGMENTS = [*"  aB1.'sΣé́\n\t\x1c\x85  　😀", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"  aB1.,'sΣé́\n\t\x1c\x85  　😀", "'ll", "<|endoftext|>"]
 ROWS = [*ODD_ROWS, *((100 + n, prose(n, n * n % 97)) for n in range(300))]
 
 
@@ -57,7 +57,8 @@ def test_each_piece_goes_to_the_cheapest_sequence_with_room(lengths):
         assert left[piece.document] == max(left) == lengths[piece.document] - piece.start
         with_room = [s for s in sequences if fill[s] + max(left) <= 16]
         if with_room:
-            assert (piece.sequence, piece.length) == (min(with_room, key=spent.__getitem__), max(left))
+            assert piece.sequence == min(with_room, key=spent.__getitem__)
+            assert piece.length == max(left)
         assert piece.offset == fill[piece.sequence] <= 16 - piece.length
         fill[piece.sequence] += piece.length
         spent[piece.sequence] += cost(piece.length)
