@@ -1,40 +1,17 @@
-"""Listing landed files, and picking them by zone and name."""
+"""Picking landed files by zone and name."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.text import file_name, wholly_matches
 from starforge.plans.lake import ZONES
 from starforge.plans.ledger import EXTRACT
-from starforge.sources.files import Folder
 
 CSV_ZONES = ZONES[EXTRACT]
 
 # The names of CSV files that hold a dimension or a fact table.
 STAR_FILE_NAME = r"(dim|fact)_[A-Za-z0-9_]+[.]csv"
 
-_BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
-
-
-def read_objects(
-    spark: SparkSession, root: str, streaming: bool = False, **options: str | int
-) -> DataFrame:
-    """The files under ``root`` as a landed-file table or stream, with paths relative to it.
-
-    Spark's listing passes over zero-byte files and names that start with ``_`` or ``.``. Where
-    those matter, feed the jobs from the object store's own inventory instead.
-    """
-    reader = (spark.readStream if streaming else spark.read).format("binaryFile")
-    files = reader.schema(_BINARY_FILE_COLUMNS).load(root, recursiveFileLookup=True, **options)
-    prefix = Folder(spark, root).qualified_path() + "/"
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return files.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.substr("path", F.lit(len(prefix) + 1)).alias("path"),
-        F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch).alias("landed_at"),
-        "content",
-    )
-
 
 def in_zone(zone: str, suffix: str = "") -> Column:
     """Whether a file's path lies in ``zone`` and ends with ``suffix``. Case matters."""

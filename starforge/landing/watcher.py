@@ -1,8 +1,7 @@
 """Watching a real landing folder: archiving deliveries and reading text files, each exactly once.
 
-Spark's file source passes over empty files, names that start with ``_`` and paths it has seen
-before, all of which are deliveries here. So tasks list, move and read the files themselves, through
-Arrow's file systems. A path's new version is told from the last by its time and size.
+Spark's file source ignores a path that it has seen before, but deliveries reuse their names. So
+tasks list, move and read the files themselves, and tell a path's versions apart by time and size.
 
 A poll first publishes the files it means to take, then handles them in a way that may be repeated,
 and then publishes their outcomes. After a stop, the next poll finishes the published plan first.
@@ -11,19 +10,19 @@ Writers should let a file appear whole, by renaming it into place.
 
 import hashlib
 from collections.abc import Iterator
-from itertools import chain
 from posixpath import dirname
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.text import utf8_or_null
+from starforge.landing.folders import list_files, stamp_of
 from starforge.landing.objects import routed
 from starforge.landing.text_objects import TEXT_SUFFIX
-from starforge.operators.frames import before_expanding, literal_table, union_all
-from starforge.session import cut_lineage, ship_library, shuffle_tasks
+from starforge.operators.frames import before_expanding
+from starforge.session import cut_lineage, ship_library
 from starforge.sources.files import Folder
 from starforge.sources.store import TableStore
 
@@ -32,48 +31,10 @@ OUTCOMES = "deliveries"
 REPLACED = "replaced"
 
 _PLAN = "planned_deliveries"
-_ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "stamp": pa.string()})
-_ENTRY_COLUMNS = "path string, is_folder boolean, stamp string"
 _FINDINGS = pa.schema({"sha256": pa.string(), "content": pa.binary(), "problem": pa.string()})
 _FILES_AT_ONCE = 64
 
 
-def _stamp(file: FileInfo) -> str:
-    return f"{file.mtime_ns}-{file.size}"
-
-
-def _entries(root: str, folders: DataFrame, recursive: bool) -> DataFrame:
-    """What lies in each of ``folders``, with paths relative to ``root``."""
-
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, top = FileSystem.from_uri(root)
-        for folder in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-            inside = FileSelector(f"{top}/{folder}".rstrip("/"), True, recursive)
-            found = system.get_file_info(inside)
-            paths = [entry.path.removeprefix(f"{top}/") for entry in found]
-            are_folders = [entry.type == FileType.Directory for entry in found]
-            yield pa.record_batch([paths, are_folders, list(map(_stamp, found))], _ENTRY)
-
-    return before_expanding(folders).mapInArrow(list_folders, _ENTRY_COLUMNS)
-
-
-def list_files(folder: Folder) -> DataFrame:
-    """The relative ``path`` of every file under ``folder``, and a ``stamp`` of its time and size.
-
-    The tree is opened level by level until every task has folders of its own to descend into.
-    """
-    spark, root = folder.spark, folder.uri()
-    ship_library(spark)
-    levels, folders, count = [], literal_table(spark, [[""]], "path string"), 1
-    while 0 < count < shuffle_tasks(spark):
-        levels.append(cut_lineage(_entries(root, folders, recursive=False)))
-        folders = levels[-1].where("is_folder").select("path")
-        count = folders.count()
-    if count:
-        levels.append(_entries(root, folders, recursive=True))
-    return union_all(levels).where("NOT is_folder").drop("is_folder")
-
-
 def _move(system: FileSystem, source: str, target: str) -> None:
     system.create_dir(dirname(target))
     system.move(source, target)
@@ -83,10 +44,10 @@ def _take(system: FileSystem, top: str, path: str, final_path: str, stamp: str)
     """Move a file unless that is done already, and read what is at its final place."""
     source, target = f"{top}/{path}", f"{top}/{final_path}"
     try:
-        if source != target and _stamp(system.get_file_info(source)) == stamp:
+        if source != target and stamp_of(system.get_file_info(source)) == stamp:
             earlier = system.get_file_info(target)
             if earlier.is_file:
-                _move(system, target, f"{top}/{REPLACED}/{final_path}.{_stamp(earlier)}")
+                _move(system, target, f"{top}/{REPLACED}/{final_path}.{stamp_of(earlier)}")
             _move(system, source, target)
         with system.open_input_stream(target, compression=None) as file:
             if source != target:
@@ -107,6 +68,7 @@ def _outcomes(root: str, plan: DataFrame) -> DataFrame:
                     file |= _take(system, top, file["path"], file["final_path"], file["stamp"])
                 yield pa.RecordBatch.from_pylist(files, pa.unify_schemas([batch.schema, _FINDINGS]))
 
+    ship_library(plan.sparkSession)
     columns = f"{plan.schema.toDDL()}, sha256 string, content binary, problem string"
     taken = before_expanding(plan, "path").mapInArrow(take_files, columns)
     status = (

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.measures import total
-from starforge.operators.frames import literal_table
 from starforge.operators.joins import lookup
 from starforge.sources.journal import Journal, utc_now
 

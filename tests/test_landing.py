@@ -13,7 +13,7 @@ import pytest
 
 from starforge.landing import queries
 from starforge.landing.conversion import convert_star_files
-from starforge.landing.objects import read_objects
+from starforge.landing.folders import read_objects
 from starforge.landing.text_objects import decoded
 from starforge.schemas import ADDRESS, SALES_ORDER, SOURCE_TABLES, InputError
 from starforge.sources.store import TableStore

@@ -58,7 +58,7 @@ def test_lines_that_differ_only_in_a_short_code_are_not_all_compared(spark, monk
     lines = [(1, f"{code} The Very Long Industrial Estate Access Road, North") for code in codes]
 
     def counting(signed, block, join):
-        with_others = (F.count_if("is_own") * (F.count("*") - 1)).alias("n")
+        with_others = (F.count_if("is_own") * (F.count_distinct("text") - 1)).alias("n")
         per_signature = signed.groupBy("signature").agg(with_others)
         compared.append(per_signature.agg(F.sum("n")).first()[0] or 0)
         return verify(signed, block, join)

@@ -6,6 +6,7 @@ from hashlib import sha256
 import pytest
 
 from starforge import cli
+from starforge.landing.folders import read_objects
 from starforge.landing.watcher import OUTCOMES, REPLACED, LandingWatcher
 from starforge.sources.files import Folder
 from starforge.sources.store import Draft
@@ -37,6 +38,13 @@ def statuses(watcher):
     return sorted(map(tuple, watcher.outcomes().select("path", "version", "status").collect()))
 
 
+def test_reading_a_folder_passes_over_no_file(spark, folder):
+    files = {"empty.csv": b"", "_x.csv": b"1", **{f".{n}/a/b.gz": b"%d" % n for n in range(5)}}
+    land(folder, files)
+    objects = read_objects(spark, str(folder)).where("year(landed_at) > 2020")
+    assert dict(objects.select("path", "content").collect()) == files
+
+
 def test_reused_empty_and_hidden_names_are_each_taken_once(folder, store, watcher):
     deliveries = {"csv_key/staff.csv": b"1", "csv_key/a b/_x.csv": b"", "parquet_key/.parquet": b""}
     staying = {"input_csv_key/a.CSV": b"?", "_draft.txt": "é".encode(), "a/b/c/badtxt": b"\xff"}
