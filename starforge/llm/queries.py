@@ -67,7 +67,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite all documents without the lines that repeat, or nearly repeat, an earlier line."""
-    docs = drop_repeated_lines(_documents(spark, data_dir))
+    docs = drop_repeated_lines(read_table(spark, data_dir, "documents"))
     return docs.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -74,8 +74,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Only the text has a bearing on the result. Every row gives one row, even if it is repeated or
     has no id. A text without a suspect word, empty or null too, scores 0; a long one is read whole.
     """
-    assessed = docs.select(F.col("doc_id").cast("long"), _assessment(docs, model).alias("assessment"))
-    return assessed.select("doc_id", "assessment.*")
+    assessment = _assessment(docs, model).alias("assessment")
+    return docs.select(F.col("doc_id").cast("long"), assessment).select("doc_id", "assessment.*")
 
 
 def drop_toxic(
