@@ -19,6 +19,8 @@ from starforge.llm.simhash import BITS, bit_distance, simhash
 from starforge.operators.components import component_roots
 from starforge.operators.joins import having_key_in, lookup
 
+_PLACE = ("doc_id", "text_hash", "line_no")
+
 # None of these changes the result, only how the work is shared out.
 _LINES_PER_KEY = 64
 _PIVOTS_PER_BUCKET = 8
@@ -26,12 +28,12 @@ _LINES_PER_TILE = 64
 
 
 def _words(line: str) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
 def _place() -> Column:
     """Where a line stands. Places sort in the order in which occurrences count as first."""
-    return F.struct("doc_id", "text_hash", "line_no")
+    return F.struct(*_PLACE)
 
 
 def _raw_lines(docs: DataFrame) -> DataFrame:
@@ -40,12 +42,11 @@ def _raw_lines(docs: DataFrame) -> DataFrame:
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """Each line that has words: its place's fields, and two hashes that identify its normal form."""
-    keys = ["doc_id", "text_hash", "line_no", "line_hash"]
+    """Each line that has words: its place, and two hashes that identify its normal form."""
     lines = _raw_lines(docs).withColumn("words", _words("line"))
-    lines = lines.withColumn("line_hash", F.xxhash64("words"))
-    words = lines.select(*keys, F.explode(F.array_distinct("words")).alias("word"))
-    return simhash(words.withColumn("feature", F.xxhash64("word")), keys, "feature")
+    words = F.col("words")
+    lines = lines.withColumns({"line_hash": F.xxhash64(words), "words": F.array_distinct(words)})
+    return simhash(lines, [*_PLACE, "line_hash"], F.size(words), lambda at: F.xxhash64(words[at]))
 
 
 def block_masks(max_distance: int, lines: int) -> list[int]:

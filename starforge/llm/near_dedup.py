@@ -32,11 +32,12 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         "doc_id", "text_hash", ascii_words(F.col("text")).alias("words")
     )
     count = F.greatest(F.size("words") - shingle_words + 1, F.lit(1))
-    names = [f"word{at}" for at in range(shingle_words)]
-    shifted = [F.slice("words", at, count).alias(name) for at, name in enumerate(names, 1)]
-    shingles = words.select("doc_id", "text_hash", F.inline_outer(F.arrays_zip(*shifted)))
-    feature = F.when(F.col(names[0]).isNull(), 0).otherwise(F.xxhash64(F.concat_ws(" ", *names)))
-    return simhash(shingles.withColumn("feature", feature), ["doc_id", "text_hash"], "feature")
+
+    def shingle_hash(start: Column) -> Column:
+        shingle = F.concat_ws(" ", *[F.get("words", start + at) for at in range(shingle_words)])
+        return F.when(F.size("words") > 0, F.xxhash64(shingle)).otherwise(0)
+
+    return simhash(words, ["doc_id", "text_hash"], count, shingle_hash)
 
 
 def _segment(number: int) -> Column:

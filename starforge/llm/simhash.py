@@ -1,33 +1,50 @@
-"""SimHash fingerprints as a plain aggregation, which stays in generated code."""
+"""SimHash fingerprints as a plain aggregation, which stays in generated code.
 
-from collections.abc import Sequence
+Counting 64 bits one by one would take 64 sums per feature. Instead, seven features at a time are
+tallied in the sixteen 4-bit fields of four numbers, and each sum carries two bits, in its halves.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 64
 
-# Two bits are counted in one sum, in its lower and upper half.
+_AT_ONCE = 7
+_EVERY_FOURTH_BIT = 0x1111111111111111
 _HALF = BITS // 2
 _BOTH_HALVES = 1 | 1 << _HALF
-_LOWER_HALF = (1 << _HALF) - 1
 
 
-def simhash(features: DataFrame, keys: Sequence[str], feature_hash: str) -> DataFrame:
-    """Per value of ``keys``, a ``fingerprint`` of the bits set in over half its 64-bit hashes."""
+def simhash(
+    rows: DataFrame, keys: Sequence[str], count: Column, feature: Callable[[Column], Column]
+) -> DataFrame:
+    """Per value of ``keys``, a ``fingerprint`` of the bits set in over half its features' hashes.
+
+    A row has ``count`` features, and gives no result if that is 0. ``feature`` makes the 64-bit
+    hash of the one at a position, from 0.
+    """
+    starts = F.when(count > 0, F.sequence(F.lit(0), count - 1, F.lit(_AT_ONCE)))
+    start = F.col("start")
+    hashes = {f"h{n}": F.when(start + n < count, feature(start + n)) for n in range(_AT_ONCE)}
+    chunks = rows.withColumn("start", F.explode(starts)).select(
+        *keys,
+        (F.least(count - start, F.lit(_AT_ONCE)) * _BOTH_HALVES).alias("voters"),
+        *[value.otherwise(0).alias(name) for name, value in hashes.items()],
+    )
     tallies = [
-        F.expr(f"sum(shiftright({feature_hash}, {bit}) & {_BOTH_HALVES}L)").alias(f"tally{bit}")
-        for bit in range(_HALF)
-    ]
-    votes = [f"tally{bit} & {_LOWER_HALF}L" for bit in range(_HALF)]
-    votes += [f"shiftright(tally{bit}, {_HALF})" for bit in range(_HALF)]
-    # The sign of the difference says whether the bit has a majority.
-    bits = [
-        f"shiftleft(shiftrightunsigned(features - 2 * ({vote}), 63), {bit})"
-        for bit, vote in enumerate(votes)
+        " + ".join(f"(shiftright({h}, {bit}) & {_EVERY_FOURTH_BIT}L)" for h in hashes) + f" t{bit}"
+        for bit in range(4)
     ]
-    counted = features.groupBy(*keys).agg(F.count("*").alias("features"), *tallies)
-    return counted.select(*keys, F.expr(" | ".join(bits)).alias("fingerprint"))
+    # The votes against a bit less those for it, which end up negative just for a majority.
+    ayes = (f"shiftright(t{b % 4}, {b - b % 4}) & {15 * _BOTH_HALVES}L" for b in range(_HALF))
+    leads = [F.expr(f"nvl(sum(voters - shiftleft({a}, 1)), 0) lead{b}") for b, a in enumerate(ayes)]
+    sign = f"{1 << _HALF - 1}L"
+    signs = (f"lead{b} & {sign} | (lead{b} + {sign}) & shiftleft(1L, 63)" for b in range(_HALF))
+    bits = " | ".join(f"shiftrightunsigned({s}, {_HALF - 1 - b})" for b, s in enumerate(signs))
+    counted = chunks.selectExpr(*keys, "voters", *tallies).groupBy(*keys).agg(*leads)
+    return counted.selectExpr(*keys, f"{bits} AS fingerprint")
 
 
 def bit_distance(one: Column, other: Column) -> Column:
