@@ -21,10 +21,12 @@ from starforge.operators.joins import having_key_in, lookup
 
 _PLACE = ("doc_id", "text_hash", "line_no")
 
-# None of these changes the result, only how the work is shared out.
+# None of these changes the result, only the work that it takes.
 _LINES_PER_KEY = 64
 _PIVOTS_PER_BUCKET = 8
 _LINES_PER_TILE = 64
+_PIECE_LENGTH = 12
+_MAX_PIECES = 2000
 
 
 def _words(line: str) -> Column:
@@ -64,6 +66,29 @@ def block_masks(max_distance: int, lines: int) -> list[int]:
     return [mask - (mask >> BITS - 1 << BITS) for mask in masks]
 
 
+def _edits_at_most(one: Column, other: Column) -> Column:
+    """Find the pieces of ``one`` in ``other``, in order, and count all between them as edits."""
+
+    def state(at: Column, unmatched: Column, edits: Column) -> Column:
+        return F.struct(at.alias("at"), unmatched.alias("unmatched"), edits.alias("edits"))
+
+    def edits_up_to(so_far: Column, position: Column) -> Column:
+        return so_far["edits"] + F.greatest(so_far["unmatched"], position - so_far["at"])
+
+    def find(so_far: Column, piece: Column) -> Column:
+        def advance(found: Column) -> Column:
+            missed = state(so_far["at"], so_far["unmatched"] + F.length(piece), so_far["edits"])
+            matched = state(found + F.length(piece), F.lit(0), edits_up_to(so_far, found))
+            return F.when(found > 0, matched).otherwise(missed)
+
+        return F.transform(F.array(F.position(piece, other, so_far["at"])), advance)[0]
+
+    width = F.greatest(F.lit(_PIECE_LENGTH), F.ceil(F.length(one) / _MAX_PIECES))
+    pieces = F.regexp_extract_all(one, F.concat(F.lit(".{1,"), width, F.lit("}")), 0)
+    start = state(F.lit(1), F.lit(0), F.lit(0))
+    return F.aggregate(pieces, start, find, lambda end: edits_up_to(end, F.length(other) + 1))
+
+
 @dataclass(frozen=True)
 class _Linker:
     """Finds the connected groups among distinct lines."""
@@ -142,9 +167,11 @@ class _Linker:
         return pairs.select(F.col("a.node").alias("one"), F.col("b.node").alias("other"))
 
     def _are_alike(self, one: Column, other: Column) -> Column:
+        """The exact distance takes quadratic time, so it only decides where the bound cannot."""
         longer = F.greatest(F.length(one), F.length(other))
         allowed = F.floor(longer * (1 - self.min_similarity) + 1e-9).cast("int")
-        return F.call_function("levenshtein", one, other, allowed) >= 0
+        exact = F.call_function("levenshtein", one, other, allowed)
+        return (_edits_at_most(one, other) <= allowed) | (exact >= 0)
 
 
 def repeated_lines(
