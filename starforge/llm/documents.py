@@ -25,19 +25,18 @@ def with_text_hash(docs: DataFrame) -> DataFrame:
     return ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text"))
 
 
+def document_key(text_hash: Column | str = "text_hash") -> Column:
+    """``doc_id`` and the hash of the text as one value that is never null, to join on."""
+    return F.concat_ws(":", F.col("doc_id").cast("long"), text_hash).alias("document")
+
+
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """One row per ``document``, a struct of ``doc_id`` and ``text_hash``, with its whole ``row``.
+    """One row per ``document``, which is its ``document_key``, with its whole ``row``.
 
     Of rows equal in id and text, the one whose other values come first as JSON stays. Inside
     ``row``, the caller's columns cannot clash with any that an operator adds.
     """
-    keyed = docs.select(
-        F.struct(
-            F.col("doc_id").cast("long").alias("doc_id"),
-            F.xxhash64(whole_text()).alias("text_hash"),
-        ).alias("document"),
-        F.struct("*").alias("row"),
-    )
+    keyed = docs.select(document_key(F.xxhash64(whole_text())), F.struct("*").alias("row"))
     other_values = F.to_json(F.col("row").withField("text", F.col("row.text").isNull()))
     copy = F.row_number().over(Window.partitionBy("document").orderBy(other_values))
     return keyed.withColumn("copy", copy).where(F.col("copy") == 1).drop("copy")

@@ -14,7 +14,13 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.documents import broadcast_if_few, distinct_documents, stored, with_text_hash
+from starforge.llm.documents import (
+    broadcast_if_few,
+    distinct_documents,
+    document_key,
+    stored,
+    with_text_hash,
+)
 from starforge.llm.simhash import BITS, bit_distance, simhash
 from starforge.operators.components import component_roots
 from starforge.operators.joins import having_key_in, lookup
@@ -38,6 +44,13 @@ def _place() -> Column:
     return F.struct(*_PLACE)
 
 
+def _is_at_place() -> list[Column]:
+    """Join keys field by field, which sort and compare far faster than a struct."""
+    place = F.col("place")
+    same_line = [F.col(name) == place[name] for name in ("text_hash", "line_no")]
+    return [*same_line, F.col("doc_id").eqNullSafe(place["doc_id"])]
+
+
 def _raw_lines(docs: DataFrame) -> DataFrame:
     lines = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     return with_text_hash(docs).select("doc_id", "text_hash", lines)
@@ -189,11 +202,11 @@ def repeated_lines(
 
     linker = _Linker(max_distance, min_similarity, block_masks(max_distance, distinct.count()))
     suspects = broadcast_if_few(stored(linker.suspects(distinct), "suspect-lines"))
-    with_text = _raw_lines(docs).join(suspects, _place() == F.col("place"))
+    with_text = _raw_lines(docs).join(suspects, _is_at_place())
     normal_form = F.array_join(_words("line"), " ").alias("line")
     lines = stored(with_text.select("place", "fingerprint", normal_form).distinct(), "line-texts")
 
-    copies = occurrences.join(distinct.select("place"), _place() == F.col("place"), "left_anti")
+    copies = occurrences.join(distinct.select("place"), _is_at_place(), "left_anti")
     variants = linker.roots(lines).select("node.*")
     return copies.select(*variants.columns).union(variants)
 
@@ -209,8 +222,8 @@ def drop_repeated_lines(
     """
     repeats = (
         repeated_lines(docs, max_distance, min_similarity)
-        .groupBy(F.struct("doc_id", "text_hash").alias("document"))
-        .agg(F.collect_list("line_no").alias("repeated"))
+        .groupBy(document_key())
+        .agg(F.collect_set("line_no").alias("repeated"))
     )
     marked = distinct_documents(docs).join(repeats, "document", "left")
     marked = marked.withColumn("lines", F.split("row.text", "\n"))

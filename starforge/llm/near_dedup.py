@@ -11,7 +11,13 @@ Only distinct fingerprints are joined, so a group of copies takes part as one ro
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.documents import ascii_words, distinct_documents, stored, with_text_hash
+from starforge.llm.documents import (
+    ascii_words,
+    distinct_documents,
+    document_key,
+    stored,
+    with_text_hash,
+)
 from starforge.llm.golay import WORD_BITS, with_codeword_indices
 from starforge.llm.simhash import bit_distance, simhash
 from starforge.operators.components import component_roots
@@ -102,5 +108,5 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, with all its columns, for each group that ``near_duplicate_groups`` finds."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    firsts = groups.where("is_first").select(F.struct("doc_id", "text_hash").alias("document"))
+    firsts = groups.where("is_first").select(document_key())
     return distinct_documents(docs).join(firsts, "document", "left_semi").select("row.*")
