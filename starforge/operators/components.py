@@ -8,26 +8,29 @@ chain of n nodes collapses in a number of passes that grows with log n.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.joins import lookup
-from starforge.session import cut_lineage
+from starforge.operators.joins import lookup, with_known_size
 
+# Neither step adds links, so up to this many, each node's lowest parent can go to every task.
+_BROADCAST_LINKS = 500_000
 
-def _lowest_parents(links: DataFrame, key: str) -> DataFrame:
-    return links.groupBy(F.col("node").alias(key)).agg(F.min("parent").alias("lowest"))
 
+def _lowest_parents(links: DataFrame, key: str, are_few: bool) -> DataFrame:
+    lowest = links.groupBy(F.col("node").alias(key)).agg(F.min("parent").alias("lowest"))
+    return F.broadcast(lowest) if are_few else lowest
 
-def _large_star(links: DataFrame) -> DataFrame:
+
+def _large_star(links: DataFrame, are_few: bool) -> DataFrame:
     """Hand each node's children to its lowest parent, if it has one."""
-    return lookup(links, _lowest_parents(links, "parent"), "parent").select(
+    return lookup(links, _lowest_parents(links, "parent", are_few), "parent").select(
         "node", F.coalesce("lowest", "parent").alias("parent")
     )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, are_few: bool) -> DataFrame:
     """Link each node, and all its other parents, to its lowest parent."""
     child = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
     return (
-        lookup(links, _lowest_parents(links, "node"), "node", "inner")
+        lookup(links, _lowest_parents(links, "node", are_few), "node", "inner")
         .select(child.alias("node"), F.col("lowest").alias("parent"))
         .distinct()
     )
@@ -46,11 +49,12 @@ def component_roots(edges: DataFrame) -> DataFrame:
     The roots themselves get no row.
     """
     one, other = edges.columns
-    links = cut_lineage(
+    links = with_known_size(
         edges.where(F.col(one) != F.col(other))
         .select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
         .distinct()
     )
     while not _is_settled(links):
-        links = cut_lineage(_small_star(_large_star(links)))
+        are_few = links.count() <= _BROADCAST_LINKS
+        links = with_known_size(_small_star(_large_star(links, are_few), are_few))
     return links.withColumnRenamed("parent", "root")

@@ -10,7 +10,7 @@ from starforge.operators.asof import with_next_event
 from starforge.operators.components import component_roots
 from starforge.operators.edit_distance import close_pairs
 from starforge.operators.frames import literal_table, sorted_by_key
-from starforge.operators.joins import having_key_in, lacking_key_in, lookup
+from starforge.operators.joins import having_key_in, lacking_key_in, lookup, tiled_join
 from starforge.operators.ordered import with_previous, with_running_totals
 from starforge.operators.quantiles import banded_median, histogram, percentile
 from tests.support import NEW_YEAR, bag, edit_distance, final_plan
@@ -96,7 +96,9 @@ def test_next_event_is_found_across_empty_days(spark):
     }
 
 
-def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
+@pytest.mark.parametrize("broadcast_links", [0, 10_000])
+def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, monkeypatch, broadcast_links):
+    monkeypatch.setattr("starforge.operators.components._BROADCAST_LINKS", broadcast_links)
     chain = random.Random(3).sample(range(200), 200)
     edges = list(zip(chain, chain[1:]))
     edges += [(2**62, leaf) for leaf in range(1000, 1300)]
@@ -126,6 +128,14 @@ def test_close_pairs_are_the_same_however_crowded(spark, crowd):
     assert bag(close_pairs(rows, ["area"], crowd)) == expected
 
 
+def test_the_pairs_of_one_key_are_spread_over_all_tasks(spark):
+    ids = spark.range(5000).selectExpr("id div 5000 AS key", "id")
+    pairs = tiled_join(ids, ids.toDF("key", "other"), ["key"])
+    tasks = pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 5000**2 and len(sizes) == 4 and max(sizes) < 0.4 * 5000**2
+
+
 def test_key_filters_split_rows_without_multiplying_them(spark):
     rows = literal_table(spark, [("a", 1), ("a", 1), ("b", 2), ("c", None)], "v string, k int")
     keys = literal_table(spark, [[1], [1], [None]], "k int")
