@@ -73,7 +73,8 @@ def test_scores_equal_those_of_plain_models(spark, training, order, broadcast_it
 
     unigram, ppm = plain_unigram(training), plain_ppm(training, order)
     expected = [(doc_id, *unigram(text), ppm(text)) for doc_id, text in SCORED]
-    assert in_order(found.collect()) == [pytest.approx(row, 1e-9) for row in in_order(expected)]
+    for row, wanted in zip(in_order(found.collect()), in_order(expected), strict=True):
+        assert row[:3] == wanted[:3] and row[3:] == pytest.approx(wanted[3:], rel=1e-9)
 
 
 def test_the_chances_after_any_context_add_up_to_one(spark):
