@@ -1,13 +1,15 @@
 """Token ids from a ``tokenizers`` vocabulary file, computed once per distinct word.
 
-Texts are cut before each space that follows other than white space. Byte-level and word-level
-tokenizers never merge across such a point, so the pieces' ids add up to those of the whole text,
-and most pieces have been seen before. A tokenizer that behaves otherwise is given whole texts.
+Texts are cut before each space that follows other than white space, and before each full stop or
+comma that follows a letter. Byte-level and word-level tokenizers never merge across such a point,
+so the pieces' ids add up to those of the whole text, and most pieces have been seen before. A
+tokenizer that a probe text shows to behave otherwise is given whole texts.
 """
 
 import os
 from dataclasses import dataclass, field
 from functools import cache, lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -19,8 +21,7 @@ from starforge.llm.tasks import binary_array, raw_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHE_BYTES = 96 << 20
-_CACHE_ENTRY_BYTES = 150
+_MEMORY_BYTES = 64 << 20
 _PROBE = "It's one of the 1,234 tests,  in New York: é ü 中 文 !\n\n  x = y\t z . "
 
 
@@ -57,6 +58,16 @@ def _white_space_endings() -> np.ndarray:
     return endings
 
 
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """For each byte, and one past the last, whether the text may be cut before it."""
+    is_cut = np.zeros(len(data) + 1, bool)
+    follows_letter = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+    is_cut[1:-1] = follows_letter & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    spaces = np.flatnonzero(data[2:] == ord(" "))
+    is_cut[2:][spaces] = ~_white_space_endings()[data[spaces], data[1:][spaces]]
+    return is_cut
+
+
 class _Encoder:
     """A tokenizer with a bounded memory of the words it has encoded."""
 
@@ -66,41 +77,42 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._words = self._ids = pa.array([], pa.large_binary())
         self._by_word = True
         by_word, _ = self.encode(pa.array([_PROBE]))
-        self._by_word = [by_word.tobytes()] == self._encode_each([_PROBE.encode()])
+        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False)
+        self._by_word = by_word.tolist() == whole.ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = raw_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            spaces = np.flatnonzero(data[2:] == ord(" "))
-            is_cut[spaces + 2] = ~_white_space_endings()[data[spaces], data[spaces + 1]]
+        is_cut = _word_starts(data) if self._by_word else np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pc.dictionary_encode(binary_array(data, cuts))
-        encoded = pa.array(self._recall(words.dictionary.to_pylist()), pa.large_binary())
-        ids, word_offsets = raw_bytes(encoded.take(words.indices))
+        ids, word_offsets = raw_bytes(self._recall(words.dictionary).take(words.indices))
         return ids.view(ID_TYPE), word_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
-    def _recall(self, words: list[bytes]) -> list[bytes]:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        new = [word for word in words if word not in known]
-        for first in range(0, len(new), 1024):
-            some = new[first : first + 1024]
-            ids = self._encode_each(some)
-            known.update(zip(some, ids))
-            self._known_bytes += _CACHE_ENTRY_BYTES * len(some) + sum(map(len, some + ids))
-        return [known[word] for word in words]
-
-    def _encode_each(self, words: list[bytes]) -> list[bytes]:
-        texts = [word.decode(errors="replace") for word in words]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct ``words``. When the memory is full, it keeps just these."""
+        # Looking up the many known words among the few wanted ones keeps the hash table small.
+        wanted_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        encoded = (self._encode_each(new[at : at + 1024]) for at in range(0, len(new), 1024))
+        self._ids = pa.concat_arrays([self._ids, *encoded])
+        self._words = pa.concat_arrays([self._words, new])
+        ids = self._ids.take(places)
+        if self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
+            self._words, self._ids = words, ids
+        return ids
+
+    def _encode_each(self, words: pa.Array) -> pa.Array:
+        texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+        ids = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        offsets = np.cumsum([0, *map(len, ids)]) * ID_TYPE.itemsize
+        return binary_array(np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets)
 
 
 @lru_cache(maxsize=1)
