@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.crf import fit_chain
-from starforge.llm.documents import with_text_hash
+from starforge.llm.documents import stored, with_text_hash
 from starforge.llm.tasks import text_slices
 from starforge.llm.toxicity import ToxicityModel, evidence
 from starforge.llm.word_features import STEM_LENGTHS, words_of
@@ -51,9 +51,15 @@ def _sample(docs: DataFrame, labels: DataFrame, is_toxic: Column, bound: SampleB
         .groupBy("text_hash", "bytes")
         .agg(F.max("label").alias("label"))
     )
-    by_class = Window.partitionBy(is_toxic).orderBy("text_hash")
+    texts = stored(texts.withColumn("is_toxic", is_toxic), "labelled-texts")
+    counts = dict(texts.groupBy("is_toxic").count().collect())
+    # Hashes are spread evenly, so only texts at the low end of their range need to be ranked.
+    class_size = F.when(F.col("is_toxic"), counts.get(True, 0)).otherwise(counts.get(False, 0))
+    expected_rank = (F.col("text_hash") / 2.0**64 + 0.5) * class_size
+    by_class = Window.partitionBy("is_toxic").orderBy("text_hash")
     chosen = (
-        texts.withColumn("number", F.row_number().over(by_class))
+        texts.where(expected_rank <= 1.1 * bound.documents + 20)
+        .withColumn("number", F.row_number().over(by_class))
         .where(F.col("number") <= bound.documents)
         .withColumn("bytes", F.sum("bytes").over(by_class))
         .where(F.col("bytes") <= bound.text_bytes)
