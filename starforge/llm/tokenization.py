@@ -9,7 +9,7 @@ tokenizer that a probe text shows to behave otherwise is given whole texts.
 import os
 from dataclasses import dataclass, field
 from functools import cache, lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +22,7 @@ from starforge.llm.tasks import binary_array, raw_bytes
 ID_TYPE = np.dtype("<u4")
 
 _MEMORY_BYTES = 64 << 20
+_MARKER = " ^"
 _PROBE = "It's one of the 1,234 tests,  in New York: é ü 中 文 !\n\n  x = y\t z . "
 
 
@@ -79,9 +80,9 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._words = self._ids = pa.array([], pa.large_binary())
         self._by_word = True
-        by_word, _ = self.encode(pa.array([_PROBE]))
-        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False)
-        self._by_word = by_word.tolist() == whole.ids
+        self._marker, whole = self._plain_ids([_MARKER, _PROBE])
+        self._by_word = self.encode(pa.array([_PROBE]))[0].tolist() == whole
+        self._words = self._ids = self._words[:0]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = raw_bytes(texts)
@@ -109,10 +110,23 @@ class _Encoder:
         return ids
 
     def _encode_each(self, words: pa.Array) -> pa.Array:
+        """A call costs more than a word, so words go in runs, with a marker to part their ids."""
         texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
-        ids = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        offsets = np.cumsum([0, *map(len, ids)]) * ID_TYPE.itemsize
-        return binary_array(np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets)
+        if self._by_word and len(self._marker) == 1:
+            may_join = [b[0] == " " and not a[-1].isspace() for a, b in pairwise(texts)]
+            bounds = [0, *(np.flatnonzero(np.logical_not(may_join)) + 1), len(texts)]
+            runs = self._plain_ids([_MARKER.join(texts[a:b]) for a, b in pairwise(bounds)])
+            ids = np.fromiter(chain.from_iterable(run + self._marker for run in runs), ID_TYPE)
+            ends = np.flatnonzero(ids == self._marker[0])
+            if len(ends) == len(texts):
+                offsets = np.r_[0, ends - np.arange(len(ends))] * ID_TYPE.itemsize
+                return binary_array(np.delete(ids, ends), offsets)
+        each = self._plain_ids(texts)
+        offsets = np.cumsum([0, *map(len, each)]) * ID_TYPE.itemsize
+        return binary_array(np.fromiter(chain.from_iterable(each), ID_TYPE), offsets)
+
+    def _plain_ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 @lru_cache(maxsize=1)

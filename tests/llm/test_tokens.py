@@ -19,7 +19,7 @@ from tests.llm.corpora import ODD_ROWS, documents, plain_ids, prose, vocabulary
 from tests.support import bag
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
-FRAGMENTS = [*"  aB1.,'sΣé́\n\t\x1c\x85  　😀", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"  aB1.,^'sΣé́\n\t\x1c\x85  　😀", "'ll", "<|endoftext|>"]
 ROWS = [*ODD_ROWS, *((100 + n, prose(n, n * n % 97)) for n in range(300))]
 
 
