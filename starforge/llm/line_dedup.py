@@ -33,10 +33,18 @@ _PIVOTS_PER_BUCKET = 8
 _LINES_PER_TILE = 64
 _PIECE_LENGTH = 12
 _MAX_PIECES = 2000
+_COMMON_SEPARATORS = " \t\r,.;:!?'\"()/=|-"
+_COMMON_LETTERS = "".join(filter(str.isalnum, map(chr, range(256))))
 
 
 def _words(line: str) -> Column:
-    return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{M}\p{N}]+"), "")
+    """A line's words in lower case. The first and the last may be empty.
+
+    Listed characters are matched much faster than Unicode classes, so plain lines are cut at those.
+    """
+    is_plain = F.col(line).rlike(rf"\A[{_COMMON_LETTERS}{_COMMON_SEPARATORS}]*\z")
+    separators = F.when(is_plain, f"[{_COMMON_SEPARATORS}]+").otherwise(r"[^\p{L}\p{M}\p{N}]+")
+    return F.split(F.lower(line), separators)
 
 
 def _place() -> Column:
@@ -58,10 +66,11 @@ def _raw_lines(docs: DataFrame) -> DataFrame:
 
 def _occurrences(docs: DataFrame) -> DataFrame:
     """Each line that has words: its place, and two hashes that identify its normal form."""
-    lines = _raw_lines(docs).withColumn("words", _words("line"))
+    hashes = F.transform(_words("line"), lambda word: F.xxhash64(word))
+    lines = _raw_lines(docs).withColumn("words", F.array_remove(hashes, F.xxhash64(F.lit(""))))
     words = F.col("words")
     lines = lines.withColumns({"line_hash": F.xxhash64(words), "words": F.array_distinct(words)})
-    return simhash(lines, [*_PLACE, "line_hash"], F.size(words), lambda at: F.xxhash64(words[at]))
+    return simhash(lines, [*_PLACE, "line_hash"], F.size(words), lambda at: words[at])
 
 
 def block_masks(max_distance: int, lines: int) -> list[int]:
@@ -203,7 +212,7 @@ def repeated_lines(
     linker = _Linker(max_distance, min_similarity, block_masks(max_distance, distinct.count()))
     suspects = broadcast_if_few(stored(linker.suspects(distinct), "suspect-lines"))
     with_text = _raw_lines(docs).join(suspects, _is_at_place())
-    normal_form = F.array_join(_words("line"), " ").alias("line")
+    normal_form = F.trim(F.array_join(_words("line"), " ")).alias("line")
     lines = stored(with_text.select("place", "fingerprint", normal_form).distinct(), "line-texts")
 
     copies = occurrences.join(distinct.select("place"), _is_at_place(), "left_anti")

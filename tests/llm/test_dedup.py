@@ -2,6 +2,7 @@
 
 import random
 import re
+import unicodedata
 from collections import Counter, defaultdict
 from functools import cache
 from itertools import combinations
@@ -84,6 +85,14 @@ def test_line_dedup_of_odd_rows(spark):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", final_plan(result))
 
 
+def test_every_character_but_letters_marks_and_digits_parts_words(spark):
+    characters = [chr(point) for point in [*range(0x180), 0x301, 0x2014, 0x4E2D] if point != 10]
+    rows = [(ord(c), f"a{ord(c)} b{ord(c)}\n{c}A{ord(c)}{c}B{ord(c)}{c}") for c in characters]
+    found = drop_repeated_lines(documents(spark, rows), min_similarity=1.0).collect()
+    separators = {c for c in characters if unicodedata.category(c)[0] not in "LMN"}
+    assert {chr(row.doc_id) for row in found if "\n" not in row.text} == separators
+
+
 @pytest.mark.parametrize("lines", [0, 10**8, 10**12])
 def test_some_mask_is_untouched_by_any_three_bits(lines):
     masks = block_masks(3, lines)
