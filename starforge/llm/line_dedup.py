@@ -23,7 +23,7 @@ from starforge.llm.documents import (
 )
 from starforge.llm.simhash import BITS, bit_distance, simhash
 from starforge.operators.components import component_roots
-from starforge.operators.joins import having_key_in, lookup
+from starforge.operators.joins import lookup
 
 _PLACE = ("doc_id", "text_hash", "line_no")
 
@@ -122,9 +122,11 @@ class _Linker:
     def _per_mask(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("mask", F.explode(F.lit(self.masks).cast("array<long>")))
 
-    def suspects(self, lines: DataFrame) -> DataFrame:
-        """The lines whose fingerprint is equal or close to another line's. No pairs are made."""
-        prints = lines.groupBy("fingerprint").count()
+    def with_company(self, prints: DataFrame) -> DataFrame:
+        """Each ``fingerprint`` that occurs twice or is close to another. No pairs are made.
+
+        It ``is_suspect`` unless all its company is copies of one line.
+        """
         keyed = self._per_mask(prints.select("fingerprint"))
         one, mask, other, other_mask = map(F.col, ("fingerprint", "mask", "other", "other_mask"))
         is_close = [
@@ -132,8 +134,9 @@ class _Linker:
             bit_distance(one, other).between(1, self.max_distance),
         ]
         close = keyed.join(keyed.toDF("other", "other_mask"), is_close, "left_semi")
-        shared = prints.where(F.col("count") > 1)
-        return having_key_in(lines, close.select(one).union(shared.select(one)))
+        repeated = prints.where(F.col("count") > 1).select(one, "is_suspect")
+        found = repeated.union(close.select(one, F.lit(True)))
+        return found.groupBy(one).agg(F.max("is_suspect").alias("is_suspect"))
 
     def roots(self, lines: DataFrame) -> DataFrame:
         """Each place, as ``node``, whose line is connected to an earlier one, and their ``root``.
@@ -206,11 +209,19 @@ def repeated_lines(
     nulls first, then by the text's hash, then by position.
     """
     occurrences = stored(_occurrences(docs), "line-occurrences")
-    distinct = occurrences.groupBy("fingerprint", "line_hash").agg(F.min(_place()).alias("place"))
-    distinct = stored(distinct.drop("line_hash"), "distinct-lines")
+    prints = occurrences.groupBy("fingerprint").agg(
+        F.count("*").alias("count"), (F.min("line_hash") < F.max("line_hash")).alias("is_suspect")
+    )
+    prints = stored(prints, "line-fingerprints")
+    linker = _Linker(max_distance, min_similarity, block_masks(max_distance, prints.count()))
+
+    # Most lines are far from all others, and take no further part.
+    occurrences = lookup(occurrences, linker.with_company(prints), "fingerprint", "inner")
+    occurrences = stored(occurrences, "lines-with-company")
+    equal = occurrences.groupBy("fingerprint", "line_hash", "is_suspect")
+    distinct = stored(equal.agg(F.min(_place()).alias("place")), "distinct-lines")
 
-    linker = _Linker(max_distance, min_similarity, block_masks(max_distance, distinct.count()))
-    suspects = broadcast_if_few(stored(linker.suspects(distinct), "suspect-lines"))
+    suspects = broadcast_if_few(distinct.where("is_suspect").select("place", "fingerprint"))
     with_text = _raw_lines(docs).join(suspects, _is_at_place())
     normal_form = F.trim(F.array_join(_words("line"), " ")).alias("line")
     lines = stored(with_text.select("place", "fingerprint", normal_form).distinct(), "line-texts")
