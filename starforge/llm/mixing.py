@@ -5,11 +5,11 @@ fitting (Deming and Stephan, 1940) scales the cells of the source × language ×
 dimension after the other until all margins hold. A cell's weight, at most 1, is then the chance
 with which each of its documents is kept.
 
-The corpus is read twice and never shuffled, so a hot source costs nothing extra.
+The corpus is read twice, and only shuffled if it has too many cells to broadcast. A small table of
+cells is raked in memory and a large one by joins, with the same arithmetic.
 """
 
 import logging
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -17,12 +17,22 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.documents import MAX_BROADCAST_ROWS, stored, whole_text
-from starforge.operators.frames import literal_table
+from starforge.llm.documents import broadcast_if_few, stored, whole_text
+from starforge.operators.frames import literal_table, union_all
+from starforge.operators.joins import lookup
 
-# Per dimension, the relative weight of each value. The weight under None is for null and all
-# values not named; without it these are left out.
-Targets = Mapping[str, Mapping[str | None, float]]
+# Per dimension, the relative weight of each value. In a mapping, the weight under None is for null
+# and all values not named; without it these are left out. A table has one row per ``value`` with
+# its ``weight``; null is a value like any other there, and values without a row are left out.
+Weights = Mapping[str | None, float] | DataFrame
+Targets = Mapping[str, Weights]
+
+# Up to this many cells are raked in memory, which saves several Spark jobs a sweep.
+_CELLS_IN_MEMORY = 100_000
+_TOLERANCE = 1e-6
+_MAX_SWEEPS = 2000
+# Quotas that contradict each other would drive some weights to infinity.
+_MAX_WEIGHT = 1e100
 
 _LOG = logging.getLogger(__name__)
 
@@ -45,8 +55,8 @@ def rake(
     cells: np.ndarray,
     tokens: np.ndarray,
     quotas: list[np.ndarray],
-    tolerance: float = 1e-6,
-    max_sweeps: int = 2000,
+    tolerance: float = _TOLERANCE,
+    max_sweeps: int = _MAX_SWEEPS,
 ) -> tuple[np.ndarray, float]:
     """Each cell's chance of being kept, and the largest share by which a margin is still missed.
 
@@ -61,18 +71,83 @@ def rake(
         for values, quota in zip(cells, quotas):
             drawn = margin(values, quota)
             weights *= np.divide(quota, drawn, out=np.zeros(len(quota)), where=drawn > 0)[values]
-        # Quotas that contradict each other would drive some weights to infinity.
-        np.minimum(weights, 1e100, out=weights)
+        np.minimum(weights, _MAX_WEIGHT, out=weights)
         gap = max(abs(margin(*each) - each[1]).max() for each in zip(cells, quotas)) / budget
         if gap <= tolerance:
             break
     return np.minimum(weights, 1), float(gap)
 
 
-def _position(value: Column, weights: Mapping[str | None, float]) -> Column:
-    """The number of a value among those named, from 1; 0 for all others."""
-    names = F.lit([name for name in weights if name is not None]).cast("array<string>")
-    return F.coalesce(F.array_position(names, value.cast("string")), F.lit(0))
+def _rake_in_memory(cells: DataFrame, dimensions: int, budget: float) -> tuple[DataFrame, float]:
+    """Each ``cell`` with its ``probability``, and the gap that is left."""
+    rows, probabilities, gap = sorted(cells.collect()), np.zeros(0), 0.0
+    if rows:
+        tokens, positions, quotas = np.array([row.tokens for row in rows], float), [], []
+        for at in range(dimensions):
+            keys = np.array([row.cell[at] for row in rows], object)
+            _, first, values = np.unique(keys, return_index=True, return_inverse=True)
+            weights = np.array([rows[number].targets[at] for number in first])
+            positions.append(values)
+            quotas.append(_capped_quotas(weights, np.bincount(values, tokens), budget))
+        probabilities, gap = rake(np.array(positions), tokens, quotas)
+    chances = zip((row.cell for row in rows), probabilities.tolist())
+    return literal_table(cells.sparkSession, chances, "cell array<string>, probability double"), gap
+
+
+def _quota_table(cells: DataFrame, at: int, budget: float) -> DataFrame:
+    """``_capped_quotas`` of the dimension ``at``, as ``key`` and ``quota``."""
+    weight, available = F.col("weight"), F.col("available")
+    values = cells.groupBy(F.col("cell")[at].alias("key")).agg(
+        F.max(F.col("targets")[at]).alias("weight"), F.sum("tokens").alias("available")
+    )
+    values, level, short = stored(values, "margin"), 0.0, -1
+    while True:
+        is_short = weight * level > available
+        count, supplied, open_weight = values.agg(
+            F.count_if(is_short),
+            F.sum(F.when(is_short, available)),
+            F.sum(F.when(~is_short, weight)),
+        ).first()
+        if count == short or not open_weight:
+            return values.select("key", F.least(weight * level, available).alias("quota"))
+        level, short = max(level, (budget - (supplied or 0)) / open_weight), count
+
+
+def _rake_by_joins(cells: DataFrame, dimensions: int, budget: float) -> tuple[DataFrame, float]:
+    """The result of ``_rake_in_memory`` for any number of cells. Only totals are collected."""
+    table, probability = cells.select("cell", "tokens"), F.least("weight", F.lit(1.0))
+    for at in range(dimensions):
+        quotas = _quota_table(cells, at, budget).withColumnRenamed("quota", f"quota{at}")
+        table = lookup(table.withColumn("key", F.col("cell")[at]), quotas, "key")
+    table = stored(table.withColumn("weight", F.lit(1.0)), "raking")
+
+    def margin(at: int) -> DataFrame:
+        return table.groupBy(F.col("cell")[at].alias("key")).agg(
+            F.max(f"quota{at}").alias("quota"), F.sum(F.col("tokens") * probability).alias("drawn")
+        )
+
+    factor = F.coalesce(F.try_divide("quota", "drawn"), F.lit(0.0)).alias("factor")
+    for _ in range(_MAX_SWEEPS):
+        for at in range(dimensions):
+            weight = F.col("weight") * F.col("factor")
+            if at == dimensions - 1:
+                weight = F.least(weight, F.lit(_MAX_WEIGHT))
+            keyed = table.withColumn("key", F.col("cell")[at])
+            scaled = lookup(keyed, margin(at).select("key", factor), "key")
+            table = stored(scaled.withColumn("weight", weight).drop("key", "factor"), "raking")
+        margins = union_all(map(margin, range(dimensions)))
+        gap = (margins.selectExpr("max(abs(drawn - quota))").first()[0] or 0) / max(budget, 1)
+        if gap <= _TOLERANCE:
+            break
+    return table.select("cell", probability.alias("probability")), gap
+
+
+def _key(value: Column, weights: Weights) -> Column:
+    """What a value's weight is filed under. Empty for null and what a mapping doesn't name."""
+    value = value.cast("string")
+    if not isinstance(weights, DataFrame):
+        value = F.when(value.isin([str(name) for name in weights if name is not None]), value)
+    return F.coalesce(F.concat(F.lit("="), value), F.lit(""))
 
 
 @dataclass(frozen=True)
@@ -117,19 +192,33 @@ class Census:
     def _value(self, dimension: str) -> Column:
         return F.col("values")[list(self._dimensions).index(dimension)]
 
-    def tempered_targets(self, exponent: float = 0.7, named_values: int = 100) -> Targets:
+    def tempered_targets(self, exponent: float = 0.7) -> dict[str, DataFrame]:
         """Weights that lift rare values: each value's tokens to the power ``exponent``.
 
-        A dimension's largest ``named_values`` get a weight each; null and the rest share one.
+        Every value that has tokens gets a weight of its own, null included, however many there are.
         """
-        total = self._cells.agg(F.sum("tokens")).first()[0] or 0
-        targets = {}
-        for dimension in self._dimensions:
-            margin = self._cells.groupBy(self._value(dimension).alias("value")).sum("tokens")
-            largest = margin.dropna().orderBy(F.desc("sum(tokens)"), "value").take(named_values)
-            sizes = {**dict(largest), None: total - sum(tokens for _, tokens in largest)}
-            targets[dimension] = {value: n**exponent for value, n in sizes.items() if n > 0}
-        return targets
+        tokens = F.sum("tokens")
+        weight = F.when(tokens > 0, F.pow(tokens, exponent)).otherwise(0.0).alias("weight")
+        return {
+            dimension: self._cells.groupBy(self._value(dimension).alias("value")).agg(weight)
+            for dimension in self._dimensions
+        }
+
+    def _with_targets(self, targets: Targets) -> DataFrame:
+        """Each ``cell`` whose values all have a weight: its ``tokens``, and those ``targets``."""
+        cell = F.array(*[_key(self._value(name), own) for name, own in targets.items()])
+        cells = self._cells.groupBy(cell.alias("cell")).agg(F.sum("tokens").alias("tokens"))
+        for at, own in enumerate(targets.values()):
+            table = own
+            if not isinstance(own, DataFrame):
+                rows = [(name if name is None else str(name), float(own[name])) for name in own]
+                table = literal_table(cells.sparkSession, rows, "value string, weight double")
+            weights = table.where(F.col("weight") > 0).select(
+                _key(F.col("value"), own).alias("key"), F.col("weight").alias(f"target{at}")
+            )
+            cells = lookup(cells.withColumn("key", F.col("cell")[at]), weights, "key", "inner")
+        weights = F.array(*[F.col(f"target{at}").cast("double") for at in range(len(targets))])
+        return cells.select("cell", F.col("tokens").cast("double"), weights.alias("targets"))
 
     def calibrate(self, targets: Targets, fraction: float) -> Mixture:
         """The chances with which about ``fraction`` of all tokens is kept, in the target shares.
@@ -139,29 +228,14 @@ class Census:
         """
         if not 0 < fraction <= 1 or not targets:
             raise ValueError("a mixture needs targets, and a fraction above 0 and at most 1")
-        pooled = F.array(*[_position(self._value(name), targets[name]) for name in targets])
-        # Unnamed values are pooled, so it is the targets that bound the cells, not the corpus.
-        counted = sorted(self._cells.groupBy(pooled).sum("tokens").collect())
-        cells = np.array([cell for cell, _ in counted], int).reshape(-1, len(targets)).T
-        tokens = np.array([tokens for _, tokens in counted], float)
-        weights = [
-            np.array([own.get(None, 0), *(own[name] for name in own if name is not None)], float)
-            for own in targets.values()
-        ]
-        usable = tokens * np.all([own[values] > 0 for own, values in zip(weights, cells)], axis=0)
-        budget = min(fraction * tokens.sum(), usable.sum())
-        quotas = [
-            _capped_quotas(own, np.bincount(values, usable, len(own)), budget)
-            for own, values in zip(weights, cells)
-        ]
-        probabilities, gap = rake(cells, usable, quotas)
+        cells = stored(self._with_targets(targets), "cells")
+        total = self._cells.agg(F.sum("tokens")).first()[0] or 0
+        count, usable = cells.agg(F.count("*"), F.sum("tokens")).first()
+        budget = min(fraction * float(total), usable or 0.0)
+        fit = _rake_in_memory if count <= _CELLS_IN_MEMORY else _rake_by_joins
+        chances, gap = fit(cells, len(targets), budget)
         if gap > 0.001:
             _LOG.warning("the targets cannot all hold; one is %.1f%% of tokens off", 100 * gap)
 
-        rows = zip(cells.T.tolist(), probabilities.tolist())
-        spark = self._cells.sparkSession
-        chances = literal_table(spark, rows, "cell array<long>, probability double")
-        if math.prod(map(len, weights)) <= MAX_BROADCAST_ROWS:
-            chances = F.broadcast(chances)
-        cell = F.array(*[_position(self._dimensions[name], targets[name]) for name in targets])
-        return Mixture(cell, chances, gap)
+        cell = F.array(*[_key(self._dimensions[name], own) for name, own in targets.items()])
+        return Mixture(cell, broadcast_if_few(chances), gap)

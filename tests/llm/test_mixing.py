@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starforge.llm import recipe
+from starforge.llm import mixing, recipe
 from starforge.llm.mixing import Census, rake
 from tests.llm.corpora import ODD_ROWS, documents
 from tests.support import bag, final_plan
@@ -67,13 +67,46 @@ def test_a_short_source_is_kept_whole_and_an_unnamed_one_left_out(corpus, census
     assert after.total() == pytest.approx(before.total() / 2, rel=0.02)
 
 
-def test_tempered_targets_pool_the_small_values(corpus, census):
+def test_tempered_targets_weigh_every_value(corpus, census):
     sizes = tokens_by(corpus, "source")
-    assert census.tempered_targets(0.5, named_values=1)["source"] == pytest.approx(
-        {"web": sizes["web"] ** 0.5, None: (sizes["books"] + sizes[None]) ** 0.5}
+    assert dict(census.tempered_targets(0.5)["source"].collect()) == pytest.approx(
+        {source: tokens**0.5 for source, tokens in sizes.items()}
     )
 
 
+def test_a_thousand_equal_sources_are_kept_alike(spark):
+    docs = spark.range(1000).selectExpr("id doc_id", "'' text", "string(id) source", "'en' lang")
+    drawn = recipe.tempered_mixture(docs, 0.6).draw(docs)
+    assert [row.probability for row in drawn.collect()] == pytest.approx([0.6] * 1000)
+
+
+def test_raking_by_joins_lifts_rare_sources_as_raking_in_memory_does(spark, monkeypatch):
+    docs = spark.range(600).selectExpr(
+        "id AS doc_id",
+        "'' AS text",
+        "CASE id % 300 WHEN 50 THEN NULL WHEN 60 THEN '' ELSE string(id % 300) END AS source",
+        "id div 300 AS lang",
+        "(1 + id % 300) * (20 + id % 7) AS tokens",
+    )
+    census = Census(docs, {name: F.col(name) for name in ("source", "lang")}, F.col("tokens"))
+
+    def drawn():
+        mixture = census.calibrate(census.tempered_targets(), 0.3)
+        assert mixture.gap <= 1e-6
+        return mixture.draw(docs).select("row.*", "probability")
+
+    in_memory = dict(drawn().select("doc_id", "probability").collect())
+    monkeypatch.setattr(mixing, "_CELLS_IN_MEMORY", 0)
+    by_joins = drawn()
+    assert dict(by_joins.select("doc_id", "probability").collect()) == pytest.approx(in_memory)
+
+    sizes = tokens_by(docs, "source")
+    kept = tokens_by(by_joins, "source", F.col("tokens") * F.col("probability"))
+    level = kept["299"] / sizes["299"] ** 0.7
+    assert kept == pytest.approx({s: min(n, level * n**0.7) for s, n in sizes.items()}, rel=1e-3)
+    assert kept["0"] == pytest.approx(sizes["0"], rel=1e-3)
+
+
 def test_targets_that_contradict_each_other_are_reported(corpus, caplog):
     twice = Census(corpus, {"one": F.col("lang"), "other": F.col("lang")}, F.col("tokens"))
     mixture = twice.calibrate({"one": {"en": 1, "fr": 1}, "other": {"en": 3, "fr": 1}}, 0.1)
