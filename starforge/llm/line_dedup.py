@@ -1,36 +1,58 @@
 """Removing lines that repeat across a corpus, exactly or with small edits, in built-in functions.
 
-A line is normalised to its runs of letters and digits in lower case, and fingerprinted by the
-SimHash of its distinct words. Two lines are linked if their fingerprints differ in few bits and
-their normal forms are alike by edit distance. Of each connected group the first occurrence stays.
+A line is normalised to its runs of letters and digits in lower case. Two lines are linked if their
+normal forms are alike by edit distance. Of each connected group the first occurrence stays.
 
-Equal lines are reduced to one before anything is compared, and only lines with a close fingerprint
-have their text fetched. The documents themselves are shuffled once, to be rewritten.
+Equal lines are reduced to one before anything is compared. The pairs worth comparing are those that
+share a band of MinHashes over their byte n-grams. That search can miss a pair, most easily one with
+typos strewn all over it, but no link is made without the edit distance.
 """
 
-from dataclasses import dataclass
-from itertools import combinations
+import math
+import random
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.documents import (
-    broadcast_if_few,
-    distinct_documents,
-    document_key,
-    stored,
-    with_text_hash,
-)
-from starforge.llm.simhash import BITS, bit_distance, simhash
+from starforge.llm.documents import distinct_documents, document_key, stored, with_text_hash
 from starforge.operators.components import component_roots
+from starforge.operators.frames import before_expanding, union_all
 from starforge.operators.joins import lookup
 
+
+class _Scale(NamedTuple):
+    """How pairs are searched whose longer line has a length ``above`` and ``up_to`` these."""
+
+    above: int
+    up_to: float
+    gram_bytes: int
+    hashes_per_band: int
+    min_agreeing: int
+
+
+# Few long n-grams of a short line survive an edit, and long lines share short n-grams by chance.
+_SCALES = (
+    _Scale(0, 16, 2, 3, 24),
+    _Scale(16, 48, 3, 3, 22),
+    _Scale(48, 96, 4, 3, 20),
+    _Scale(96, math.inf, 6, 2, 18),
+)
+_BANDS = 48
+_HASHES = [f"hash{n}" for n in range(2 * _BANDS)]
+_MULTIPLIERS = random.Random(0).sample(range(1, 1 << 31, 2), len(_HASHES))
+# Where a band's hashes stand, from its first. Two bands have at most one in common.
+_BAND_OFFSETS = (0, 1, 10)
+# A sketch holds the low four bits of every hash.
+_SKETCH = {f"sketch{at}": _HASHES[at : at + 16] for at in range(0, len(_HASHES), 16)}
+_EVERY_FOURTH_BIT = 0x1111111111111111
+
 _PLACE = ("doc_id", "text_hash", "line_no")
 
 # None of these changes the result, only the work that it takes.
-_LINES_PER_KEY = 64
-_PIVOTS_PER_BUCKET = 8
-_LINES_PER_TILE = 64
+_CROWD = 32
+_LINES_PER_TILE = 256
+_SHORT_LINE = 128
 _PIECE_LENGTH = 12
 _MAX_PIECES = 2000
 _COMMON_SEPARATORS = " \t\r,.;:!?'\"()/=|-"
@@ -60,32 +82,68 @@ def _is_at_place() -> list[Column]:
 
 
 def _raw_lines(docs: DataFrame) -> DataFrame:
+    """Each line that has words, with its place."""
     lines = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    return with_text_hash(docs).select("doc_id", "text_hash", lines)
-
-
-def _occurrences(docs: DataFrame) -> DataFrame:
-    """Each line that has words: its place, and two hashes that identify its normal form."""
-    hashes = F.transform(_words("line"), lambda word: F.xxhash64(word))
-    lines = _raw_lines(docs).withColumn("words", F.array_remove(hashes, F.xxhash64(F.lit(""))))
-    words = F.col("words")
-    lines = lines.withColumns({"line_hash": F.xxhash64(words), "words": F.array_distinct(words)})
-    return simhash(lines, [*_PLACE, "line_hash"], F.size(words), lambda at: words[at])
+    has_words = F.col("line").rlike(r"[\p{L}\p{M}\p{N}]")
+    return with_text_hash(docs).select("doc_id", "text_hash", lines).where(has_words)
 
 
-def block_masks(max_distance: int, lines: int) -> list[int]:
-    """Bit masks, under one of which any two fingerprints within ``max_distance`` bits agree.
-
-    Of d + k blocks, d differing bits leave k untouched, and each choice of k blocks is a mask. A
-    larger k gives more and wider masks, so it grows until chance puts few of ``lines`` together.
-    """
-    agreeing = 1
-    while _LINES_PER_KEY << BITS * agreeing // (agreeing + max_distance) < lines:
-        agreeing += 1
-    count = agreeing + max_distance
-    blocks = [sum(1 << bit for bit in range(first, BITS, count)) for first in range(count)]
-    masks = map(sum, combinations(blocks, agreeing))
-    return [mask - (mask >> BITS - 1 << BITS) for mask in masks]
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    """Each normal form, as ``line``, with its first ``place`` and an ``id``."""
+    normal_form = F.trim(F.array_join(_words("line"), " ")).alias("line")
+    lines = _raw_lines(docs).select(_place().alias("place"), normal_form)
+    first = lines.groupBy("line").agg(F.min("place").alias("place"))
+    return first.withColumn("id", F.monotonically_increasing_id())
+
+
+def _signatures(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """A line's MinHashes at each ``scale`` where it, or a longer line like it, can belong."""
+    length = F.col("length")
+    scales = [
+        F.when((length > scale.above * min_similarity) & (length <= scale.up_to), number)
+        for number, scale in enumerate(_SCALES)
+    ]
+    scaled = before_expanding(lines.select("id", "line", F.length("line").alias("length")), "id")
+    scaled = scaled.withColumn("scale", F.explode(F.array(*scales))).dropna(subset="scale")
+    width = F.lit([scale.gram_bytes for scale in _SCALES])[F.col("scale")]
+    padded = F.concat(F.lit(" "), "line", F.lit(" ")).cast("binary")
+    scaled = scaled.withColumns({"bytes": padded, "width": width})
+
+    starts = F.sequence(F.lit(1), F.greatest(F.length("bytes") - F.col("width") + 1, F.lit(1)))
+    gram = F.shiftrightunsigned(F.xxhash64(F.expr("substring(bytes, start, width)")), 32)
+    grams = scaled.withColumn("start", F.explode(starts)).withColumn("gram", gram)
+    lowest = [
+        F.expr(f"nvl(min(gram * {multiplier} & {2**32 - 1}), 0) & {2**16 - 1} AS {name}")
+        for name, multiplier in zip(_HASHES, _MULTIPLIERS)
+    ]
+    return grams.groupBy("id", "scale", "length").agg(*lowest)
+
+
+def _members(signatures: DataFrame) -> DataFrame:
+    """A row per line and ``bucket`` where it has company, with its ``count`` and one ``pivot``."""
+
+    def keyed(number: int, scale: _Scale) -> DataFrame:
+        def key(band: int) -> str:
+            offsets = _BAND_OFFSETS[: scale.hashes_per_band]
+            names = [_HASHES[(2 * band + offset) % len(_HASHES)] for offset in offsets]
+            fields = [f"shiftleft({name}, {8 + 16 * at})" for at, name in enumerate(names)]
+            return " | ".join([str(number * _BANDS + band), *fields])
+
+        buckets = f"explode(array({', '.join(map(key, range(_BANDS)))})) AS bucket"
+        return signatures.where(F.col("scale") == number).selectExpr("id", "scale", buckets)
+
+    rows = union_all(keyed(*each) for each in enumerate(_SCALES))
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("count"), F.min("id").alias("pivot"))
+    return lookup(rows, sizes.where(F.col("count") > 1), "bucket", "inner")
+
+
+def _sketches(signatures: DataFrame) -> DataFrame:
+    words = [
+        " | ".join(f"shiftleft({name} & 15, {4 * at})" for at, name in enumerate(names))
+        + f" AS {word}"
+        for word, names in _SKETCH.items()
+    ]
+    return signatures.selectExpr("id", "scale", "length", *words)
 
 
 def _edits_at_most(one: Column, other: Column) -> Column:
@@ -111,129 +169,107 @@ def _edits_at_most(one: Column, other: Column) -> Column:
     return F.aggregate(pieces, start, find, lambda end: edits_up_to(end, F.length(other) + 1))
 
 
-@dataclass(frozen=True)
 class _Linker:
     """Finds the connected groups among distinct lines."""
 
-    max_distance: int
-    min_similarity: float
-    masks: list[int]
+    def __init__(self, lines: DataFrame, min_similarity: float):
+        self._lines, self._min_similarity = lines, min_similarity
+        signatures = stored(_signatures(lines, min_similarity), "line-signatures")
+        self._sketches = stored(_sketches(signatures), "line-sketches")
+        self._members = stored(_members(signatures), "line-buckets")
 
-    def _per_mask(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("mask", F.explode(F.lit(self.masks).cast("array<long>")))
+    def roots(self) -> DataFrame:
+        """Each line's id, as ``node``, that is connected to a smaller one, and their ``root``.
 
-    def with_company(self, prints: DataFrame) -> DataFrame:
-        """Each ``fingerprint`` that occurs twice or is close to another. No pairs are made.
-
-        It ``is_suspect`` unless all its company is copies of one line.
-        """
-        keyed = self._per_mask(prints.select("fingerprint"))
-        one, mask, other, other_mask = map(F.col, ("fingerprint", "mask", "other", "other_mask"))
-        is_close = [
-            one.bitwiseAND(mask) == other.bitwiseAND(other_mask),
-            bit_distance(one, other).between(1, self.max_distance),
-        ]
-        close = keyed.join(keyed.toDF("other", "other_mask"), is_close, "left_semi")
-        repeated = prints.where(F.col("count") > 1).select(one, "is_suspect")
-        found = repeated.union(close.select(one, F.lit(True)))
-        return found.groupBy(one).agg(F.max("is_suspect").alias("is_suspect"))
-
-    def roots(self, lines: DataFrame) -> DataFrame:
-        """Each place, as ``node``, whose line is connected to an earlier one, and their ``root``.
-
-        Within a bucket, all lines are first compared with a few pivots, which joins most of a
-        crowd of near copies. What is left to compare are the lines outside the bucket's largest
-        group, and those only with lines of other groups.
+        In a crowded bucket, all lines are first compared with a pivot, which joins most of a crowd
+        of near copies. What is left to compare are the lines outside the bucket's largest group,
+        and those only with lines of other groups.
         """
-        members = stored(self._bucketed(lines), "line-buckets")
-        is_pivot = F.col("is_probe")
-        roots = component_roots(self._links(members.withColumn("node", F.col("place"))))
-
-        rest = lookup(members.where(~is_pivot), roots.withColumnRenamed("node", "place"), "place")
-        rest = rest.withColumn("node", F.coalesce("root", "place"))
-        sizes = rest.groupBy("bucket", "node").count()
-        largest = sizes.groupBy("bucket").agg(
-            F.max(F.struct("count", "node"))["node"].alias("largest"), F.count("*").alias("groups")
-        )
-        rest = lookup(rest, largest.where(F.col("groups") > 1), "bucket", "inner")
-        rest = stored(rest.withColumn("is_probe", F.col("node") != F.col("largest")), "line-rest")
-        return component_roots(roots.union(self._links(rest)))
-
-    def _bucketed(self, lines: DataFrame) -> DataFrame:
-        """A row per line and mask under which it has company. Pivots are marked ``is_probe``."""
-        bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        members = self._per_mask(lines).withColumn("bucket", bucket)
-        sizes = members.groupBy("bucket").count().where(F.col("count") > 1)
-        draw = F.xxhash64("place", "mask")
-        return lookup(members, sizes, "bucket", "inner").select(
-            *members.columns,
-            F.ceil(F.col("count") / _LINES_PER_TILE).alias("tiles"),
-            (F.pmod(draw, F.ceil(F.col("count") / _PIVOTS_PER_BUCKET)) == 0).alias("is_probe"),
-        )
-
-    def _links(self, members: DataFrame) -> DataFrame:
-        """Pairs of different nodes that link a probe to a member of its bucket.
+        crowds = self._members.where(F.col("count") > _CROWD)
+        roots = component_roots(self._links(self._pivot_pairs(crowds)))
+
+        groups = roots.withColumnRenamed("node", "id")
+        sizes = lookup(crowds, groups, "id", "inner").groupBy("bucket", "root").count()
+        largest = sizes.groupBy("bucket").agg(F.max_by("root", "count").alias("largest"))
+        nodes = lookup(self._sketches, groups, "id").withColumn("node", F.coalesce("root", "id"))
+        members = lookup(self._members, stored(largest, "line-crowds"), "bucket")
+        members = lookup(members, nodes, ["id", "scale"], "inner")
+        members = members.withColumn("is_probe", ~F.col("node").eqNullSafe(F.col("largest")))
+        return component_roots(roots.union(self._links(self._probe_pairs(members))))
+
+    def _pivot_pairs(self, crowds: DataFrame) -> DataFrame:
+        members = lookup(crowds, self._sketches, ["id", "scale"], "inner")
+        members = members.select("pivot", "scale", F.struct(*self._sketches.columns).alias("a"))
+        pivots = self._sketches.selectExpr("id AS pivot", "scale", "struct(*) AS b")
+        pairs = lookup(members, pivots, ["pivot", "scale"], "inner")
+        return self._promising(pairs.where(F.col("a.id") != F.col("b.id")))
+
+    def _probe_pairs(self, members: DataFrame) -> DataFrame:
+        """Each probe with the members of its bucket that belong to another node.
 
         A large bucket is cut into tiles, and each probe visits them all.
         """
-        tiled = members.withColumn("tile", F.pmod(F.xxhash64("place"), F.col("tiles")))
-        every_tile = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
+        tiles = F.ceil(F.col("count") / _LINES_PER_TILE)
+        tiled = members.withColumn("tile", F.pmod(F.xxhash64("id"), tiles))
+        every_tile = F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1))
         probes = members.where("is_probe").withColumn("tile", every_tile)
-        differing = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
-        first_shared = F.coalesce(*[F.when(differing.bitwiseAND(m) == 0, m) for m in self.masks])
-        is_candidate = (
-            (F.bit_count(differing) <= self.max_distance)
-            & (first_shared == F.col("a.mask"))
-            & (F.col("a.node") != F.col("b.node"))
-            & (~F.col("b.is_probe") | (F.col("a.place") < F.col("b.place")))
+        probes, tiled = (before_expanding(side, "bucket", "tile") for side in (probes, tiled))
+        pairs = probes.alias("a").hint("merge").join(tiled.alias("b"), ["bucket", "tile"])
+        is_first_visit = ~F.col("b.is_probe") | (F.col("a.id") < F.col("b.id"))
+        return self._promising(pairs.where(is_first_visit & (F.col("a.node") != F.col("b.node"))))
+
+    def _promising(self, pairs: DataFrame) -> DataFrame:
+        """The ids of ``a`` and ``b`` if their lengths fit and sketches agree beyond chance."""
+
+        def differing(word: str) -> str:
+            bits = " | ".join(f"shiftright(a.{word} ^ b.{word}, {bit})" for bit in range(4))
+            return f"bit_count(({bits}) & {_EVERY_FOURTH_BIT}L)"
+
+        agreeing = len(_HASHES) - F.expr(" + ".join(map(differing, _SKETCH)))
+        needed = F.lit([scale.min_agreeing for scale in _SCALES])[F.col("a.scale")]
+        one, other = F.col("a.length"), F.col("b.length")
+        can_fit = F.abs(one - other) <= self._allowed_edits(one, other)
+        return pairs.where(can_fit & (agreeing >= needed)).select(
+            F.least("a.id", "b.id").alias("one"), F.greatest("a.id", "b.id").alias("other")
         )
-        is_link = F.when(is_candidate, self._are_alike(F.col("a.line"), F.col("b.line")))
-        pairs = probes.alias("a").join(tiled.alias("b"), ["bucket", "tile"]).where(is_link)
-        return pairs.select(F.col("a.node").alias("one"), F.col("b.node").alias("other"))
+
+    def _links(self, candidates: DataFrame) -> DataFrame:
+        """The pairs of ids whose lines are alike. Each is compared once."""
+        pairs = stored(candidates.distinct(), "line-pairs")
+        for end in candidates.columns:
+            texts = self._lines.selectExpr(f"id AS {end}", f"line AS {end}_line")
+            pairs = lookup(pairs, texts, end)
+        are_alike = self._are_alike(F.col("one_line"), F.col("other_line")).alias("are_alike")
+        compared = before_expanding(pairs, "one", "other").select("one", "other", are_alike)
+        return stored(compared, "line-links").where("are_alike").select("one", "other")
+
+    def _allowed_edits(self, length: Column, other_length: Column) -> Column:
+        longer = F.greatest(length, other_length)
+        return F.floor(longer * (1 - self._min_similarity) + 1e-9).cast("int")
 
     def _are_alike(self, one: Column, other: Column) -> Column:
         """The exact distance takes quadratic time, so it only decides where the bound cannot."""
-        longer = F.greatest(F.length(one), F.length(other))
-        allowed = F.floor(longer * (1 - self.min_similarity) + 1e-9).cast("int")
+        allowed = self._allowed_edits(F.length(one), F.length(other))
         exact = F.call_function("levenshtein", one, other, allowed)
-        return (_edits_at_most(one, other) <= allowed) | (exact >= 0)
+        is_long = F.length(one) > _SHORT_LINE
+        return (is_long & (_edits_at_most(one, other) <= allowed)) | (exact >= 0)
 
 
-def repeated_lines(
-    docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.8
-) -> DataFrame:
+def repeated_lines(docs: DataFrame, *, min_similarity: float = 0.8) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``line_no``, from 0, of each line that repeats an earlier one.
 
-    Lines are linked if their fingerprints differ in at most ``max_distance`` bits, and one minus
-    their edit distance over the longer length is at least ``min_similarity``. Earlier means by id,
-    nulls first, then by the text's hash, then by position.
+    Lines are linked if one minus their edit distance over the longer length is at least
+    ``min_similarity``. The search is laid out for 0.8 and above, and misses more pairs below that.
+    Earlier means by id, nulls first, then by the text's hash, then by position.
     """
-    occurrences = stored(_occurrences(docs), "line-occurrences")
-    prints = occurrences.groupBy("fingerprint").agg(
-        F.count("*").alias("count"), (F.min("line_hash") < F.max("line_hash")).alias("is_suspect")
-    )
-    prints = stored(prints, "line-fingerprints")
-    linker = _Linker(max_distance, min_similarity, block_masks(max_distance, prints.count()))
-
-    # Most lines are far from all others, and take no further part.
-    occurrences = lookup(occurrences, linker.with_company(prints), "fingerprint", "inner")
-    occurrences = stored(occurrences, "lines-with-company")
-    equal = occurrences.groupBy("fingerprint", "line_hash", "is_suspect")
-    distinct = stored(equal.agg(F.min(_place()).alias("place")), "distinct-lines")
-
-    suspects = broadcast_if_few(distinct.where("is_suspect").select("place", "fingerprint"))
-    with_text = _raw_lines(docs).join(suspects, _is_at_place())
-    normal_form = F.trim(F.array_join(_words("line"), " ")).alias("line")
-    lines = stored(with_text.select("place", "fingerprint", normal_form).distinct(), "line-texts")
-
-    copies = occurrences.join(distinct.select("place"), _is_at_place(), "left_anti")
-    variants = linker.roots(lines).select("node.*")
-    return copies.select(*variants.columns).union(variants)
+    lines = stored(_distinct_lines(docs), "distinct-lines")
+    roots = _Linker(lines, min_similarity).roots().withColumnRenamed("node", "id")
+    groups = lookup(lines.select("id", "place"), roots, "id").groupBy(F.coalesce("root", "id"))
+    first = groups.agg(F.min("place").alias("place")).select("place")
+    return _raw_lines(docs).select(*_PLACE).join(first, _is_at_place(), "left_anti")
 
 
-def drop_repeated_lines(
-    docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.8
-) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, *, min_similarity: float = 0.8) -> DataFrame:
     """The documents, with all their columns, whose ``text`` lacks the ``repeated_lines``.
 
     Lines end at line feeds, may be of any length, and keep their spelling and order. Lines without
@@ -241,7 +277,7 @@ def drop_repeated_lines(
     loses every line stays with an empty text. Rows equal in id and text become one row.
     """
     repeats = (
-        repeated_lines(docs, max_distance, min_similarity)
+        repeated_lines(docs, min_similarity=min_similarity)
         .groupBy(document_key())
         .agg(F.collect_set("line_no").alias("repeated"))
     )

@@ -13,7 +13,7 @@ import xxhash
 
 from starforge.llm import line_dedup
 from starforge.llm.golay import with_codeword_indices
-from starforge.llm.line_dedup import block_masks, drop_repeated_lines
+from starforge.llm.line_dedup import drop_repeated_lines, repeated_lines
 from starforge.llm.near_dedup import close_fingerprints, drop_near_duplicates, near_duplicate_groups
 from starforge.operators.frames import literal_table
 from tests.llm.corpora import (
@@ -21,6 +21,7 @@ from tests.llm.corpora import (
     ODD_ROWS,
     WORDS,
     documents,
+    invented_words,
     majority_bits,
     prose,
     smallest_connected,
@@ -43,14 +44,16 @@ def signed(bits):
     return bits - (bits >> 63 << 64)
 
 
-@cache
-def line_fingerprint(line):
-    return majority_bits([xxhash.xxh64_intdigest(w.encode(), 42) for w in set(line.split())])
+def mistyped(text, seed, typos):
+    draw, letters = random.Random(seed), list(text)
+    for at in draw.sample([at for at, letter in enumerate(text) if letter != " "], typos):
+        letters[at] = draw.choice(["x", "y" + letters[at], ""])
+    return " ".join("".join(letters).split())
 
 
 @cache
 def lines_are_linked(one, other):
-    if (line_fingerprint(one) ^ line_fingerprint(other)).bit_count() > 3:
+    if 5 * abs(len(one) - len(other)) > max(len(one), len(other)):
         return False
     # DuckDB counts edits of bytes, so the two accented letters get ASCII stand-ins.
     plain = [line.translate(str.maketrans("éß", "ES")) for line in (one, other)]
@@ -58,14 +61,15 @@ def lines_are_linked(one, other):
     return 5 * edits <= max(len(one), len(other))
 
 
-@pytest.mark.parametrize("lines_per_key", [64, 0.001])
-def test_line_groups_equal_those_of_all_pairs(spark, monkeypatch, lines_per_key):
-    masks = block_masks(3, int(64 * 500 / lines_per_key))
-    monkeypatch.setattr(line_dedup, "block_masks", lambda *_: masks)
+@pytest.mark.parametrize(("crowd_size", "lines_per_tile"), [(32, 256), (1000, 16)])
+def test_line_groups_equal_those_of_all_pairs(spark, monkeypatch, crowd_size, lines_per_tile):
+    monkeypatch.setattr(line_dedup, "_CROWD", crowd_size)
+    monkeypatch.setattr(line_dedup, "_LINES_PER_TILE", lines_per_tile)
     crowd = [edited(prose(1, 90), seed, 1 + seed % 3) for seed in range(300)]
     anagrams = [shuffled(prose(2, 30), seed) for seed in range(30)]
     pairs = [edited(prose(seed // 2, 60), seed, seed % 2) for seed in range(20, 120)]
     lines = [*crowd, *anagrams, *(line + " " + line.split()[0] for line in anagrams), *pairs * 2]
+    lines += [prose(seed, 12) for seed in range(200, 240)]
     random.Random(0).shuffle(lines)
     rows = [(at, "\n".join(lines[at : at + 4])) for at in range(0, len(lines), 4)]
 
@@ -93,11 +97,21 @@ def test_every_character_but_letters_marks_and_digits_parts_words(spark):
     assert {chr(row.doc_id) for row in found if "\n" not in row.text} == separators
 
 
-@pytest.mark.parametrize("lines", [0, 10**8, 10**12])
-def test_some_mask_is_untouched_by_any_three_bits(lines):
-    masks = block_masks(3, lines)
-    for bits in combinations([1 << bit for bit in range(64)], 3):
-        assert any(not mask & sum(bits) for mask in masks)
+def test_nine_in_ten_alike_lines_are_found_at_every_length(spark):
+    cases = defaultdict(list)
+    for seed in range(1500):
+        words, share = (2, 5, 12, 30, 100)[seed % 5], random.Random(-seed).uniform(0, 0.2)
+        line = " ".join(invented_words(seed + 1, words))
+        if seed % 2 and words > 2:
+            cases["words", words].append((line, edited(line, seed, 1 + int(share * words))))
+        else:
+            cases["typos", words].append((line, mistyped(line, seed, 1 + int(share * len(line)))))
+    cases = {case: {pair for pair in own if lines_are_linked(*pair)} for case, own in cases.items()}
+    pairs = sorted(set().union(*cases.values()))
+    rows = [(number, "\n".join(pair)) for number, pair in enumerate(pairs)]
+    found = {pairs[row.doc_id] for row in repeated_lines(documents(spark, rows)).collect()}
+    recall = {case: len(own & found) / len(own) for case, own in cases.items()}
+    assert min(recall.values()) >= 0.9, recall
 
 
 def test_words_two_bits_apart_share_a_golay_key(spark):
