@@ -5,7 +5,7 @@ import re
 import unicodedata
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import combinations
+from itertools import combinations, count
 
 import duckdb
 import pytest
@@ -114,6 +114,39 @@ def test_nine_in_ten_alike_lines_are_found_at_every_length(spark):
     assert min(recall.values()) >= 0.9, recall
 
 
+def test_lines_with_common_words_take_less_scratch_space_than_text(spark, monkeypatch, tmp_path):
+    folders = (str(tmp_path / str(number)) for number in count())
+    monkeypatch.setattr("starforge.llm.documents.scratch_folder", lambda *_: next(folders))
+    weights = [1 / rank for rank in range(1, len(WORDS) + 1)]
+    rows = [(n, " ".join(random.Random(n).choices(WORDS, weights, k=50))) for n in range(2000)]
+    copy = (len(rows), mistyped(rows[0][1], 0, 5))
+    found = repeated_lines(documents(spark, [*rows, copy])).collect()
+    assert [row.doc_id for row in found] == [copy[0]]
+    scratch_bytes = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    assert scratch_bytes < sum(len(text) for _, text in rows)
+
+
+@pytest.mark.parametrize("pass_bytes", [150_000, 1 << 30])
+def test_shifted_repetitive_and_unspaced_lines_are_found(spark, monkeypatch, pass_bytes):
+    monkeypatch.setattr(line_dedup, "_MIN_PASS_BYTES", pass_bytes)
+    # The Chinese lines are made up of random characters.
+    signs = [chr(point) for point in range(0x4E00, 0x5200)]
+    unspaced = ["".join(random.Random(seed).choices(signs, k=200)) for seed in range(10)]
+    lines = [prose(seed, 60) for seed in range(30)]
+    pairs = [
+        *((line, f"{prose(100 + n, 8)} {line}") for n, line in enumerate(lines[:10])),
+        *((line, f"{line[25:]} {prose(200 + n, 3)}") for n, line in enumerate(lines[10:20])),
+        *((line, unspaced[n][:40] + line) for n, line in enumerate(lines[20:])),
+        *((line, mistyped(line, n, 15)) for n, line in enumerate(unspaced)),
+        *((f"{word} " * 400, f"{word} " * 440) for word in WORDS[:5]),
+        ("z" * 3000, "z" * 1500 + "q" + "z" * 1400),
+        ("eding in", "eding enin"),
+    ]
+    rows = [(number, "\n".join(pair)) for number, pair in enumerate(pairs)]
+    found = drop_repeated_lines(documents(spark, rows)).select("doc_id", "text")
+    assert dict(found.collect()) == {number: pair[0] for number, pair in enumerate(pairs)}
+
+
 def test_words_two_bits_apart_share_a_golay_key(spark):
     centres = random.Random(1).sample(range(1 << 23), 40)
     flips = [a | b for a, b in combinations([0, *(1 << bit for bit in range(23))], 2)]
