@@ -147,6 +147,12 @@ def test_shifted_repetitive_and_unspaced_lines_are_found(spark, monkeypatch, pas
     assert dict(found.collect()) == {number: pair[0] for number, pair in enumerate(pairs)}
 
 
+def test_lines_too_many_to_broadcast_are_compared_too(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "MAX_BROADCAST_ROWS", 0)
+    rows = [(1, prose(1, 40)), (2, prose(2, 40)), (3, edited(prose(1, 40), 3, 2))]
+    assert [row.doc_id for row in repeated_lines(documents(spark, rows)).collect()] == [3]
+
+
 def test_words_two_bits_apart_share_a_golay_key(spark):
     centres = random.Random(1).sample(range(1 << 23), 40)
     flips = [a | b for a, b in combinations([0, *(1 << bit for bit in range(23))], 2)]
