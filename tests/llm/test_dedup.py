@@ -153,6 +153,27 @@ def test_lines_too_many_to_broadcast_are_compared_too(spark, monkeypatch):
     assert [row.doc_id for row in repeated_lines(documents(spark, rows)).collect()] == [3]
 
 
+@pytest.mark.parametrize("crowd_size", [32, 4])
+def test_near_copies_are_joined_without_listing_their_pairs(spark, monkeypatch, crowd_size):
+    monkeypatch.setattr(line_dedup, "_CROWD", crowd_size)
+    promising, listed = line_dedup._Linker._promising, []
+
+    def recorded(*arguments):
+        listed.append(promising(*arguments))
+        return listed[-1]
+
+    monkeypatch.setattr(line_dedup._Linker, "_promising", recorded)
+    copies = [(n, edited(prose(n % 4, 60), n, 1)) for n in range(120)]
+    # These share a passage, and with it many buckets, but are not alike.
+    quoting = [(200 + n, f"{prose(9, 40)} {prose(10 + n, 25)}") for n in range(8)]
+    found = repeated_lines(documents(spark, copies + quoting)).collect()
+    assert sorted(row.doc_id for row in found) == list(range(4, 120))
+    pivots, *searched = ([(row.one, row.other) for row in pairs.collect()] for pairs in listed)
+    visits = Counter(pair for pairs in searched for pair in pairs)
+    assert len(pivots) < 3 * len(copies + quoting)
+    assert set(visits.values()) == {1} and len(visits) <= len(list(combinations(quoting, 2)))
+
+
 def test_words_two_bits_apart_share_a_golay_key(spark):
     centres = random.Random(1).sample(range(1 << 23), 40)
     flips = [a | b for a, b in combinations([0, *(1 << bit for bit in range(23))], 2)]

@@ -87,3 +87,13 @@ def test_without_both_kinds_of_text_nothing_is_toxic(spark, labels):
     docs = documents(spark, ODD_ROWS)
     model = fit_on_documents(docs, labels_of(spark, labels))
     assert drop_toxic(docs, model).count() == len(ODD_ROWS)
+
+
+def test_the_sample_is_learned_from_in_a_task(spark, monkeypatch):
+    # The patch holds in this process only; tasks import the library anew.
+    monkeypatch.setattr("starforge.llm.toxicity_training.fit_chain", None)
+    rows = [(n, prose(n, 30) + " zorx" * (n % 2)) for n in range(200)]
+    labels = labels_of(spark, [(n, n % 2) for n, _ in rows])
+    docs = documents(spark, rows)
+    kept = drop_toxic(docs, fit_on_documents(docs, labels)).collect()
+    assert sorted(row.doc_id for row in kept) == list(range(0, 200, 2))
