@@ -10,6 +10,7 @@ from itertools import combinations, count
 import duckdb
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from starforge.llm import line_dedup
 from starforge.llm.golay import with_codeword_indices
@@ -174,6 +175,30 @@ def test_near_copies_are_joined_without_listing_their_pairs(spark, monkeypatch,
     assert set(visits.values()) == {1} and len(visits) <= len(list(combinations(quoting, 2)))
 
 
+def test_long_lines_are_decided_without_their_whole_edit_distance(spark, monkeypatch):
+    def refusing(name, *arguments):
+        is_distance = name == "levenshtein"
+        return F.raise_error(name).cast("int") if is_distance else call_function(name, *arguments)
+
+    call_function = F.call_function
+    monkeypatch.setattr(F, "call_function", refusing)
+    line, opening = prose(1, 1000), "ab " * 1200
+    texts = [line, mistyped(line, 1, 400), opening + "cd " * 800, opening + "ef " * 800]
+    found = repeated_lines(documents(spark, list(enumerate(texts)))).collect()
+    assert [row.doc_id for row in found] == [1]
+
+
+def test_the_bounds_enclose_the_edit_distance(spark):
+    # The lines are made up of random characters of one to four bytes.
+    draw = random.Random(0)
+    lines = ["".join(draw.choices("ab é中𠀀", k=size)) for size in (1, 2, 255, 256, 257, 700, 900)]
+    lines += [mistyped(lines[-1], 1, 60), lines[-1][30:], lines[-1][::-1]]
+    pairs = literal_table(spark, [(a, b) for a in lines for b in lines], "a string, b string")
+    measures = (line_dedup._edits_at_least, F.levenshtein, line_dedup._edits_by_section)
+    found = pairs.select(*[measure(pairs.a, pairs.b) for measure in measures]).collect()
+    assert all(lower <= exact <= upper for lower, exact, upper in found)
+
+
 def test_words_two_bits_apart_share_a_golay_key(spark):
     centres = random.Random(1).sample(range(1 << 23), 40)
     flips = [a | b for a, b in combinations([0, *(1 << bit for bit in range(23))], 2)]
