@@ -175,6 +175,37 @@ def test_near_copies_are_joined_without_listing_their_pairs(spark, monkeypatch,
     assert set(visits.values()) == {1} and len(visits) <= len(list(combinations(quoting, 2)))
 
 
+def test_buckets_of_two_lines_link_them_without_a_pair_search(spark, monkeypatch):
+    seats, seated = line_dedup._seats, []
+
+    def recorded(members):
+        seated.append(members.count())
+        return seats(members)
+
+    monkeypatch.setattr(line_dedup, "_seats", recorded)
+    monkeypatch.setattr(line_dedup, "_CLOSE_SEEDS", 1000)
+    lines = [" ".join(invented_words(seed, 60)) for seed in range(1, 21)]
+    rows = [(n, f"{line}\n{mistyped(line, n, 6)}") for n, line in enumerate(lines)]
+    found = repeated_lines(documents(spark, rows)).select("doc_id", "line_no").collect()
+    assert sorted(found) == [(n, 1) for n, _ in rows]
+    assert seated == [0]
+
+
+def test_lines_with_one_opening_go_straight_to_the_distance_from_their_ends(spark, monkeypatch):
+    def from_unlike_end(name, one, other, allowed):
+        start_alike = F.substring(one, 1, 100) == F.substring(other, 1, 100)
+        return F.when(start_alike, refusal).otherwise(call_function(name, one, other, allowed))
+
+    call_function, refusal = F.call_function, F.raise_error(F.lit("needless work")).cast("int")
+    monkeypatch.setattr(F, "call_function", from_unlike_end)
+    monkeypatch.setattr(line_dedup, "_edits_at_most", lambda *_: refusal)
+    passage, rest, other = (" ".join(invented_words(seed, 80))[:300] for seed in (1, 2, 3))
+    strewn = "".join("0" if at % 4 == 0 else letter for at, letter in enumerate(rest))
+    texts = [passage + rest, passage + strewn, passage + other]
+    found = repeated_lines(documents(spark, list(enumerate(texts)))).collect()
+    assert [row.doc_id for row in found] == [1]
+
+
 def test_long_lines_are_decided_without_their_whole_edit_distance(spark, monkeypatch):
     def refusing(name, *arguments):
         is_distance = name == "levenshtein"
