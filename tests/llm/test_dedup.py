@@ -10,9 +10,11 @@ from itertools import combinations, count
 import duckdb
 import pytest
 import xxhash
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from starforge.llm import line_dedup
+from starforge.llm.documents import stored, stored_alone
 from starforge.llm.golay import with_codeword_indices
 from starforge.llm.line_dedup import drop_repeated_lines, repeated_lines
 from starforge.llm.near_dedup import close_fingerprints, drop_near_duplicates, near_duplicate_groups
@@ -127,6 +129,37 @@ def test_lines_with_common_words_take_less_scratch_space_than_text(spark, monkey
     assert scratch_bytes < sum(len(text) for _, text in rows)
 
 
+def test_line_dedup_leaves_no_search_tables_behind(spark, monkeypatch, tmp_path):
+    numbers = count()
+
+    def folder(_, label):
+        return str(tmp_path / f"{label}.{next(numbers)}")
+
+    monkeypatch.setattr("starforge.llm.documents.scratch_folder", folder)
+    rows = [(1, prose(1, 40)), (2, edited(prose(1, 40), 3, 2))]
+    result = drop_repeated_lines(stored(documents(spark, rows), "input"))
+    assert sorted(path.stem for path in tmp_path.iterdir()) == ["input", "repeated-lines"]
+    assert dict(result.select("doc_id", "text").collect()) == {1: rows[0][1], 2: ""}
+
+
+def test_a_failed_build_removes_only_the_folders_it_made(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("starforge.llm.documents.scratch_folder", lambda _, n: str(tmp_path / n))
+    earlier = stored(spark.range(3), "taken")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        stored_alone(lambda: stored(stored(spark.range(5), "step"), "taken"), "result")
+    assert [path.name for path in tmp_path.iterdir()] == ["taken"] and earlier.count() == 3
+
+
+def test_passes_by_scale_and_by_key_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_MIN_PASS_BYTES", 0)
+    monkeypatch.setattr(line_dedup, "_MEMBER_ROW_BYTES", 10)
+    monkeypatch.setattr(line_dedup, "_CLOSE_SEEDS", 1000)
+    lines = [" ".join(invented_words(words, words)) for words in range(6, 60, 4)]
+    rows = [(n, f"{line}\n{line}a\n{mistyped(line, n, 1)}") for n, line in enumerate(lines)]
+    found = drop_repeated_lines(documents(spark, rows)).select("doc_id", "text")
+    assert dict(found.collect()) == dict(enumerate(lines))
+
+
 @pytest.mark.parametrize("pass_bytes", [150_000, 1 << 30])
 def test_shifted_repetitive_and_unspaced_lines_are_found(spark, monkeypatch, pass_bytes):
     monkeypatch.setattr(line_dedup, "_MIN_PASS_BYTES", pass_bytes)
